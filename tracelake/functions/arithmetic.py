@@ -1,61 +1,65 @@
-"""The calculator tool's arithmetic. Expressions are read as syntax trees and never run as code."""
+"""The calculator tool's arithmetic. Expressions are never run as code, and their cost is linear in their length."""
 
-import ast
 import operator
+import re
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_MAGNITUDE = 1e100
-# Any whole base but 0, 1 and -1 passes MAX_MAGNITUDE before this exponent.
-MAX_WHOLE_EXPONENT = 333
+# Any base of magnitude 2 or more passes MAX_MAGNITUDE before this exponent.
+MAX_EXPONENT = 333
 
-_SIGNS = {ast.UAdd: operator.pos, ast.USub: operator.neg}
+_TOKEN = re.compile(r"([0-9]+\.?[0-9]*|\.[0-9]+)|(\*\*|//|[^ ])")
+# Each operation with how tightly it binds.
 _OPERATIONS = {
-    ast.Add: operator.add,
-    ast.Sub: operator.sub,
-    ast.Mult: operator.mul,
-    ast.Div: operator.truediv,
-    ast.FloorDiv: operator.floordiv,
-    ast.Pow: operator.pow,
+    "+": (1, operator.add),
+    "-": (1, operator.sub),
+    "*": (2, operator.mul),
+    "/": (2, operator.truediv),
+    "//": (2, operator.floordiv),
+    "sign": (3, operator.mul),
+    "**": (4, operator.pow),
 }
 
 
-def _value_of(node: ast.expr, values: dict[ast.expr, int | float]) -> int | float | complex:
-    match node:
-        case ast.Constant(value) if type(value) in (int, float):
-            return value
-        case ast.UnaryOp(sign, operand) if type(sign) in _SIGNS:
-            return _SIGNS[type(sign)](values[operand])
-        case ast.BinOp(left, operation, right) if type(operation) in _OPERATIONS:
-            a, b = values[left], values[right]
-            if isinstance(operation, ast.Pow) and abs(a) >= 2 and b > MAX_WHOLE_EXPONENT:
-                raise OverflowError("number out of range")
-            return _OPERATIONS[type(operation)](a, b)
-    raise ValueError("malformed expression")
-
-
 def evaluate(expression: str) -> int | float:
     """The value of an arithmetic expression; raises ValueError or ArithmeticError if it has none in range."""
-    try:
-        tree = ast.parse(expression.strip(" "), mode="eval").body
-    except (SyntaxError, RecursionError, MemoryError) as error:
-        raise ValueError("malformed expression") from error
-    values = {}
-    for node in reversed([node for node in ast.walk(tree) if isinstance(node, ast.expr)]):
-        value = values[node] = _value_of(node, values)
-        if isinstance(value, complex) or abs(value) > MAX_MAGNITUDE:
-            raise OverflowError("number out of range")
-    return values[tree]
+    values, waiting, wants_operand = [], [], True
 
+    def settle(binding: int) -> None:
+        while waiting and waiting[-1] != "(" and _OPERATIONS[waiting[-1]][0] >= binding:
+            symbol, right, left = waiting.pop(), values.pop(), values.pop()
+            if symbol == "**" and abs(left) >= 2 and right > MAX_EXPONENT:
+                raise OverflowError("number out of range")
+            values.append(_in_range(_OPERATIONS[symbol][1](left, right)))
 
-def _outcome(expression: str) -> tuple[float | None, str]:
-    try:
-        value = evaluate(expression)
-    except (ValueError, ArithmeticError) as error:
-        return None, str(error)
-    return float(value), str(value)
+    for number, symbol in _TOKEN.findall(expression):
+        if wants_operand and number:
+            values.append(_in_range(float(number) if "." in number else int(number, 0)))
+            wants_operand = False
+        elif wants_operand and symbol in ("+", "-"):
+            values.append(int(f"{symbol}1"))
+            waiting.append("sign")
+        elif wants_operand and symbol == "(":
+            waiting.append(symbol)
+        elif not wants_operand and symbol in _OPERATIONS:
+            # Powers group from the right, so an earlier power waits for this one.
+            settle(_OPERATIONS[symbol][0] + (symbol == "**"))
+            waiting.append(symbol)
+            wants_operand = True
+        elif not wants_operand and symbol == ")":
+            settle(0)
+            if not waiting:
+                raise ValueError("unbalanced brackets")
+            waiting.pop()
+        else:
+            raise ValueError(f"unexpected {number or symbol}")
+    if wants_operand or "(" in waiting:
+        raise ValueError("incomplete expression")
+    settle(0)
+    return values[0]
 
 
 def calculate(expression: Column) -> Column:
@@ -67,3 +71,17 @@ def calculate(expression: Column) -> Column:
         return pd.DataFrame([outcomes.get(text, (None, None)) for text in expressions], columns=["value", "text"])
 
     return calculator(expression)
+
+
+def _in_range(value: int | float | complex) -> int | float:
+    if isinstance(value, complex) or abs(value) > MAX_MAGNITUDE:
+        raise OverflowError("number out of range")
+    return value
+
+
+def _outcome(expression: str) -> tuple[float | None, str]:
+    try:
+        value = evaluate(expression)
+    except (ValueError, ArithmeticError) as error:
+        return None, str(error)
+    return float(value), str(value)

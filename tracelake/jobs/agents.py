@@ -87,7 +87,8 @@ def answer_database_questions(
             lambda: publish(requests.where(F.col("reason").isNotNull()), f"{target}/quarantine"),
         ],
     )
-    questions = requests.where(F.col("reason").isNull()).withColumnsRenamed({"message": "question", "received_at": "ts"})
+    valid = requests.where(F.col("reason").isNull())
+    questions = valid.withColumnsRenamed({"message": "question", "received_at": "ts"})
     runs = agent.run_agent(questions, ["request_id"], model, database.toolbox, max_steps, system_prompt)
 
     query_call = F.try_element_at(F.filter("tool_calls", lambda call: call["name"] == QUERY_TOOL), F.lit(-1))

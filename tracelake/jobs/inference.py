@@ -1,11 +1,11 @@
 """Jobs that ask models, or prepare the requests for doing so."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators import usage
@@ -58,7 +58,8 @@ def batch_inference(
     so a stopped job loses at most one part. Requests without a message go to `target`/quarantine.
     """
     results = AppendTable(spark, f"{target}/results", ANSWER_SCHEMA)
-    requests = checkpoint(parse_requests(source.read(spark, "chat_requests")).join(results.read(), "request_id", "anti"))
+    unanswered = source.read(spark, "chat_requests").join(results.read(), "request_id", "left_anti")
+    requests = checkpoint(parse_requests(unanswered))
     waiting = requests.where(F.col("message").isNotNull()).select("request_id", "message")
     count, _ = run_together(
         spark, [waiting.count, lambda: publish(requests.where(F.col("message").isNull()), f"{target}/quarantine")]
@@ -124,7 +125,7 @@ def write_chat_requests(
     request = request_json(model_name, F.col("messages"), tools, options)
     contexts.select(request_line("thread_id", request)).write.mode("overwrite").text(folder)
 
-    def total(measure):
+    def total(measure: Callable[[Column], Column]) -> Column:
         sizes = F.transform("request.messages", lambda message: F.coalesce(measure(message), F.lit(0)))
         return F.aggregate(sizes, F.lit(0).cast("long"), lambda so_far, size: so_far + size)
 

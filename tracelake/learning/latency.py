@@ -31,7 +31,8 @@ def _fit(examples: DataFrame) -> DataFrame:
     with_generated = F.covar_pop(generated, elapsed)
 
     def slope(own: Column, other: Column, other_var: Column) -> Column:
-        return F.zeroifnull(F.try_divide(own * other_var - other * shared, prompt_var * generated_var - shared * shared))
+        determinant = prompt_var * generated_var - shared * shared
+        return F.zeroifnull(F.try_divide(own * other_var - other * shared, determinant))
 
     per_prompt = slope(with_prompt, with_generated, generated_var)
     per_generated = slope(with_generated, with_prompt, prompt_var)

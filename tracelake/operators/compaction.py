@@ -26,14 +26,19 @@ Summariser = Callable[[str], str]
 
 
 def compact_history(
-    messages: DataFrame, summarize: Summariser | None = None, threshold: int = THRESHOLD, keep: int = KEEP
+    messages: DataFrame,
+    summarize: Summariser | None = None,
+    threshold: int = THRESHOLD,
+    keep: int = KEEP,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Every thread's history after all its compactions: the `HISTORY_COLUMNS`, and `tool_calls`.
 
     `summarize` turns a transcript, which begins with the previous summary, into the next summary. Without it,
     a summary is plain truncation: the transcript's last `TAIL_CHARS` characters.
     """
-    return _compact(messages, summarize, threshold, keep).select(*HISTORY_COLUMNS, "tool_calls")
+    history = _compact(messages, summarize, threshold, keep, slices or thread_slices(messages))
+    return history.select(*HISTORY_COLUMNS, "tool_calls")
 
 
 def compaction_savings(
@@ -41,7 +46,7 @@ def compaction_savings(
 ) -> DataFrame:
     """Per thread: messages and characters before and after compaction, and the share of characters saved."""
     threads = (
-        _compact(messages, summarize, threshold, keep)
+        _compact(messages, summarize, threshold, keep, thread_slices(messages))
         .groupBy("thread_id")
         .agg(
             F.max("rounds").alias("rounds"),
@@ -74,8 +79,7 @@ def summarize_history(
     return _running_summaries(transcripts, summarize, chain_length)
 
 
-def _compact(messages: DataFrame, summarize: Summariser | None, threshold: int, keep: int) -> DataFrame:
-    slices = thread_slices(messages)
+def _compact(messages: DataFrame, summarize: Summariser | None, threshold: int, keep: int, slices: Slices) -> DataFrame:
     plan = compaction_plan(messages, threshold, keep, slices)
     if summarize:
         plan = checkpoint(plan)

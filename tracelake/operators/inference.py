@@ -22,7 +22,7 @@ BACKOFF = 1.5
 
 RESULT_SCHEMA = (
     f"attempts bigint, answer string, tool_calls {TOOL_CALLS}, prompt_tokens bigint, completion_tokens bigint, "
-    "error string, wait_seconds double, elapsed_ms bigint"
+    "total_tokens bigint, error string, wait_seconds double, elapsed_ms bigint"
 )
 
 
@@ -128,8 +128,7 @@ def complete(rows: DataFrame, model: Model, key: Column, request: Column) -> Dat
     """
     result_schema = StructType.fromDDL(RESULT_SCHEMA)
     arrow_schema = to_arrow_schema(result_schema)
-    requests = rows.withColumns({"_key": key.cast("string"), "_request": request})
-    requests = requests.drop(*result_schema.names, "total_tokens")
+    requests = rows.withColumns({"_key": key.cast("string"), "_request": request}).drop(*result_schema.names)
     kept = requests.drop("_key", "_request").schema
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

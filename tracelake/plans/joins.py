@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.plans.sizes import is_small
 from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 
@@ -20,6 +21,8 @@ def lookup(
     The table is computed and measured first. It is broadcast if it fits `spark.tracelake.broadcastBytes`.
     Otherwise both sides are shuffled, and the rows of popular keys are spread by the columns `spread_by`.
     """
+    if is_small(rows):
+        return rows.join(table, keys, how)
     table = checkpoint(table)
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from tracelake.plans.sizes import is_small
 from tracelake.session import checkpoint
 
 # Session settings: the least mean number of rows in a slice, and the most slices that a table is cut into.
@@ -119,12 +120,14 @@ class Slices:
         The sample has at most `spark.tracelake.maxSlices` rows, whatever the size of the table. That bounds the
         cuts, which become part of the plan, and the totals that `scan` broadcasts.
         """
+        uncut = cls(keys, _columns(order))
+        if is_small(rows):
+            return uncut
         settings = rows.sparkSession.conf
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         rate = 1 / int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         budget = int(settings.get(MAX_SLICES_SETTING, str(SLICES_PER_PARTITION * max(partitions, 64))))
 
-        uncut = cls(keys, _columns(order))
         places = rows.select(uncut._place().alias("place"), F.rand(seed=0).alias("draw"))
         lowest = places.where(F.col("draw") < rate).orderBy("draw").limit(budget)
         entry = F.struct("place.key_hash", F.to_json("place", _EXACT_TIMES), "draw")

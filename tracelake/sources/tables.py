@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from tracelake.sources.schemas import BUSINESS_TABLES, COLUMNS, schema_of
 
 # Text formats fail on a broken row instead of turning it into nulls, and CSV headers must match the schema.
+# With a null marker of its own, CSV keeps quoted empty text apart from a missing value.
 _FORMAT_OPTIONS = {
-    "csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"},
+    "csv": {
+        "header": "true",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+    },
     "json": {"mode": "FAILFAST"},
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelake.plans.slices import Slices
-from tracelake.session import run_together
+from tracelake.session import checkpoint, run_together
 from tracelake.sources.stored import UpsertTable
 
 
@@ -54,24 +54,22 @@ class OrderedStreamJob(StreamJob):
         self.progress = UpsertTable(spark, f"{target}/progress", schema, [key])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        earlier = self.progress.read_keys(batch, before=batch_no)
         slices = Slices.sample(batch, [self.key], ["seq"])
+        marked = checkpoint(slices.attach(batch, self.progress.read(before=batch_no)).drop(slices.column))
         is_fresh = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        marked = slices.attach(batch, earlier)
         fresh = marked.where(is_fresh).select(*batch.columns)
         applied = F.count_distinct(F.when(is_fresh, F.col("seq")))
         progress = marked.groupBy(self.key).agg(
             F.greatest(F.max("seq"), F.max("last_seq")).alias("last_seq"),
             (F.zeroifnull(F.max("dropped")) + F.count("*") - applied).alias("dropped"),
         )
-        touched = batch.select(self.key)
         run_together(
-            self.spark, [lambda: self.apply(fresh, touched, batch_no), lambda: self.progress.write(progress, batch_no)]
+            self.spark, [lambda: self.apply(fresh, slices, batch_no), lambda: self.progress.write(progress, batch_no)]
         )
 
     @abstractmethod
-    def apply(self, fresh: DataFrame, touched: DataFrame, batch_no: int) -> None:
-        """Update the `touched` keys with `fresh` rows, which follow all rows applied so far but may hold copies."""
+    def apply(self, fresh: DataFrame, slices: Slices, batch_no: int) -> None:
+        """Apply `fresh` rows, which follow all rows applied so far but may hold copies. `slices` are the batch's."""
 
     def dropped_rows(self) -> int:
         """The number of rows dropped so far as repeated or out of order."""
