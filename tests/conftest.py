@@ -14,9 +14,9 @@ from pyspark.sql import Row, SparkSession
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 from tracelake.cli import query_functions
+from tracelake.plans.cuts import SLICE_ROWS_SETTING
 from tracelake.plans.joins import BROADCAST_BYTES_SETTING
 from tracelake.plans.sizes import SMALL_INPUT_BYTES_SETTING
-from tracelake.plans.slices import SLICE_ROWS_SETTING
 from tracelake.session import build_session
 from tracelake.sources.schemas import COLUMNS
 

@@ -5,19 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from tracelake.plans.cuts import MAX_SLICES_SETTING, SLICE_ROWS_SETTING
 from tracelake.plans.joins import BROADCAST_BYTES_SETTING, lookup
+from tracelake.plans.measures import following, key_total, latest, previous, running_sum
 from tracelake.plans.sizes import SMALL_INPUT_BYTES_SETTING
-from tracelake.plans.slices import (
-    MAX_SLICES_SETTING,
-    SLICE_ROWS_SETTING,
-    Slices,
-    following,
-    key_total,
-    latest,
-    number_rows,
-    previous,
-    running_sum,
-)
+from tracelake.plans.slices import Slices, number_rows
 
 ROWS = 6000
 
@@ -53,7 +45,7 @@ def test_every_measure_equals_its_plain_window(skewed):
         F.expr("lag(value) IGNORE NULLS OVER (PARTITION BY key ORDER BY place)"),
         F.expr("lead(value) IGNORE NULLS OVER (PARTITION BY key ORDER BY place)"),
     )
-    assert len(slices.cuts) == 2
+    assert len(slices.cuts.places) == 2
     assert_same_rows(sliced.drop(slices.column), plain)
 
 
@@ -61,20 +53,20 @@ def test_no_slice_holds_much_of_a_hot_key(skewed):
     slices = Slices.sample(skewed, ["key"], ["place"])
     largest = slices.distinct(skewed).groupBy("key", slices.column).count().agg(F.max("count")).first()[0]
     assert largest < ROWS / 30
-    assert slices.largest_key_rows == pytest.approx(ROWS / 3, rel=0.3)
+    assert slices.cuts.largest_key_rows == pytest.approx(ROWS / 3, rel=0.3)
 
 
 def test_the_number_of_cuts_is_bounded(session, skewed):
     session.conf.set(MAX_SLICES_SETTING, "60")
     slices = Slices.sample(skewed, ["key"], ["place"])
-    assert 0 < sum(map(len, slices.cuts.values())) <= 60
-    assert slices.largest_key_rows == pytest.approx(ROWS / 3, rel=0.6)
+    assert 0 < len(slices.cuts) <= 60
+    assert slices.cuts.largest_key_rows == pytest.approx(ROWS / 3, rel=0.6)
 
 
 def test_a_flood_of_copies_is_removed_before_the_shuffle(session):
     rows = session.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS place")
     slices = Slices.sample(rows, ["key"], ["place"])
-    assert slices.has_hot_copies
+    assert slices.cuts.has_hot_copies
     assert_same_rows(slices.distinct(rows), rows.distinct())
 
 

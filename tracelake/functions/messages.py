@@ -46,8 +46,8 @@ def is_answer() -> Column:
 
 
 def call_count() -> Column:
-    """The length of `tool_calls`, with null as 0."""
-    return F.coalesce(F.array_size("tool_calls"), F.lit(0)).cast("long")
+    """The length of `tool_calls`, with null as 0. Counting the names keeps the scan from reading the arguments."""
+    return F.coalesce(F.array_size("tool_calls.name"), F.lit(0)).cast("long")
 
 
 def step_call_count() -> Column:

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.plans.barriers import with_computed_once
+
 # Parsed as the second entry of an array after the text. It lands there only if the text is exactly one value.
 _END_MARK = uuid.uuid4().hex
 
@@ -27,11 +29,6 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return with_json(rows, name, F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), text))
 
 
-def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Like `withColumn`, but later filters read the column instead of receiving their own copy of its expression."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
-
-
 def value_at(value: Column, path: str) -> Column:
     """The VARIANT at `path`; null if it is missing or JSON null."""
     found = F.try_variant_get(value, path, "variant")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracelake.functions.messages import is_step, step_call_count
 from tracelake.functions.text import or_empty
 from tracelake.operators.turns import dialogue, thread_slices, turn_is_open
-from tracelake.plans.slices import previous
+from tracelake.plans.measures import previous
 from tracelake.session import checkpoint
 
 HORIZON = 30
@@ -28,7 +28,7 @@ def step_transitions(messages: DataFrame) -> DataFrame:
     state = F.when(step_call_count() > 0, or_empty(F.get("tool_calls.name", 0)))
     slices = thread_slices(messages)
     steps = slices.distinct(dialogue(messages).withColumn("target", state))
-    chained = slices.scan(steps, is_open=turn_is_open(), before=previous(F.struct("target")))
+    chained = slices.within_groups().scan(steps, is_open=turn_is_open(), before=previous(F.struct("target")))
     taken = chained.where(is_step() & F.col("is_open"))
     return taken.groupBy(F.col("before.target").alias("source"), "target").agg(F.count("*").alias("n"))
 

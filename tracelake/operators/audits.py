@@ -14,12 +14,13 @@ from tracelake.functions.messages import (
     is_step,
     step_call_count,
 )
-from tracelake.functions.strict_json import string_at, with_computed_once
-from tracelake.operators.calls import CALL_KEY, pair_tool_results, tool_calls, with_parsed_arguments
-from tracelake.operators.turns import thread_slices
+from tracelake.functions.strict_json import string_at
+from tracelake.operators.calls import CALL_KEY, pair_in_slices, pair_tool_results, tool_calls, with_parsed_arguments
+from tracelake.operators.turns import thread_slices, with_turn_no
+from tracelake.plans.barriers import with_computed_once
 from tracelake.plans.joins import join_groups
+from tracelake.plans.measures import following, latest, previous
 from tracelake.plans.quantiles import percentile_place, values_at_places
-from tracelake.plans.slices import following, latest, previous, running_count
 from tracelake.session import checkpoint
 
 # Quoted text, bracketed names and the two kinds of comment. An unclosed one runs to the end.
@@ -99,18 +100,19 @@ def query_repair_report(messages: DataFrame) -> DataFrame:
     """Follow each failed database query: was the schema fetched again, was there a retry, and did it work?"""
     slices = thread_slices(messages)
     errors_only = messages.withColumn("content", F.when(is_error(F.col("content")), F.col("content")))
-    calls = pair_tool_results(errors_only, slices).where(F.col("name").isin(QUERY_TOOL, SCHEMA_TOOL))
+    calls = pair_in_slices(errors_only, slices).where(F.col("name").isin(QUERY_TOOL, SCHEMA_TOOL))
 
     is_query, error = F.col("name") == QUERY_TOOL, F.col("result_content")
     as_retry = F.when(F.col("result_seq").isNull(), "unanswered").when(error.isNotNull(), "failed_again")
     query = F.struct("call_pos", "seq", "turn_no", as_retry.otherwise("repaired").alias("outcome"))
     failure = F.when(is_query & error.isNotNull(), F.struct("call_pos", error.alias("error")))
-    steps = calls.groupBy("thread_id", "seq", "turn_no").agg(
+    in_turns = slices.within_groups()
+    steps = calls.groupBy(*in_turns.keys, "seq", "turn_no").agg(
         F.min(F.when(is_query, query)).alias("first_query"),
         F.max(F.when(~is_query, F.col("seq"))).alias("lookup_seq"),
         F.collect_list(failure).alias("failures"),
     )
-    followed = slices.scan(steps, retry=following(F.col("first_query")), next_lookup=following(F.col("lookup_seq")))
+    followed = in_turns.scan(steps, retry=following(F.col("first_query")), next_lookup=following(F.col("lookup_seq")))
     retry = F.when(F.col("retry.turn_no") == F.col("turn_no"), F.col("retry"))
     return followed.select("*", F.inline("failures")).select(
         *CALL_KEY,
@@ -125,14 +127,14 @@ def query_repair_report(messages: DataFrame) -> DataFrame:
 def repeated_call_loops(messages: DataFrame, min_repeats: int = 3) -> DataFrame:
     """Stretches within a turn in which an agent makes the very same call at least `min_repeats` times in a row."""
     slices = thread_slices(messages)
-    relevant = slices.distinct(messages.where(is_question() | (step_call_count() > 0)))
+    relevant = with_turn_no(messages.where(is_question() | (step_call_count() > 0)), slices)
     # Questions stay in the sequence, where they end any stretch.
     entry = F.struct("role", "call.name", arguments_text(F.col("call.arguments")).alias("arguments"))
     calls = F.posexplode_outer(F.when(is_step(), F.col("tool_calls"))).alias("call_pos", "call")
     entries = relevant.select("*", calls).withColumn("entry", entry)
 
-    by_call = slices.then_by("call_pos")
-    compared = by_call.scan(entries, turn_no=running_count(is_question()), before=previous(F.col("entry")))
+    by_call = slices.within_groups().then_by("call_pos")
+    compared = by_call.scan(entries, before=previous(F.col("entry")))
     start = F.when(~F.col("entry").eqNullSafe(F.col("before")), F.struct("seq", "call_pos"))
     return (
         by_call.scan(compared, start=latest(start))

@@ -16,9 +16,10 @@ from tracelake.functions.strict_json import (
 )
 from tracelake.functions.times import millis_between
 from tracelake.operators.rpc import ARRIVAL_ORDER, tool_results
-from tracelake.operators.turns import thread_slices
+from tracelake.operators.turns import thread_slices, with_turn_no
 from tracelake.plans.joins import lookup
-from tracelake.plans.slices import Slices, running_count
+from tracelake.plans.measures import running_count
+from tracelake.plans.slices import Slices
 
 CALL_KEY = ["thread_id", "seq", "call_pos"]
 PREVIEW_CHARS = 80
@@ -106,13 +107,18 @@ def tool_argument_validation(
     )
 
 
-def pair_tool_results(messages: DataFrame, slices: Slices | None = None) -> DataFrame:
+def pair_tool_results(messages: DataFrame) -> DataFrame:
     """Match calls to results, and expose unanswered calls, orphan results and results that came too early.
 
     Ids get reused, so within a turn the n-th call with an id pairs with the n-th result with that id. Both sides
     are numbered and then grouped, which keeps a reused id from multiplying rows as a join would.
     """
-    slices = slices or thread_slices(messages)
+    slices = thread_slices(messages)
+    return pair_in_slices(messages, slices).drop(slices.column)
+
+
+def pair_in_slices(messages: DataFrame, slices: Slices) -> DataFrame:
+    """The result of `pair_tool_results`, ready for more work on `slices.within_groups()`."""
     relevant = messages.where(is_question() | is_step() | is_result()).withColumns(
         {
             "content": F.when(is_result(), F.col("content")),
@@ -121,7 +127,7 @@ def pair_tool_results(messages: DataFrame, slices: Slices | None = None) -> Data
         }
     )
     entries = (
-        slices.scan(slices.distinct(relevant), turn_no=running_count(is_question()))
+        with_turn_no(relevant, slices)
         .select("*", F.posexplode("ids").alias("call_pos", "call_id"))
         .withColumn("name", F.get("names", "call_pos"))
     )
@@ -133,7 +139,7 @@ def pair_tool_results(messages: DataFrame, slices: Slices | None = None) -> Data
         .when(F.col("call_id").isNull(), -F.col("nth_result"))
         .otherwise(F.col("nth_result"))
     )
-    pairs = numbered.groupBy("thread_id", "turn_no", "call_id", nth.alias("nth")).agg(
+    pairs = numbered.groupBy(*by_id.keys, nth.alias("nth")).agg(
         F.max(F.when(is_step(), F.col("seq"))).alias("call_seq"),
         F.max(F.when(is_step(), F.col("call_pos"))).alias("call_pos"),
         F.max(F.when(is_step(), F.col("ts"))).alias("call_ts"),
@@ -149,7 +155,7 @@ def pair_tool_results(messages: DataFrame, slices: Slices | None = None) -> Data
         .otherwise("paired")
     )
     return pairs.select(
-        "thread_id",
+        *slices.within_groups().keys,
         F.coalesce("call_seq", "result_seq").alias("seq"),
         F.coalesce("call_pos", F.lit(-1)).cast("long").alias("call_pos"),
         "turn_no",

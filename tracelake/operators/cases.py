@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.times import epoch_micros, micros_between
 from tracelake.plans.joins import join_groups
+from tracelake.plans.measures import running_count
 from tracelake.plans.quantiles import percentile_place, upper_middle_place, values_at_places
-from tracelake.plans.slices import Slices, running_count
+from tracelake.plans.slices import Slices
 
 ESCALATED = "escalated"
 MICROS_PER_HOUR = 3_600_000_000

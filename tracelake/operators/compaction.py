@@ -12,7 +12,8 @@ from tracelake.functions.text import collect_in_order
 from tracelake.operators.compaction_plan import KEEP, THRESHOLD, compaction_plan
 from tracelake.operators.inference import spread
 from tracelake.operators.turns import thread_slices
-from tracelake.plans.slices import Slices, following, key_total, running_count, running_sum
+from tracelake.plans.measures import following, key_total, running_count, running_sum
+from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 
 SUMMARY_PREFIX = "[Summary] "
@@ -86,6 +87,8 @@ def _compact(messages: DataFrame, summarize: Summariser | None, threshold: int,
     cuts = plan.groupBy("thread_id").agg(
         F.count("*").alias("rounds"), F.min("cut_seq").alias("first_cut"), F.max("cut_seq").alias("last_cut")
     )
+    if slices.cuts:
+        cuts = checkpoint(cuts)
     history = messages.where(is_history()).withColumn("call_count", call_count())
     is_folded = (F.col("seq") <= F.col("last_cut")).eqNullSafe(True)
     line_chars = F.when(is_folded, F.length(transcript_entry()) + 1)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.messages import is_answer, is_history, is_result
 from tracelake.operators.turns import thread_slices
-from tracelake.plans.slices import Slices, running_count
+from tracelake.plans.measures import running_count
+from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 
 THRESHOLD = 12
@@ -52,7 +53,7 @@ def compaction_plan(
     """
     policy, slices = Policy(threshold, keep), slices or thread_slices(messages)
     width = max(PAGE_MESSAGES, keep)
-    pages = _with_state_at_start(_pages(messages, slices, width, policy), width, slices.largest_key_rows, policy)
+    pages = _with_state_at_start(_pages(messages, slices, width, policy), width, slices.cuts.largest_key_rows, policy)
 
     def add_if_due(found: Column, pos: Column) -> Column:
         return F.when(pos >= F.element_at(found, -1) + policy.interval, F.array_append(found, pos)).otherwise(found)
@@ -109,15 +110,17 @@ def _with_state_at_start(spans: DataFrame, width: int, longest: int, policy: Pol
     state, siblings = _state(F.lit(policy.threshold), F.lit(0)), ["thread_id"]
     parent_width = width * FAN_OUT
     if longest > parent_width:
-        spans, siblings = spans.withColumn("parent", _span_start(F.col("start"), parent_width)), ["thread_id", "parent"]
+        spans = checkpoint(spans.withColumn("parent", _span_start(F.col("start"), parent_width)))
+        siblings = ["thread_id", "parent"]
         parents = (
-            spans.groupBy("thread_id", "parent")
+            spans.where(F.col("effects").isNotNull())
+            .groupBy(*siblings)
             .agg(F.sort_array(F.collect_list(span)).alias("children"))
             .where(F.array_size("children") == FAN_OUT)
             .withColumnRenamed("parent", "start")
             .select("thread_id", "start", _effects(F.col("children"), _after_span, policy).alias("effects"))
         )
-        handed_on = _with_state_at_start(checkpoint(parents), parent_width, longest, policy).select(
+        handed_on = _with_state_at_start(parents, parent_width, longest, policy).select(
             "thread_id",
             (F.col("start") + parent_width).alias("parent"),
             _after_span(F.col("state"), span).alias("parent_state"),

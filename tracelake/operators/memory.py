@@ -7,7 +7,7 @@ from tracelake.functions.messages import call_count, is_history, transcript_entr
 from tracelake.functions.text import collect_in_order, is_filled
 from tracelake.operators.inference import chat_message
 from tracelake.operators.turns import thread_slices
-from tracelake.plans.slices import running_count
+from tracelake.plans.measures import running_count
 
 SYSTEM_PROMPT = "You are the company data analyst."
 NOTES_HEADING = "[Notes to remember]"

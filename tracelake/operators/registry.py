@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import PLAN_TOOLS
-from tracelake.functions.strict_json import array_at, object_at, string_at, value_at, with_computed_once
+from tracelake.functions.strict_json import array_at, object_at, string_at, value_at
 from tracelake.functions.text import or_empty
 from tracelake.operators.rpc import ARRIVAL_ORDER, LIST_TOOLS, with_payload
-from tracelake.plans.slices import Slices, following, number_rows, previous
+from tracelake.plans.barriers import with_computed_once
+from tracelake.plans.measures import following, previous
+from tracelake.plans.slices import Slices, number_rows
 from tracelake.session import checkpoint
 
 REGISTRATION_ORDER = ("server_order", "server", "tool_pos")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import QUERY_TOOL, SCHEMA_TOOL
-from tracelake.functions.strict_json import array_at, string_at, with_computed_once, with_json
+from tracelake.functions.strict_json import array_at, string_at, with_json
 from tracelake.functions.text import or_empty, strip
-from tracelake.plans.slices import Slices, following
+from tracelake.plans.barriers import with_computed_once
+from tracelake.plans.measures import following
+from tracelake.plans.slices import Slices
 
 INITIALIZE, LIST_TOOLS, CALL_TOOL = "initialize", "tools/list", "tools/call"
 ARRIVAL_ORDER = ("received_at", "response_id")

@@ -7,7 +7,8 @@ from tracelake.functions.messages import ROLES, call_count, is_answer, is_questi
 from tracelake.functions.strict_json import string_at, with_json_object
 from tracelake.functions.text import is_filled
 from tracelake.operators.memory import SYSTEM_PROMPT
-from tracelake.plans.slices import Slices, running_count
+from tracelake.plans.measures import running_count
+from tracelake.plans.slices import Slices
 from tracelake.sources.schemas import TOOL_CALLS
 
 DEFAULT_THREAD = "default"

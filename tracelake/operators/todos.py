@@ -12,7 +12,8 @@ from tracelake.functions.strict_json import array_at, is_written_as_integer, str
 from tracelake.functions.text import collect_in_order, or_empty
 from tracelake.operators.calls import CALL_KEY, tool_calls, with_parsed_arguments
 from tracelake.operators.turns import ANSWERED, INCOMPLETE, thread_slices
-from tracelake.plans.slices import Slices, latest, previous, running_count
+from tracelake.plans.measures import latest, previous, running_count
+from tracelake.plans.slices import Slices
 
 WRITE, UPDATE = "write", "update"
 TODO, DOING, DONE = "todo", "doing", "done"
@@ -66,9 +67,9 @@ def render_todos(events: DataFrame) -> DataFrame:
 def plan_discipline_audit(events: DataFrame) -> DataFrame:
     """Per run: updates that hit nothing, counted from 0 or skipped 'doing', and whether the plan was finished."""
     is_write, is_update = F.col("op") == WRITE, F.col("op") == UPDATE
-    slices = Slices.sample(events, ["run_id"], ["seq"])
+    slices = Slices.sample(events, ["run_id"], ["seq"], starts_group=is_write)
     sized = slices.distinct(events.withColumn("size", F.zeroifnull(F.array_size("items"))))
-    planned = slices.scan(
+    planned = slices.within_groups().scan(
         sized, plan_seq=latest(F.when(is_write, F.col("seq"))), plan_size=latest(F.when(is_write, F.col("size")))
     )
     hit = planned.withColumn("item", F.when(is_update & _item_no().between(1, F.col("plan_size")), _item_no()))
@@ -84,7 +85,7 @@ def plan_discipline_audit(events: DataFrame) -> DataFrame:
         "done_without_doing": sets_done & ~was.isin(DOING, DONE),
     }
     done_items = F.count_if(sets_done) - F.count_if(hits & (was == DONE))
-    plans = compared.groupBy("run_id", "plan_seq", "plan_size").agg(
+    plans = compared.groupBy(*slices.within_groups().keys, "plan_seq", "plan_size").agg(
         *(F.count_if(condition).alias(name) for name, condition in counts.items()), done_items.alias("done_items")
     )
     is_finished = (F.col("plan_size") > 0) & (F.col("done_items") == F.col("plan_size"))

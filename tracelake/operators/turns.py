@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tracelake.functions.messages import is_answer, is_question, is_result, is_step, step_call_count
 from tracelake.functions.text import collect_in_order, is_filled
 from tracelake.functions.times import millis_between
-from tracelake.plans.slices import Measure, Slices, key_total, latest, previous, running_count, running_sum
+from tracelake.plans.measures import Measure, key_total, previous, running_count, running_sum
+from tracelake.plans.slices import Slices
 
 MAX_STEPS = 8
 ANSWERED, STEP_LIMIT, INCOMPLETE = OUTCOMES = ("answered", "step_limit", "incomplete")
@@ -22,8 +23,8 @@ TURN_EVENT_SCHEMA = (
 
 
 def thread_slices(messages: DataFrame) -> Slices:
-    """The cuts that spread very long threads over many tasks."""
-    return Slices.sample(messages, ["thread_id"], ["seq"])
+    """The cuts that spread very long threads over many tasks, between turns where possible."""
+    return Slices.sample(messages, ["thread_id"], ["seq"], starts_group=is_question())
 
 
 def dialogue(messages: DataFrame) -> DataFrame:
@@ -36,13 +37,16 @@ def turn_is_open() -> Measure:
     return previous(F.when(is_question(), True).when(is_answer(), False))
 
 
+def with_turn_no(messages: DataFrame, slices: Slices) -> DataFrame:
+    """The distinct messages with their `turn_no`, which is 0 before a thread's first question."""
+    questions = slices.distinct(messages.where(is_question()))
+    return slices.scan(slices.distinct(messages), questions, turn_no=running_count(is_question()))
+
+
 def with_steps(messages: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
-    """The distinct messages with their `turn_no`, their `step` within it, and any further measures."""
-    counted = slices.scan(
-        slices.distinct(messages), turn_no=running_count(is_question()), step=running_count(is_step()), **measures
-    )
-    offset = slices.scan(counted, earlier_steps=latest(F.when(is_question(), F.col("step"))))
-    return offset.withColumn("step", F.col("step") - F.zeroifnull("earlier_steps")).drop("earlier_steps")
+    """The distinct messages with their `turn_no`, their `step` within it, and any further measures over the turn."""
+    numbered = with_turn_no(messages, slices)
+    return slices.refine(numbered, "turn_no").scan(numbered, step=running_count(is_step()), **measures)
 
 
 def label_steps(messages: DataFrame) -> DataFrame:
@@ -69,10 +73,11 @@ def turn_facts(messages: DataFrame, max_steps: int = MAX_STEPS, slices: Slices |
         }
     )
     answer_step = F.when(F.col("answers") & (F.col("step") <= max_steps), F.col("step"))
+    slices = slices or thread_slices(messages)
     return (
-        with_steps(narrow, slices or thread_slices(messages))
+        with_steps(narrow, slices)
         .where(F.col("turn_no") > 0)
-        .groupBy("thread_id", "turn_no")
+        .groupBy(*slices.within_groups().keys, "turn_no")
         .agg(
             F.min("seq").alias("seq"),
             F.max(F.when(is_question(), F.col("ts"))).alias("asked_at"),
@@ -84,6 +89,7 @@ def turn_facts(messages: DataFrame, max_steps: int = MAX_STEPS, slices: Slices |
             F.min_by("answer", answer_step).alias("answer"),
         )
         .withColumn("outcome", outcome_of(F.col("answer_step").isNotNull(), F.col("steps"), max_steps))
+        .drop(slices.column)
     )
 
 
@@ -116,7 +122,7 @@ def chat_responses(messages: DataFrame, with_all_tools: bool = False) -> DataFra
     its size is quadratic in a thread's turns, so use it on chosen threads.
     """
     slices = thread_slices(messages)
-    responses = responses_of(mark_responses(slices.distinct(turn_events(messages)), slices))
+    responses = responses_of(mark_responses(turn_events(messages), slices))
     if with_all_tools:
         so_far = Window.partitionBy("thread_id").orderBy("turn_no")
         responses = responses.withColumn("all_tools", F.flatten(F.collect_list("names").over(so_far)))
@@ -140,14 +146,14 @@ def turn_events(messages: DataFrame) -> DataFrame:
 
 
 def mark_responses(events: DataFrame, slices: Slices) -> DataFrame:
-    """Mark each turn's first answer, and give every event the number of the response that will report it."""
+    """Mark each turn's first answer, and give every distinct event the number of the response that reports it."""
     border = F.when(F.col("opens_turn").isNotNull(), F.struct("opens_turn", "ts"))
-    counted = slices.scan(
-        events, turn_no=running_sum(F.col("turns")), tools_so_far=running_sum(F.col("tools")), border=previous(border)
-    )
+    bordered = slices.within_groups().scan(slices.distinct(events), border=previous(border))
     responds = (F.col("border.opens_turn") & ~F.col("opens_turn")).eqNullSafe(True)
     marked = slices.scan(
-        counted.withColumn("responds", responds),
+        bordered.withColumn("responds", responds),
+        turn_no=running_sum(F.col("turns")),
+        tools_so_far=running_sum(F.col("tools")),
         response_no=running_count(F.col("responds")),
         responses=key_total(F.col("responds").cast("long")),
     )

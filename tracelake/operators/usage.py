@@ -8,10 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions.messages import is_answer
 from tracelake.functions.text import or_empty, strip
 from tracelake.operators.inference import ATTEMPTS, BACKOFF
-from tracelake.operators.turns import MAX_STEPS, thread_slices, turn_facts
-from tracelake.plans.slices import latest
+from tracelake.operators.turns import MAX_STEPS, dialogue, outcome_of, thread_slices, with_steps
 
 TOKEN_COLUMNS = ("prompt_tokens", "completion_tokens", "total_tokens")
 USAGE_BREAKDOWNS = {"model": "model", "thread": "thread_id"}
@@ -40,23 +40,23 @@ def token_usage(completions: DataFrame, by: Mapping[str, str] = USAGE_BREAKDOWNS
 def turn_token_usage(messages: DataFrame, completions: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Charge the model calls of the agent loop to the turns that caused them, next to each turn's outcome.
 
-    Turns and calls are lined up in one sequence per thread, so that each call finds its turn without a range join.
+    Messages and calls are lined up in one sequence per thread, so each call finds its turn without a range join.
     """
     place = ["thread_id", "seq"]
-    steps = completions.where("purpose = 'step' AND thread_id IS NOT NULL AND seq IS NOT NULL")
-    slices = thread_slices(messages.select(*place).unionByName(steps.select(*place)))
-    turns = turn_facts(messages, max_steps, slices).select(*place, F.col("turn_no").alias("opened_turn"), "outcome")
-    attempts = steps.select(
+    attempts = completions.where("purpose = 'step' AND thread_id IS NOT NULL AND seq IS NOT NULL").select(
         *place, "completion_id", F.col("error").isNotNull().alias("failed"), *TOKEN_COLUMNS, "elapsed_ms"
     )
-    # A turn has no completion id and so comes before the calls at its own `seq`.
-    in_line = slices.then_by("completion_id")
-    line = in_line.distinct(turns.unionByName(attempts, allowMissingColumns=True))
+    steps = dialogue(messages).select(*place, "role", is_answer().alias("answers"))
+    line = steps.unionByName(attempts, allowMissingColumns=True)
+    # A message has no completion id and so comes before the calls at its own `seq`.
+    slices = thread_slices(line).then_by("completion_id")
+    outcome = outcome_of(F.bool_or(F.col("answers") & (F.col("step") <= max_steps)), F.max("step"), max_steps)
     return (
-        in_line.scan(line, turn_no=latest(F.col("opened_turn")))
-        .where(F.col("turn_no").isNotNull())
-        .groupBy("thread_id", "turn_no")
-        .agg(F.max("outcome").alias("outcome"), *usage_totals(), F.zeroifnull(F.sum("elapsed_ms")).alias("model_ms"))
+        with_steps(line, slices)
+        .where(F.col("turn_no") > 0)
+        .groupBy(*slices.within_groups().keys, "turn_no")
+        .agg(outcome.alias("outcome"), *usage_totals(), F.zeroifnull(F.sum("elapsed_ms")).alias("model_ms"))
+        .drop(slices.column)
     )
 
 

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.plans.slices import Slices, key_total, running_sum
+from tracelake.plans.measures import key_total, running_sum
+from tracelake.plans.slices import Slices
 
 Place = Callable[[Column], Column]
 

@@ -7,230 +7,121 @@ only how work is spread, since any set of cuts gives the same result. Without a
 
     slices = Slices.sample(messages, ["thread_id"], ["seq"])
     slices.scan(slices.distinct(messages), turn_no=running_count(is_question()))
+
+A key's rows often form groups, such as the turns of a thread. Cuts are then put between groups wherever the groups
+are small enough, so that work within a group needs neither totals nor a second shuffle.
 """
 
 import itertools
-import math
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
+from tracelake.plans.cuts import Cuts, sample_cuts
+from tracelake.plans.measures import Measure, running_count
 from tracelake.plans.sizes import is_small
 from tracelake.session import checkpoint
 
-# Session settings: the least mean number of rows in a slice, and the most slices that a table is cut into.
-SLICE_ROWS_SETTING = "spark.tracelake.sliceRows"
-MAX_SLICES_SETTING = "spark.tracelake.maxSlices"
-DEFAULT_SLICE_ROWS = 10_000
-SLICES_PER_PARTITION = 16
-# A key is hot if it was drawn this often and also holds this share of one shuffle partition's rows.
-HOT_DRAWS = 4
-HOT_SHARE = 0.25
-
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _column_numbers = itertools.count()
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A sum or the nearest non-null value, over a key's rows from one end up to `frame_end`."""
-
-    value: Column
-    is_sum: bool
-    frame_end: int = Window.currentRow
-    backwards: bool = False
-
-    def over(self, groups: Sequence[str], order: Sequence[Column]) -> Column:
-        """The measure as a plain window function."""
-        direction = [column.desc() for column in order] if self.backwards else order
-        frame = Window.partitionBy(*groups).orderBy(*direction).rowsBetween(Window.unboundedPreceding, self.frame_end)
-        if self.is_sum:
-            return F.coalesce(F.sum(self.value).over(frame), F.lit(0))
-        return F.last(self.value, ignorenulls=True).over(frame)
-
-    def of_slice(self, order: Sequence[Column]) -> Column:
-        """The aggregate that stands for a whole slice."""
-        if self.is_sum:
-            return F.coalesce(F.sum(self.value), F.lit(0))
-        outermost = F.min_by if self.backwards else F.max_by
-        return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
-
-    def of_other_slices(self, total: Column, keys: Sequence[str], slice_no: Column) -> Column:
-        """What the key's other slices contribute, given each slice's `total`."""
-        if self.frame_end == Window.unboundedFollowing:
-            return replace(self, value=total).over(keys, [slice_no]) - total
-        return replace(self, value=total, frame_end=-1).over(keys, [slice_no])
-
-    def merge(self, local: Column, carried: Column) -> Column:
-        """The measure over the whole key."""
-        return local + F.coalesce(carried, F.lit(0)) if self.is_sum else F.coalesce(local, carried)
-
-
-def running_sum(value: Column) -> Measure:
-    """The sum up to and including this row."""
-    return Measure(value, is_sum=True)
-
-
-def running_count(condition: Column | None = None) -> Measure:
-    """The number of matching rows up to and including this one; without a condition, the row's number."""
-    return running_sum(F.lit(1) if condition is None else condition.cast("long"))
-
-
-def key_total(value: Column) -> Measure:
-    """The sum over all rows of the key."""
-    return Measure(value, is_sum=True, frame_end=Window.unboundedFollowing)
-
-
-def latest(value: Column) -> Measure:
-    """The last non-null value up to and including this row."""
-    return Measure(value, is_sum=False)
-
-
-def previous(value: Column) -> Measure:
-    """The last non-null value before this row."""
-    return Measure(value, is_sum=False, frame_end=-1)
-
-
-def following(value: Column) -> Measure:
-    """The first non-null value after this row."""
-    return Measure(value, is_sum=False, frame_end=-1, backwards=True)
-
-
 @dataclass(frozen=True)
 class Slices:
-    """Where the hot keys of a table are cut. Valid for any DataFrame that has the same key and order columns."""
+    """How a table is cut. Valid for any deterministic DataFrame with the same key and order columns.
+
+    Where there are cuts, results have the helper column `column`, through which further steps reuse their shuffle.
+    """
 
     keys: Sequence[str]
     order: Sequence[Column]
-    cuts: dict[int, set[str]] = field(default_factory=dict)
-    cut_type: DataType | None = None
-    has_hot_copies: bool = False
-    largest_key_rows: int = 0
+    cuts: Cuts = field(default_factory=Cuts)
     tie_breakers: Sequence[Column] = ()
     column: str = field(default_factory=lambda: f"_slice_{next(_column_numbers)}")
 
     @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slices":
-        """Find the cuts with one job over the key and order columns. The order is ascending, nulls first.
-
-        The sample has at most `spark.tracelake.maxSlices` rows, whatever the size of the table. That bounds the
-        cuts, which become part of the plan, and the totals that `scan` broadcasts.
-        """
+    def sample(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], starts_group: Column | None = None
+    ) -> "Slices":
+        """Cut the hot keys of `rows`. The order is ascending with nulls first."""
         uncut = cls(keys, _columns(order))
-        if is_small(rows):
-            return uncut
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        rate = 1 / int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        budget = int(settings.get(MAX_SLICES_SETTING, str(SLICES_PER_PARTITION * max(partitions, 64))))
-
-        places = rows.select(uncut._place().alias("place"), F.rand(seed=0).alias("draw"))
-        lowest = places.where(F.col("draw") < rate).orderBy("draw").limit(budget)
-        entry = F.struct("place.key_hash", F.to_json("place", _EXACT_TIMES), "draw")
-        drawn = lowest.agg(F.collect_list(entry)).collect()[0][0]
-        if len(drawn) == budget:
-            rate = max(draw for _, _, draw in drawn)
-
-        by_key = defaultdict(Counter)
-        for key_hash, place, _ in drawn:
-            by_key[key_hash][place] += 1
-        hot = max(HOT_DRAWS, HOT_SHARE * len(drawn) / partitions)
-        return replace(
-            uncut,
-            cuts={key_hash: set(found) for key_hash, found in by_key.items() if found.total() >= hot},
-            cut_type=places.schema["place"].dataType,
-            has_hot_copies=any(max(found.values()) >= hot for found in by_key.values()),
-            largest_key_rows=math.ceil(max([HOT_DRAWS, *(found.total() for found in by_key.values())]) / rate),
-        )
-
-    def refine(self, rows: DataFrame, *subkeys: str) -> "Slices":
-        """Slices for the groups within each key. Only a hot key can hold a hot group, so only those are sampled."""
-        keys, order = [*self.keys, *subkeys], self._full_order()
-        return Slices.sample(rows.where(self._is_hot()), keys, order) if self.cuts else Slices(keys, order)
+        return uncut if is_small(rows) else replace(uncut, cuts=sample_cuts(rows, uncut._place(), starts_group))
 
     def then_by(self, *tie_breakers: Column | str) -> "Slices":
         """The same slices, for rows that need further columns to be in a definite order."""
         return replace(self, tie_breakers=_columns(tie_breakers))
 
+    def within_groups(self) -> "Slices":
+        """Slices for rows that `distinct` or `scan` returned, and for work that never looks beyond one group.
+
+        Grouping by their `keys` plus anything that identifies the group reuses the shuffle, if the cuts allow it.
+        """
+        return Slices(self._partitions(), self._full_order()) if self.cuts.at_group_starts else self
+
+    def refine(self, rows: DataFrame, *subkeys: str) -> "Slices":
+        """Slices for the parts that `subkeys` pick out within single groups. Only a hot group can have a hot part."""
+        keys, order = [*self.within_groups().keys, *subkeys], self._full_order()
+        if self.cuts.at_group_starts:
+            return Slices(keys, order)
+        return Slices.sample(rows.where(self._is_hot()), keys, order)
+
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Keep one of the rows that agree in key and order, on the same shuffle and sort as a following `scan`."""
+        """Keep one of the rows that agree in key and order, on the same shuffle and sort as a following `scan`.
+
+        Only if copies of one row are themselves hot are they removed beforehand, by an aggregation.
+        """
         place = F.struct(*self._full_order())
-        if self.has_hot_copies:
-            return rows.withColumn("_place", place).dropDuplicates([*self.keys, "_place"]).drop("_place")
-        before = F.lag(place).over(Window.partitionBy(*self._groups()).orderBy(*self._full_order()))
+        if self.cuts.has_hot_copies:
+            return self._tag(rows.withColumn("_place", place).dropDuplicates([*self.keys, "_place"]).drop("_place"))
+        before = F.lag(place).over(Window.partitionBy(*self._partitions()).orderBy(*self._full_order()))
         return self._tag(rows).withColumn("_is_copy", before.eqNullSafe(place)).where("NOT _is_copy").drop("_is_copy")
 
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def scan(self, rows: DataFrame, contributing: DataFrame | None = None, **measures: Measure) -> DataFrame:
         """Add one column per measure, exactly as a window over the whole key would give it.
 
-        If there are cuts, the result also has the helper column `self.column`, through which further scans
-        reuse this one's shuffle.
+        The totals take one more pass over the hot keys' rows, or over `contributing` if no other rows have a value.
+        There is one row of them per slice, so `spark.tracelake.maxSlices` bounds their broadcast.
         """
-        rows, order = self._tag(rows), self._full_order()
-        local = rows.withColumns({name: measure.over(self._groups(), order) for name, measure in measures.items()})
+        partitions, order = self._partitions(), self._full_order()
+        local = self._tag(rows).withColumns({name: measures[name].over(partitions, order) for name in measures})
         if not self.cuts:
             return local
 
-        totals = (
-            rows.where(self._is_hot())
-            .groupBy(*self._groups())
-            .agg(*(measure.of_slice(order).alias(name) for name, measure in measures.items()))
+        hot_rows = self._tag((rows if contributing is None else contributing).where(self._is_hot()))
+        totals = hot_rows.groupBy(*partitions).agg(*(measures[name].of_slice(order).alias(name) for name in measures))
+        from_others = (
+            measure.of_other_slices(F.col(name), self.keys, F.col(self.column)).alias(name)
+            for name, measure in measures.items()
         )
-        carried = totals.select(
-            F.struct(*self._groups()).alias("_receiver"),
-            *(
-                measure.of_other_slices(F.col(name), self.keys, F.col(self.column)).alias(f"_carried_{name}")
-                for name, measure in measures.items()
-            ),
-        )
-        merged = {name: measure.merge(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
-        joined = local.join(F.broadcast(carried), F.struct(*self._groups()) == F.col("_receiver"), "left")
-        return joined.withColumns(merged).drop(*carried.columns)
+        carried = totals.select(F.struct(*partitions).alias("_receiver"), F.struct(*from_others).alias("_carried"))
+        joined = local.join(F.broadcast(checkpoint(carried)), F.struct(*partitions) == F.col("_receiver"), "left")
+        merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+        return joined.withColumns(merged).drop("_receiver", "_carried")
 
     def attach(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
         """Join one row per key to `rows`. A hot key's row is repeated for each slice, which salts the join."""
-        if not self.cuts:
-            return rows.join(per_key, list(self.keys), how)
-        hashes = sorted(self.cuts)
-        borders = list(itertools.accumulate((len(self.cuts[key_hash]) for key_hash in hashes), initial=0))
-        index = F.array_position(_long_array(hashes), self._key_hash()).cast("int")
-        own_slices = F.sequence(F.get(_long_array(borders), index - 1), F.get(_long_array(borders), index))
-        slice_no = F.explode(F.when(self._is_hot(), own_slices.cast("array<int>")).otherwise(F.array(F.lit(0))))
-        return self._tag(rows).join(per_key.withColumn(self.column, slice_no), self._groups(), how)
+        if self.cuts:
+            per_key = per_key.withColumn(self.column, F.explode(self.cuts.slice_numbers(F.xxhash64(*self.keys))))
+        return self._tag(rows).join(per_key, self._partitions(), how)
 
     def _full_order(self) -> list[Column]:
         return [*self.order, *self.tie_breakers]
 
-    def _groups(self) -> list[str]:
+    def _partitions(self) -> list[str]:
         return [*self.keys, self.column] if self.cuts else list(self.keys)
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*self.keys)
-
     def _is_hot(self) -> Column:
-        return self._key_hash().isin(list(self.cuts))
+        return self.cuts.is_hot(F.xxhash64(*self.keys))
 
     def _place(self) -> Column:
-        order = (column.alias(f"order_{i}") for i, column in enumerate(self.order))
-        return F.struct(self._key_hash().alias("key_hash"), *order)
+        order = (column.alias(f"order_{no}") for no, column in enumerate(self.order))
+        return F.struct(F.xxhash64(*self.keys).alias("key_hash"), *order)
 
     def _tag(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: 0 for ordinary keys, else the count of cuts up to the row, by binary search."""
         if not self.cuts or self.column in rows.columns:
             return rows
-        places = sorted(itertools.chain(*self.cuts.values()))
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.cut_type), _EXACT_TIMES))
-        strides = F.lit([1 << bit for bit in reversed(range(len(places).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= self._place(), passed + stride).otherwise(passed)
-
-        slice_no = F.when(self._is_hot(), F.aggregate(strides, F.lit(0), advance))
-        return rows.withColumn(self.column, F.coalesce(slice_no, F.lit(0)))
+        return self.cuts.with_slice_no(rows, self.column, self._place())
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], keys: Sequence[str] = ()) -> DataFrame:
@@ -242,7 +133,3 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], keys:
 
 def _columns(names_or_columns: Sequence[Column | str]) -> list[Column]:
     return [F.col(column) if isinstance(column, str) else column for column in names_or_columns]
-
-
-def _long_array(values: list[int]) -> Column:
-    return F.from_json(F.lit(str(values)), "array<bigint>")

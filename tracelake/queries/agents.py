@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.jobs import agents as agent_jobs
-from tracelake.jobs import inference as inference_jobs
+from tracelake.jobs import agents as agent_jobs, inference as inference_jobs
 from tracelake.offline import busy_echo, keyword_analyst, offline_model
 from tracelake.operators import inference
 from tracelake.queries import usage

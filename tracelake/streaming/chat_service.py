@@ -13,7 +13,8 @@ from tracelake.functions.messages import is_answer, is_question
 from tracelake.operators.inference import Model, spread
 from tracelake.operators.memory import SYSTEM_PROMPT
 from tracelake.operators.threads import MESSAGE_KEY, REQUEST_ORDER, parse_requests
-from tracelake.plans.slices import Slices, running_count, running_sum
+from tracelake.plans.measures import running_count, running_sum
+from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 from tracelake.sources.stored import AppendTable
 from tracelake.streaming.job import StreamJob

@@ -34,7 +34,7 @@ class ChatResponseStream(OrderedStreamJob):
 
     def apply(self, fresh: DataFrame, slices: Slices, batch_no: int) -> None:
         events = turns.turn_events(fresh).unionByName(self.open_turns.read_keys(fresh, before=batch_no))
-        marked = checkpoint(turns.mark_responses(slices.distinct(events), slices))
+        marked = checkpoint(turns.mark_responses(events, slices))
         run_together(
             self.spark,
             [
