@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row, SparkSession
 
-from tests.odd_tables import odd_tables
+from tests.odd_tables import odd_tables, with_endless_groups
 from tests.support import write_tables
 from tracelake.cli import query_functions
 from tracelake.plans.cuts import SLICE_ROWS_SETTING
@@ -26,6 +26,7 @@ LARGE_SCALE_SETTINGS = {
     SLICE_ROWS_SETTING: "5",
     BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
@@ -88,11 +89,13 @@ def large_scale_spark(spark):
 def data_sets(request, spark, large_scale_spark, tmp_path_factory):
     """The data sets by name. The queries that selected tests are parametrised with start right away."""
     odd = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    endless = write_tables(tmp_path_factory.mktemp("endless"), **with_endless_groups(odd_tables()))
     empty = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
     with ThreadPoolExecutor(os.cpu_count()) as pool:
         sets = {
             "sample": DataSet(spark.newSession(), str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")), pool),
             "odd": DataSet(large_scale_spark, odd.location, pool),
+            "endless": DataSet(large_scale_spark, endless.location, pool),
             "empty": DataSet(spark.newSession(), empty.location, pool),
         }
         for item in request.session.items:

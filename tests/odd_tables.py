@@ -23,6 +23,7 @@ QUERIES = [
     "SELECT TOP 5 * FROM t", "select  top 5 *\nfrom T ", "SELECT * FROM t LIMIT 5", "select 1 limit\v\t2",
     "SELECT credit_limit 5", "SELECT 'LIMIT 5'", "SELECT [now()]", "SELECT now ( )", "SELECT NOW/**/()", "SELECT `a`",
     "-- `a`\nSELECT 1", "/* ' */ LIMIT 1", "/*/ LIMIT 1", "'it''s' LIMIT'x'3", "[ LIMIT 1", "éLIMIT 1", "LIMIT x", "",
+    "SELECT [from x], 'from y' FROM [dbo].[Employees] e JOIN dbo.projects p JOIN employees -- join z",
 ]
 ARGUMENTS = {
     "calculate": [
@@ -92,6 +93,20 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     return tables | _business_tables(rng) | {"skill_files": files}
 
 
+def with_endless_groups(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The same tables, but the hot thread is a single turn with one call id, and the hot run has a single plan."""
+
+    def in_one_turn(row: dict) -> dict:
+        calls = row["tool_calls"] and [(call or {}) | {"id": "call_0"} for call in row["tool_calls"]]
+        return row | {"role": row["role"].replace("user", "tool"), "tool_calls": calls, "tool_call_id": "call_0"}
+
+    messages = [in_one_turn(row) if row["thread_id"] == "default" else row for row in tables["messages"]]
+    events = [row | {"op": "update", "idx": 1} if row["run_id"] == "r0" else row for row in tables["todo_events"]]
+    question = {"thread_id": "default", "seq": -9, "ts": START, "role": "user", "content": "once"}
+    plan = {"run_id": "r0", "seq": -9, "ts": START, "op": "write", "items": ["a"]}
+    return tables | {"messages": [*messages, question], "todo_events": events + [plan] * 300}
+
+
 def _call(rng: random.Random) -> dict | None:
     name = rng.choice([*ARGUMENTS, *ARGUMENTS, "execute_query_tool", "calculate", *OTHER_NAMES])
     arguments = rng.choice(ARGUMENTS[name] if name in ARGUMENTS and rng.random() < 0.9 else BROKEN_JSON)
@@ -130,9 +145,23 @@ def _messages(rng: random.Random) -> list[dict]:
     rows += _thread(rng, "one endless turn", 200, asks=0)
     rows += _thread(rng, "silent", 60, silence=1) + _thread(rng, "nearly silent", 220, silence=0.98)
     rows += [row | {"role": "system"} for row in _thread(rng, "only prompts", 2)]
+    rows += _around_the_step_cap(rng)
     return rows + [row for no in range(40) for row in _thread(rng, f"t{no}", 1 + no, silence=rng.choice([0, 0, 0.9]))]
 
 
+def _around_the_step_cap(rng: random.Random) -> list[dict]:
+    """Turns that answer at step 6, 7, 8, 9 and 31, spread over several weeks."""
+    shapes = [
+        shape
+        for steps in (9, 8, 31, 7, 6)
+        for shape in [("user", None), *[("assistant", [_call(rng)])] * (steps - 1), ("assistant", None)]
+    ]
+    return [
+        row | {"role": role, "tool_calls": calls, "ts": START + timedelta(hours=12 * no)}
+        for no, (row, (role, calls)) in enumerate(zip(_thread(rng, "long turns", len(shapes)), shapes))
+    ]
+
+
 def _notes(rng: random.Random) -> list[dict]:
     sizes = {"default": 12, "t1": 1, "t2": 3, "notes only": 2}
     notes = [(thread, no * 7, rng.choice(TEXTS)) for thread, size in sizes.items() for no in range(size)]

@@ -46,6 +46,16 @@ def chat_request(request_id: int, **body) -> dict:
     return {"request_id": request_id, "received_at": START + timedelta(seconds=request_id), "body": json.dumps(body)}
 
 
+def response(response_id: int, server: str, method: str, result: dict, **fields) -> dict:
+    row = {"response_id": response_id, "server": server, "server_order": ord(server), "method": method}
+    received_at = START + timedelta(seconds=response_id)
+    return row | {"received_at": received_at, "http_status": 200, "body": json.dumps({"result": result})} | fields
+
+
+def listing(response_id: int, server: str, *names: str | None, **fields) -> dict:
+    return response(response_id, server, "tools/list", {"tools": [{"name": name} for name in names]}, **fields)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Equal as bags of rows, with doubles compared to nine digits."""
 

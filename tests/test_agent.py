@@ -6,14 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import START
-from tests.support import assert_same_rows, call, frame, message
+from tests.support import assert_same_rows, call, chat_request, frame, listing, message, write_tables
+from tracelake.jobs.agents import answer_database_questions
 from tracelake.offline import offline_model
 from tracelake.operators.agent import Toolbox, replay_agent, run_agent, run_summaries
 from tracelake.operators.calls import tool_calls
 from tracelake.operators.database_tools import DatabaseTools
 from tracelake.operators.inference import Model, Reply, chat_message, complete, parse_completion, request_json
-from tracelake.operators.local_tools import BUILT_IN_TOOLS, python_tool, run_tools
+from tracelake.operators.local_tools import BUILT_IN_TOOLS, function_spec, python_tool, run_tools
+from tracelake.operators.registry import offered_tools
+from tracelake.operators.toolboxes import remote_tools
 from tracelake.operators.turns import chat_responses
+from tracelake.sources.schemas import BUSINESS_TABLES
 
 CLOCK_AND_SUM = [call("get_time", "a"), call("calculate", "b", expression="15*4")]
 
@@ -46,12 +50,12 @@ def test_concurrent_calls_keep_their_rows(spark):
 
 def test_callers_can_add_tools_and_a_failing_one_gives_an_error_text(spark):
     calls = [call("invert", x=4), call("invert", x=0), call("invert") | {"arguments": "["}, call("other")]
-    tools = [*BUILT_IN_TOOLS, python_tool("invert", lambda x: 1 / x)]
+    tools = [*BUILT_IN_TOOLS, python_tool(function_spec("invert", "1 / x", x={"type": "number"}), lambda x: 1 / x)]
     results = run_tools(tool_calls(frame(spark, "messages", [message(1, "assistant", None, *calls)])), tools)
     assert [(row.status, row.content) for row in results.orderBy("call_pos").collect()] == [
         ("ok", "0.25"),
         ("failed", "error: division by zero"),
-        ("bad_arguments", "error: the arguments are not a JSON object"),
+        ("bad_arguments", "error: arguments are missing or malformed"),
         ("unknown_tool", "error: unknown tool"),
     ]
 
@@ -96,6 +100,57 @@ def test_live_runs_end_by_answer_cap_or_model_failure(spark, closing_prompt, at_
     assert_same_rows(run_summaries(runs, ["id"], 2), expected)
 
 
+def test_remote_calls_go_to_the_owning_server_exactly_once(spark, tmp_path):
+    calls = [call("x", a=1), call("down"), call("unlisted"), call("x") | {"arguments": "["}]
+    journal = tmp_path / "sent"
+
+    def send(server, request):
+        with journal.open("a") as file:
+            file.write(f"{request['params']['name']}\n")
+        if request["params"]["name"] == "down":
+            raise ConnectionError("refused")
+        text = f"{server} {request['method']} {request['params']['arguments']}"
+        return "data: " + json.dumps({"result": {"content": [{"type": "text", "text": text}]}})
+
+    def client(attempt):
+        with journal.open("a") as file:
+            file.write("model\n")
+        return Reply("done") if len(attempt.request["messages"]) > 2 else Reply(None, calls)
+
+    responses = frame(spark, "rpc_responses", [listing(1, "a", "x", "down"), listing(2, "b", "x")])
+    toolbox = remote_tools(offered_tools(responses), lambda: send)
+    questions = spark.createDataFrame([(1, "go", START)], "id bigint, question string, ts timestamp_ntz")
+    results = run_agent(questions, ["id"], offline_model(client), toolbox).where("role = 'tool'").orderBy("slot")
+    assert [spec["function"]["name"] for spec in toolbox.specs] == ["x", "down"]
+    assert [row.status for row in results.collect()] == ["ok", "failed", "unknown_tool", "bad_arguments"]
+    assert [row.content for row in results.take(2)] == ["b tools/call {'a': 1}", "error: refused"]
+    assert sorted(journal.read_text().split()) == ["down", "model", "model", "x"]
+
+
+def test_a_planning_analyst_gets_its_skill_its_checklist_and_a_forced_answer(spark, tmp_path):
+    steps = [
+        [call("todo_write", items=["count", "report"]), call("todo_update", index=1, status="doing")],
+        [call("execute_query_tool", query="SELECT 1 AS n"), call("todo_update", index=0, status="done")],
+    ]
+
+    def client(attempt):
+        messages = attempt.request["messages"]
+        if "max_tokens" in attempt.request:
+            return Reply("SKILL: hr" if "- hr: " in messages[0]["content"] else "none")
+        step = sum(entry["role"] == "assistant" for entry in messages)
+        return Reply(None, steps[step]) if "tools" in attempt.request else Reply(messages[0]["content"].split("\n")[-1])
+
+    (tmp_path / "skills" / "hr").mkdir(parents=True)
+    (tmp_path / "skills" / "hr" / "SKILL.md").write_text("Count with care.")
+    source = write_tables(tmp_path, **dict.fromkeys(BUSINESS_TABLES, []), chat_requests=[chat_request(1, message="?")])
+    settings = {"max_steps": 2, "skill_folder": f"{tmp_path}/skills", "plan": True}
+    runs = answer_database_questions(spark.newSession(), source, f"{tmp_path}/out", offline_model(client), **settings)
+    assert_same_rows(runs.select("outcome", "answer"), [("forced_answer", "Count with care.")])
+    results = spark.read.parquet(f"{tmp_path}/out/conversations").where("role = 'tool'").orderBy("step", "slot")
+    checklists = [f"{mark} 1. count\n[ ] 2. report" for mark in ("[ ]", "[~]", "[x]")]
+    assert [row.content for row in results.collect()] == [*checklists[:2], "n\n1", checklists[2]]
+
+
 def test_database_tools_only_read_the_listed_tables(spark, odd):
     session = spark.newSession()
     queries = [
@@ -108,7 +163,8 @@ def test_database_tools_only_read_the_listed_tables(spark, odd):
     calls = [*(call("execute_query_tool", query=query) for query in queries), call("preview_table", table="numbers")]
     log = frame(session, "messages", [message(1, "assistant", None, *calls, call("get_database_context"))])
     tools = DatabaseTools({"numbers": session.range(0, 100, 1, 1)}, shown_rows=2)
-    contents = [row.content for row in tools.run(tool_calls(log)).orderBy("call_pos").collect()]
+    results = tools.run(tool_calls(log).withColumnRenamed("call_pos", "call_key"))
+    contents = [row.content for row in results.orderBy("call_key").collect()]
     assert all(content.startswith("error:") for content in contents[:4])
     assert contents[4:] == ["total\n4950", "id\n0\n1\n(more rows follow)", "numbers(id bigint): 100 rows"]
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import START
-from tests.support import assert_same_rows, call, chat_request, message, write_tables
+from tests.support import assert_same_rows, call, chat_request, listing, message, response, write_tables
 from tracelake.cli import main
 from tracelake.jobs import agents, inference, threads, tools, workforce
 from tracelake.offline import echo, offline_model
@@ -25,15 +25,6 @@ def json_lines(folder: Path) -> list[dict]:
     return [json.loads(line) for file in folder.glob("part-*") for line in file.read_bytes().splitlines()]
 
 
-def response(response_id: int, server: str, method: str, result: dict, **fields) -> dict:
-    row = {"response_id": response_id, "server": server, "server_order": ord(server), "method": method}
-    return row | {"received_at": START, "http_status": 200, "body": json.dumps({"result": result})} | fields
-
-
-def listing(response_id: int, server: str, *names: str | None, **fields) -> dict:
-    return response(response_id, server, "tools/list", {"tools": [{"name": name} for name in names]}, **fields)
-
-
 @pytest.fixture
 def target(tmp_path) -> Path:
     return tmp_path / "target"

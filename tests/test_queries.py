@@ -15,16 +15,35 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(function), f"{name.upper()}_SQL", None))
 }
 WORKED_OUT = [name for name in query_functions() if hasattr(step_by_step, name)]
+# These take another path when a single turn or plan is too large for one slice.
+GROUPED_WITHIN_KEYS = {
+    "answer_chance_by_tool",
+    "chat_responses",
+    "label_steps",
+    "local_agent_runs",
+    "pair_tool_results",
+    "plan_discipline_audit",
+    "query_repair_report",
+    "repeated_call_loops",
+    "tool_paths",
+    "turn_token_usage",
+}
+
+
+def on_data_sets(queries):
+    pairs = [(data, query) for data in ("sample", "odd", "empty") for query in queries]
+    pairs += [("endless", query) for query in queries if query in GROUPED_WITHIN_KEYS]
+    return pytest.mark.parametrize("data, query", pairs, indirect=["data"])
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
+@on_data_sets(STATEMENTS)
 def test_query_equals_its_sql(data, query):
     rows, expected = data.result(query), data.duckdb.sql(STATEMENTS[query])
     assert all(list(row.asDict()) == expected.columns for row in rows[:1])
     assert_same_rows(rows, expected.fetchall())
 
 
-@pytest.mark.parametrize("query", WORKED_OUT)
+@on_data_sets(WORKED_OUT)
 def test_query_equals_its_step_by_step_version(data, query):
     def comparable(row):
         values = row.asDict()

@@ -32,11 +32,13 @@ def skewed(session):
     )
 
 
-def test_every_measure_equals_its_plain_window(skewed):
+@pytest.mark.parametrize("totals_from_values_only", [False, True])
+def test_every_measure_equals_its_plain_window(skewed, totals_from_values_only):
     value, ordered = F.col("value"), Window.partitionBy("key").orderBy("place")
     slices = Slices.sample(skewed, ["key"], ["place"])
-    measures = running_sum, key_total, latest, previous, following
-    sliced = slices.scan(slices.distinct(skewed.union(skewed)), **{kind.__name__: kind(value) for kind in measures})
+    measures = {kind.__name__: kind(value) for kind in (running_sum, key_total, latest, previous, following)}
+    contributing = skewed.where(value.isNotNull()) if totals_from_values_only else None
+    sliced = slices.scan(slices.distinct(skewed.union(skewed)), contributing, **measures)
     plain = skewed.select(
         "*",
         F.zeroifnull(F.sum(value).over(ordered)),
@@ -63,11 +65,28 @@ def test_the_number_of_cuts_is_bounded(session, skewed):
     assert slices.cuts.largest_key_rows == pytest.approx(ROWS / 3, rel=0.6)
 
 
+@pytest.mark.parametrize("starts_group, can_cut_between", [("place % 7 = 0", True), ("place < 0", False)])
+def test_cuts_fall_between_groups_unless_one_group_is_too_large(session, skewed, starts_group, can_cut_between):
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    slices = Slices.sample(skewed, ["key"], ["place"], F.expr(starts_group))
+    first_rows = slices.distinct(skewed).groupBy("key", slices.column).agg(F.min("place").alias("place"))
+    cut_inside = first_rows.where(f"key = 'hot' AND NOT ({starts_group})").count() > 1
+    assert (slices.cuts.at_group_starts, cut_inside) == (can_cut_between, not can_cut_between)
+
+
+def test_thousands_of_cuts_can_be_planned(session, skewed):
+    session.conf.set(SLICE_ROWS_SETTING, "1")
+    session.conf.set(MAX_SLICES_SETTING, str(ROWS))
+    slices = Slices.sample(skewed, ["key"], ["place"])
+    assert len(slices.cuts) == 2 * ROWS / 3
+    assert slices.scan(skewed, no=running_sum(F.lit(1))).agg(F.max("no")).first()[0] == ROWS / 3
+
+
 def test_a_flood_of_copies_is_removed_before_the_shuffle(session):
     rows = session.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS place")
     slices = Slices.sample(rows, ["key"], ["place"])
     assert slices.cuts.has_hot_copies
-    assert_same_rows(slices.distinct(rows), rows.distinct())
+    assert_same_rows(slices.distinct(rows).drop(slices.column), rows.distinct())
 
 
 def test_rows_are_numbered_across_slices(skewed):

@@ -1,7 +1,7 @@
 """Reading other formats, ad hoc SQL, skill folders and the tables that jobs update."""
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, frame
 from tracelake.operators.database import QueryError, execute_query, preview_table
@@ -43,8 +43,7 @@ def test_details_take_any_child_table(spark, odd):
 
 def test_skill_files_stay_inside_their_folder(spark, tmp_path):
     files = frame(spark, "skill_files", [{"path": "../outside/SKILL.md", "content": ""}])
-    with pytest.raises(PythonException, match="leaves the skill folder"):
-        write_skill_folder(files, f"{tmp_path}/skills")
+    assert_same_rows(write_skill_folder(files, f"{tmp_path}/skills"), files)
     assert not (tmp_path / "outside").exists()
 
 

@@ -1,6 +1,5 @@
 """Streams across late rows, repeats, crashes and restarts. All rows are made up for the tests."""
 
-import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import START
-from tests.support import assert_same_rows, call, chat_request, frame, message, write_tables
+from tests.support import assert_same_rows, call, chat_request, frame, listing, message, write_tables
 from tracelake.cli import main
 from tracelake.offline import offline_model
 from tracelake.operators.inference import Reply
@@ -77,11 +76,6 @@ def test_a_late_result_withdraws_its_call_only_if_it_was_in_time(spark, tmp_path
 
 
 def test_a_dropped_tool_passes_to_the_previous_owner_or_vanishes(spark, tmp_path):
-    def listing(no: int, server: str, *names: str) -> dict:
-        body = json.dumps({"result": {"tools": [{"name": name} for name in names]}})
-        row = {"response_id": no, "server": server, "server_order": ord(server), "method": "tools/list"}
-        return row | {"received_at": START + timedelta(seconds=no), "http_status": 200, "body": body}
-
     job = ToolOwnerStream(spark, str(tmp_path))
     deliver(job, "rpc_responses", [listing(2, "a", "x"), listing(3, "b", "x", "y")])
     deliver(job, "rpc_responses", [listing(4, "b"), listing(1, "a", "outdated")])

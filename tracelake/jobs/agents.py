@@ -11,6 +11,7 @@ from tracelake.operators.database_tools import ANALYST_PROMPT, DatabaseTools
 from tracelake.operators.inference import Model
 from tracelake.operators.local_tools import BUILT_IN_TOOLS, Tool
 from tracelake.operators.threads import parse_requests
+from tracelake.operators.toolboxes import CLOSING_PROMPT, PLAN_RULES, with_plan_tools
 from tracelake.operators.turns import MAX_STEPS, turn_facts
 from tracelake.session import checkpoint, run_together
 from tracelake.sources.skill_folder import read_skill_folder
@@ -72,10 +73,15 @@ def answer_database_questions(
     target: str,
     model: Model,
     system_prompt: str = ANALYST_PROMPT,
-    max_steps: int = MAX_STEPS,
+    max_steps: int | None = None,
+    skill_folder: str | None = None,
+    plan: bool = False,
 ) -> DataFrame:
     """Answer every valid chat request from the business tables, with a model that writes and repairs the queries.
 
+    With `skill_folder`, the model first picks a skill for its prompt. With `plan`, it also gets the plan tools,
+    thirty steps instead of eight, and a last request that forces an answer at the cap.
+
     Conversations go to `target`/conversations and invalid requests to `target`/quarantine. Returns per request its
     question, the last query sent, the run's counts and outcome, and the answer.
     """
@@ -88,8 +94,15 @@ def answer_database_questions(
         ],
     )
     valid = requests.where(F.col("reason").isNull())
-    questions = valid.withColumnsRenamed({"message": "question", "received_at": "ts"})
-    runs = agent.run_agent(questions, ["request_id"], model, database.toolbox, max_steps, system_prompt)
+    questions = valid.select("request_id", F.col("message").alias("question"), F.col("received_at").alias("ts"))
+    toolbox, prompt, closing_prompt = database.toolbox, system_prompt, None
+    if plan:
+        toolbox, prompt, closing_prompt = with_plan_tools(toolbox), f"{prompt}\n\n{PLAN_RULES}", CLOSING_PROMPT
+    if skill_folder:
+        catalog = skills.skill_catalog(read_skill_folder(spark, skill_folder))
+        questions, prompt = skills.choose_skills(questions, catalog, model, prompt), F.col("system_prompt")
+    max_steps = max_steps or (todos.MAX_PLAN_STEPS if plan else MAX_STEPS)
+    runs = agent.run_agent(questions, ["request_id"], model, toolbox, max_steps, prompt, closing_prompt)
 
     query_call = F.try_element_at(F.filter("tool_calls", lambda call: call["name"] == QUERY_TOOL), F.lit(-1))
     query = F.get_json_object(query_call["arguments"], "$.query")

@@ -58,8 +58,8 @@ def batch_inference(
     so a stopped job loses at most one part. Requests without a message go to `target`/quarantine.
     """
     results = AppendTable(spark, f"{target}/results", ANSWER_SCHEMA)
-    unanswered = source.read(spark, "chat_requests").join(results.read(), "request_id", "left_anti")
-    requests = checkpoint(parse_requests(unanswered))
+    requests = parse_requests(source.read(spark, "chat_requests"))
+    requests = checkpoint(requests.join(results.read(), "request_id", "left_anti"))
     waiting = requests.where(F.col("message").isNotNull()).select("request_id", "message")
     count, _ = run_together(
         spark, [waiting.count, lambda: publish(requests.where(F.col("message").isNull()), f"{target}/quarantine")]
@@ -86,7 +86,7 @@ def model_comparison_run(
     """
     completions = source.read(spark, "completions")
     names = [model.name for model in models] or usage.comparison_attempts(completions)
-    grid = checkpoint(usage.model_grid(usage.comparison_prompts(completions), names, max_tokens))
+    grid = usage.model_grid(checkpoint(usage.comparison_prompts(completions)), names, max_tokens)
     question = F.array(chat_message("user", F.col("question")))
     request = request_json(F.col("model"), question, options={"max_tokens": max_tokens})
 

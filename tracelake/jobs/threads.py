@@ -27,7 +27,7 @@ def archive_traces(spark: SparkSession, source: Source, target: str) -> DataFram
     archive, quarantine = run_together(
         spark,
         [
-            lambda: publish(distinct.where(is_accepted).hint("rebalance", "day"), f"{target}/archive", "day"),
+            lambda: publish(distinct.where(is_accepted), f"{target}/archive", "day"),
             lambda: publish(distinct.where(~is_accepted), f"{target}/quarantine"),
         ],
     )

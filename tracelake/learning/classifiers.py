@@ -42,4 +42,4 @@ def predict_step_limit(training: DataFrame, questions: DataFrame) -> DataFrame:
     learner = LogisticRegression(regParam=RISK_PENALTY / examples, standardization=False, maxIter=RISK_ITERATIONS)
     model = learner.fit(with_word_features(training).withColumn("label", F.col("hit_limit").cast("double")))
     scored = model.transform(with_word_features(questions))
-    return scored.select(*questions.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    return scored.select(*questions.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("risk"))

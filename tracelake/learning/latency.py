@@ -49,5 +49,5 @@ def _with_prediction(calls: DataFrame, lines: DataFrame) -> DataFrame:
         lookup(calls, lines, ["model"], ["completion_id"])
         .withColumn("line", F.coalesce(line, overall))
         .where(line.isNotNull())
-        .select(*calls.columns, F.greatest(line["delay"] + tokens, F.lit(0.0)).alias("predicted_ms"))
+        .select(*calls.columns, F.greatest(F.round(line["delay"] + tokens, 3), F.lit(0.0)).alias("predicted_ms"))
     )

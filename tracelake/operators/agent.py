@@ -29,7 +29,7 @@ FAILURE_ROLE = "failure"
 class Toolbox:
     """The `specs` that a model is offered, and a function that adds `status` and `content` to a table of calls.
 
-    Calls have the columns `name`, `arguments`, `ts` and `call_pos`, and in `messages` their conversation so far.
+    Calls have a unique `call_key`, `name`, `arguments`, `ts`, `call_pos` and, in `messages`, their conversation.
     """
 
     specs: Sequence[Mapping[str, Any]]
@@ -114,7 +114,7 @@ def run_agent(
         calling = replies.where(call_count() > 0).withColumn("messages", F.array_append("messages", reply))
         if calling.isEmpty():
             break
-        served = toolbox.run(_calls(calling, keys))
+        served = toolbox.run(_calls(calling, keys, step))
         results = checkpoint(served.select(*keys, "call_pos", "call_id", "status", "content"))
         parts.append(entries(results, step, F.col("call_pos") + 1, _tool_message(), F.col("status")))
         observed = results.groupBy(*keys).agg(collect_in_order(_tool_message(), "call_pos").alias("results"))
@@ -144,9 +144,10 @@ def run_summaries(conversations: DataFrame, keys: Sequence[str], max_steps: int,
     )
 
 
-def _calls(replies: DataFrame, keys: list[str]) -> DataFrame:
+def _calls(replies: DataFrame, keys: list[str], step: int) -> DataFrame:
     calls = replies.select(*keys, "ts", "messages", F.posexplode("tool_calls").alias("call_pos", "call"))
-    fields = {"call_id": F.col("call.id"), "name": F.col("call.name")}
+    call_key = F.to_json(F.struct(*keys, F.lit(step).alias("step"), "call_pos"))
+    fields = {"call_key": call_key, "call_id": F.col("call.id"), "name": F.col("call.name")}
     return calls.withColumns(fields | {"arguments": arguments_text(F.col("call.arguments"))}).drop("call")
 
 

@@ -1,5 +1,7 @@
 """Audits of how agents use their tools: reliability, database etiquette, repairs and loops."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tracelake.functions.messages import (
     step_call_count,
 )
 from tracelake.functions.strict_json import string_at
+from tracelake.functions.text import ascii_lower
 from tracelake.operators.calls import CALL_KEY, pair_in_slices, pair_tool_results, tool_calls, with_parsed_arguments
 from tracelake.operators.turns import thread_slices, with_turn_no
 from tracelake.plans.barriers import with_computed_once
@@ -22,9 +25,12 @@ from tracelake.plans.joins import join_groups
 from tracelake.plans.measures import following, latest, previous
 from tracelake.plans.quantiles import percentile_place, values_at_places
 from tracelake.session import checkpoint
+from tracelake.sources.schemas import BUSINESS_TABLES, RECORD_KINDS
 
 # Quoted text, bracketed names and the two kinds of comment. An unclosed one runs to the end.
-_NOT_CODE = r"(?s)'[^']*+'?|\[[^\]]*+\]?|--[^\n]*+|/\*.*?(?:\*/|\z)"
+_NOT_CODE = r"(?s)'[^']*+'?|(\[[^\]]*+\]?)|--[^\n]*+|/\*.*?(?:\*/|\z)"
+# The last part of a possibly qualified and bracketed name after FROM or JOIN.
+_TABLE_NAME = r"(?<![\w\[])(?:from|join)\s++(?:\[?\w++\]?\.\s*+){0,3}\[?(\w++)"
 # What T-SQL writes differently: TOP for LIMIT, GETDATE() for NOW() and square brackets for backticks.
 DIALECT_FAULTS = {
     "uses_limit": r"(?i)(?<!\w)limit\s++[0-9]",
@@ -47,6 +53,25 @@ def sql_dialect_audit(messages: DataFrame) -> DataFrame:
     return flagged.withColumn("compliant", ~F.greatest(*DIALECT_FAULTS)).drop("code")
 
 
+def queried_tables(messages: DataFrame, known: Sequence[str] = (*BUSINESS_TABLES, *RECORD_KINDS)) -> DataFrame:
+    """The names that model-written queries read from, how often, and whether the database has such a table."""
+    code = F.regexp_replace("query", _NOT_CODE, " $1")
+    names = F.array_distinct(F.regexp_extract_all(ascii_lower(code), F.lit(_TABLE_NAME), 1))
+    return (
+        database_queries(messages)
+        .select("thread_id", F.explode(names).alias("table_name"))
+        .groupBy("table_name")
+        .agg(F.count("*").alias("queries"), F.count_distinct("thread_id").alias("threads"))
+        .withColumn("is_known", F.col("table_name").isin(list(known)))
+    )
+
+
+def unused_tools(messages: DataFrame, owners: DataFrame) -> DataFrame:
+    """The registered tools that no agent ever called. Their specs lengthen every request for nothing."""
+    called = messages.where(is_step()).select(F.explode("tool_calls.name").alias("name")).distinct()
+    return owners.join(called, "name", "left_anti").select("name", "server", "offers")
+
+
 def schema_first_audit(messages: DataFrame) -> DataFrame:
     """Per thread that queries the database: whether it fetched the schema first, and how many queries were blind."""
     steps = messages.where(calls_tool(QUERY_TOOL, SCHEMA_TOOL)).select(

@@ -14,9 +14,9 @@ from tracelake.functions.messages import PREVIEW_TOOL, QUERY_TOOL, SCHEMA_TOOL
 from tracelake.functions.strict_json import string_at
 from tracelake.functions.text import collect_in_order
 from tracelake.operators.agent import Toolbox
-from tracelake.operators.calls import UNKNOWN_TOOL, with_parsed_arguments
+from tracelake.operators.calls import with_parsed_arguments
 from tracelake.operators.database import QueryError, database_context, execute_query
-from tracelake.operators.local_tools import function_spec, text_parameter, tool_outcome
+from tracelake.operators.local_tools import bad_arguments, function_spec, tool_outcome, unknown_tool
 from tracelake.plans.joins import lookup
 from tracelake.session import checkpoint, fresh_folder, run_together
 from tracelake.sources.stored import AppendTable
@@ -28,8 +28,8 @@ ANALYST_PROMPT = (
 )
 DATABASE_TOOL_SPECS = (
     function_spec(SCHEMA_TOOL, "List the tables with their columns, foreign keys and sizes."),
-    function_spec(QUERY_TOOL, "Run one Spark SQL query.", text_parameter("query")),
-    function_spec(PREVIEW_TOOL, "Show a few rows of a table.", text_parameter("table")),
+    function_spec(QUERY_TOOL, "Run one Spark SQL query.", query={"type": "string"}),
+    function_spec(PREVIEW_TOOL, "Show a few rows of a table.", table={"type": "string"}),
 )
 SHOWN_ROWS = 50
 QUERIES_PER_BATCH = 256
@@ -69,11 +69,10 @@ class DatabaseTools:
         outcome = (
             F.when(name == SCHEMA_TOOL, tool_outcome(F.lit("ok"), self.schema_text.scalar()))
             .when(F.col("query").isNotNull(), tool_outcome(F.col("query_status"), F.col("text")))
-            .when(name.isin(QUERY_TOOL, PREVIEW_TOOL), tool_outcome(F.lit("bad_arguments"), F.lit("bad arguments")))
-            .otherwise(tool_outcome(F.lit("unknown_tool"), F.lit(UNKNOWN_TOOL)))
+            .when(name.isin(QUERY_TOOL, PREVIEW_TOOL), bad_arguments())
+            .otherwise(unknown_tool())
         )
-        spread_by = [F.xxhash64(*calls.drop("messages").columns)]
-        answered = lookup(with_queries, self.results.read(), ["query"], spread_by).withColumn("outcome", outcome)
+        answered = lookup(with_queries, self.results.read(), ["query"], ["call_key"]).withColumn("outcome", outcome)
         return answered.select(*calls.columns, "outcome.status", "outcome.content")
 
     def _run_new_queries(self, queries: DataFrame) -> None:

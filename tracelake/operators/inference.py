@@ -150,7 +150,8 @@ def complete(rows: DataFrame, model: Model, key: Column, request: Column) -> Dat
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster's cores. Calls are slow per byte, so Spark's sizing by bytes would bunch them."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    # By hash, because Spark would drop a shuffle on the very keys of a join before it.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
 
 
 def _value_json(value: Any) -> Column:

@@ -14,7 +14,6 @@ from tracelake.functions.messages import CALCULATOR_TOOL, CLOCK_TOOL, ERROR_PREF
 from tracelake.functions.strict_json import string_at
 from tracelake.functions.times import clock_text
 from tracelake.operators.calls import CALL_KEY, UNKNOWN_TOOL, tool_calls, with_parsed_arguments
-from tracelake.operators.registry import NO_PARAMETERS
 
 # Any character that the calculator does not accept.
 FORBIDDEN_CHARACTER = r"[^0-9+\-*/(). ]"
@@ -22,27 +21,21 @@ FORBIDDEN_CHARACTER = r"[^0-9+\-*/(). ]"
 
 @dataclass(frozen=True)
 class Tool:
-    """A named tool. `run` maps a call's parsed arguments (null if broken) and time to a `tool_outcome`."""
+    """A `function_spec`, and a function from a call's parsed arguments (null if broken) and time to its outcome."""
 
-    name: str
-    description: str
-    parameters: Mapping[str, Any]
+    spec: Mapping[str, Any]
     run: Callable[[Column, Column], Column]
 
     @property
-    def spec(self) -> dict[str, Any]:
-        """The tool as a model request describes it."""
-        return function_spec(self.name, self.description, self.parameters)
+    def name(self) -> str:
+        """The name that calls use."""
+        return self.spec["function"]["name"]
 
 
-def function_spec(name: str, description: str, parameters: Mapping[str, Any] = NO_PARAMETERS) -> dict[str, Any]:
-    """A function-calling spec, with `parameters` as a JSON Schema."""
-    return {"type": "function", "function": {"name": name, "description": description, "parameters": dict(parameters)}}
-
-
-def text_parameter(name: str) -> dict[str, Any]:
-    """The JSON Schema of a tool that takes one required string."""
-    return {"type": "object", "properties": {name: {"type": "string"}}, "required": [name]}
+def function_spec(name: str, description: str, /, **parameters: Mapping[str, Any]) -> dict[str, Any]:
+    """The function-calling spec of a tool whose required `parameters` have the given JSON Schemas."""
+    schema = {"type": "object", "properties": parameters} | ({"required": list(parameters)} if parameters else {})
+    return {"type": "function", "function": {"name": name, "description": description, "parameters": schema}}
 
 
 def tool_outcome(status: Column, text: Column, value: Column | None = None) -> Column:
@@ -51,14 +44,22 @@ def tool_outcome(status: Column, text: Column, value: Column | None = None) -> C
     return F.struct(status.alias("status"), F.lit(value).cast("double").alias("value"), content.alias("content"))
 
 
-def python_tool(
-    name: str, function: Callable[..., Any], description: str = "", parameters: Mapping[str, Any] = NO_PARAMETERS
-) -> Tool:
+def unknown_tool() -> Column:
+    """The outcome of a call that no tool answers to."""
+    return tool_outcome(F.lit("unknown_tool"), F.lit(UNKNOWN_TOOL))
+
+
+def bad_arguments() -> Column:
+    """The outcome of a call whose arguments cannot be used."""
+    return tool_outcome(F.lit("bad_arguments"), F.lit("arguments are missing or malformed"))
+
+
+def python_tool(spec: Mapping[str, Any], function: Callable[..., Any]) -> Tool:
     """A tool that calls `function` with the arguments as keywords. An exception fails that call only."""
 
-    def attempt(arguments: str | None) -> tuple[str, str]:
+    def attempt(arguments: str | None) -> tuple[str | None, str | None]:
         if arguments is None:
-            return "bad_arguments", "the arguments are not a JSON object"
+            return None, None
         try:
             return "ok", str(function(**json.loads(arguments)))
         except Exception as error:
@@ -70,9 +71,9 @@ def python_tool(
             return pd.DataFrame(map(attempt, batch), columns=["status", "text"])
 
         result = call(F.to_json(arguments))
-        return tool_outcome(result["status"], result["text"])
+        return F.when(arguments.isNull(), bad_arguments()).otherwise(tool_outcome(result["status"], result["text"]))
 
-    return Tool(name, description, parameters, run)
+    return Tool(spec, run)
 
 
 def _screen(expression: Column) -> Column:
@@ -94,8 +95,8 @@ def _calculate(arguments: Column, ts: Column) -> Column:
 
 
 # The clock reads the time of the calling message, so that a rerun gives the same result.
-CLOCK = Tool(CLOCK_TOOL, "Tell the current date and time.", NO_PARAMETERS, _tell_time)
-CALCULATOR = Tool(CALCULATOR_TOOL, "Evaluate an arithmetic expression.", text_parameter("expression"), _calculate)
+CLOCK = Tool(function_spec(CLOCK_TOOL, "Tell the current date and time."), _tell_time)
+CALCULATOR = Tool(function_spec(CALCULATOR_TOOL, "Evaluate arithmetic.", expression={"type": "string"}), _calculate)
 BUILT_IN_TOOLS = (CLOCK, CALCULATOR)
 
 

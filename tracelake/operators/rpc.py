@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.messages import QUERY_TOOL, SCHEMA_TOOL
 from tracelake.functions.strict_json import array_at, string_at, with_json
-from tracelake.functions.text import or_empty, strip
+from tracelake.functions.text import WHITE_SPACE, or_empty, strip
 from tracelake.plans.barriers import with_computed_once
 from tracelake.plans.measures import following
 from tracelake.plans.slices import Slices
@@ -25,11 +25,16 @@ def _is_http_success() -> Column:
     return F.col("http_status").isNotNull() & F.col("http_status").between(200, 299)
 
 
+def is_readable() -> Column:
+    """A decoded response that has a payload or was sent without one."""
+    return F.col("status").isin("ok", "empty")
+
+
 def with_payload(responses: DataFrame) -> DataFrame:
     """Add each response's `status`, its `payload` as received and the same parsed as `reply`."""
-    body = strip(F.col("body"))
-    event_data = strip(F.regexp_extract("body", _FIRST_EVENT_DATA, 1))
-    candidate = F.when(_is_http_success(), F.when(body.startswith("{"), body).otherwise(event_data))
+    is_plain = F.ltrim("body", F.lit(WHITE_SPACE)).startswith("{")
+    text = F.when(is_plain, F.col("body")).otherwise(F.regexp_extract("body", _FIRST_EVENT_DATA, 1))
+    candidate = F.when(_is_http_success(), strip(text))
     parsed = with_json(with_computed_once(responses, "payload", candidate), "reply", F.col("payload"))
     status = (
         F.when(~_is_http_success(), "http_error")
@@ -49,15 +54,20 @@ def decode_rpc(responses: DataFrame) -> DataFrame:
     return decoded.select("response_id", "server", "method", "status", "payload")
 
 
-def tool_results(responses: DataFrame) -> DataFrame:
-    """The readable replies to tool calls, with the number of their `text_parts` and their `result_text`."""
-    calls = responses.where(F.col("method") == CALL_TOOL).dropDuplicates(["response_id"])
+def with_result_text(responses: DataFrame) -> DataFrame:
+    """Add the `status` of replies to tool calls, the number of their `text_parts` and their `result_text`."""
     parts = F.filter(array_at(F.col("reply"), "$.result.content"), lambda part: string_at(part, "$.type") == "text")
     texts = F.transform(parts, lambda part: or_empty(string_at(part, "$.text")))
-    readable = with_computed_once(with_payload(calls).where(F.col("status").isin("ok", "empty")), "texts", texts)
     text_parts = F.zeroifnull(F.array_size("texts")).cast("long")
     result_text = F.when(text_parts > 0, F.array_join("texts", "\n")).otherwise(F.coalesce("payload", F.lit("null")))
-    return readable.withColumns({"text_parts": text_parts, "result_text": result_text}).drop("reply", "texts")
+    decoded = with_computed_once(with_payload(responses), "texts", texts)
+    return decoded.withColumns({"text_parts": text_parts, "result_text": result_text}).drop("reply", "texts")
+
+
+def tool_results(responses: DataFrame) -> DataFrame:
+    """The distinct readable replies to tool calls, with their result texts."""
+    calls = responses.where(F.col("method") == CALL_TOOL).dropDuplicates(["response_id"])
+    return with_result_text(calls).where(is_readable())
 
 
 def tool_result_text(responses: DataFrame) -> DataFrame:

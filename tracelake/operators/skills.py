@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.text import collect_in_order, strip
+from tracelake.operators.inference import Model, chat_message, complete, request_json, spread
 from tracelake.plans.joins import lookup
 from tracelake.plans.slices import number_rows
+from tracelake.session import checkpoint
 from tracelake.sources.skill_folder import SKILL_FILE
 
 BASE_PROMPT = "You are the company agent."
@@ -70,8 +72,7 @@ def skill_index(skills: DataFrame, questions: DataFrame, base_prompt: str = BASE
 def extract_routes(completions: DataFrame) -> DataFrame:
     """The skill name that each successful routing reply chose, as `route`; null if it chose none."""
     replies = completions.where((F.col("purpose") == "route") & F.col("error").isNull())
-    route = F.nullif(F.regexp_extract("answer", _ROUTE, 1), F.lit(""))
-    routes = replies.select("completion_id", "request_id", "called_at", "question", route.alias("route"))
+    routes = replies.select("completion_id", "request_id", "called_at", "question", _route().alias("route"))
     return routes.dropDuplicates(["completion_id"])
 
 
@@ -80,10 +81,19 @@ def attach_skills(routes: DataFrame, skills: DataFrame, base_prompt: str = BASE_
     bodies = skills.select(F.col("name").alias("route"), "body")
     status = F.when(F.col("route").isNull(), "none").when(F.col("body").isNull(), "unknown").otherwise("loaded")
     prompt = F.concat_ws(f"\n\n{SKILL_HEADING}\n", F.lit(base_prompt), "body")
-    attached = lookup(routes, bodies, ["route"], ["completion_id"])
+    attached = lookup(routes, bodies, ["route"], ["request_id"])
     return attached.select(*routes.columns, status.alias("status"), prompt.alias("system_prompt"))
 
 
+def choose_skills(questions: DataFrame, skills: DataFrame, model: Model, base_prompt: str = BASE_PROMPT) -> DataFrame:
+    """Ask a live model which skill fits each row's `question`, and add the columns of `attach_skills`."""
+    messages = F.array(chat_message("system", F.col("routing_prompt")), chat_message("user", F.col("question")))
+    request = request_json(model.name, messages, options={"max_tokens": ROUTING_MAX_TOKENS})
+    prompts = skill_index(skills, spread(questions, "request_id"), base_prompt)
+    routes = complete(prompts, model, F.col("request_id"), request).select(*questions.columns, _route().alias("route"))
+    return attach_skills(checkpoint(routes), skills, base_prompt)
+
+
 def skill_routing_report(routes: DataFrame, skills: DataFrame) -> DataFrame:
     """Per skill: whether it can be chosen, how often it was, and the text saved by not sending the other skills."""
     chosen = routes.groupBy(F.col("route").alias("name")).agg(F.count("*").alias("questions"))
@@ -98,3 +108,7 @@ def skill_routing_report(routes: DataFrame, skills: DataFrame) -> DataFrame:
         "body_chars",
         (questions * (all_chars - F.col("body_chars"))).alias("chars_saved"),
     )
+
+
+def _route() -> Column:
+    return F.nullif(F.regexp_extract("answer", _ROUTE, 1), F.lit(""))

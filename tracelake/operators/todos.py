@@ -117,9 +117,9 @@ def plan_calls(messages: DataFrame) -> DataFrame:
     )
 
 
-def planned_agent_runs(messages: DataFrame, calls: DataFrame, max_steps: int = MAX_PLAN_STEPS) -> DataFrame:
-    """Per thread among the `plan_calls`: its final checklist, its answer and whether the step cap forced that."""
-    events = calls.select(
+def plan_events(calls: DataFrame) -> DataFrame:
+    """The `plan_calls` as a plan log in which each thread is one run. A rejected call is an event without effect."""
+    return calls.select(
         F.col("thread_id").alias("run_id"),
         F.struct("seq", "call_pos").alias("seq"),
         F.when(F.col("accepted"), F.col("op")).alias("op"),
@@ -127,7 +127,11 @@ def planned_agent_runs(messages: DataFrame, calls: DataFrame, max_steps: int = M
         "idx",
         "status",
     )
-    checklists = render_todos(events).withColumnRenamed("run_id", "thread_id")
+
+
+def planned_agent_runs(messages: DataFrame, calls: DataFrame, max_steps: int = MAX_PLAN_STEPS) -> DataFrame:
+    """Per thread among the `plan_calls`: its final checklist, its answer and whether the step cap forced that."""
+    checklists = render_todos(plan_events(calls)).withColumnRenamed("run_id", "thread_id")
     runs = calls.groupBy("thread_id").agg(F.count_if(~F.col("accepted")).alias("rejected_calls"))
 
     slices = thread_slices(messages)

@@ -114,6 +114,28 @@ def tool_paths(messages: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     )
 
 
+def step_cap_tradeoff(messages: DataFrame, highest_cap: int = 30) -> DataFrame:
+    """For each step cap up to `highest_cap`: the turns it would have answered or cut off, and the steps spent.
+
+    Wasted steps are those of turns that end without an answer under that cap.
+    """
+    turns = turn_facts(messages, highest_cap).groupBy("steps", "answer_step").count()
+    cap, count = F.col("step_cap"), F.col("count")
+    answered = (F.col("answer_step") <= cap).eqNullSafe(True)
+    spent = F.least("steps", "answer_step", cap) * count
+    return (
+        turns.withColumn("step_cap", F.explode(F.sequence(F.lit(1), F.lit(highest_cap).cast("long"))))
+        .groupBy("step_cap")
+        .agg(
+            F.sum(count).alias("turns"),
+            F.sum(F.when(answered, count).otherwise(0)).alias("answered"),
+            F.sum(F.when(~answered & (F.col("steps") >= cap), count).otherwise(0)).alias("cut_off"),
+            F.sum(spent).alias("steps_spent"),
+            F.sum(F.when(answered, 0).otherwise(spent)).alias("steps_wasted"),
+        )
+    )
+
+
 def chat_responses(messages: DataFrame, with_all_tools: bool = False) -> DataFrame:
     """The chat service's response to every answered turn: reply, elapsed time and tools called.
 

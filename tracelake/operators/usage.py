@@ -12,6 +12,8 @@ from tracelake.functions.messages import is_answer
 from tracelake.functions.text import or_empty, strip
 from tracelake.operators.inference import ATTEMPTS, BACKOFF
 from tracelake.operators.turns import MAX_STEPS, dialogue, outcome_of, thread_slices, with_steps
+from tracelake.plans.joins import lookup
+from tracelake.plans.slices import number_rows
 
 TOKEN_COLUMNS = ("prompt_tokens", "completion_tokens", "total_tokens")
 USAGE_BREAKDOWNS = {"model": "model", "thread": "thread_id"}
@@ -100,13 +102,15 @@ def compare_models(completions: DataFrame) -> DataFrame:
 def model_grid(
     prompts: DataFrame, models: Sequence[str] | DataFrame, max_tokens: int = COMPARISON_MAX_TOKENS
 ) -> DataFrame:
-    """Repeat every prompt for every model, given as names or as a table with the column `model`. No shuffle."""
+    """Repeat every prompt for every model, given as names or as a table with the column `model`."""
     if isinstance(models, DataFrame):
-        names = models.select("model").distinct().agg(F.collect_list("model")).scalar()
+        numbered = number_rows(models.select("model").distinct(), "model_no", ["model"])
+        copies = prompts.withColumn("models", numbered.agg(F.max("model_no")).scalar())
+        copies = copies.withColumn("model_no", F.explode(F.sequence(F.lit(1), "models")))
+        grid = lookup(copies, numbered, ["model_no"], ["request_id"], "inner")
     else:
-        names = F.lit(list(models)).cast("array<string>")
-    grid = prompts.withColumn("model", names).withColumn("model", F.explode("model"))
-    return grid.withColumn("max_tokens", F.lit(max_tokens).cast("long"))
+        grid = prompts.withColumn("model", F.explode(F.lit(list(models)).cast("array<string>")))
+    return grid.select(*prompts.columns, "model", F.lit(max_tokens).cast("long").alias("max_tokens"))
 
 
 def comparison_prompts(completions: DataFrame) -> DataFrame:

@@ -59,13 +59,12 @@ class Cuts:
         # Tracing a join key back through the steps would triple its expression at each of them.
         return with_computed_once(rows.drop("_cuts", "_place"), name, F.col(name))
 
-    def slice_numbers(self, key_hash: Column) -> Column:
-        """The array of all slice numbers that rows of a key can have."""
+    def slice_range(self, key_hash: Column) -> tuple[Column, Column]:
+        """The first and the last slice number that rows of a key can have."""
         hashes = sorted(self.places)
-        borders = _array(list(accumulate((len(self.places[key]) for key in hashes), initial=0)), "int")
-        index = F.array_position(_array(hashes, "bigint"), key_hash).cast("int")
-        own_slices = F.sequence(F.get(borders, index - 1), F.get(borders, index))
-        return F.when(self.is_hot(key_hash), own_slices).otherwise(F.array(F.lit(0)))
+        ends = list(accumulate(len(self.places[key]) for key in hashes))
+        index = F.when(self.is_hot(key_hash), F.array_position(_array(hashes, "bigint"), key_hash)).otherwise(0)
+        return tuple(F.get(_array(borders, "int"), index.cast("int")) for borders in ([0, 0, *ends], [0, *ends]))
 
 
 def sample_cuts(rows: DataFrame, place: Column, starts_group: Column | None = None) -> Cuts:

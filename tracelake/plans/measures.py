@@ -34,7 +34,7 @@ class Measure:
     def of_other_slices(self, total: Column, keys: Sequence[str], slice_no: Column) -> Column:
         """What the key's other slices contribute, given each slice's `total`."""
         if self.frame_end == Window.unboundedFollowing:
-            return replace(self, value=total).over(keys, [slice_no]) - total
+            return replace(self, value=total).over(keys, [slice_no]) - F.zeroifnull(total)
         return replace(self, value=total, frame_end=-1).over(keys, [slice_no])
 
     def merge(self, local: Column, carried: Column) -> Column:

@@ -90,6 +90,8 @@ class Slices:
 
         hot_rows = self._tag((rows if contributing is None else contributing).where(self._is_hot()))
         totals = hot_rows.groupBy(*partitions).agg(*(measures[name].of_slice(order).alias(name) for name in measures))
+        if contributing is not None:
+            totals = self._with_empty_slices(totals, list(measures))
         from_others = (
             measure.of_other_slices(F.col(name), self.keys, F.col(self.column)).alias(name)
             for name, measure in measures.items()
@@ -102,9 +104,22 @@ class Slices:
     def attach(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
         """Join one row per key to `rows`. A hot key's row is repeated for each slice, which salts the join."""
         if self.cuts:
-            per_key = per_key.withColumn(self.column, F.explode(self.cuts.slice_numbers(F.xxhash64(*self.keys))))
+            per_key = per_key.withColumn(self.column, F.explode(F.sequence(*self._slice_range())))
         return self._tag(rows).join(per_key, self._partitions(), how)
 
+    def _with_empty_slices(self, totals: DataFrame, names: list[str]) -> DataFrame:
+        """Add null totals for the slices that contribute nothing, since they too must receive the others'."""
+        (first, last), own = self._slice_range(), F.col(self.column)
+        in_order = Window.partitionBy(*self.keys).orderBy(own)
+        start = F.when(F.lag(own).over(in_order).isNull(), first).otherwise(own)
+        covering = totals.withColumn("_covered", F.sequence(start, F.coalesce(F.lead(own).over(in_order) - 1, last)))
+        emptied = {name: F.when(F.col("_covered") == own, F.col(name)) for name in names}
+        filled = covering.withColumn("_covered", F.explode("_covered"))
+        return filled.withColumns(emptied | {self.column: F.col("_covered")})
+
+    def _slice_range(self) -> tuple[Column, Column]:
+        return self.cuts.slice_range(F.xxhash64(*self.keys))
+
     def _full_order(self) -> list[Column]:
         return [*self.order, *self.tie_breakers]
 

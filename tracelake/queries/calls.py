@@ -10,7 +10,8 @@ from tracelake.queries.json_sql import entries, member, member_at, strict_object
 from tracelake.queries.servers import OFFERED_TOOLS, TOOL_OWNERS_SQL, TOOL_RESULT_TEXT_SQL
 from tracelake.queries.turns import LABELLED_CALLS, LABELLED_MESSAGES
 from tracelake.session import fresh_folder
-from tracelake.sources.tables import Source, read_table, read_tables
+from tracelake.sources.schemas import BUSINESS_TABLES, RECORD_KINDS
+from tracelake.sources.tables import Source, read_table
 from tracelake.streaming.monitors import ToolTimeoutStream
 from tracelake.streaming.replay import replay
 
@@ -34,7 +35,7 @@ FROM {PARSED_CALLS}
 
 def resolve_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call labelled as local, remote with its owning server, or unknown."""
-    return calls.resolve_tool_calls(*_calls_and_owners(spark, data_dir))
+    return calls.resolve_tool_calls(_calls(spark, data_dir), _owners(spark, data_dir))
 
 
 RESOLVE_TOOL_CALLS_SQL = f"""
@@ -47,7 +48,7 @@ FROM {LABELLED_CALLS} LEFT JOIN ({TOOL_OWNERS_SQL}) AS owners USING (name)
 
 def tool_argument_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arguments of every remote call, checked against the schema that the owning server declares."""
-    return calls.tool_argument_validation(*_calls_and_owners(spark, data_dir))
+    return calls.tool_argument_validation(_calls(spark, data_dir), _owners(spark, data_dir))
 
 
 TOOL_ARGUMENT_VALIDATION_SQL = f"""
@@ -101,7 +102,7 @@ FROM (
 
 def run_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call run against the local tools, the clock and the calculator, with the tool message's content."""
-    results = local_tools.run_tools(calls.tool_calls(read_table(spark, data_dir, "messages")))
+    results = local_tools.run_tools(_calls(spark, data_dir))
     clock = F.when(F.col("name") == CLOCK_TOOL, F.col("content")).alias("clock")
     return results.select(*calls.CALL_KEY, "call_id", "name", "status", clock, "value", "content")
 
@@ -213,6 +214,33 @@ FROM (
 """
 
 
+def queried_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that model-written queries read, including names that the database does not have."""
+    return audits.queried_tables(read_table(spark, data_dir, "messages"))
+
+
+QUERIED_TABLES_SQL = rf"""
+WITH cleaned AS (
+    SELECT thread_id, regexp_replace(query, '(?s)''[^'']*''?|(\[[^\]]*\]?)|--[^\n]*|/\*.*?(\*/|$)', ' \1', 'g') AS code
+    FROM ({SQL_DIALECT_AUDIT_SQL})
+), found AS (
+    SELECT *, regexp_extract_all(code, '(?i)(?:^|[^\w\[])(?:from|join)\s+(?:\[?\w+\]?\.\s*)*\[?(\w+)', 1) AS names
+    FROM cleaned
+)
+SELECT table_name, count(*) AS queries, count(DISTINCT thread_id) AS threads,
+       table_name IN {(*BUSINESS_TABLES, *RECORD_KINDS)} AS is_known
+FROM (SELECT thread_id, unnest(list_distinct([lower(name) FOR name IN names])) AS table_name FROM found) GROUP BY 1
+"""
+
+
+def unused_tools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered tools that no agent ever called, as candidates for leaving out of requests."""
+    return audits.unused_tools(read_table(spark, data_dir, "messages"), _owners(spark, data_dir))
+
+
+UNUSED_TOOLS_SQL = f"SELECT name, server, offers FROM ({TOOL_OWNERS_SQL}) ANTI JOIN {LABELLED_CALLS} USING (name)"
+
+
 def approx_frequent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database queries that make up at least 1% of all, as candidates for ready-made reports."""
     return estimates.approx_frequent_queries(read_table(spark, data_dir, "messages"))
@@ -260,6 +288,9 @@ FROM (
 """
 
 
-def _calls_and_owners(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    messages, responses = read_tables(spark, data_dir, "messages", "rpc_responses")
-    return calls.tool_calls(messages), registry.tool_owners(registry.offered_tools(responses))
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calls.tool_calls(read_table(spark, data_dir, "messages"))
+
+
+def _owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.tool_owners(registry.offered_tools(read_table(spark, data_dir, "rpc_responses")))

@@ -80,6 +80,26 @@ FROM ({RUN_OUTCOMES_SQL}) LEFT JOIN (
 """
 
 
+def step_cap_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each step cap from 1 to 30 would have meant for the recorded turns: answers gained and steps wasted."""
+    return turns.step_cap_tradeoff(read_table(spark, data_dir, "messages"))
+
+
+STEP_CAP_TRADEOFF_SQL = f"""
+WITH capped AS (
+    SELECT unnest(range(1, 31)) AS step_cap, max(step) AS steps, min(step) FILTER (is_answer) AS answer_step
+    FROM {LABELLED_MESSAGES} WHERE turn_no > 0 GROUP BY thread_id, turn_no
+), judged AS (
+    SELECT *, coalesce(answer_step <= step_cap, false) AS ends, if(ends, answer_step, least(steps, step_cap)) AS spent
+    FROM capped
+)
+SELECT step_cap, count(*) AS turns, count(*) FILTER (ends) AS answered,
+       count(*) FILTER (NOT ends AND steps >= step_cap) AS cut_off, sum(spent)::BIGINT AS steps_spent,
+       sum(if(ends, 0, spent))::BIGINT AS steps_wasted
+FROM judged GROUP BY step_cap
+"""
+
+
 def chat_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat service's response to every answered turn: reply, elapsed time and tools called."""
     return turns.chat_responses(read_table(spark, data_dir, "messages"))

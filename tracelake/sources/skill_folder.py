@@ -1,7 +1,6 @@
 """Skill folders on shared storage: one sub-folder per skill, each with a SKILL.md."""
 
 from collections.abc import Iterator
-from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -32,8 +31,11 @@ def read_skill_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"path": names})).join(contents, "path", "left").fillna("", "content")
 
 
-def write_skill_folder(files: DataFrame, folder: str) -> None:
-    """Lay rows of `path` and `content` out as files under `folder`. Executors write the files."""
+def write_skill_folder(files: DataFrame, folder: str) -> DataFrame:
+    """Lay rows of `path` and `content` out as files under `folder`. Executors write the files.
+
+    Returns the rows that were left out because their path has an empty, '.' or '..' part and so could lead elsewhere.
+    """
     make_folder(files.sparkSession, folder)
     uri = qualified(files.sparkSession, folder).replace("s3a://", "s3://", 1)
 
@@ -41,12 +43,13 @@ def write_skill_folder(files: DataFrame, folder: str) -> None:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file in batch.to_pylist():
-                path = PurePosixPath(file["path"])
-                if path.is_absolute() or ".." in path.parts:
-                    raise ValueError(f"path leaves the skill folder: {path}")
-                system.create_dir(str(root / path.parent))
-                with system.open_output_stream(str(root / path), compression=None) as stream:
+                path = f"{root}/{file['path']}"
+                system.create_dir(path.rpartition("/")[0])
+                with system.open_output_stream(path, compression=None) as stream:
                     stream.write(file["content"].encode())
             yield batch.select(["path"])
 
-    files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    is_unsafe = F.arrays_overlap(F.split("path", "/"), F.lit(["", ".", ".."]))
+    written = files.where(~is_unsafe).select("path", "content").mapInArrow(write, "path string")
+    written.write.format("noop").mode("append").save()
+    return files.where(is_unsafe)
