@@ -15,8 +15,7 @@ from tests.odd_tables import odd_tables, with_endless_groups
 from tests.support import write_tables
 from tracelake.cli import query_functions
 from tracelake.plans.cuts import SLICE_ROWS_SETTING
-from tracelake.plans.joins import BROADCAST_BYTES_SETTING
-from tracelake.plans.sizes import SMALL_INPUT_BYTES_SETTING
+from tracelake.plans.sizes import BROADCAST_BYTES_SETTING, SMALL_INPUT_BYTES_SETTING
 from tracelake.session import build_session
 from tracelake.sources.schemas import COLUMNS
 
@@ -24,11 +23,10 @@ from tracelake.sources.schemas import COLUMNS
 LARGE_SCALE_SETTINGS = {
     SMALL_INPUT_BYTES_SETTING: "0",
     SLICE_ROWS_SETTING: "5",
-    BROADCAST_BYTES_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
+NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @dataclass
@@ -77,16 +75,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def large_scale_spark(spark):
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     session = spark.newSession()
-    for name, value in LARGE_SCALE_SETTINGS.items():
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
 
 @pytest.fixture(scope="session")
-def data_sets(request, spark, large_scale_spark, tmp_path_factory):
+def data_sets(request, spark, tmp_path_factory):
     """The data sets by name. The queries that selected tests are parametrised with start right away."""
     odd = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
     endless = write_tables(tmp_path_factory.mktemp("endless"), **with_endless_groups(odd_tables()))
@@ -94,8 +91,8 @@ def data_sets(request, spark, large_scale_spark, tmp_path_factory):
     with ThreadPoolExecutor(os.cpu_count()) as pool:
         sets = {
             "sample": DataSet(spark.newSession(), str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")), pool),
-            "odd": DataSet(large_scale_spark, odd.location, pool),
-            "endless": DataSet(large_scale_spark, endless.location, pool),
+            "odd": DataSet(session_with(spark, LARGE_SCALE_SETTINGS | NO_BROADCASTS), odd.location, pool),
+            "endless": DataSet(session_with(spark, LARGE_SCALE_SETTINGS), endless.location, pool),
             "empty": DataSet(spark.newSession(), empty.location, pool),
         }
         for item in request.session.items:

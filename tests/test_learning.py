@@ -59,7 +59,7 @@ def test_topics_follow_subjects_and_not_greetings(spark):
     subjects = [("parking garage", False), ("lunch menu", False), ("staff list", True), ("open cases", True)]
     rows = [(f"{greeting} {text}", routed) for text, routed in subjects for greeting in ("Show me", "Please find") * 5]
     questions = spark.createDataFrame([*rows, ("Show me", False)], "question string, is_routed boolean")
-    topics = cluster_unrouted_questions(questions, topics=2).select("topic_terms", "topic_questions").distinct()
+    topics = cluster_unrouted_questions(questions).select("topic_terms", "topic_questions").distinct()
     assert_same_rows(topics, [("garage, parking", 10), ("lunch, menu", 10), ("", 1)])
 
 

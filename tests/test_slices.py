@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tracelake.plans.cuts import MAX_SLICES_SETTING, SLICE_ROWS_SETTING
-from tracelake.plans.joins import BROADCAST_BYTES_SETTING, lookup
+from tracelake.plans.joins import lookup
 from tracelake.plans.measures import following, key_total, latest, previous, running_sum
-from tracelake.plans.sizes import SMALL_INPUT_BYTES_SETTING
+from tracelake.plans.sizes import BROADCAST_BYTES_SETTING, SMALL_INPUT_BYTES_SETTING
 from tracelake.plans.slices import Slices, number_rows
 
 ROWS = 6000

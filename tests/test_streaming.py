@@ -14,7 +14,7 @@ from tracelake.operators.inference import Reply
 from tracelake.sources.tables import read_stream
 from tracelake.streaming.chat_service import ChatService
 from tracelake.streaming.job import StreamJob
-from tracelake.streaming.monitors import SessionStream, ToolOwnerStream, ToolTimeoutStream
+from tracelake.streaming.monitors import SessionStream, TokenUsageStream, ToolOwnerStream, ToolTimeoutStream
 from tracelake.streaming.threads import ChatResponseStream, PlanStream
 
 
@@ -65,6 +65,17 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert_same_rows(job.result(), [("t", START, START + timedelta(hours=1), 3, 2, 0)])
 
 
+@pytest.mark.parametrize("max_lateness, first_hour_attempts", [(None, 2), ("1 hour", 1)])
+def test_a_very_late_call_counts_unless_lateness_is_limited(spark, tmp_path, max_lateness, first_hour_attempts):
+    def attempt(completion_id: int, hours: int) -> dict:
+        return {"completion_id": completion_id, "model": "m", "called_at": START + timedelta(hours=hours)}
+
+    job = TokenUsageStream(spark, str(tmp_path), max_lateness)
+    deliver(job, "completions", [attempt(1, 0), attempt(2, 9)])
+    deliver(job, "completions", [attempt(1, 0), attempt(2, 9), attempt(3, 0)])
+    assert [row.attempts for row in job.result().orderBy("hour_start").collect()] == [first_hour_attempts, 1]
+
+
 def test_a_late_result_withdraws_its_call_only_if_it_was_in_time(spark, tmp_path):
     job = ToolTimeoutStream(spark, str(tmp_path))
     step = message(0, "assistant", None, call("f", "in time"), call("f", "too slow"))

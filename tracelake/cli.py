@@ -16,12 +16,14 @@ from tracelake.jobs import agents, inference, threads, tools, workforce
 from tracelake.operators.database import execute_query
 from tracelake.session import build_session
 from tracelake.sources.tables import Source, load_tables, read_stream
+from tracelake.streaming.chat_service import ChatService
 from tracelake.streaming.monitors import SessionStream, TokenUsageStream, ToolOwnerStream, ToolTimeoutStream
 from tracelake.streaming.threads import ChatResponseStream, MemoryStream, PlanStream
 
 # Each stream with the table whose rows it follows.
 STREAMS = {
     "chat_responses": (ChatResponseStream, "messages"),
+    "chat_service": (ChatService, "chat_requests"),
     "memory": (MemoryStream, "messages"),
     "plans": (PlanStream, "todo_events"),
     "sessions": (SessionStream, "messages"),

@@ -1,48 +1,49 @@
 """Topics among the questions that reached no skill, to show which skills are missing."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.learning.words import words
+from tracelake.operators.database import first_rows
 from tracelake.session import checkpoint
 
-TOPICS = 12
+MAX_TOPICS = 48
 VOCABULARY_SIZE = 2000
 TERMS_PER_TOPIC = 6
+CLUSTERING_ITERATIONS = 10
 # How many standard deviations a word must lean toward unrouted questions to count as a topic word.
 MIN_EXCESS = 2.0
+# Clusters are one topic if their word distributions overlap this much, by the Bhattacharyya coefficient.
+SAME_TOPIC_OVERLAP = 0.5
 NO_TOPIC = 0
 
 
-def cluster_unrouted_questions(questions: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+def cluster_unrouted_questions(questions: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 0) -> DataFrame:
     """Give every unrouted question a `topic`, with that topic's size and most telling terms.
 
     `questions` has the column `question` and the flag `is_routed`. Routed questions serve as contrast: greetings
-    and filler occur in both groups alike, so only words that lean toward the unrouted ones are clustered, by
-    spherical k-means. Topics are numbered from 1, largest first; questions with no such word get topic 0.
+    and filler occur in both groups alike, so only words that lean toward the unrouted ones count. Spherical k-means
+    finds many small clusters, and those that use the same words are merged, so the data decides the number of
+    topics. They are numbered from 1, largest first; questions with no telling word get topic 0.
     """
+    kept = questions.drop("is_routed").columns
     questions = checkpoint(questions.withColumn("words", words(F.col("question"))))
-    unrouted = questions.where(~F.col("is_routed"))
-    kept = unrouted.drop("words", "is_routed").columns
     vocabulary = _topic_words(questions)
     terms = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary)))
-    unrouted = unrouted.select(*kept, terms.alias("terms"))
+    unrouted = questions.where(~F.col("is_routed")).select(*kept, terms.alias("terms"))
     has_terms = F.array_size("terms") > 0
 
-    clustered = unrouted.where(~has_terms).withColumns({"cluster": F.lit(-1), "topic_terms": F.lit("")})
+    named = unrouted.where(~has_terms).withColumn("topic_terms", F.lit(""))
     if vocabulary:
-        clustered = clustered.unionByName(_cluster(unrouted.where(has_terms), vocabulary, topics, seed))
-    sizes = clustered.groupBy("cluster").count()
-    by_size = F.sort_array(F.collect_list(F.struct(F.col("cluster") < 0, -F.col("count"), "cluster", "count")))
-    # One row per topic, so at most `topics` + 1 rows are broadcast.
-    numbers = sizes.agg(by_size.alias("clusters")).select(F.posexplode("clusters")).select(
-        "col.cluster",
-        F.when(F.col("col.cluster") < 0, NO_TOPIC).otherwise(F.col("pos") + 1).cast("long").alias("topic"),
-        F.col("col.count").alias("topic_questions"),
-    )
-    return clustered.join(F.broadcast(numbers), "cluster").select(*kept, "topic", "topic_questions", "topic_terms")
+        named = checkpoint(named.unionByName(_name_topics(unrouted.where(has_terms), vocabulary, max_topics, seed)))
+    sizes = named.groupBy("topic_terms").agg(F.count("*").alias("topic_questions"))
+    is_unnamed = F.col("topic_terms") == ""
+    ranked = first_rows(sizes, max_topics + 1, [is_unnamed, F.desc("topic_questions"), "topic_terms"], "rank")
+    topic = F.when(is_unnamed, NO_TOPIC).otherwise(F.col("rank")).alias("topic")
+    return named.join(F.broadcast(ranked), "topic_terms").select(*kept, topic, "topic_questions", "topic_terms")
 
 
 def _topic_words(questions: DataFrame) -> list[str]:
@@ -56,13 +57,26 @@ def _topic_words(questions: DataFrame) -> list[str]:
     return [row.word for row in best.take(VOCABULARY_SIZE)]
 
 
-def _cluster(questions: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
+def _name_topics(questions: DataFrame, vocabulary: list[str], max_topics: int, seed: int) -> DataFrame:
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    learner = KMeans(k=topics, seed=seed, distanceMeasure="cosine", weightCol="count", predictionCol="cluster")
-    model = learner.fit(vectors.transform(checkpoint(questions.groupBy("terms").count())))
+    learner = KMeans(k=max_topics, seed=seed, maxIter=CLUSTERING_ITERATIONS, distanceMeasure="cosine")
+    model = learner.setWeightCol("count").fit(vectors.transform(checkpoint(questions.groupBy("terms").count())))
     names = [
-        ", ".join(vocabulary[i] for i in (-centre).argsort(kind="stable")[:TERMS_PER_TOPIC] if centre[i] > 0)
-        for centre in model.clusterCenters()
+        ", ".join(vocabulary[i] for i in (-weights).argsort(kind="stable")[:TERMS_PER_TOPIC] if weights[i] > 0)
+        for weights in _merge_similar(np.array(model.clusterCenters()))
     ]
     assigned = model.transform(vectors.transform(questions))
-    return assigned.select(*questions.columns, "cluster", F.lit(names)[F.col("cluster")].alias("topic_terms"))
+    return assigned.select(*questions.columns, F.lit(names)[F.col("prediction")].alias("topic_terms"))
+
+
+def _merge_similar(centres: np.ndarray) -> np.ndarray:
+    """For each cluster centre, the summed word weights of the topic that it ends up in."""
+    topic_of, weights = np.arange(len(centres)), centres.copy()
+    while True:
+        roots = np.sqrt(weights / weights.sum(axis=1, keepdims=True))
+        overlap = (roots @ roots.T) * (topic_of[:, None] != topic_of)
+        a, b = np.unravel_index(overlap.argmax(), overlap.shape)
+        if overlap[a, b] < SAME_TOPIC_OVERLAP:
+            return weights
+        members = np.isin(topic_of, topic_of[[a, b]])
+        topic_of[members], weights[members] = topic_of[a], weights[a] + weights[b]

@@ -15,11 +15,12 @@ from tracelake.functions.strict_json import (
     with_json_object,
 )
 from tracelake.functions.times import millis_between
-from tracelake.operators.rpc import ARRIVAL_ORDER, tool_results
+from tracelake.operators.rpc import ARRIVAL_ORDER, CALL_TOOL, tool_results
 from tracelake.operators.turns import thread_slices, with_turn_no
 from tracelake.plans.joins import lookup
 from tracelake.plans.measures import running_count
 from tracelake.plans.slices import Slices
+from tracelake.session import checkpoint
 
 CALL_KEY = ["thread_id", "seq", "call_pos"]
 PREVIEW_CHARS = 80
@@ -175,12 +176,13 @@ def pending_calls(messages: DataFrame, local_names: Sequence[str] = LOCAL_TOOLS)
 
 
 def dispatch_calls(calls: DataFrame, owners: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give each call the text of its owning server's earliest readable reply, where there is one yet."""
+    """Give each call its owning server's earliest readable reply, if any. Only awaited replies are decoded."""
     address = ["server", "thread_id", "call_id"]
-    traceable = responses.where(F.col("thread_id").isNotNull() & F.col("call_id").isNotNull())
+    addressed = checkpoint(lookup(checkpoint(calls), owners.select("name", "server"), ["name"], CALL_KEY))
+    traceable = responses.where((F.col("method") == CALL_TOOL) & F.col("call_id").isNotNull())
+    awaited = lookup(traceable, addressed.select(*address).distinct(), address, ["response_id"], "semi")
     earliest = F.min_by(F.struct("response_id", "result_text"), F.struct(*ARRIVAL_ORDER))
-    replies = tool_results(traceable).groupBy(*address).agg(earliest.alias("reply"))
-    addressed = lookup(calls, owners.select("name", "server"), ["name"], CALL_KEY)
+    replies = tool_results(awaited).groupBy(*address).agg(earliest.alias("reply"))
     is_unknown = F.col("server").isNull()
     status = F.when(is_unknown, "unknown_tool").when(F.col("reply").isNull(), "no_response").otherwise("delivered")
     return lookup(addressed, replies, address, CALL_KEY).select(

@@ -31,6 +31,7 @@ PLAN_TOOL_SPECS = (
         status={"type": "string", "enum": [todos.TODO, todos.DOING, todos.DONE]},
     ),
 )
+ENVELOPE = {"jsonrpc": "2.0", "method": rpc.CALL_TOOL}
 
 # Sends a JSON-RPC request to a server's address and returns the body of its reply, or raises.
 Transport = Callable[[str, dict[str, Any]], str]
@@ -48,8 +49,7 @@ def remote_tools(tools: DataFrame, connect: Callable[[], Transport], concurrency
 
     def connect_client() -> Client:
         send = connect()
-        envelope = {"jsonrpc": "2.0", "method": rpc.CALL_TOOL}
-        return lambda call: Reply(send(call.request.pop("server"), envelope | {"id": call.key, "params": call.request}))
+        return lambda call: Reply(send(call.request.pop("server"), ENVELOPE | {"id": call.key, "params": call.request}))
 
     def run(calls: DataFrame) -> DataFrame:
         addressed = with_parsed_arguments(lookup(calls, owners.select("name", "server"), ["name"], ["call_key"]))

@@ -143,8 +143,7 @@ def chat_responses(messages: DataFrame, with_all_tools: bool = False) -> DataFra
     response has only its length and the names that are new. `with_all_tools` adds the whole list as `all_tools`;
     its size is quadratic in a thread's turns, so use it on chosen threads.
     """
-    slices = thread_slices(messages)
-    responses = responses_of(mark_responses(turn_events(messages), slices))
+    responses = responses_of(mark_responses(turn_events(messages)))
     if with_all_tools:
         so_far = Window.partitionBy("thread_id").orderBy("turn_no")
         responses = responses.withColumn("all_tools", F.flatten(F.collect_list("names").over(so_far)))
@@ -167,8 +166,9 @@ def turn_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def mark_responses(events: DataFrame, slices: Slices) -> DataFrame:
+def mark_responses(events: DataFrame) -> DataFrame:
     """Mark each turn's first answer, and give every distinct event the number of the response that reports it."""
+    slices = Slices.sample(events, ["thread_id"], ["seq"], starts_group=F.col("turns") > 0)
     border = F.when(F.col("opens_turn").isNotNull(), F.struct("opens_turn", "ts"))
     bordered = slices.within_groups().scan(slices.distinct(events), border=previous(border))
     responds = (F.col("border.opens_turn") & ~F.col("opens_turn")).eqNullSafe(True)

@@ -8,12 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.messages import is_answer
+from tracelake.functions.messages import is_answer, is_question
 from tracelake.functions.text import or_empty, strip
 from tracelake.operators.inference import ATTEMPTS, BACKOFF
-from tracelake.operators.turns import MAX_STEPS, dialogue, outcome_of, thread_slices, with_steps
+from tracelake.operators.turns import MAX_STEPS, dialogue, outcome_of, with_steps
 from tracelake.plans.joins import lookup
-from tracelake.plans.slices import number_rows
+from tracelake.plans.slices import Slices, number_rows
 
 TOKEN_COLUMNS = ("prompt_tokens", "completion_tokens", "total_tokens")
 USAGE_BREAKDOWNS = {"model": "model", "thread": "thread_id"}
@@ -51,7 +51,7 @@ def turn_token_usage(messages: DataFrame, completions: DataFrame, max_steps: int
     steps = dialogue(messages).select(*place, "role", is_answer().alias("answers"))
     line = steps.unionByName(attempts, allowMissingColumns=True)
     # A message has no completion id and so comes before the calls at its own `seq`.
-    slices = thread_slices(line).then_by("completion_id")
+    slices = Slices.sample(line, ["thread_id"], ["seq", "completion_id"], starts_group=is_question())
     outcome = outcome_of(F.bool_or(F.col("answers") & (F.col("step") <= max_steps)), F.max("step"), max_steps)
     return (
         with_steps(line, slices)

@@ -2,31 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.plans.sizes import is_small
+from tracelake.plans.sizes import fits_broadcast, is_small
 from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 
-BROADCAST_BYTES_SETTING = "spark.tracelake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[Column | str], how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a `table` with one row per key, where a few popular keys take most of the rows.
+    """Join `rows` to a `table` with one row per key, where a few popular keys may take most of the rows.
 
-    The table is computed and measured first. It is broadcast if it fits `spark.tracelake.broadcastBytes`.
-    Otherwise both sides are shuffled, and the rows of popular keys are spread by the columns `spread_by`.
+    Unless `rows` is small, the table is computed and measured first, and broadcast if it fits. Otherwise both sides
+    are shuffled, and the rows of popular keys are spread by the columns `spread_by`.
     """
     if is_small(rows):
         return rows.join(table, keys, how)
     table = checkpoint(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
-    if size <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     slices = Slices.sample(rows, keys, spread_by)
     return slices.attach(rows, table, how).drop(slices.column)

@@ -1,16 +1,25 @@
-"""A check of input size that costs no Spark job."""
+"""The size checks behind the choice of a plan."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES_SETTING = "spark.tracelake.smallInputBytes"
+BROADCAST_BYTES_SETTING = "spark.tracelake.broadcastBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of `rows` together fit `spark.tracelake.smallInputBytes`; unknown sizes count as large.
 
-    So little data, such as a quiet micro-batch, takes less time to process than to examine for skew.
+    Costs no job. So little data, such as a quiet micro-batch, takes less time to process than to examine for skew.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) < limit
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a checkpointed table, measured by its length as JSON, fits `spark.tracelake.broadcastBytes`."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).collect()[0][0] <= limit

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tracelake.plans.cuts import Cuts, sample_cuts
 from tracelake.plans.measures import Measure, running_count
-from tracelake.plans.sizes import is_small
+from tracelake.plans.sizes import fits_broadcast, is_small
 from tracelake.session import checkpoint
 
 _column_numbers = itertools.count()
@@ -81,7 +81,7 @@ class Slices:
         """Add one column per measure, exactly as a window over the whole key would give it.
 
         The totals take one more pass over the hot keys' rows, or over `contributing` if no other rows have a value.
-        There is one row of them per slice, so `spark.tracelake.maxSlices` bounds their broadcast.
+        There is one row of them per slice, and they are broadcast if they fit.
         """
         partitions, order = self._partitions(), self._full_order()
         local = self._tag(rows).withColumns({name: measures[name].over(partitions, order) for name in measures})
@@ -96,8 +96,10 @@ class Slices:
             measure.of_other_slices(F.col(name), self.keys, F.col(self.column)).alias(name)
             for name, measure in measures.items()
         )
-        carried = totals.select(F.struct(*partitions).alias("_receiver"), F.struct(*from_others).alias("_carried"))
-        joined = local.join(F.broadcast(checkpoint(carried)), F.struct(*partitions) == F.col("_receiver"), "left")
+        receiver = F.struct(*partitions)
+        carried = checkpoint(totals.select(receiver.alias("_receiver"), F.struct(*from_others).alias("_carried")))
+        carried = F.broadcast(carried) if fits_broadcast(carried) else carried
+        joined = local.join(carried, receiver == F.col("_receiver"), "left")
         merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
         return joined.withColumns(merged).drop("_receiver", "_carried")
 

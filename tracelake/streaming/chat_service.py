@@ -17,6 +17,7 @@ from tracelake.plans.measures import running_count, running_sum
 from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 from tracelake.sources.stored import AppendTable
+from tracelake.sources.tables import read_increment
 from tracelake.streaming.job import StreamJob
 
 HTTP_OK, HTTP_INVALID, HTTP_AGENT_FAILED = 200, 422, 502
@@ -34,9 +35,9 @@ _ANSWER_TYPES = {"answer": pa.string(), "error": pa.string(), "elapsed_ms": pa.i
 class ChatService(StreamJob):
     """Answers each chat request once and appends the exchange to `target`/exchanges.
 
-    Threads start from `history`, a message log that is read on the first start. With the stored exchanges it is
-    their memory, so a batch needs only one write and either counts whole or not at all. An invalid request gets
-    status 422 and a failing agent 502; neither stops the stream.
+    Threads start from `history`, a message log or its path, which is read on the first start. With the stored
+    exchanges it is their memory, so a batch needs only one write and counts whole or not at all. An invalid request
+    gets status 422 and a failing agent 502; neither stops the stream.
 
     The agent sees the system prompt, the thread's last `context_messages` questions and answers, and the new
     message, so a thread's requests are served one after another. An agent that needs no context should be given
@@ -48,12 +49,13 @@ class ChatService(StreamJob):
         spark: SparkSession,
         target: str,
         agent: Model,
-        history: DataFrame,
+        history: DataFrame | str,
         context_messages: int = CONTEXT_MESSAGES,
         system_prompt: str = SYSTEM_PROMPT,
     ):
         super().__init__(spark, target)
-        self.agent, self.history = agent, history
+        self.agent = agent
+        self.history = read_increment(spark, history, "messages") if isinstance(history, str) else history
         self.context_messages, self.system_prompt = context_messages, system_prompt
         self.exchanges = AppendTable(spark, f"{target}/exchanges", EXCHANGE_SCHEMA)
         self.first_sizes = AppendTable(spark, f"{target}/first_sizes", "thread_id string, history_size bigint")

@@ -63,13 +63,11 @@ class OrderedStreamJob(StreamJob):
             F.greatest(F.max("seq"), F.max("last_seq")).alias("last_seq"),
             (F.zeroifnull(F.max("dropped")) + F.count("*") - applied).alias("dropped"),
         )
-        run_together(
-            self.spark, [lambda: self.apply(fresh, slices, batch_no), lambda: self.progress.write(progress, batch_no)]
-        )
+        run_together(self.spark, [lambda: self.apply(fresh, batch_no), lambda: self.progress.write(progress, batch_no)])
 
     @abstractmethod
-    def apply(self, fresh: DataFrame, slices: Slices, batch_no: int) -> None:
-        """Apply `fresh` rows, which follow all rows applied so far but may hold copies. `slices` are the batch's."""
+    def apply(self, fresh: DataFrame, batch_no: int) -> None:
+        """Apply `fresh` rows, which follow all rows applied so far but may hold copies."""
 
     def dropped_rows(self) -> int:
         """The number of rows dropped so far as repeated or out of order."""

@@ -1,14 +1,15 @@
 """Live tables that accept rows in any order and however late: usage, sessions, timeouts and tool owners.
 
-None of them has a watermark, because a late row must still count. What they remember therefore grows with the
-log, but only by ids, times and counts.
+By default none of them has a watermark, because a late row must still count. What they remember therefore grows
+with the log, but only by ids, times and counts. Where a job takes `max_lateness`, such as "2 days", later rows are
+dropped and its state store stays bounded.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import is_question, is_result, step_call_count
-from tracelake.functions.times import hour_start, micros_between, period_no
+from tracelake.functions.times import epoch_micros, hour_start, micros_between, period_no
 from tracelake.operators import registry, usage
 from tracelake.operators.calls import CALL_KEY, tool_calls
 from tracelake.operators.threads import MESSAGE_KEY
@@ -41,16 +42,17 @@ class TokenUsageStream(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, max_lateness: str | None = None):
         super().__init__(spark, target)
+        self.max_lateness = max_lateness
         self.hours = UpsertTable(spark, f"{target}/hours", USAGE_SCHEMA, ["hour_start", "model"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour, failed = hour_start(F.col("called_at")).alias("hour_start"), F.col("error").isNotNull().alias("failed")
+        failed = F.col("error").isNotNull().alias("failed")
+        attempts = stream.select("completion_id", "called_at", "model", failed, *usage.TOKEN_COLUMNS, "elapsed_ms")
         return (
-            stream.select("completion_id", hour, "model", failed, *usage.TOKEN_COLUMNS, "elapsed_ms")
-            .dropDuplicates(["completion_id"])
-            .groupBy("hour_start", "model")
+            _first_deliveries(attempts, ["completion_id"], "called_at", self.max_lateness)
+            .groupBy(hour_start(F.col("called_at")).alias("hour_start"), "model")
             .agg(*usage.usage_totals(), F.max("elapsed_ms").alias("max_elapsed_ms"))
         )
 
@@ -68,14 +70,16 @@ class SessionStream(StreamJob):
     calendar, not the traffic, then bounds the rows that one thread's window has to merge.
     """
 
-    def __init__(self, spark: SparkSession, target: str, gap_seconds: int = SESSION_GAP_SECONDS):
+    def __init__(
+        self, spark: SparkSession, target: str, gap_seconds: int = SESSION_GAP_SECONDS, max_lateness: str | None = None
+    ):
         super().__init__(spark, target)
-        self.gap_seconds = gap_seconds
+        self.gap_seconds, self.max_lateness = gap_seconds, max_lateness
         self.sessions = UpsertTable(spark, f"{target}/sessions", SESSION_SCHEMA, ["thread_id", "started_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = is_question().cast("long").alias("questions"), step_call_count().alias("calls")
-        return stream.select(*MESSAGE_KEY, "ts", *counts).dropDuplicates(MESSAGE_KEY)
+        return _first_deliveries(stream.select(*MESSAGE_KEY, "ts", *counts), MESSAGE_KEY, "ts", self.max_lateness)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         totals = [
@@ -86,7 +90,9 @@ class SessionStream(StreamJob):
         instants = batch.withColumns({"started_at": F.col("ts"), "ended_at": F.col("ts"), "message_count": F.lit(1)})
         period = period_no(F.col("ts"), self.gap_seconds).alias("period")
         pieces = checkpoint(instants.groupBy("thread_id", period).agg(*totals).drop("period"))
-        stored = self.sessions.read(before=batch_no).join(pieces.select("thread_id").distinct(), "thread_id", "semi")
+        earliest = pieces.agg(F.min("started_at") - F.make_dt_interval(secs=F.lit(self.gap_seconds))).scalar()
+        in_reach = self.sessions.read(before=batch_no).where(F.col("ended_at") >= earliest)
+        stored = in_reach.join(pieces.select("thread_id").distinct(), "thread_id", "semi")
 
         by_time = Window.partitionBy("thread_id").orderBy("started_at", "is_stored")
         reached = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -135,13 +141,16 @@ class ToolTimeoutStream(StreamJob):
         self.result_times.write(new_results, batch_no)
 
         new_calls = tool_calls(batch).select(*CALL_KEY, "call_id", "name", F.col("ts").alias("called_at"))
+        listed = self.unserved.read(before=batch_no)
+        affected = listed.join(self.result_times.read_batch(batch_no).select(*address).distinct(), address, "semi")
         calls = checkpoint(
             new_calls.withColumn("is_listed", F.lit(False))
-            .unionByName(self.unserved.read(before=batch_no).withColumn("is_listed", F.lit(True)))
+            .unionByName(affected.withColumn("is_listed", F.lit(True)))
             .withColumn("period", period_no(F.col("called_at"), self.limit_seconds))
         )
         nearby = (
             self.result_times.read(before=batch_no + 1)
+            .where(F.col("period") >= calls.agg(F.min("period")).scalar())
             .join(calls.select(*address).distinct(), address, "semi")
             .withColumn("ahead", F.explode(F.lit([0, 1])))
             .groupBy(*address, (F.col("period") - F.col("ahead")).alias("period"))
@@ -184,3 +193,10 @@ class ToolOwnerStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.owners.read()
+
+
+def _first_deliveries(stream: DataFrame, keys: list[str], time: str, max_lateness: str | None) -> DataFrame:
+    if max_lateness is None:
+        return stream.dropDuplicates(keys)
+    timed = stream.withColumn("event_time", F.timestamp_micros(epoch_micros(F.col(time))))
+    return timed.withWatermark("event_time", max_lateness).dropDuplicates([*keys, "event_time"]).drop("event_time")

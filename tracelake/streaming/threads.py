@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tracelake.operators import todos, turns
 from tracelake.operators.compaction import HISTORY_COLUMNS, Summariser, compact_history
 from tracelake.operators.compaction_plan import KEEP, THRESHOLD, Policy
-from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint, run_together
 from tracelake.sources.schemas import TOOL_CALLS
 from tracelake.sources.stored import AppendTable, UpsertTable
@@ -32,9 +31,9 @@ class ChatResponseStream(OrderedStreamJob):
         self.responses = AppendTable(spark, f"{target}/responses", RESPONSE_SCHEMA)
         self.open_turns = UpsertTable(spark, f"{target}/open_turns", turns.TURN_EVENT_SCHEMA, ["thread_id"])
 
-    def apply(self, fresh: DataFrame, slices: Slices, batch_no: int) -> None:
-        events = turns.turn_events(fresh).unionByName(self.open_turns.read_keys(fresh, before=batch_no))
-        marked = checkpoint(turns.mark_responses(events, slices))
+    def apply(self, fresh: DataFrame, batch_no: int) -> None:
+        stored = checkpoint(self.open_turns.read_keys(fresh, before=batch_no))
+        marked = checkpoint(turns.mark_responses(turns.turn_events(fresh).unionByName(stored)))
         run_together(
             self.spark,
             [
@@ -66,12 +65,12 @@ class MemoryStream(OrderedStreamJob):
         self.summarize, self.policy = summarize, Policy(threshold, keep)
         self.history = UpsertTable(spark, f"{target}/history", HISTORY_SCHEMA, ["thread_id"])
 
-    def apply(self, fresh: DataFrame, slices: Slices, batch_no: int) -> None:
+    def apply(self, fresh: DataFrame, batch_no: int) -> None:
         columns = "thread_id", "seq", "role", "content", "tool_calls", "tool_call_id"
-        stored = self.history.read_keys(fresh, before=batch_no)
+        stored = checkpoint(self.history.read_keys(fresh, before=batch_no))
         stored = stored.withColumn("seq", F.coalesce("seq", F.lit(BEFORE_ALL_MESSAGES)))
         messages = fresh.select(*columns).unionByName(stored.select(*columns))
-        history = compact_history(messages, self.summarize, self.policy.threshold, self.policy.keep, slices)
+        history = compact_history(messages, self.summarize, self.policy.threshold, self.policy.keep)
         history = history.withColumn("seq", F.nullif("seq", F.lit(BEFORE_ALL_MESSAGES)))
         self.history.write(history.withColumn("is_summary", F.col("seq").isNull()), batch_no)
 
@@ -86,7 +85,7 @@ class PlanStream(OrderedStreamJob):
         super().__init__(spark, target, "run_id")
         self.plans = UpsertTable(spark, f"{target}/plans", PLAN_SCHEMA, ["run_id"])
 
-    def apply(self, fresh: DataFrame, slices: Slices, batch_no: int) -> None:
+    def apply(self, fresh: DataFrame, batch_no: int) -> None:
         plans = todos.replay_todos(fresh, self.plans.read_keys(fresh, before=batch_no))
         # A write may leave no item to replace the old ones with, so it also deletes them.
         rewritten = fresh.where(F.col("op") == todos.WRITE).select("run_id", F.lit(True).alias("deleted")).distinct()
