@@ -11,7 +11,7 @@ from tracelake.jobs.agents import answer_database_questions
 from tracelake.offline import offline_model
 from tracelake.operators.agent import Toolbox, replay_agent, run_agent, run_summaries
 from tracelake.operators.calls import tool_calls
-from tracelake.operators.database_tools import DatabaseTools
+from tracelake.operators.database_tools import SHOWN_ROWS, DatabaseTools
 from tracelake.operators.inference import Model, Reply, chat_message, complete, parse_completion, request_json
 from tracelake.operators.local_tools import BUILT_IN_TOOLS, function_spec, python_tool, run_tools
 from tracelake.operators.registry import offered_tools
@@ -178,7 +178,7 @@ def test_database_answers_hold_what_their_queries_give(data, query):
     assert any(row.failed_calls for row in rows) == bool(rows)
     for text, answer in {(row.last_query, row.answer) for row in rows if row.last_query}:
         expected = [" | ".join(map(str, row)) for row in data.duckdb.sql(text).fetchall()]
-        assert sorted(answer.split("\n")[2:]) == sorted(expected)
+        assert answer.split("\n")[2:] == expected[:SHOWN_ROWS] + ["(more rows follow)"] * (len(expected) > SHOWN_ROWS)
 
 
 def test_the_cumulative_tool_list_includes_unanswered_turns(spark):

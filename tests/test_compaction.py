@@ -8,7 +8,7 @@ import pytest
 from tests import step_by_step
 from tests.support import assert_same_rows, frame, message
 from tracelake.offline import offline_model, strict_echo
-from tracelake.operators import compaction_plan
+from tracelake.operators import compaction_plan, summarisers
 from tracelake.operators.compaction import compact_history, summarize_history
 from tracelake.operators.summarisers import ModelSummariser
 from tracelake.sources.tables import read_table
@@ -27,11 +27,12 @@ def test_pages_chained_in_a_tree_give_the_same_plan(odd, monkeypatch, threshold,
     assert_same_rows(plan, step_by_step.compaction_plan(odd.tables, threshold=threshold, keep=keep))
 
 
-def test_a_callers_summariser_sees_every_transcript_exactly(spark, odd):
+def test_a_callers_summariser_sees_every_transcript_exactly(odd, monkeypatch):
     def checksum(transcript: str) -> str:
         return str(zlib.crc32(transcript.encode()))
 
-    history = compact_history(read_table(spark, odd.folder, "messages"), checksum, threshold=7, keep=2)
+    monkeypatch.setattr(summarisers, "RELAY_LENGTH", 30)
+    history = compact_history(read_table(odd.spark, odd.folder, "messages"), checksum, threshold=7, keep=2)
     expected = step_by_step.compact_history(odd.tables, summarize=checksum, threshold=7, keep=2)
     assert_same_rows(history.drop("tool_calls"), expected)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators import usage
-from tracelake.operators.compaction import Summariser, compact_history
+from tracelake.operators.compaction import compact_history
 from tracelake.operators.inference import (
     DEFAULT_MODEL,
     Model,
@@ -20,6 +20,7 @@ from tracelake.operators.inference import (
     spread,
 )
 from tracelake.operators.memory import SYSTEM_PROMPT, next_contexts
+from tracelake.operators.summarisers import Summariser
 from tracelake.operators.threads import parse_requests
 from tracelake.session import checkpoint, run_together
 from tracelake.sources.stored import AppendTable

@@ -8,8 +8,8 @@ import re
 
 from tracelake.functions.messages import ERROR_PREFIX, QUERY_TOOL, SCHEMA_TOOL
 from tracelake.functions.text import WHITE_SPACE
-from tracelake.operators.compaction import SUMMARY_LABEL
 from tracelake.operators.inference import Call, Client, Model, Reply
+from tracelake.operators.summarisers import SUMMARY_LABEL
 
 ECHO_CHARS = 200
 BYTES_PER_TOKEN = 3
@@ -83,7 +83,8 @@ def keyword_analyst(call: Call) -> Reply:
     queries = [f"SELECT count(*) AS n FROM {table}"]
     if column := next((name for name in GROUPING_COLUMNS if name in words), None):
         sources = table, f"{table} JOIN employees USING (employee_id)"
-        queries[:0] = [f"SELECT {column}, count(*) AS n FROM {rows} GROUP BY 1 ORDER BY 2 DESC, 1" for rows in sources]
+        ranking = "GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST"
+        queries[:0] = [f"SELECT {column}, count(*) AS n FROM {rows} {ranking}" for rows in sources]
     untried = queries[len(results) - 1 :]
     return _call_tool(call, QUERY_TOOL, query=untried[0]) if untried else Reply(f"No query worked: {results[-1]}")
 

@@ -15,7 +15,7 @@ from tracelake.functions.strict_json import (
     with_json_object,
 )
 from tracelake.functions.times import millis_between
-from tracelake.operators.rpc import ARRIVAL_ORDER, CALL_TOOL, tool_results
+from tracelake.operators.rpc import ARRIVAL_ORDER, CALL_TOOL, is_readable, with_result_text
 from tracelake.operators.turns import thread_slices, with_turn_no
 from tracelake.plans.joins import lookup
 from tracelake.plans.measures import running_count
@@ -180,9 +180,10 @@ def dispatch_calls(calls: DataFrame, owners: DataFrame, responses: DataFrame) ->
     address = ["server", "thread_id", "call_id"]
     addressed = checkpoint(lookup(checkpoint(calls), owners.select("name", "server"), ["name"], CALL_KEY))
     traceable = responses.where((F.col("method") == CALL_TOOL) & F.col("call_id").isNotNull())
-    awaited = lookup(traceable, addressed.select(*address).distinct(), address, ["response_id"], "semi")
+    wanted = addressed.select(*address).distinct()
+    awaited = lookup(traceable.dropDuplicates(["response_id"]), wanted, address, ["response_id"], "semi")
     earliest = F.min_by(F.struct("response_id", "result_text"), F.struct(*ARRIVAL_ORDER))
-    replies = tool_results(awaited).groupBy(*address).agg(earliest.alias("reply"))
+    replies = with_result_text(awaited).where(is_readable()).groupBy(*address).agg(earliest.alias("reply"))
     is_unknown = F.col("server").isNull()
     status = F.when(is_unknown, "unknown_tool").when(F.col("reply").isNull(), "no_response").otherwise("delivered")
     return lookup(addressed, replies, address, CALL_KEY).select(

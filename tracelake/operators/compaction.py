@@ -1,53 +1,56 @@
 """Compacted histories: one summary of a thread's old messages, followed by its recent ones."""
 
 import math
-from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import call_count, is_history, transcript_entry
 from tracelake.functions.text import collect_in_order
 from tracelake.operators.compaction_plan import KEEP, THRESHOLD, compaction_plan
-from tracelake.operators.inference import spread
+from tracelake.operators.summarisers import SUMMARY_LABEL, SUMMARY_PREFIX, Summariser, running_summaries
 from tracelake.operators.turns import thread_slices
 from tracelake.plans.measures import following, key_total, running_count, running_sum
 from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 
-SUMMARY_PREFIX = "[Summary] "
 TAIL_CHARS = 300
 HISTORY_COLUMNS = ("thread_id", "pos", "seq", "role", "content", "tool_call_id", "call_count", "is_summary")
 
-# A summary is an assistant message, so this is how it begins in the transcript of the next compaction.
-SUMMARY_LABEL = f"assistant: {SUMMARY_PREFIX}"
-
-Summariser = Callable[[str], str]
-
 
 def compact_history(
     messages: DataFrame,
     summarize: Summariser | None = None,
     threshold: int = THRESHOLD,
     keep: int = KEEP,
-    slices: Slices | None = None,
+    chain_length: int | None = None,
 ) -> DataFrame:
     """Every thread's history after all its compactions: the `HISTORY_COLUMNS`, and `tool_calls`.
 
-    `summarize` turns a transcript, which begins with the previous summary, into the next summary. Without it,
-    a summary is plain truncation: the transcript's last `TAIL_CHARS` characters.
+    `summarize` turns a transcript, which begins with the previous summary, into the next summary; for `chain_length`
+    see `running_summaries`. Without it, a summary is plain truncation: the transcript's last `TAIL_CHARS` characters.
     """
-    history = _compact(messages, summarize, threshold, keep, slices or thread_slices(messages))
-    return history.select(*HISTORY_COLUMNS, "tool_calls")
+    slices = thread_slices(messages)
+    plan = compaction_plan(messages, threshold, keep, slices)
+    if summarize is None:
+        return _truncated_history(messages, plan, slices).select(*HISTORY_COLUMNS, "tool_calls")
 
+    plan = checkpoint(plan)
+    summaries = running_summaries(_new_transcripts(messages, plan, slices), summarize, chain_length)
+    last = summaries.groupBy("thread_id").agg(F.max_by("summary", "round_no").alias("written"))
+    return (
+        _truncated_history(messages, plan, slices)
+        .join(checkpoint(last.withColumn("pos", F.lit(1).cast("long"))), ["thread_id", "pos"], "left")
+        .withColumn("content", _as_content(F.col("written")))
+        .select(*HISTORY_COLUMNS, "tool_calls")
+    )
 
-def compaction_savings(
-    messages: DataFrame, summarize: Summariser | None = None, threshold: int = THRESHOLD, keep: int = KEEP
-) -> DataFrame:
-    """Per thread: messages and characters before and after compaction, and the share of characters saved."""
+
+def compaction_savings(messages: DataFrame, threshold: int = THRESHOLD, keep: int = KEEP) -> DataFrame:
+    """Per thread: messages and characters before and after compaction by truncation, and the share saved."""
+    slices = thread_slices(messages)
     threads = (
-        _compact(messages, summarize, threshold, keep, thread_slices(messages))
+        _truncated_history(messages, compaction_plan(messages, threshold, keep, slices), slices)
         .groupBy("thread_id")
         .agg(
             F.max("rounds").alias("rounds"),
@@ -67,33 +70,23 @@ def summarize_history(
     keep: int = KEEP,
     chain_length: int | None = None,
 ) -> DataFrame:
-    """The summary that every compaction writes, as `thread_id`, `round_no` and `summary`.
-
-    Each summary is made from the one before, so a thread's summaries are written one after another, with one
-    batch of transcripts in memory at a time. With `chain_length`, longer threads are summarised in parallel chains
-    of that many compactions instead, each starting from a summary of the summaries of all chains before it.
-    """
-    if chain_length is not None and chain_length < 2:
-        raise ValueError("chain_length must be at least 2")
+    """The summary that every compaction writes, as `thread_id`, `round_no` and `summary`."""
     slices = thread_slices(messages)
-    transcripts = _new_transcripts(messages, compaction_plan(messages, threshold, keep, slices), slices)
-    return _running_summaries(transcripts, summarize, chain_length)
+    plan = compaction_plan(messages, threshold, keep, slices)
+    transcripts = _new_transcripts(messages, checkpoint(plan) if slices.cuts else plan, slices)
+    return running_summaries(transcripts, summarize, chain_length)
 
 
-def _compact(messages: DataFrame, summarize: Summariser | None, threshold: int, keep: int, slices: Slices) -> DataFrame:
-    plan = compaction_plan(messages, threshold, keep, slices)
-    if summarize:
-        plan = checkpoint(plan)
+def _truncated_history(messages: DataFrame, plan: DataFrame, slices: Slices) -> DataFrame:
+    """The compacted histories, with each thread's `rounds`, `messages_before` and `chars_before` on every row."""
     cuts = plan.groupBy("thread_id").agg(
         F.count("*").alias("rounds"), F.min("cut_seq").alias("first_cut"), F.max("cut_seq").alias("last_cut")
     )
-    if slices.cuts:
-        cuts = checkpoint(cuts)
     history = messages.where(is_history()).withColumn("call_count", call_count())
+    history = slices.attach(slices.distinct(history), checkpoint(cuts) if slices.cuts else cuts)
     is_folded = (F.col("seq") <= F.col("last_cut")).eqNullSafe(True)
-    line_chars = F.when(is_folded, F.length(transcript_entry()) + 1)
     measured = slices.scan(
-        slices.distinct(slices.attach(history, cuts)).withColumn("line_chars", line_chars),
+        history.withColumn("line_chars", F.when(is_folded, F.length(transcript_entry()) + 1)),
         kept_no=running_count(~is_folded),
         chars_so_far=running_sum(F.col("line_chars")),
         folded_chars=key_total(F.col("line_chars")),
@@ -109,27 +102,24 @@ def _compact(messages: DataFrame, summarize: Summariser | None, threshold: int,
         .agg(
             *(F.first(F.when(~is_folded, F.col(name))).alias(name) for name in copied),
             *(F.zeroifnull(F.max(name)).alias(name) for name in ("rounds", "messages_before", "chars_before")),
-            _truncated_transcript(F.when(is_folded, transcript_entry())).alias("summary"),
+            _truncated_transcript(F.when(is_folded, transcript_entry())).alias("tail"),
         )
+        .withColumn("is_summary", F.col("kept_no") == 0)
     )
-    if summarize:
-        summaries = _running_summaries(_new_transcripts(messages, plan, slices), summarize, None)
-        last = summaries.groupBy("thread_id").agg(F.max_by("summary", "round_no").alias("summary"))
-        last = checkpoint(last.withColumn("kept_no", F.lit(0).cast("long")))
-        entries = entries.drop("summary").join(last, ["thread_id", "kept_no"], "left")
-
-    is_summary = F.col("kept_no") == 0
     return entries.withColumns(
         {
             "pos": F.col("kept_no") + (F.col("rounds") > 0).cast("long"),
-            "role": F.when(is_summary, "assistant").otherwise(F.col("role")),
-            "content": F.when(is_summary, F.concat(F.lit(SUMMARY_PREFIX), "summary")).otherwise(F.col("content")),
+            "role": F.coalesce("role", F.lit("assistant")),
+            "content": _as_content(F.col("tail")),
             "call_count": F.zeroifnull("call_count"),
-            "is_summary": is_summary,
         }
     )
 
 
+def _as_content(summary: Column) -> Column:
+    return F.when(F.col("is_summary"), F.concat(F.lit(SUMMARY_PREFIX), summary)).otherwise(F.col("content"))
+
+
 def _truncated_transcript(line: Column) -> Column:
     """Aggregate a thread's last folded lines into the summary that repeated truncation ends with.
 
@@ -153,46 +143,9 @@ def _new_transcripts(messages: DataFrame, plan: DataFrame, slices: Slices) -> Da
     in_line = slices.then_by("cut_no")
     sequence = in_line.distinct(lines.unionByName(cuts, allowMissingColumns=True))
     return (
-        in_line.scan(sequence, next_cut_no=following(F.col("cut_no")))
+        in_line.scan(sequence, cuts, next_cut_no=following(F.col("cut_no")))
         .withColumn("round_no", F.coalesce("cut_no", "next_cut_no"))
         .where(F.col("round_no").isNotNull())
         .groupBy("thread_id", "round_no")
         .agg(F.array_join(collect_in_order(F.col("line"), "seq"), "\n").alias("text"))
     )
-
-
-def _running_summaries(texts: DataFrame, summarize: Summariser, chain_length: int | None) -> DataFrame:
-    """Summarise each of a thread's numbered texts together with the summary of all before it."""
-    no_seed = F.lit(None).cast("string")
-    if chain_length is None:
-        return _summarise_chains(texts.withColumns({"chain": F.lit(0), "seed": no_seed}), summarize)
-
-    chain = F.call_function("div", F.col("round_no") - 1, F.lit(chain_length))
-    texts = checkpoint(texts.withColumn("chain", chain))
-    continued = texts.where(F.col("chain") > 0).select("thread_id", (F.col("chain") - 1).alias("chain")).distinct()
-    if continued.isEmpty():
-        return _summarise_chains(texts.withColumn("seed", no_seed), summarize)
-
-    alone = _summarise_chains(texts.join(continued, ["thread_id", "chain"]).withColumn("seed", no_seed), summarize)
-    digests = alone.where(F.col("round_no") == (chain + 1) * chain_length).select(
-        "thread_id", (chain + 1).alias("round_no"), F.concat(F.lit(SUMMARY_LABEL), "summary").alias("text")
-    )
-    seeds = _running_summaries(digests, summarize, chain_length).toDF("thread_id", "chain", "seed")
-    return _summarise_chains(texts.join(checkpoint(seeds), ["thread_id", "chain"], "left"), summarize)
-
-
-def _summarise_chains(texts: DataFrame, summarize: Summariser) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain = summary = None
-        for batch in batches:
-            summaries = []
-            for row in batch.to_pylist():
-                if chain != (row["thread_id"], row["chain"]):
-                    chain, summary = (row["thread_id"], row["chain"]), row["seed"]
-                earlier = "" if summary is None else SUMMARY_LABEL + summary
-                summary = summarize("\n".join(part for part in (earlier, row["text"]) if part))
-                summaries.append(summary)
-            yield batch.select(["thread_id", "round_no"]).append_column("summary", pa.array(summaries, pa.string()))
-
-    ordered = spread(texts, "thread_id", "chain").sortWithinPartitions("thread_id", "round_no")
-    return ordered.mapInArrow(run, "thread_id string, round_no bigint, summary string")

@@ -64,15 +64,10 @@ def with_result_text(responses: DataFrame) -> DataFrame:
     return decoded.withColumns({"text_parts": text_parts, "result_text": result_text}).drop("reply", "texts")
 
 
-def tool_results(responses: DataFrame) -> DataFrame:
-    """The distinct readable replies to tool calls, with their result texts."""
-    calls = responses.where(F.col("method") == CALL_TOOL).dropDuplicates(["response_id"])
-    return with_result_text(calls).where(is_readable())
-
-
 def tool_result_text(responses: DataFrame) -> DataFrame:
     """The text that each tool reply feeds back to the model: its text parts, or else the whole payload."""
-    return tool_results(responses).select("response_id", "server", "text_parts", "result_text")
+    calls = responses.where(F.col("method") == CALL_TOOL).dropDuplicates(["response_id"])
+    return with_result_text(calls).where(is_readable()).select("response_id", "server", "text_parts", "result_text")
 
 
 def server_readiness(responses: DataFrame, required: Sequence[str] = REQUIRED_TOOLS) -> DataFrame:

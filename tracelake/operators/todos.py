@@ -136,10 +136,10 @@ def planned_agent_runs(messages: DataFrame, calls: DataFrame, max_steps: int = M
 
     slices = thread_slices(messages)
     answer = F.when(is_answer(), F.struct("content"))
-    steps = slices.attach(messages.where(is_step()).select("thread_id", "seq", answer.alias("answer")), runs, "inner")
+    steps = slices.distinct(messages.where(is_step()).select("thread_id", "seq", answer.alias("answer")))
     answer_step = F.when(F.col("answer").isNotNull(), F.col("step"))
     endings = (
-        slices.scan(slices.distinct(steps), step=running_count())
+        slices.scan(slices.attach(steps, runs, "inner"), step=running_count())
         .groupBy("thread_id", "rejected_calls")
         .agg(
             F.count("*").alias("steps"),

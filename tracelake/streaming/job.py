@@ -55,19 +55,26 @@ class OrderedStreamJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         slices = Slices.sample(batch, [self.key], ["seq"])
-        marked = checkpoint(slices.attach(batch, self.progress.read(before=batch_no)).drop(slices.column))
+        known = slices.attach(slices.distinct(batch), self.progress.read(before=batch_no))
         is_fresh = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        fresh = marked.where(is_fresh).select(*batch.columns)
-        applied = F.count_distinct(F.when(is_fresh, F.col("seq")))
-        progress = marked.groupBy(self.key).agg(
-            F.greatest(F.max("seq"), F.max("last_seq")).alias("last_seq"),
-            (F.zeroifnull(F.max("dropped")) + F.count("*") - applied).alias("dropped"),
+        fresh = checkpoint(known.where(is_fresh).select(*batch.columns))
+
+        def tally(rows: DataFrame, dropped: int) -> DataFrame:
+            return rows.select(self.key, F.col("seq").alias("last_seq"), F.lit(dropped).alias("dropped"))
+
+        # Every row that arrived counts as dropped, less those that are applied.
+        progress = (
+            self.progress.read_keys(batch, before=batch_no)
+            .unionByName(tally(batch, 1))
+            .unionByName(tally(fresh, -1))
+            .groupBy(self.key)
+            .agg(F.max("last_seq").alias("last_seq"), F.sum("dropped").alias("dropped"))
         )
         run_together(self.spark, [lambda: self.apply(fresh, batch_no), lambda: self.progress.write(progress, batch_no)])
 
     @abstractmethod
     def apply(self, fresh: DataFrame, batch_no: int) -> None:
-        """Apply `fresh` rows, which follow all rows applied so far but may hold copies."""
+        """Apply `fresh` rows, which are distinct and follow all rows applied so far."""
 
     def dropped_rows(self) -> int:
         """The number of rows dropped so far as repeated or out of order."""

@@ -13,6 +13,7 @@ from tracelake.functions.times import epoch_micros, hour_start, micros_between,
 from tracelake.operators import registry, usage
 from tracelake.operators.calls import CALL_KEY, tool_calls
 from tracelake.operators.threads import MESSAGE_KEY
+from tracelake.plans.joins import lookup
 from tracelake.session import checkpoint
 from tracelake.sources.stored import AppendTable, UpsertTable
 from tracelake.streaming.job import StreamJob
@@ -161,7 +162,7 @@ class ToolTimeoutStream(StreamJob):
         )
         wait = micros_between(F.col("called_at"), F.col("first_in_next"))
         is_served = (F.col("last_in_period") >= F.col("called_at")) | (wait <= self.limit_seconds * MICROS_PER_SECOND)
-        judged = calls.join(nearby, [*address, "period"], "left").withColumn("deleted", is_served.eqNullSafe(True))
+        judged = lookup(calls, nearby, [*address, "period"], CALL_KEY).withColumn("deleted", is_served.eqNullSafe(True))
         # New calls are listed if they are not served, and listed calls are withdrawn once they are.
         self.unserved.write(judged.where(F.col("deleted") == F.col("is_listed")), batch_no)
 

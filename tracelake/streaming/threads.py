@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators import todos, turns
-from tracelake.operators.compaction import HISTORY_COLUMNS, Summariser, compact_history
+from tracelake.operators.compaction import HISTORY_COLUMNS, compact_history
 from tracelake.operators.compaction_plan import KEEP, THRESHOLD, Policy
+from tracelake.operators.summarisers import Summariser
 from tracelake.session import checkpoint, run_together
 from tracelake.sources.schemas import TOOL_CALLS
 from tracelake.sources.stored import AppendTable, UpsertTable
