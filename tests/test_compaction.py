@@ -8,8 +8,9 @@ import pytest
 from tests import step_by_step
 from tests.support import assert_same_rows, frame, message
 from tracelake.offline import offline_model, strict_echo
-from tracelake.operators import compaction_plan, summarisers
+from tracelake.operators import summarisers
 from tracelake.operators.compaction import compact_history, summarize_history
+from tracelake.operators.compaction_plan import compaction_plan
 from tracelake.operators.summarisers import ModelSummariser
 from tracelake.sources.tables import read_table
 
@@ -20,10 +21,8 @@ def chat(length: int) -> list[dict]:
 
 
 @pytest.mark.parametrize("threshold, keep", [(12, 4), (3, 1), (20, 9)])
-def test_pages_chained_in_a_tree_give_the_same_plan(odd, monkeypatch, threshold, keep):
-    monkeypatch.setattr(compaction_plan, "PAGE_MESSAGES", 5)
-    monkeypatch.setattr(compaction_plan, "FAN_OUT", 6)
-    plan = compaction_plan.compaction_plan(read_table(odd.spark, odd.folder, "messages"), threshold, keep)
+def test_pages_chained_in_a_tree_give_the_same_plan(odd, threshold, keep):
+    plan = compaction_plan(read_table(odd.spark, odd.folder, "messages"), threshold, keep, page_messages=5, fan_out=6)
     assert_same_rows(plan, step_by_step.compaction_plan(odd.tables, threshold=threshold, keep=keep))
 
 
@@ -39,7 +38,7 @@ def test_a_callers_summariser_sees_every_transcript_exactly(odd, monkeypatch):
 
 def test_the_twelfth_message_triggers_only_if_it_is_an_answer(spark):
     mid_turn = [row | {"thread_id": "mid-turn"} for row in [*chat(11), message(12, "tool", "result")]]
-    plan = compaction_plan.compaction_plan(frame(spark, "messages", chat(12) + mid_turn))
+    plan = compaction_plan(frame(spark, "messages", chat(12) + mid_turn))
     assert_same_rows(plan, [("t", 1, 12, 12, 8, 8, False)])
 
 

@@ -168,8 +168,15 @@ def test_summaries_survive_a_stop_between_their_two_writes(spark, tmp_path, targ
     loads = {"first": [message(5, "assistant", "newest")], "late": [message(1, "user"), message(2, "assistant", "old")]}
     first, late = (f"{write_tables(tmp_path / name, messages=loads[name]).location}/messages.parquet" for name in loads)
     threads.upsert_thread_summaries(spark, [first], str(target))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(AppendTable, "write", lambda *_: 1 / 0)
+    write = AppendTable.write
+
+    def stop_at_the_ledger(table, *arguments):
+        if table.path == f"{target}/ledger":
+            raise InterruptedError
+        write(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendTable, "write", stop_at_the_ledger)
         threads.upsert_thread_summaries(spark, [late], str(target))
     summaries = threads.upsert_thread_summaries(spark, [late, first], str(target))
     assert_same_rows(summaries.select("message_count", "turns", "last_reply"), [(3, 1, "newest")])

@@ -60,7 +60,7 @@ def batch_inference(
     """
     results = AppendTable(spark, f"{target}/results", ANSWER_SCHEMA)
     requests = parse_requests(source.read(spark, "chat_requests"))
-    requests = checkpoint(requests.join(results.read(), "request_id", "left_anti"))
+    requests = checkpoint(requests.join(results.read(), "request_id", "anti"))
     waiting = requests.where(F.col("message").isNotNull()).select("request_id", "message")
     count, _ = run_together(
         spark, [waiting.count, lambda: publish(requests.where(F.col("message").isNull()), f"{target}/quarantine")]

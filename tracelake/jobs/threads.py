@@ -59,7 +59,7 @@ def open_threads(spark: SparkSession, source: Source, target: str, system_prompt
     appended = AppendTable(spark, f"{target}/messages", OPENED_SCHEMA)
     earlier = appended.read()
     requests = threads.parse_requests(source.read(spark, "chat_requests"))
-    requests = checkpoint(requests.join(earlier, "request_id", "left_anti"))
+    requests = checkpoint(requests.join(earlier, "request_id", "anti"))
     history = source.read(spark, "messages").select(*threads.MESSAGE_KEY).union(earlier.select(*threads.MESSAGE_KEY))
     run_together(
         spark,
@@ -82,7 +82,8 @@ def upsert_thread_summaries(spark: SparkSession, increments: Sequence[str], targ
     for increment in increments:
         load_no = ledger.next_batch()
         rows = threads.as_summaries(read_increment(spark, increment, "messages")).withColumn("seq", F.col("last_seq"))
-        new = checkpoint(rows.dropDuplicates(threads.MESSAGE_KEY).join(ledger.read(), threads.MESSAGE_KEY, "left_anti"))
+        counted = ledger.read_matching(rows, ["thread_id"])
+        new = checkpoint(rows.dropDuplicates(threads.MESSAGE_KEY).join(counted, threads.MESSAGE_KEY, "anti"))
         earlier = summaries.read_keys(new, before=load_no)
         summaries.write(threads.merge_summaries(earlier.unionByName(new.drop("seq"))), load_no)
         ledger.write(new, load_no)

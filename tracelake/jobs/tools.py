@@ -98,7 +98,7 @@ def dispatch_pending_calls(spark: SparkSession, source: Source, target: str) ->
     responses = source.read(spark, "rpc_responses")
     owners = registry.tool_owners(registry.offered_tools(responses))
     results = AppendTable(spark, f"{target}/results", TOOL_MESSAGE_SCHEMA)
-    pending = calls.pending_calls(source.read(spark, "messages")).join(results.read(), calls.CALL_KEY, "left_anti")
+    pending = calls.pending_calls(source.read(spark, "messages")).join(results.read(), calls.CALL_KEY, "anti")
     dispatched = checkpoint(calls.dispatch_calls(pending, owners, responses))
     messages = dispatched.where(F.col("content").isNotNull()).withColumn("role", F.lit("tool"))
     waiting, _ = run_together(

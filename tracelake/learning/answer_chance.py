@@ -11,7 +11,7 @@ from tracelake.functions.messages import is_step, step_call_count
 from tracelake.functions.text import or_empty
 from tracelake.operators.turns import dialogue, thread_slices, turn_is_open
 from tracelake.plans.measures import previous
-from tracelake.session import checkpoint
+from tracelake.session import checkpoint, materialize
 
 HORIZON = 30
 # A chain with at most this many distinct transitions is solved in one task, a larger one with a join per step.
@@ -68,6 +68,6 @@ def _solve_with_joins(transitions: DataFrame, horizon: int) -> DataFrame:
             .agg(F.sum(F.col("n") * onward).alias("answers"))
         )
         chance = F.least(F.greatest(F.col("answers") / F.col("visits"), "chance"), F.lit(1.0))
-        chances = checkpoint(chances.join(answers, "name", "left").select("name", "visits", chance.alias("chance")))
+        chances = materialize(chances.join(answers, "name", "left").select("name", "visits", chance.alias("chance")))
         tables.append(chances.select("name", F.lit(steps_left).cast("long").alias("steps_left"), "visits", "chance"))
     return reduce(DataFrame.unionByName, tables)

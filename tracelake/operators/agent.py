@@ -17,7 +17,7 @@ from tracelake.functions.text import collect_in_order
 from tracelake.operators.inference import Model, chat_message, complete, request_json, spread
 from tracelake.operators.local_tools import BUILT_IN_TOOLS, Tool, run_tools
 from tracelake.operators.turns import dialogue, outcome_of, thread_slices, turn_is_open, with_steps
-from tracelake.session import checkpoint
+from tracelake.session import materialize
 
 AGENT_PROMPT = "You are an assistant with tools. Call them when you need them, then answer."
 MAX_LOCAL_STEPS = 6
@@ -87,7 +87,7 @@ def run_agent(
 ) -> DataFrame:
     """Run the loop with a live model for rows of `question` and `ts`, identified by the non-null `keys`.
 
-    All open conversations advance together, one step per Spark job. Every step is checkpointed, so a lost executor
+    All open conversations advance together, one step per Spark job. Every step is written out, so a lost executor
     repeats only the calls of its own running tasks. With a `closing_prompt`, runs that reach the cap are asked once
     more, without tools, to force an answer.
     """
@@ -100,7 +100,8 @@ def run_agent(
 
     def ask(runs: DataFrame, step: int, specs: Sequence[Mapping[str, Any]]) -> DataFrame:
         key = F.to_json(F.struct(*keys, F.lit(step).alias("step")))
-        return checkpoint(complete(spread(runs, *keys), model, key, request_json(model.name, F.col("messages"), specs)))
+        request = request_json(model.name, F.col("messages"), specs)
+        return materialize(complete(spread(runs, *keys), model, key, request))
 
     reply = chat_message("assistant", F.col("answer"), F.col("tool_calls"))
     reply_or_failure = F.when(F.col("error").isNull(), reply).otherwise(chat_message(FAILURE_ROLE, F.col("error")))
@@ -115,7 +116,7 @@ def run_agent(
         if calling.isEmpty():
             break
         served = toolbox.run(_calls(calling, keys, step))
-        results = checkpoint(served.select(*keys, "call_pos", "call_id", "status", "content"))
+        results = materialize(served.select(*keys, "call_pos", "call_id", "status", "content"))
         parts.append(entries(results, step, F.col("call_pos") + 1, _tool_message(), F.col("status")))
         observed = results.groupBy(*keys).agg(collect_in_order(_tool_message(), "call_pos").alias("results"))
         runs = calling.join(observed, keys).select(*keys, "ts", F.concat("messages", "results").alias("messages"))

@@ -69,7 +69,7 @@ def queried_tables(messages: DataFrame, known: Sequence[str] = (*BUSINESS_TABLES
 def unused_tools(messages: DataFrame, owners: DataFrame) -> DataFrame:
     """The registered tools that no agent ever called. Their specs lengthen every request for nothing."""
     called = messages.where(is_step()).select(F.explode("tool_calls.name").alias("name")).distinct()
-    return owners.join(called, "name", "left_anti").select("name", "server", "offers")
+    return owners.join(called, "name", "anti").select("name", "server", "offers")
 
 
 def schema_first_audit(messages: DataFrame) -> DataFrame:

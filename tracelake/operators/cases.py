@@ -23,7 +23,7 @@ def case_history(cases: DataFrame, customers: DataFrame) -> DataFrame:
     owned = cases.where(F.col("customer_id").isNotNull())
     newest_first = [F.col("opened_at").isNull(), -epoch_micros(F.col("opened_at")), "case_id"]
     slices = Slices.sample(owned, ["customer_id"], newest_first)
-    chosen = slices.attach(owned, customers.select("customer_id").distinct(), "left_semi")
+    chosen = slices.attach(owned, customers.select("customer_id").distinct(), "semi")
     leading = ["case_id", "customer_id", "case_no"]
     numbered = slices.scan(chosen, case_no=running_count())
     return numbered.select(*leading, *(name for name in cases.columns if name not in leading))

@@ -6,7 +6,7 @@ compaction is due a fixed number of messages after the one before, and happens a
 Each compaction depends on the last, but all that a stretch of messages needs to know of the past is how soon the
 next one is due, and that has at most `threshold` values. A thread is therefore cut into pages, every page works out
 its effect for each of these values, and the effects are chained. Very long threads chain them in a tree, so no task
-handles more than `PAGE_MESSAGES` messages or `FAN_OUT` effects of one thread at a time.
+handles more than `page_messages` messages or `fan_out` effects of one thread at a time.
 """
 
 from collections.abc import Callable
@@ -23,8 +23,6 @@ from tracelake.session import checkpoint
 
 THRESHOLD = 12
 KEEP = 4
-PAGE_MESSAGES = 2048
-FAN_OUT = 128
 
 
 @dataclass(frozen=True)
@@ -45,15 +43,21 @@ class Policy:
 
 
 def compaction_plan(
-    messages: DataFrame, threshold: int = THRESHOLD, keep: int = KEEP, slices: Slices | None = None
+    messages: DataFrame,
+    threshold: int = THRESHOLD,
+    keep: int = KEEP,
+    slices: Slices | None = None,
+    page_messages: int = 2048,
+    fan_out: int = 128,
 ) -> DataFrame:
     """One row per compaction: the answer that triggers it, the last message summarised and the entries folded.
 
     The cut ignores roles. `orphan` tells that the kept part begins with a tool result whose call is gone.
     """
     policy, slices = Policy(threshold, keep), slices or thread_slices(messages)
-    width = max(PAGE_MESSAGES, keep)
-    pages = _with_state_at_start(_pages(messages, slices, width, policy), width, slices.cuts.largest_key_rows, policy)
+    width = max(page_messages, keep)
+    pages = _pages(messages, slices, width, policy)
+    pages = _with_state_at_start(pages, width, fan_out, slices.cuts.largest_key_rows, policy)
 
     def add_if_due(found: Column, pos: Column) -> Column:
         return F.when(pos >= F.element_at(found, -1) + policy.interval, F.array_append(found, pos)).otherwise(found)
@@ -104,11 +108,11 @@ def _pages(messages: DataFrame, slices: Slices, width: int, policy: Policy) -> D
     return pages.withColumn("effects", F.when(is_full, _effects(F.col("answers"), after_answer, policy)))
 
 
-def _with_state_at_start(spans: DataFrame, width: int, longest: int, policy: Policy) -> DataFrame:
+def _with_state_at_start(spans: DataFrame, width: int, fan_out: int, longest: int, policy: Policy) -> DataFrame:
     """Add the `state` in which each span of `width` messages begins. Only full spans have and need `effects`."""
     span = F.when(F.col("effects").isNotNull(), F.struct("start", "effects"))
     state, siblings = _state(F.lit(policy.threshold), F.lit(0)), ["thread_id"]
-    parent_width = width * FAN_OUT
+    parent_width = width * fan_out
     if longest > parent_width:
         spans = checkpoint(spans.withColumn("parent", _span_start(F.col("start"), parent_width)))
         siblings = ["thread_id", "parent"]
@@ -116,11 +120,11 @@ def _with_state_at_start(spans: DataFrame, width: int, longest: int, policy: Pol
             spans.where(F.col("effects").isNotNull())
             .groupBy(*siblings)
             .agg(F.sort_array(F.collect_list(span)).alias("children"))
-            .where(F.array_size("children") == FAN_OUT)
+            .where(F.array_size("children") == fan_out)
             .withColumnRenamed("parent", "start")
             .select("thread_id", "start", _effects(F.col("children"), _after_span, policy).alias("effects"))
         )
-        handed_on = _with_state_at_start(parents, parent_width, longest, policy).select(
+        handed_on = _with_state_at_start(parents, parent_width, fan_out, longest, policy).select(
             "thread_id",
             (F.col("start") + parent_width).alias("parent"),
             _after_span(F.col("state"), span).alias("parent_state"),

@@ -77,7 +77,7 @@ class DatabaseTools:
 
     def _run_new_queries(self, queries: DataFrame) -> None:
         """Only the application can start Spark jobs, so the distinct texts stream to it, one batch at a time."""
-        pending = queries.join(self.results.read(), "query", "left_anti").toLocalIterator()
+        pending = queries.join(self.results.read(), "query", "anti").toLocalIterator()
         while batch := [row.query for row in islice(pending, QUERIES_PER_BATCH)]:
             statuses, texts = zip(*run_together(self.spark, [partial(self._answer, query) for query in batch]))
             rows = self.spark.createDataFrame(pa.table({"query": batch, "query_status": statuses, "text": texts}))

@@ -101,7 +101,7 @@ BUILT_IN_TOOLS = (CLOCK, CALCULATOR)
 
 
 def screen_expressions(messages: DataFrame) -> DataFrame:
-    """Judge every calculator call as allowed, forbidden or bad_arguments, without evaluating anything."""
+    """Mark every calculator call as allowed, forbidden or bad_arguments, without evaluating anything."""
     calls = with_parsed_arguments(tool_calls(messages, CALCULATOR_TOOL))
     return calls.select(*CALL_KEY, string_at(F.col("parsed"), "$.expression").alias("expression")).withColumns(
         {

@@ -36,7 +36,7 @@ def replay_todos(events: DataFrame, earlier_plans: DataFrame | None = None) -> D
         "run_id", (F.col("place") + 1).cast("long").alias("idx"), "task", F.lit(TODO).alias("status"), "written"
     )
     if earlier_plans is not None:
-        items = items.unionByName(earlier_plans.join(writes, "run_id", "left_anti"), allowMissingColumns=True)
+        items = items.unionByName(earlier_plans.join(writes, "run_id", "anti"), allowMissingColumns=True)
     updates = (
         events.where((F.col("op") == UPDATE) & (F.col("idx") >= 0))
         .groupBy("run_id", _item_no().alias("idx"))

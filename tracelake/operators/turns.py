@@ -143,7 +143,7 @@ def chat_responses(messages: DataFrame, with_all_tools: bool = False) -> DataFra
     response has only its length and the names that are new. `with_all_tools` adds the whole list as `all_tools`;
     its size is quadratic in a thread's turns, so use it on chosen threads.
     """
-    responses = responses_of(mark_responses(turn_events(messages)))
+    responses = responses_of(mark_responses(turn_events(dialogue(messages))))
     if with_all_tools:
         so_far = Window.partitionBy("thread_id").orderBy("turn_no")
         responses = responses.withColumn("all_tools", F.flatten(F.collect_list("names").over(so_far)))
@@ -154,7 +154,7 @@ def turn_events(messages: DataFrame) -> DataFrame:
     """Reduce messages to what responses are made of. `turns` and `tools` are what a row adds to its thread."""
     called = F.when(is_step(), F.filter("tool_calls.name", is_filled))
     names = F.coalesce(called, F.array().cast("array<string>"))
-    return dialogue(messages).select(
+    return messages.select(
         "thread_id",
         "seq",
         "ts",

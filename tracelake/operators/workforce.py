@@ -40,7 +40,7 @@ def employee_details(
     matched = employees.join(child, key)
     if not keep_unmatched:
         return matched
-    unmatched = employees.join(child.select(key).distinct(), key, "left_anti")
+    unmatched = employees.join(child.select(key).distinct(), key, "anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -73,7 +73,7 @@ def largest_department(employees: DataFrame, status: str | None = ACTIVE) -> Dat
 def largest_department_members(employees: DataFrame, status: str | None = ACTIVE) -> DataFrame:
     """The staff of the largest department."""
     one_row = F.broadcast(largest_department(employees, status))
-    members = employee_roster(employees, status).join(one_row, "department", "left_semi")
+    members = employee_roster(employees, status).join(one_row, "department", "semi")
     return members.select("employee_id", "name", "position", "department")
 
 

@@ -6,14 +6,19 @@ A table has one writer at a time.
 """
 
 import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracelake.plans.sizes import fits_broadcast, is_small
+from tracelake.session import checkpoint
 from tracelake.sources.files import child_names, is_committed
 from tracelake.sources.tables import empty_table
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class AppendTable:
     """A table whose batches only add rows."""
@@ -35,12 +40,30 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
-        return self._load(self.schema, [self._folder("batch", no) for no in self._committed("batch", before)])
+        return self._combine(self._live_folders(before))
+
+    def read_matching(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
+        """Like `read`, but only rows that agree with one of `wanted` in the columns `on`, which never change.
+
+        The wanted values are broadcast if they fit, so a small batch filters a large table without shuffling it.
+        """
+        folders, match = self._live_folders(before), F.struct(*on)
+        values = wanted.select(match.alias("_wanted")).distinct()
+        if folders and not is_small(self._load(self.schema, folders)):
+            values = checkpoint(values)
+            values = F.broadcast(values) if fits_broadcast(values) else values
+        return self._combine(folders, lambda rows: rows.join(values, match == F.col("_wanted"), "semi"))
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._load(self.schema, [self._folder("batch", batch_no)])
 
+    def _live_folders(self, before: int | None) -> list[str]:
+        return [self._folder("batch", no) for no in self._committed("batch", before)]
+
+    def _combine(self, folders: list[str], keep: RowFilter = lambda rows: rows) -> DataFrame:
+        return keep(self._load(self.schema, folders))
+
     def _columns(self) -> list[Column]:
         return [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
 
@@ -78,17 +101,12 @@ class UpsertTable(AppendTable):
         deleted = F.col("deleted").eqNullSafe(True) if "deleted" in rows.columns else F.lit(False)
         self._save(self._versioned(rows, batch_no, deleted), "batch", batch_no)
         if batch_no and batch_no % self.snapshot_every == 0:
-            current = self._resolve([*self._live_folders(batch_no), self._folder("batch", batch_no)])
+            current = self._combine([*self._live_folders(batch_no), self._folder("batch", batch_no)])
             self._save(self._versioned(current, batch_no, F.lit(False)), "snapshot", batch_no)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        return self._resolve(self._live_folders(before))
-
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like `read`, but only the rows whose key occurs in `wanted`."""
-        key = F.struct(*self.keys)
-        return self.read(before).join(wanted.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), "semi")
+        """The rows whose key occurs in `wanted`."""
+        return self.read_matching(wanted, self.keys, before)
 
     def versions(self) -> DataFrame:
         """The rows that a read starts from, replaced ones included. Needs no join, so it is cheap to sample."""
@@ -102,13 +120,12 @@ class UpsertTable(AppendTable):
         batches = [self._folder("batch", no) for no in self._committed("batch", before) if no > snapshot]
         return batches if snapshot < 0 else [self._folder("snapshot", snapshot), *batches]
 
-    def _resolve(self, folders: list[str]) -> DataFrame:
+    def _combine(self, folders: list[str], keep: RowFilter = lambda rows: rows) -> DataFrame:
         """Drop the rows whose key appears in a later folder. The first folder, the large one, is not aggregated."""
-        schema = f"{self.schema}, _batch bigint, _deleted boolean"
-        versions = self._load(schema, folders).where(~F.col("_deleted"))
+        schema, key = f"{self.schema}, _batch bigint, _deleted boolean", F.struct(*self.keys)
+        versions = keep(self._load(schema, folders).where(~F.col("_deleted")))
         if len(folders) > 1:
-            key = F.struct(*self.keys)
             changes = self._load(schema, folders[1:]).groupBy(key.alias("_key")).agg(F.max("_batch").alias("_newest"))
             replaced = (key == F.col("_key")) & (F.col("_batch") < F.col("_newest"))
-            versions = versions.join(changes, replaced, "left_anti")
+            versions = versions.join(changes, replaced, "anti")
         return versions.drop("_batch", "_deleted")

@@ -17,7 +17,7 @@ from tracelake.plans.measures import running_count, running_sum
 from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 from tracelake.sources.stored import AppendTable
-from tracelake.sources.tables import read_increment
+from tracelake.sources.tables import empty_table, read_increment
 from tracelake.streaming.job import StreamJob
 
 HTTP_OK, HTTP_INVALID, HTTP_AGENT_FAILED = 200, 422, 502
@@ -28,8 +28,7 @@ EXCHANGE_SCHEMA = (
     "request_id bigint, http_status int, thread_id string, opened_thread boolean, message string, reply string, "
     "error string, history_size bigint, elapsed_ms bigint"
 )
-_REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, thread_id string, message string"
-_ANSWER_TYPES = {"answer": pa.string(), "error": pa.string(), "elapsed_ms": pa.int64()}
+CONTEXT_SCHEMA = "thread_id string, pos bigint, role string, content string"
 
 
 class ChatService(StreamJob):
@@ -54,14 +53,11 @@ class ChatService(StreamJob):
         system_prompt: str = SYSTEM_PROMPT,
     ):
         super().__init__(spark, target)
-        self.agent = agent
+        self.agent, self.context_messages, self.system_prompt = agent, context_messages, system_prompt
         self.history = read_increment(spark, history, "messages") if isinstance(history, str) else history
-        self.context_messages, self.system_prompt = context_messages, system_prompt
         self.exchanges = AppendTable(spark, f"{target}/exchanges", EXCHANGE_SCHEMA)
         self.first_sizes = AppendTable(spark, f"{target}/first_sizes", "thread_id string, history_size bigint")
-        self.first_context = AppendTable(
-            spark, f"{target}/first_context", "thread_id string, pos bigint, role string, content string"
-        )
+        self.first_context = AppendTable(spark, f"{target}/first_context", CONTEXT_SCHEMA)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         if not self.first_sizes.has_batch(0):
@@ -75,31 +71,14 @@ class ChatService(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         if self.exchanges.has_batch(batch_no):
             return
-        earlier = self.exchanges.read(before=batch_no)
-        repeats = earlier.join(batch.select("request_id").distinct(), "request_id", "semi").select("request_id")
+        repeats = self.exchanges.read_matching(batch, ["request_id"], before=batch_no)
         requests = checkpoint(parse_requests(batch).join(repeats, "request_id", "anti").drop("body"))
         valid = requests.where(F.col("reason").isNull())
-        threads = valid.select("thread_id").distinct()
-        earlier = earlier.join(threads, "thread_id", "semi")
-        answered = checkpoint(self._ask_agent(valid, self._context(threads, earlier)))
-
-        sizes = self.first_sizes.read().join(threads, "thread_id", "semi")
-        sizes = sizes.unionByName(earlier.select(*sizes.columns)).groupBy("thread_id")
-        slices = Slices.sample(answered, ["thread_id"], REQUEST_ORDER)
-        succeeded = F.col("error").isNull()
-        served = slices.scan(
-            slices.attach(answered, sizes.agg(F.max("history_size").alias("size_before"))),
-            request_no=running_count(),
-            added=running_sum(1 + succeeded.cast("long")),
-        ).withColumns(
-            {
-                "http_status": F.when(succeeded, HTTP_OK).otherwise(HTTP_AGENT_FAILED),
-                "opened_thread": F.col("size_before").isNull() & (F.col("request_no") == 1),
-                "reply": F.col("answer"),
-                # A new thread starts with its system message.
-                "history_size": F.coalesce("size_before", F.lit(1)) + F.col("added"),
-            }
-        )
+        earlier = self.exchanges.read_matching(valid, ["thread_id"], before=batch_no)
+        answered = checkpoint(self._ask_agent(valid, self._context(valid, earlier)))
+
+        first_sizes = self.first_sizes.read_matching(valid, ["thread_id"])
+        served = _as_exchanges(answered, first_sizes.unionByName(earlier.select(*first_sizes.columns)))
         refused = requests.where(F.col("reason").isNotNull()).select(
             "request_id", F.lit(HTTP_INVALID).alias("http_status"), F.col("reason").alias("error")
         )
@@ -129,15 +108,19 @@ class ChatService(StreamJob):
         age = F.row_number().over(Window.partitionBy("thread_id").orderBy(F.desc(order)))
         return messages.withColumn("age", age).where(F.col("age") <= self.context_messages)
 
-    def _context(self, threads: DataFrame, exchanges: DataFrame) -> DataFrame:
+    def _context(self, requests: DataFrame, exchanges: DataFrame) -> DataFrame:
+        if not self.context_messages:
+            return empty_table(self.spark, CONTEXT_SCHEMA)
         spoken = self.added_messages(exchanges).where(F.col("role") != "system")
-        known = self.first_context.read().join(threads, "thread_id", "semi").unionByName(spoken)
+        known = self.first_context.read_matching(requests, ["thread_id"]).unionByName(spoken)
         return self._most_recent(known, "pos").drop("age")
 
     def _ask_agent(self, requests: DataFrame, context: DataFrame) -> DataFrame:
+        """Add the agent's `answer` or `error`, and `elapsed_ms`, to each request."""
         agent, context_messages = self.agent, self.context_messages
         system_message = {"role": "system", "content": self.system_prompt}
         kept = ["request_id", "received_at", "thread_id", "message"]
+        added = pa.schema({"answer": pa.string(), "error": pa.string(), "elapsed_ms": pa.int64()})
 
         def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             client, thread_id, recent = agent.connect(), None, deque(maxlen=context_messages)
@@ -157,11 +140,32 @@ class ChatService(StreamJob):
                     if answers[-1]["error"] is None:
                         recent.append({"role": "assistant", "content": answers[-1]["answer"]})
                 asked = batch.filter(batch["request_id"].is_valid()).select(kept)
-                results = pa.RecordBatch.from_pylist(answers, pa.schema(_ANSWER_TYPES))
-                yield pa.record_batch(asked.columns + results.columns, [*kept, *_ANSWER_TYPES])
+                results = pa.RecordBatch.from_pylist(answers, added)
+                yield pa.record_batch(asked.columns + results.columns, kept + added.names)
 
         # Remembered messages have no time of receipt, which sorts them before their thread's requests.
         rows = requests.select(*kept).unionByName(context, allowMissingColumns=True)
         queues = spread(rows, "thread_id" if context_messages else "request_id")
-        ordered = queues.sortWithinPartitions("thread_id", *REQUEST_ORDER, "pos")
-        return ordered.mapInArrow(serve, f"{_REQUEST_SCHEMA}, answer string, error string, elapsed_ms bigint")
+        return queues.sortWithinPartitions("thread_id", *REQUEST_ORDER, "pos").mapInArrow(
+            serve,
+            "request_id bigint, received_at timestamp_ntz, thread_id string, message string, "
+            "answer string, error string, elapsed_ms bigint",
+        )
+
+
+def _as_exchanges(answered: DataFrame, earlier_sizes: DataFrame) -> DataFrame:
+    """Add each answered request's status and the size of its thread afterwards."""
+    sizes = earlier_sizes.groupBy("thread_id").agg(F.max("history_size").alias("size_before"))
+    slices, succeeded = Slices.sample(answered, ["thread_id"], REQUEST_ORDER), F.col("error").isNull()
+    counted = slices.scan(
+        slices.attach(answered, sizes), request_no=running_count(), added=running_sum(1 + succeeded.cast("long"))
+    )
+    return counted.withColumns(
+        {
+            "http_status": F.when(succeeded, HTTP_OK).otherwise(HTTP_AGENT_FAILED),
+            "opened_thread": F.col("size_before").isNull() & (F.col("request_no") == 1),
+            "reply": F.col("answer"),
+            # A new thread starts with its system message.
+            "history_size": F.coalesce("size_before", F.lit(1)) + F.col("added"),
+        }
+    )

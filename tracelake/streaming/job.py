@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelake.plans.slices import Slices
-from tracelake.session import checkpoint, run_together
+from tracelake.session import materialize, run_together
 from tracelake.sources.stored import UpsertTable
 
 
@@ -55,17 +55,17 @@ class OrderedStreamJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         slices = Slices.sample(batch, [self.key], ["seq"])
-        known = slices.attach(slices.distinct(batch), self.progress.read(before=batch_no))
+        earlier = self.progress.read_keys(batch, before=batch_no)
+        known = slices.attach(slices.distinct(batch), earlier)
         is_fresh = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        fresh = checkpoint(known.where(is_fresh).select(*batch.columns))
+        fresh = materialize(known.where(is_fresh).select(*batch.columns))
 
         def tally(rows: DataFrame, dropped: int) -> DataFrame:
             return rows.select(self.key, F.col("seq").alias("last_seq"), F.lit(dropped).alias("dropped"))
 
         # Every row that arrived counts as dropped, less those that are applied.
         progress = (
-            self.progress.read_keys(batch, before=batch_no)
-            .unionByName(tally(batch, 1))
+            earlier.unionByName(tally(batch, 1))
             .unionByName(tally(fresh, -1))
             .groupBy(self.key)
             .agg(F.max("last_seq").alias("last_seq"), F.sum("dropped").alias("dropped"))

@@ -92,8 +92,7 @@ class SessionStream(StreamJob):
         period = period_no(F.col("ts"), self.gap_seconds).alias("period")
         pieces = checkpoint(instants.groupBy("thread_id", period).agg(*totals).drop("period"))
         earliest = pieces.agg(F.min("started_at") - F.make_dt_interval(secs=F.lit(self.gap_seconds))).scalar()
-        in_reach = self.sessions.read(before=batch_no).where(F.col("ended_at") >= earliest)
-        stored = in_reach.join(pieces.select("thread_id").distinct(), "thread_id", "semi")
+        stored = self.sessions.read_matching(pieces, ["thread_id"], batch_no).where(F.col("ended_at") >= earliest)
 
         by_time = Window.partitionBy("thread_id").orderBy("started_at", "is_stored")
         reached = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -142,17 +141,15 @@ class ToolTimeoutStream(StreamJob):
         self.result_times.write(new_results, batch_no)
 
         new_calls = tool_calls(batch).select(*CALL_KEY, "call_id", "name", F.col("ts").alias("called_at"))
-        listed = self.unserved.read(before=batch_no)
-        affected = listed.join(self.result_times.read_batch(batch_no).select(*address).distinct(), address, "semi")
+        affected = self.unserved.read_matching(self.result_times.read_batch(batch_no), address, before=batch_no)
         calls = checkpoint(
             new_calls.withColumn("is_listed", F.lit(False))
             .unionByName(affected.withColumn("is_listed", F.lit(True)))
             .withColumn("period", period_no(F.col("called_at"), self.limit_seconds))
         )
         nearby = (
-            self.result_times.read(before=batch_no + 1)
+            self.result_times.read_matching(calls, address, before=batch_no + 1)
             .where(F.col("period") >= calls.agg(F.min("period")).scalar())
-            .join(calls.select(*address).distinct(), address, "semi")
             .withColumn("ahead", F.explode(F.lit([0, 1])))
             .groupBy(*address, (F.col("period") - F.col("ahead")).alias("period"))
             .agg(
@@ -188,7 +185,8 @@ class ToolOwnerStream(StreamJob):
         new = self.listings.read_batch(batch_no)
         old = self.listings.read_keys(new, before=batch_no)
         names = registry.named_entries(old.unionByName(new)).select("name").distinct()
-        offers = registry.named_entries(self.listings.read(before=batch_no + 1)).join(names, "name", "semi")
+        offers = registry.named_entries(self.listings.read(before=batch_no + 1))
+        offers = lookup(offers, names, ["name"], ["server", "tool_pos"], "semi")
         owners = names.join(registry.tool_owners(offers), "name", "left")
         self.owners.write(owners.withColumn("deleted", F.col("server").isNull()), batch_no)
 

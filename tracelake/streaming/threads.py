@@ -32,9 +32,12 @@ class ChatResponseStream(OrderedStreamJob):
         self.responses = AppendTable(spark, f"{target}/responses", RESPONSE_SCHEMA)
         self.open_turns = UpsertTable(spark, f"{target}/open_turns", turns.TURN_EVENT_SCHEMA, ["thread_id"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return turns.turn_events(stream)
+
     def apply(self, fresh: DataFrame, batch_no: int) -> None:
-        stored = checkpoint(self.open_turns.read_keys(fresh, before=batch_no))
-        marked = checkpoint(turns.mark_responses(turns.turn_events(fresh).unionByName(stored)))
+        events = fresh.where(F.col("opens_turn").isNotNull() | (F.col("tools") > 0))
+        marked = checkpoint(turns.mark_responses(events.unionByName(self.open_turns.read_keys(events, batch_no))))
         run_together(
             self.spark,
             [
@@ -66,11 +69,13 @@ class MemoryStream(OrderedStreamJob):
         self.summarize, self.policy = summarize, Policy(threshold, keep)
         self.history = UpsertTable(spark, f"{target}/history", HISTORY_SCHEMA, ["thread_id"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("thread_id", "seq", "role", "content", "tool_calls", "tool_call_id")
+
     def apply(self, fresh: DataFrame, batch_no: int) -> None:
-        columns = "thread_id", "seq", "role", "content", "tool_calls", "tool_call_id"
         stored = checkpoint(self.history.read_keys(fresh, before=batch_no))
         stored = stored.withColumn("seq", F.coalesce("seq", F.lit(BEFORE_ALL_MESSAGES)))
-        messages = fresh.select(*columns).unionByName(stored.select(*columns))
+        messages = fresh.unionByName(stored.select(*fresh.columns))
         history = compact_history(messages, self.summarize, self.policy.threshold, self.policy.keep)
         history = history.withColumn("seq", F.nullif("seq", F.lit(BEFORE_ALL_MESSAGES)))
         self.history.write(history.withColumn("is_summary", F.col("seq").isNull()), batch_no)
