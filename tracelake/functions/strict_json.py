@@ -26,7 +26,7 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the VARIANT column `name`, which is null unless `text` is exactly one strict JSON object."""
-    return with_json(rows, name, F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), text))
+    return with_json(rows, name, F.when(text.rlike(r"\A[ \t\r\n]*+\{"), text))
 
 
 def value_at(value: Column, path: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tracelake.plans.sizes import is_small
+from tracelake.session import shuffle_partitions
 from tracelake.sources.schemas import TOOL_CALLS
 
 DEFAULT_MODEL = "base-model"
@@ -152,7 +153,7 @@ def complete(rows: DataFrame, model: Model, key: Column, request: Column) -> Dat
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster's cores. Calls are slow per byte, so Spark's sizing by bytes would bunch them."""
     spark = rows.sparkSession
-    partitions = 1 if is_small(rows) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = 1 if is_small(rows) else shuffle_partitions(spark)
     # By hash, because Spark would drop a shuffle on the very keys of a join before it.
     return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), F.xxhash64(*keys))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.messages import QUERY_TOOL, SCHEMA_TOOL
 from tracelake.functions.strict_json import array_at, string_at, with_json
-from tracelake.functions.text import WHITE_SPACE, or_empty, strip
+from tracelake.functions.text import or_empty, strip
 from tracelake.plans.barriers import with_computed_once
 from tracelake.plans.measures import following
 from tracelake.plans.slices import Slices
@@ -32,7 +32,7 @@ def is_readable() -> Column:
 
 def with_payload(responses: DataFrame) -> DataFrame:
     """Add each response's `status`, its `payload` as received and the same parsed as `reply`."""
-    is_plain = F.ltrim("body", F.lit(WHITE_SPACE)).startswith("{")
+    is_plain = F.col("body").rlike(r"\A\p{IsWhite_Space}*+\{")
     text = F.when(is_plain, F.col("body")).otherwise(F.regexp_extract("body", _FIRST_EVENT_DATA, 1))
     candidate = F.when(_is_http_success(), strip(text))
     parsed = with_json(with_computed_once(responses, "payload", candidate), "reply", F.col("payload"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tracelake.plans.barriers import with_computed_once
+from tracelake.session import shuffle_partitions
 
 # Session settings: the least mean number of rows in a slice, and the most slices that a table is cut into.
 SLICE_ROWS_SETTING = "spark.tracelake.sliceRows"
@@ -73,8 +74,7 @@ def sample_cuts(rows: DataFrame, place: Column, starts_group: Column | None = No
     Every drawn row of a hot key is a cut. At most `spark.tracelake.maxSlices` rows are drawn, whatever the size of
     the table. Cuts move on to the next row that `starts_group`, unless some group is itself too large for that.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    settings, partitions = rows.sparkSession.conf, shuffle_partitions(rows.sparkSession)
     rate = 1 / int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     budget = int(settings.get(MAX_SLICES_SETTING, str(SLICES_PER_PARTITION * max(partitions, 64))))
 

@@ -1,9 +1,11 @@
 """Session set-up, the shared working folder and lineage cuts that survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,8 +21,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 8
 
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults; without `master`, spark-submit decides."""
@@ -65,6 +70,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's number of shuffle partitions for a moment; None leaves it alone."""
+    if partitions is None:
+        yield
+        return
+    with _settings_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelake.plans.slices import Slices
-from tracelake.session import materialize, run_together
+from tracelake.session import materialize, run_together, using_shuffle_partitions
 from tracelake.sources.stored import UpsertTable
 
 
@@ -20,11 +20,15 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, target: str):
         self.spark, self.target = spark, target
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow `stream`. `trigger` is as for Spark; by default the job handles what has arrived and stops."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Follow `stream`. `trigger` is as for Spark; by default the job handles what has arrived and stops.
+
+        The first start fixes the number of state `partitions`, by default at the session's shuffle partitions.
+        """
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.target}/checkpoint")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with using_shuffle_partitions(stream.sparkSession, partitions):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as streaming operators, on Spark's state store."""
