@@ -29,7 +29,7 @@ def test_length_and_depth_are_no_obstacle():
     assert evaluate("(" * 5_000 + "-" * 5_000 + "7" + ")" * 5_000) == 7
 
 
-@settings(max_examples=1000, deadline=None, database=None)
+@settings(max_examples=1000, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES), max_size=9).map("".join))
 def test_agrees_with_recursive_descent(expression):
     try:

@@ -1,4 +1,7 @@
-"""Learned predictions beat plain baselines on held-out days, and cope with too little to learn from."""
+"""Learned predictions beat plain baselines on held-out days, and cope with too little to learn from.
+
+The questions written out here are made up for the tests.
+"""
 
 from collections import Counter
 from statistics import fmean
@@ -55,7 +58,6 @@ def test_every_unrouted_question_gets_one_topic(sample):
 
 
 def test_topics_follow_subjects_and_not_greetings(spark):
-    # The questions in this file are made up for the tests.
     subjects = [("parking garage", False), ("lunch menu", False), ("staff list", True), ("open cases", True)]
     rows = [(f"{greeting} {text}", routed) for text, routed in subjects for greeting in ("Show me", "Please find") * 5]
     questions = spark.createDataFrame([*rows, ("Show me", False)], "question string, is_routed boolean")

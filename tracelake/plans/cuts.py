@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tracelake.plans.barriers import with_computed_once
-from tracelake.session import shuffle_partitions
+from tracelake.session import checkpoint, shuffle_partitions
 
 # Session settings: the least mean number of rows in a slice, and the most slices that a table is cut into.
 SLICE_ROWS_SETTING = "spark.tracelake.sliceRows"
@@ -69,44 +69,50 @@ class Cuts:
 
 
 def sample_cuts(rows: DataFrame, place: Column, starts_group: Column | None = None) -> Cuts:
-    """Find the cuts with one job that reads only the columns of `place`.
+    """Find the cuts with one pass that reads only the columns of `place`.
 
-    Every drawn row of a hot key is a cut. At most `spark.tracelake.maxSlices` rows are drawn, whatever the size of
-    the table. Cuts move on to the next row that `starts_group`, unless some group is itself too large for that.
+    Every drawn row of a hot key is a cut. Cuts move on to the next row that `starts_group`, unless some group is
+    itself too large for that.
     """
-    settings, partitions = rows.sparkSession.conf, shuffle_partitions(rows.sparkSession)
-    rate = 1 / int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    budget = int(settings.get(MAX_SLICES_SETTING, str(SLICES_PER_PARTITION * max(partitions, 64))))
-
-    is_start = F.lit(False) if starts_group is None else starts_group
-    lowest = (
-        rows.select(place.alias("place"), is_start.alias("is_start"), F.rand(seed=0).alias("lot"))
-        .withColumn("rank", F.col("lot") / F.when(F.col("is_start"), START_OVERSAMPLING).otherwise(1))
-        .where(F.col("rank") < rate)
-        .orderBy("rank")
-        .limit(budget)
-    )
-    in_order = lowest.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample")).select(F.inline("sample"))
-    readable = {"key_hash": F.col("place.key_hash"), "place": F.to_json("place", _EXACT_TIMES)}
-    sample = in_order.withColumns(readable).collect()
-    if len(sample) == budget:
-        rate = max(row.rank for row in sample)
-
+    sample, rate = _draw(rows, place, F.lit(False) if starts_group is None else starts_group)
     by_key = {key: list(found) for key, found in groupby(sample, attrgetter("key_hash"))}
     draws = {key: [row.place for row in found if row.lot <= rate] for key, found in by_key.items()}
-    hot = max(HOT_DRAWS, HOT_SHARE * sum(map(len, draws.values())) / partitions)
+    hot = max(HOT_DRAWS, HOT_SHARE * sum(map(len, draws.values())) / shuffle_partitions(rows.sparkSession))
     places = {key: drawn for key, drawn in draws.items() if len(drawn) >= hot}
     moved = {key: _at_group_starts(by_key[key], rate, hot / HOT_SHARE) for key in places}
     can_move = starts_group is not None and all(moved.values())
     return Cuts(
         places=moved if can_move else places,
-        place_type=lowest.schema["place"].dataType.simpleString(),
+        place_type=rows.select(place).schema[0].dataType.simpleString(),
         at_group_starts=can_move or not places,
         has_hot_copies=any(len(list(copies)) >= hot for drawn in places.values() for _, copies in groupby(drawn)),
         largest_key_rows=math.ceil(max([HOT_DRAWS, *map(len, draws.values())]) / rate),
     )
 
 
+def _draw(rows: DataFrame, place: Column, is_start: Column) -> tuple[list[Row], float]:
+    """At most `spark.tracelake.maxSlices` rows in order of place, and the rate at which ordinary rows were drawn.
+
+    The rows whose `lot` is within that rate are an even sample; the others are further group starts.
+    """
+    settings, partitions = rows.sparkSession.conf, shuffle_partitions(rows.sparkSession)
+    rate = 1 / int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    budget = int(settings.get(MAX_SLICES_SETTING, str(SLICES_PER_PARTITION * max(partitions, 64))))
+
+    candidates = checkpoint(
+        rows.select(place.alias("place"), is_start.alias("is_start"), F.rand(seed=0).alias("lot"))
+        .withColumn("rank", F.col("lot") / F.when(F.col("is_start"), START_OVERSAMPLING).otherwise(1))
+        .where(F.col("rank") < rate)
+    )
+    # Thinning them first keeps the one task that picks the lowest from growing with the table.
+    rate /= max(1.0, candidates.count() / (2 * budget))
+    lowest = candidates.where(F.col("rank") < rate).orderBy("rank").limit(budget)
+    in_order = lowest.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample")).select(F.inline("sample"))
+    readable = {"key_hash": F.col("place.key_hash"), "place": F.to_json("place", _EXACT_TIMES)}
+    sample = in_order.withColumns(readable).collect()
+    return sample, max(row.rank for row in sample) if len(sample) == budget else rate
+
+
 def _at_group_starts(sample: list[Row], rate: float, max_draws: float) -> list[str]:
     """The first sampled start after each draw of one key; nothing if `max_draws` would end up in one slice."""
     places, draws = [], 0
