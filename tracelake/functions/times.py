@@ -3,34 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracelake.functions.numbers import quotient
 
-def _whole(interval: Column, seconds: str) -> Column:
-    return F.call_function("div", interval, F.expr(f"INTERVAL '{seconds}' SECOND"))
 
-
-def _since_epoch(ts: Column) -> Column:
-    return ts - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def seconds(amount: float) -> Column:
+    """An interval of that many seconds."""
+    return F.expr(f"INTERVAL '{amount:f}' SECOND")
 
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`."""
-    return _whole(end - start, "0.000001")
+    return quotient(end - start, seconds(0.000001))
 
 
 def millis_between(start: Column, end: Column) -> Column:
     """Milliseconds from `start` to `end`, truncated toward zero."""
-    return _whole(end - start, "0.001")
+    return quotient(end - start, seconds(0.001))
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since the start of 1970."""
-    return _whole(_since_epoch(ts), "0.000001")
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
 
 
-def period_no(ts: Column, seconds: int) -> Column:
-    """The number of the period of `seconds` that holds `ts`, counted from the start of 1970."""
-    micros, width = epoch_micros(ts), F.lit(seconds * 1_000_000)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+def period_no(ts: Column, length_seconds: int) -> Column:
+    """The number of the period of that length that holds `ts`, counted from the start of 1970."""
+    micros, width = epoch_micros(ts), F.lit(length_seconds * 1_000_000)
+    return quotient(micros - F.pmod(micros, width), width)
 
 
 def hour_start(ts: Column) -> Column:

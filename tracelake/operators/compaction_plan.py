@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import is_answer, is_history, is_result
+from tracelake.functions.numbers import quotient
 from tracelake.operators.turns import thread_slices
 from tracelake.plans.measures import running_count
 from tracelake.plans.slices import Slices
@@ -152,4 +153,4 @@ def _after_span(state: Column, span: Column) -> Column:
 
 
 def _span_start(pos: Column, width: int) -> Column:
-    return F.call_function("div", pos - 1, F.lit(width)) * width + 1
+    return quotient(pos - 1, width) * width + 1

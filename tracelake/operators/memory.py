@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import call_count, is_history, transcript_entry
+from tracelake.functions.numbers import quotient
 from tracelake.functions.text import collect_in_order, is_filled
 from tracelake.operators.inference import chat_message
 from tracelake.operators.turns import thread_slices
@@ -18,7 +19,7 @@ def render_transcripts(messages: DataFrame, page_entries: int = PAGE_ENTRIES) ->
     """Each thread as 'role: content' lines, in pages so that a thread of any length fits into rows."""
     slices = thread_slices(messages)
     entries = messages.where(is_filled(F.col("content"))).select("thread_id", "seq", transcript_entry().alias("entry"))
-    page_no = F.call_function("div", F.col("pos") - 1, F.lit(page_entries)) + 1
+    page_no = quotient(F.col("pos") - 1, page_entries) + 1
     return (
         slices.scan(slices.distinct(entries), pos=running_count())
         .groupBy("thread_id", page_no.alias("page_no"))

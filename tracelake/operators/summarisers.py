@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions.numbers import quotient
 from tracelake.operators.inference import Client, Model, spread
 from tracelake.session import checkpoint, fresh_folder
 from tracelake.sources.stored import AppendTable
@@ -82,7 +83,7 @@ def _in_parallel_chains(texts: DataFrame, summarize: Summariser, length: int) ->
 
 
 def _chain_no(length: int) -> Column:
-    return F.call_function("div", F.col("round_no") - 1, F.lit(length))
+    return quotient(F.col("round_no") - 1, length)
 
 
 def _chain_ends(summaries: DataFrame, length: int) -> DataFrame:

@@ -6,9 +6,10 @@ projects or records costs a map-side sum and never a skewed join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelake.functions.numbers import ratio
 from tracelake.functions.text import ascii_lower, strip
 from tracelake.operators.database import first_rows
 from tracelake.plans.joins import join_groups
@@ -104,7 +105,7 @@ def top_employees_per_department(employees: DataFrame, projects: DataFrame, k: i
         F.col("rank").cast("long"),
         "name",
         "total_value",
-        _ratio(F.col("total_value"), F.col("department_value")).alias("share"),
+        ratio(F.col("total_value"), F.col("department_value")).alias("share"),
     )
 
 
@@ -154,7 +155,7 @@ def department_scorecard(
             F.zeroifnull(F.sum("project_count")).alias("project_count"),
             F.zeroifnull(F.sum("total_value")).cast(MONEY).alias("project_value"),
             F.zeroifnull(F.sum("reviews")).alias("review_count"),
-            _ratio(F.sum("score_sum"), F.sum("scores")).alias("mean_score"),
+            ratio(F.sum("score_sum"), F.sum("scores")).alias("mean_score"),
             F.zeroifnull(F.sum("hours")).cast(MONEY).alias("training_hours"),
             F.count_if("certified").alias("certified_staff"),
         )
@@ -174,7 +175,7 @@ def skill_coverage(employees: DataFrame, records: DataFrame, status: str | None
     held = (
         staff.join(levels, "employee_id")
         .groupBy("department", "skill")
-        .agg(F.count("*").alias("holders"), _ratio(F.sum("level"), F.count("level")).alias("mean_level"))
+        .agg(F.count("*").alias("holders"), ratio(F.sum("level"), F.count("level")).alias("mean_level"))
     )
     return join_groups(held, staff.groupBy("department").count(), ["department"]).select(
         "department", "skill", "holders", (F.col("holders") / F.col("count")).alias("coverage"), "mean_level"
@@ -219,8 +220,3 @@ def _project_totals(projects: DataFrame) -> DataFrame:
     return projects.groupBy("employee_id").agg(
         F.count("*").alias("project_count"), F.sum("project_value").cast(MONEY).alias("total_value")
     )
-
-
-def _ratio(part: Column, whole: Column) -> Column:
-    """Divide as doubles, since decimal division would keep only six places; null if `whole` is 0."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))

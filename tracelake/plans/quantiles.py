@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions.numbers import quotient
 from tracelake.plans.measures import key_total, running_sum
 from tracelake.plans.slices import Slices
 
@@ -13,7 +14,7 @@ Place = Callable[[Column], Column]
 
 def percentile_place(percent: int) -> Place:
     """The nearest-rank place of a percentile among n values: ceiling(n * percent / 100), in whole numbers."""
-    return lambda n: F.call_function("div", n * percent + 99, F.lit(100))
+    return lambda n: quotient(n * percent + 99, 100)
 
 
 def upper_middle_place(n: Column) -> Column:

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelake.sources.files import resolve
+
 T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
@@ -65,9 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Loops need this: a checkpoint keeps its plan's size estimate, which repeated joins square until planning stalls.
     """
-    folder = fresh_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _as_parquet(rows, fresh_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block. The new folder that it made for the rows is then removed."""
+    own_folder = fresh_folder(rows.sparkSession, "rows")
+    stored = _as_parquet(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        system, path = resolve(rows.sparkSession, own_folder)
+        system.delete(path, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -76,18 +88,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's number of shuffle partitions for a moment; None leaves it alone."""
-    if partitions is None:
-        yield
-        return
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment, such as while a stream takes its own copy of them."""
     with _settings_lock:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions)
+        usual = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -95,3 +109,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _as_parquet(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.parquet(new_folder, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

@@ -1,16 +1,18 @@
 """The few file operations that jobs need, on whichever Hadoop file system holds the path."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.exists(hadoop_path)
 
 
@@ -21,24 +23,24 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents, unless they exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     system.mkdirs(path)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder within one file system."""
-    system, source_path = _resolve(spark, source)
-    if not system.rename(source_path, _resolve(spark, destination)[1]):
+    system, source_path = resolve(spark, source)
+    if not system.rename(source_path, resolve(spark, destination)[1]):
         raise OSError(f"could not move {source} to {destination}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, resolved against the cluster's default file system."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.makeQualified(hadoop_path).toUri().toString()

@@ -59,14 +59,14 @@ class ChatService(StreamJob):
         self.first_sizes = AppendTable(spark, f"{target}/first_sizes", "thread_id string, history_size bigint")
         self.first_context = AppendTable(spark, f"{target}/first_context", CONTEXT_SCHEMA)
 
-    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+    def start(self, stream: DataFrame, settings: dict[str, str] | None = None, **trigger: Any) -> StreamingQuery:
         if not self.first_sizes.has_batch(0):
             sizes = self.history.groupBy("thread_id").agg(F.count_distinct("seq").alias("history_size"))
             self.first_sizes.write(sizes, 0)
         if self.context_messages and not self.first_context.has_batch(0):
             spoken = self.history.where(is_question() | is_answer()).dropDuplicates(MESSAGE_KEY)
             self.first_context.write(self._most_recent(spoken, "seq").withColumn("pos", -F.col("age")), 0)
-        return super().start(stream, partitions, **trigger)
+        return super().start(stream, settings, **trigger)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         if self.exchanges.has_batch(batch_no):

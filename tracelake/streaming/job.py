@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelake.plans.slices import Slices
-from tracelake.session import materialize, run_together, using_shuffle_partitions
+from tracelake.session import materialized, run_together, using_settings
 from tracelake.sources.stored import UpsertTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_IN_MEMORY = {STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+# State without a watermark outgrows the heap, so it goes to RocksDB unless the session names a store of its own.
+STATE_ON_DISK = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose batches update tables under `target`. Started again with the same target, it resumes."""
@@ -20,14 +28,15 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, target: str):
         self.spark, self.target = spark, target
 
-    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+    def start(self, stream: DataFrame, settings: dict[str, str] | None = None, **trigger: Any) -> StreamingQuery:
         """Follow `stream`. `trigger` is as for Spark; by default the job handles what has arrived and stops.
 
-        The first start fixes the number of state `partitions`, by default at the session's shuffle partitions.
+        `settings` are Spark settings for this stream only. Its first start fixes the number of state partitions.
         """
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.target}/checkpoint")
-        with using_shuffle_partitions(stream.sparkSession, partitions):
+        state_settings = {} if stream.sparkSession.conf.get(STATE_STORE_SETTING, None) else STATE_ON_DISK
+        with using_settings(stream.sparkSession, state_settings | (settings or {})):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,19 +71,11 @@ class OrderedStreamJob(StreamJob):
         earlier = self.progress.read_keys(batch, before=batch_no)
         known = slices.attach(slices.distinct(batch), earlier)
         is_fresh = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        fresh = materialize(known.where(is_fresh).select(*batch.columns))
-
-        def tally(rows: DataFrame, dropped: int) -> DataFrame:
-            return rows.select(self.key, F.col("seq").alias("last_seq"), F.lit(dropped).alias("dropped"))
-
-        # Every row that arrived counts as dropped, less those that are applied.
-        progress = (
-            earlier.unionByName(tally(batch, 1))
-            .unionByName(tally(fresh, -1))
-            .groupBy(self.key)
-            .agg(F.max("last_seq").alias("last_seq"), F.sum("dropped").alias("dropped"))
-        )
-        run_together(self.spark, [lambda: self.apply(fresh, batch_no), lambda: self.progress.write(progress, batch_no)])
+        with materialized(known.where(is_fresh).select(*batch.columns)) as fresh:
+            progress = self._advance(earlier, batch, fresh)
+            run_together(
+                self.spark, [lambda: self.apply(fresh, batch_no), lambda: self.progress.write(progress, batch_no)]
+            )
 
     @abstractmethod
     def apply(self, fresh: DataFrame, batch_no: int) -> None:
@@ -83,3 +84,12 @@ class OrderedStreamJob(StreamJob):
     def dropped_rows(self) -> int:
         """The number of rows dropped so far as repeated or out of order."""
         return self.progress.read().agg(F.zeroifnull(F.sum("dropped"))).first()[0]
+
+    def _advance(self, earlier: DataFrame, arrived: DataFrame, applied: DataFrame) -> DataFrame:
+        """The new progress of a batch's keys. Every row that arrived counts as dropped, less those applied."""
+
+        def tally(rows: DataFrame, dropped: int) -> DataFrame:
+            return rows.select(self.key, F.col("seq").alias("last_seq"), F.lit(dropped).alias("dropped"))
+
+        tallies = earlier.unionByName(tally(arrived, 1)).unionByName(tally(applied, -1))
+        return tallies.groupBy(self.key).agg(F.max("last_seq").alias("last_seq"), F.sum("dropped").alias("dropped"))

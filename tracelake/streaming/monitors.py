@@ -5,12 +5,11 @@ with the log, but only by ids, times and counts. Where a job takes `max_lateness
 dropped and its state store stays bounded.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.functions.messages import is_question, is_result, step_call_count
-from tracelake.functions.times import epoch_micros, hour_start, micros_between, period_no
-from tracelake.operators import registry, usage
+from tracelake.functions.times import epoch_micros, hour_start, seconds
+from tracelake.operators import registry, sessions, timeouts, usage
 from tracelake.operators.calls import CALL_KEY, tool_calls
 from tracelake.operators.threads import MESSAGE_KEY
 from tracelake.plans.joins import lookup
@@ -18,20 +17,11 @@ from tracelake.session import checkpoint
 from tracelake.sources.stored import AppendTable, UpsertTable
 from tracelake.streaming.job import StreamJob
 
-SESSION_GAP_SECONDS = 30 * 60
-TOOL_TIMEOUT_SECONDS = 60
-MICROS_PER_SECOND = 1_000_000
-
 USAGE_SCHEMA = (
     "hour_start timestamp_ntz, model string, attempts bigint, failures bigint, prompt_tokens bigint, "
     "completion_tokens bigint, total_tokens bigint, max_elapsed_ms bigint"
 )
-SESSION_SCHEMA = (
-    "thread_id string, started_at timestamp_ntz, ended_at timestamp_ntz, message_count bigint, questions bigint, "
-    "calls bigint"
-)
 UNSERVED_SCHEMA = "thread_id string, seq bigint, call_pos bigint, call_id string, name string, called_at timestamp_ntz"
-RESULT_TIMES_SCHEMA = "thread_id string, call_id string, period bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
 LISTING_SCHEMA = (
     "server string, server_order bigint, tools array<struct<name: string, description: string, input_schema: string>>"
 )
@@ -65,103 +55,50 @@ class TokenUsageStream(StreamJob):
 
 
 class SessionStream(StreamJob):
-    """Follows the message log and keeps each thread's sessions, which end after more than `gap_seconds` of silence.
-
-    Messages in one period of that length always share a session, so they are summed up before the shuffle. The
-    calendar, not the traffic, then bounds the rows that one thread's window has to merge.
-    """
+    """Follows the message log and keeps each thread's sessions, which a late row may extend or join."""
 
     def __init__(
-        self, spark: SparkSession, target: str, gap_seconds: int = SESSION_GAP_SECONDS, max_lateness: str | None = None
+        self, spark: SparkSession, target: str, gap_seconds: int = sessions.GAP_SECONDS, max_lateness: str | None = None
     ):
         super().__init__(spark, target)
         self.gap_seconds, self.max_lateness = gap_seconds, max_lateness
-        self.sessions = UpsertTable(spark, f"{target}/sessions", SESSION_SCHEMA, ["thread_id", "started_at"])
+        self.sessions = UpsertTable(spark, f"{target}/sessions", sessions.SESSION_SCHEMA, ["thread_id", "started_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        counts = is_question().cast("long").alias("questions"), step_call_count().alias("calls")
-        return _first_deliveries(stream.select(*MESSAGE_KEY, "ts", *counts), MESSAGE_KEY, "ts", self.max_lateness)
+        return _first_deliveries(sessions.activity(stream), MESSAGE_KEY, "ts", self.max_lateness)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        totals = [
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            *(F.sum(name).alias(name) for name in ("message_count", "questions", "calls")),
-        ]
-        instants = batch.withColumns({"started_at": F.col("ts"), "ended_at": F.col("ts"), "message_count": F.lit(1)})
-        period = period_no(F.col("ts"), self.gap_seconds).alias("period")
-        pieces = checkpoint(instants.groupBy("thread_id", period).agg(*totals).drop("period"))
-        earliest = pieces.agg(F.min("started_at") - F.make_dt_interval(secs=F.lit(self.gap_seconds))).scalar()
-        stored = self.sessions.read_matching(pieces, ["thread_id"], batch_no).where(F.col("ended_at") >= earliest)
-
-        by_time = Window.partitionBy("thread_id").orderBy("started_at", "is_stored")
-        reached = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-        after_silence = micros_between(reached, F.col("started_at")) > self.gap_seconds * MICROS_PER_SECOND
-        stored_starts = F.collect_list(F.when(F.col("is_stored"), F.col("started_at"))).alias("stored_starts")
-        changed = (
-            stored.withColumn("is_stored", F.lit(True))
-            .unionByName(pieces.withColumn("is_stored", F.lit(False)))
-            .withColumn("after_silence", after_silence)
-            .withColumn("session_no", F.count_if("after_silence").over(by_time))
-            .groupBy("thread_id", "session_no")
-            .agg(*totals, stored_starts, F.bool_and("is_stored").alias("is_unchanged"))
-            .where(~F.col("is_unchanged"))
-        )
-        # Stored sessions that now lie inside one with another start are deleted.
-        keyed = changed.withColumn("start", F.explode(F.array_union("stored_starts", F.array("started_at"))))
-        rows = keyed.withColumns({"deleted": F.col("start") != F.col("started_at"), "started_at": F.col("start")})
-        self.sessions.write(rows, batch_no)
+        pieces = checkpoint(sessions.session_pieces(batch, self.gap_seconds))
+        in_reach = F.col("ended_at") >= pieces.agg(F.min("started_at") - seconds(self.gap_seconds)).scalar()
+        stored = self.sessions.read_matching(pieces, ["thread_id"], before=batch_no).where(in_reach)
+        self.sessions.write(sessions.session_changes(pieces, stored, self.gap_seconds), batch_no)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
 
 class ToolTimeoutStream(StreamJob):
-    """Follows the message log and keeps the calls that have no result within `limit_seconds` after them.
+    """Follows the message log and keeps the calls that have no result within `limit_seconds` after them."""
 
-    Time is cut into periods of that length, and only the first and last result per id and period are kept. A call
-    is served by the last result of its own period or the first of the next, so it joins one row, not all results
-    that share its id.
-    """
-
-    def __init__(self, spark: SparkSession, target: str, limit_seconds: int = TOOL_TIMEOUT_SECONDS):
+    def __init__(self, spark: SparkSession, target: str, limit_seconds: int = timeouts.LIMIT_SECONDS):
         super().__init__(spark, target)
         self.limit_seconds = limit_seconds
-        self.result_times = AppendTable(spark, f"{target}/result_times", RESULT_TIMES_SCHEMA)
+        self.result_times = AppendTable(spark, f"{target}/result_times", timeouts.RESULT_TIMES_SCHEMA)
         self.unserved = UpsertTable(spark, f"{target}/unserved", UNSERVED_SCHEMA, CALL_KEY)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        address = ["thread_id", "call_id"]
-        new_results = (
-            batch.where(is_result() & F.col("tool_call_id").isNotNull())
-            .withColumns({"call_id": F.col("tool_call_id"), "period": period_no(F.col("ts"), self.limit_seconds)})
-            .groupBy(*address, "period")
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        )
-        self.result_times.write(new_results, batch_no)
-
-        new_calls = tool_calls(batch).select(*CALL_KEY, "call_id", "name", F.col("ts").alias("called_at"))
-        affected = self.unserved.read_matching(self.result_times.read_batch(batch_no), address, before=batch_no)
+        self.result_times.write(timeouts.result_times(batch, self.limit_seconds), batch_no)
+        new = tool_calls(batch).select(*CALL_KEY, "call_id", "name", F.col("ts").alias("called_at"))
+        listed = self.unserved.read_matching(self.result_times.read_batch(batch_no), timeouts.CALL_ADDRESS, batch_no)
         calls = checkpoint(
-            new_calls.withColumn("is_listed", F.lit(False))
-            .unionByName(affected.withColumn("is_listed", F.lit(True)))
-            .withColumn("period", period_no(F.col("called_at"), self.limit_seconds))
-        )
-        nearby = (
-            self.result_times.read_matching(calls, address, before=batch_no + 1)
-            .where(F.col("period") >= calls.agg(F.min("period")).scalar())
-            .withColumn("ahead", F.explode(F.lit([0, 1])))
-            .groupBy(*address, (F.col("period") - F.col("ahead")).alias("period"))
-            .agg(
-                F.max(F.when(F.col("ahead") == 0, F.col("last_ts"))).alias("last_in_period"),
-                F.min(F.when(F.col("ahead") == 1, F.col("first_ts"))).alias("first_in_next"),
-            )
+            new.withColumn("is_listed", F.lit(False)).unionByName(listed.withColumn("is_listed", F.lit(True)))
         )
-        wait = micros_between(F.col("called_at"), F.col("first_in_next"))
-        is_served = (F.col("last_in_period") >= F.col("called_at")) | (wait <= self.limit_seconds * MICROS_PER_SECOND)
-        judged = lookup(calls, nearby, [*address, "period"], CALL_KEY).withColumn("deleted", is_served.eqNullSafe(True))
+        results = self.result_times.read_matching(calls, timeouts.CALL_ADDRESS, before=batch_no + 1)
+        in_reach = F.col("last_ts") >= calls.agg(F.min("called_at")).scalar()
+        judged = timeouts.with_is_served(calls, results.where(in_reach), self.limit_seconds)
         # New calls are listed if they are not served, and listed calls are withdrawn once they are.
-        self.unserved.write(judged.where(F.col("deleted") == F.col("is_listed")), batch_no)
+        changes = judged.where(F.col("is_served") == F.col("is_listed"))
+        self.unserved.write(changes.withColumnRenamed("is_served", "deleted"), batch_no)
 
     def result(self) -> DataFrame:
         return self.unserved.read()

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.plans.sizes import is_small
-from tracelake.session import fresh_folder, shuffle_partitions
+from tracelake.session import SHUFFLE_PARTITIONS_SETTING, fresh_folder, shuffle_partitions
 from tracelake.sources.files import child_names, make_folder, move
 from tracelake.sources.tables import Source, read_stream
-from tracelake.streaming.job import StreamJob
+from tracelake.streaming.job import STATE_IN_MEMORY, StreamJob
 
 DELIVERIES = 3
 # Every state partition writes its own files in every batch, which is most of the cost of replaying a small table.
@@ -38,9 +38,10 @@ def replay(
     """Stream a whole table through `job` and return its result. The job stops and resumes between deliveries."""
     spark, inbox = job.spark, f"{job.target}/inbox"
     rows = source.read(spark, table)
-    partitions = min(SMALL_REPLAY_PARTITIONS, shuffle_partitions(spark)) if is_small(rows) else None
+    few = str(min(SMALL_REPLAY_PARTITIONS, shuffle_partitions(spark)))
+    settings = STATE_IN_MEMORY | {SHUFFLE_PARTITIONS_SETTING: few} if is_small(rows) else {}
     make_folder(spark, inbox)
     for delivery in split_into_deliveries(rows, order_by, deliveries):
         move(spark, delivery, f"{inbox}/{len(child_names(spark, inbox))}")
-        job.start(read_stream(spark, inbox, table), partitions).awaitTermination()
+        job.start(read_stream(spark, inbox, table), settings).awaitTermination()
     return job.result()
