@@ -36,9 +36,15 @@ def on_data_sets(queries):
     return pytest.mark.parametrize("data, query", pairs, indirect=["data"])
 
 
+def rows_to_compare(data, query):
+    rows = data.result(query)
+    assert rows or not data.tables["messages"], "the data set does not exercise this query"
+    return rows
+
+
 @on_data_sets(STATEMENTS)
 def test_query_equals_its_sql(data, query):
-    rows, expected = data.result(query), data.duckdb.sql(STATEMENTS[query])
+    rows, expected = rows_to_compare(data, query), data.duckdb.sql(STATEMENTS[query])
     assert all(list(row.asDict()) == expected.columns for row in rows[:1])
     assert_same_rows(rows, expected.fetchall())
 
@@ -53,10 +59,4 @@ def test_query_equals_its_step_by_step_version(data, query):
             values["content"] = row.content[: len("error:")]
         return values.values()
 
-    assert_same_rows(map(comparable, data.result(query)), getattr(step_by_step, query)(data.tables))
-
-
-@pytest.mark.parametrize("query", sorted({*STATEMENTS, *WORKED_OUT}))
-@pytest.mark.parametrize("data", ["sample", "odd"], indirect=True)
-def test_the_comparison_has_rows_to_compare(data, query):
-    assert data.result(query)
+    assert_same_rows(map(comparable, rows_to_compare(data, query)), getattr(step_by_step, query)(data.tables))

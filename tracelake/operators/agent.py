@@ -91,41 +91,31 @@ def run_agent(
     repeats only the calls of its own running tasks. With a `closing_prompt`, runs that reach the cap are asked once
     more, without tools, to force an answer.
     """
-    keys = list(keys)
-
-    def entries(rows: DataFrame, step: int, slot: Column, message: Column, status: Column | None = None) -> DataFrame:
-        place = F.lit(step).cast("long").alias("step"), slot.alias("slot")
-        placed = rows.select(*keys, *place, message.alias("message"), F.lit(status).cast("string").alias("status"))
-        return placed.select(*keys, "step", "slot", "message.*", "status")
 
     def ask(runs: DataFrame, step: int, specs: Sequence[Mapping[str, Any]]) -> DataFrame:
-        key = F.to_json(F.struct(*keys, F.lit(step).alias("step")))
         request = request_json(model.name, F.col("messages"), specs)
-        return materialize(complete(spread(runs, *keys), model, key, request))
+        return materialize(complete(spread(runs, *keys), model, _key_of_step(keys, step), request))
 
-    reply = chat_message("assistant", F.col("answer"), F.col("tool_calls"))
-    reply_or_failure = F.when(F.col("error").isNull(), reply).otherwise(chat_message(FAILURE_ROLE, F.col("error")))
     opening = F.array(chat_message("system", system_prompt), chat_message("user", F.col("question")))
     runs = questions.select(*keys, "ts", opening.alias("messages"))
-    parts = [entries(runs.select(*keys, F.posexplode("messages")), 0, F.col("pos"), F.col("col"))]
+    parts = [_entries(runs.select(*keys, F.posexplode("messages")), keys, 0, F.col("pos"), F.col("col"))]
 
     for step in range(1, max_steps + 1):
         replies = ask(runs, step, toolbox.specs)
-        parts.append(entries(replies, step, F.lit(0), reply_or_failure))
-        calling = replies.where(call_count() > 0).withColumn("messages", F.array_append("messages", reply))
+        parts.append(_entries(replies, keys, step, F.lit(0), _reply()))
+        calling = replies.where(call_count() > 0).withColumn("messages", F.array_append("messages", _reply()))
         if calling.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, parts)
         served = toolbox.run(_calls(calling, keys, step))
         results = materialize(served.select(*keys, "call_pos", "call_id", "status", "content"))
-        parts.append(entries(results, step, F.col("call_pos") + 1, _tool_message(), F.col("status")))
-        observed = results.groupBy(*keys).agg(collect_in_order(_tool_message(), "call_pos").alias("results"))
-        runs = calling.join(observed, keys).select(*keys, "ts", F.concat("messages", "results").alias("messages"))
-    else:
-        if closing_prompt is not None:
-            closing = chat_message("user", closing_prompt)
-            replies = ask(runs.withColumn("messages", F.array_append("messages", closing)), max_steps + 1, ())
-            parts.append(entries(replies, max_steps + 1, F.lit(0), closing))
-            parts.append(entries(replies, max_steps + 1, F.lit(1), reply_or_failure))
+        parts.append(_entries(results, keys, step, F.col("call_pos") + 1, _tool_message(), F.col("status")))
+        runs = _with_results(calling, results, keys)
+
+    if closing_prompt is not None:
+        closing = chat_message("user", closing_prompt)
+        replies = ask(runs.withColumn("messages", F.array_append("messages", closing)), max_steps + 1, ())
+        parts.append(_entries(replies, keys, max_steps + 1, F.lit(0), closing))
+        parts.append(_entries(replies, keys, max_steps + 1, F.lit(1), _reply()))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -145,11 +135,43 @@ def run_summaries(conversations: DataFrame, keys: Sequence[str], max_steps: int,
     )
 
 
-def _calls(replies: DataFrame, keys: list[str], step: int) -> DataFrame:
+def _entries(
+    rows: DataFrame, keys: Sequence[str], step: int, slot: Column, message: Column, status: Column | None = None
+) -> DataFrame:
+    place = F.lit(step).cast("long").alias("step"), slot.alias("slot")
+    placed = rows.select(*keys, *place, message.alias("message"), F.lit(status).cast("string").alias("status"))
+    return placed.select(*keys, "step", "slot", "message.*", "status")
+
+
+def _calls(replies: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     calls = replies.select(*keys, "ts", "messages", F.posexplode("tool_calls").alias("call_pos", "call"))
-    call_key = F.to_json(F.struct(*keys, F.lit(step).alias("step"), "call_pos"))
-    fields = {"call_key": call_key, "call_id": F.col("call.id"), "name": F.col("call.name")}
-    return calls.withColumns(fields | {"arguments": arguments_text(F.col("call.arguments"))}).drop("call")
+    fields = {
+        "call_key": _key_of_step([*keys, "call_pos"], step),
+        "call_id": F.col("call.id"),
+        "name": F.col("call.name"),
+        "arguments": arguments_text(F.col("call.arguments")),
+    }
+    return calls.withColumns(fields).drop("call")
+
+
+def _with_results(runs: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Append a step's results to their conversations. Not a join: Spark would broadcast well-compressed results."""
+    observed = results.select(*keys, "call_pos", F.array(_tool_message()).alias("messages"))
+    return (
+        runs.select(*keys, "ts", "messages")
+        .unionByName(observed, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("ts").alias("ts"), F.flatten(collect_in_order(F.col("messages"), "call_pos")).alias("messages"))
+    )
+
+
+def _key_of_step(keys: Sequence[str], step: int) -> Column:
+    return F.to_json(F.struct(*keys, F.lit(step).alias("step")))
+
+
+def _reply() -> Column:
+    reply = chat_message("assistant", F.col("answer"), F.col("tool_calls"))
+    return F.when(F.col("error").isNull(), reply).otherwise(chat_message(FAILURE_ROLE, F.col("error")))
 
 
 def _tool_message() -> Column:

@@ -82,16 +82,17 @@ def _truncated_history(messages: DataFrame, plan: DataFrame, slices: Slices) ->
     cuts = plan.groupBy("thread_id").agg(
         F.count("*").alias("rounds"), F.min("cut_seq").alias("first_cut"), F.max("cut_seq").alias("last_cut")
     )
-    history = messages.where(is_history()).withColumn("call_count", call_count())
+    history = messages.where(is_history()).withColumns({"call_count": call_count(), "chars": F.length("content")})
     history = slices.attach(slices.distinct(history), checkpoint(cuts) if slices.cuts else cuts)
     is_folded = (F.col("seq") <= F.col("last_cut")).eqNullSafe(True)
+    line_chars = F.when(is_folded & (F.col("chars") > 0), F.length("role") + F.col("chars") + len(": \n"))
     measured = slices.scan(
-        history.withColumn("line_chars", F.when(is_folded, F.length(transcript_entry()) + 1)),
+        history.withColumn("line_chars", line_chars),
         kept_no=running_count(~is_folded),
         chars_so_far=running_sum(F.col("line_chars")),
         folded_chars=key_total(F.col("line_chars")),
         messages_before=key_total(F.lit(1)),
-        chars_before=key_total(F.length("content")),
+        chars_before=key_total(F.col("chars")),
     )
     # The folded messages of a thread all have `kept_no` 0. Only those that reach into the tail form its summary.
     in_tail = F.col("line_chars").isNotNull() & (F.col("folded_chars") - F.col("chars_so_far") <= TAIL_CHARS)

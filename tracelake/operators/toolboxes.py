@@ -93,6 +93,6 @@ def with_plan_tools(others: Toolbox) -> Toolbox:
         )
         columns = *calls.columns, "status", "content"
         rest = others.run(calls.where(~is_plan_call)).select(*columns)
-        return own.join(checklists, "call_key").select(*columns).unionByName(rest)
+        return own.join(checklists.hint("merge"), "call_key").select(*columns).unionByName(rest)
 
     return Toolbox([*PLAN_TOOL_SPECS, *others.specs], run)

@@ -61,7 +61,7 @@ def outcome_of(is_answered: Column, steps: Column, max_steps: int) -> Column:
     return F.when(is_answered, ANSWERED).when(steps >= max_steps, STEP_LIMIT).otherwise(INCOMPLETE)
 
 
-def turn_facts(messages: DataFrame, max_steps: int = MAX_STEPS, slices: Slices | None = None) -> DataFrame:
+def turn_facts(messages: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """One row per turn with its question, its calls and its ending. Spark drops the work for unused columns."""
     narrow = dialogue(messages).withColumns(
         {
@@ -73,13 +73,12 @@ def turn_facts(messages: DataFrame, max_steps: int = MAX_STEPS, slices: Slices |
         }
     )
     answer_step = F.when(F.col("answers") & (F.col("step") <= max_steps), F.col("step"))
-    slices = slices or thread_slices(messages)
+    slices = thread_slices(messages)
     return (
         with_steps(narrow, slices)
         .where(F.col("turn_no") > 0)
         .groupBy(*slices.within_groups().keys, "turn_no")
         .agg(
-            F.min("seq").alias("seq"),
             F.max(F.when(is_question(), F.col("ts"))).alias("asked_at"),
             F.max("question").alias("question"),
             F.max("step").alias("steps"),

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelake.functions.messages import is_answer, is_question
-from tracelake.operators.inference import Model, spread
+from tracelake.operators.inference import Model, chat_message, complete, request_json, spread
 from tracelake.operators.memory import SYSTEM_PROMPT
 from tracelake.operators.threads import MESSAGE_KEY, REQUEST_ORDER, parse_requests
 from tracelake.plans.measures import running_count, running_sum
 from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
 from tracelake.sources.stored import AppendTable
-from tracelake.sources.tables import empty_table, read_increment
+from tracelake.sources.tables import read_increment
 from tracelake.streaming.job import StreamJob
 
 HTTP_OK, HTTP_INVALID, HTTP_AGENT_FAILED = 200, 422, 502
@@ -75,7 +75,7 @@ class ChatService(StreamJob):
         requests = checkpoint(parse_requests(batch).join(repeats, "request_id", "anti").drop("body"))
         valid = requests.where(F.col("reason").isNull())
         earlier = self.exchanges.read_matching(valid, ["thread_id"], before=batch_no)
-        answered = checkpoint(self._ask_agent(valid, self._context(valid, earlier)))
+        answered = checkpoint(self._ask_in_order(valid, earlier) if self.context_messages else self._ask_at_once(valid))
 
         first_sizes = self.first_sizes.read_matching(valid, ["thread_id"])
         served = _as_exchanges(answered, first_sizes.unionByName(earlier.select(*first_sizes.columns)))
@@ -109,14 +109,18 @@ class ChatService(StreamJob):
         return messages.withColumn("age", age).where(F.col("age") <= self.context_messages)
 
     def _context(self, requests: DataFrame, exchanges: DataFrame) -> DataFrame:
-        if not self.context_messages:
-            return empty_table(self.spark, CONTEXT_SCHEMA)
         spoken = self.added_messages(exchanges).where(F.col("role") != "system")
         known = self.first_context.read_matching(requests, ["thread_id"]).unionByName(spoken)
         return self._most_recent(known, "pos").drop("age")
 
-    def _ask_agent(self, requests: DataFrame, context: DataFrame) -> DataFrame:
+    def _ask_at_once(self, requests: DataFrame) -> DataFrame:
         """Add the agent's `answer` or `error`, and `elapsed_ms`, to each request."""
+        messages = F.array(chat_message("system", self.system_prompt), chat_message("user", F.col("message")))
+        request = request_json(self.agent.name, messages)
+        return complete(spread(requests, "request_id"), self.agent, F.col("request_id"), request)
+
+    def _ask_in_order(self, requests: DataFrame, exchanges: DataFrame) -> DataFrame:
+        """The same, but every request sees its thread's recent messages, those of this batch included."""
         agent, context_messages = self.agent, self.context_messages
         system_message = {"role": "system", "content": self.system_prompt}
         kept = ["request_id", "received_at", "thread_id", "message"]
@@ -144,9 +148,8 @@ class ChatService(StreamJob):
                 yield pa.record_batch(asked.columns + results.columns, kept + added.names)
 
         # Remembered messages have no time of receipt, which sorts them before their thread's requests.
-        rows = requests.select(*kept).unionByName(context, allowMissingColumns=True)
-        queues = spread(rows, "thread_id" if context_messages else "request_id")
-        return queues.sortWithinPartitions("thread_id", *REQUEST_ORDER, "pos").mapInArrow(
+        rows = requests.select(*kept).unionByName(self._context(requests, exchanges), allowMissingColumns=True)
+        return spread(rows, "thread_id").sortWithinPartitions("thread_id", *REQUEST_ORDER, "pos").mapInArrow(
             serve,
             "request_id bigint, received_at timestamp_ntz, thread_id string, message string, "
             "answer string, error string, elapsed_ms bigint",
