@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import START
+from tests.step_by_step import stream_chat_service
 from tests.support import assert_same_rows, call, chat_request, frame, listing, message, write_tables
 from tracelake.jobs.agents import answer_database_questions
 from tracelake.offline import offline_model
@@ -172,8 +173,8 @@ def test_database_tools_only_read_the_listed_tables(spark, odd):
 @pytest.mark.parametrize("query", ["answer_database_questions"])
 def test_database_answers_hold_what_their_queries_give(data, query):
     rows = data.result(query)
-    served = [row for row in data.result("stream_chat_service") if row.http_status != 422]
-    assert sorted(row.request_id for row in rows) == sorted(row.request_id for row in served)
+    valid = [request_id for request_id, status, *_ in stream_chat_service(data.tables) if status != 422]
+    assert sorted(row.request_id for row in rows) == sorted(valid)
     assert all(row.outcome == "answered" and row.steps <= 8 for row in rows)
     assert any(row.failed_calls for row in rows) == bool(rows)
     for text, answer in {(row.last_query, row.answer) for row in rows if row.last_query}:
