@@ -189,3 +189,4 @@ def test_the_command_line_lists_queries_and_writes_results(spark, odd, target, c
     query = "SELECT count(*) + :n AS n FROM projects"
     main(["sql", query, odd.folder, "--set", "n=1", "--output", str(target / "sql")])
     assert stored(target / "totals", "employee_count") + stored(target / "sql", "n") == [(60,), (121,)]
+    assert main(["sql", "SELECT salary FROM employees", odd.folder]) == 2

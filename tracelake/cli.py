@@ -5,6 +5,7 @@ import importlib
 import inspect
 import json
 import pkgutil
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from types import ModuleType
 from typing import Any
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracelake import queries
 from tracelake.jobs import agents, inference, threads, tools, workforce
-from tracelake.operators.database import execute_query
+from tracelake.operators.database import QueryError, execute_query
 from tracelake.session import build_session
 from tracelake.sources.tables import Source, load_tables, read_stream
 from tracelake.streaming.chat_service import ChatService
@@ -45,9 +46,13 @@ def job_functions() -> dict[str, Callable[..., Any]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code, which is 1 if a readiness check fails."""
+    """Run one command and return its exit code, which is 1 for a failed readiness check and 2 for faulty SQL."""
     args = _parser().parse_args(argv)
-    return args.run(args) or 0
+    try:
+        return args.run(args) or 0
+    except QueryError as error:
+        print(f"tracelake: {error}", file=sys.stderr)
+        return 2
 
 
 def _entry_points(modules: Iterable[ModuleType], second_parameter: str) -> dict[str, Callable[..., Any]]:
