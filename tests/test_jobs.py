@@ -1,10 +1,12 @@
 """What the batch jobs write, and that running them again does no harm. All rows are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.odd_tables import START
 from tests.support import assert_same_rows, call, chat_request, listing, message, response, write_tables
@@ -115,6 +117,17 @@ def test_inference_sends_only_requests_without_a_result(spark, tmp_path, target)
     assert stored(target / "quarantine", "request_id") == [(9,)]
 
 
+def test_a_worker_that_dies_loses_and_doubles_no_request(spark, tmp_path, target):
+    def dies_once(attempt):
+        if attempt.key == "3" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return Reply(attempt.key)
+
+    source = write_tables(tmp_path, chat_requests=[chat_request(no, message="q") for no in range(6)])
+    results = inference.batch_inference(spark, source, str(target), offline_model(dies_once))
+    assert_same_rows(results.select("request_id", "answer"), [(no, str(no)) for no in range(6)])
+
+
 def test_one_failing_model_does_not_stop_the_comparison(spark, tmp_path, target):
     prompt = {"completion_id": 1, "request_id": 7, "purpose": "compare", "model": "logged", "question": "Why?"}
     models = [offline_model(echo, name="good"), offline_model(lambda attempt: 1 / 0, name="bad")]
