@@ -31,21 +31,26 @@ NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThres
 
 @dataclass
 class DataSet:
-    """A folder of tables on which each query runs at most once, in the background."""
+    """A folder of tables on which each query runs at most once, in the background and in a session of its own."""
 
-    spark: SparkSession
+    application: SparkSession
     folder: str
     pool: ThreadPoolExecutor
+    settings: dict[str, str] = field(default_factory=dict)
     started: dict[str, Future] = field(default_factory=dict)
 
     def start(self, query: str) -> Future:
         if query not in self.started:
-            self.started[query] = self.pool.submit(lambda: query_functions()[query](self.spark, self.folder).collect())
+            self.started[query] = self.pool.submit(self._run, query)
         return self.started[query]
 
     def result(self, query: str) -> list[Row]:
         return self.start(query).result()
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return self._new_session()
+
     @cached_property
     def tables(self) -> dict[str, list[dict]]:
         return {table: pq.read_table(f"{self.folder}/{table}.parquet").to_pylist() for table in COLUMNS}
@@ -57,6 +62,15 @@ class DataSet:
             connection.read_parquet(f"{self.folder}/{table}.parquet").create_view(table)
         return connection
 
+    def _run(self, query: str) -> list[Row]:
+        return query_functions()[query](self._new_session(), self.folder).collect()
+
+    def _new_session(self) -> SparkSession:
+        session = self.application.newSession()
+        for name, value in self.settings.items():
+            session.conf.set(name, value)
+        return session
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -75,13 +89,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 @pytest.fixture(scope="session")
 def data_sets(request, spark, tmp_path_factory):
     """The data sets by name. The queries that selected tests are parametrised with start right away."""
@@ -90,10 +97,10 @@ def data_sets(request, spark, tmp_path_factory):
     empty = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
     with ThreadPoolExecutor(os.cpu_count()) as pool:
         sets = {
-            "sample": DataSet(spark.newSession(), str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")), pool),
-            "odd": DataSet(session_with(spark, LARGE_SCALE_SETTINGS | NO_BROADCASTS), odd.location, pool),
-            "endless": DataSet(session_with(spark, LARGE_SCALE_SETTINGS), endless.location, pool),
-            "empty": DataSet(spark.newSession(), empty.location, pool),
+            "sample": DataSet(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")), pool),
+            "odd": DataSet(spark, odd.location, pool, LARGE_SCALE_SETTINGS | NO_BROADCASTS),
+            "endless": DataSet(spark, endless.location, pool, LARGE_SCALE_SETTINGS),
+            "empty": DataSet(spark, empty.location, pool),
         }
         for item in request.session.items:
             parameters = item.callspec.params if hasattr(item, "callspec") else {}
