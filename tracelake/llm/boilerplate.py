@@ -10,6 +10,7 @@ from tracelake.session import materialize
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
+MIN_MAJORITY = 3
 
 
 def drop_boilerplate(
@@ -43,10 +44,11 @@ def boilerplate_lines(
 ) -> DataFrame:
     """`site`, hash of the `line`, its `pages` and the `site_pages`, for lines on over `max_ratio` of a site's pages.
 
-    A line must also be on `min_pages` pages, or small sites would lose everything. Lines end at line feeds and are
-    compared without surrounding blanks. A line counts once per page, and pages with the same lines, such as repeated
-    rows, count once per site: copies are no boilerplate. Pages without lines do not count. Null is a site like any
-    other. A site has at most 1 / `max_ratio` times as many such lines as its average page has lines.
+    On a small site every line exceeds that ratio, so a line must also be on `min_pages` pages, or else on most of
+    the site's pages and at least three. Lines end at line feeds and are compared without surrounding blanks. A line
+    counts once per page, and pages with the same lines, such as repeated rows, count once per site: copies are no
+    boilerplate. Pages without lines do not count. Null is a site like any other. A site has at most 1 / `max_ratio`
+    times as many such lines as its average page has lines.
     """
     lines = F.array_distinct(F.array_remove(F.transform(F.split("text", "\n"), _hash), _hash(F.lit(""))))
     hashed = with_computed_once(pages.select(_site_key(site).alias("key"), "text"), "lines", lines)
@@ -55,10 +57,12 @@ def boilerplate_lines(
     # Each page also counts towards the null line, which thereby holds the site's total.
     occurrences = distinct_pages.selectExpr("key", "explode(concat(lines, array(NULL))) AS line")
     counts = occurrences.groupBy("key", "line").agg(F.count("*").alias("pages"))
-    counts = materialize(counts.where(F.col("pages") >= min_pages))
+    counts = materialize(counts.where(F.col("pages") >= min(min_pages, MIN_MAJORITY)))
     totals = counts.where("line IS NULL").select("key", F.col("pages").alias("site_pages"))
     rated = lookup(counts.where("line IS NOT NULL"), totals, ["key"], ["line"], "inner")
-    return rated.where(F.expr("pages / site_pages") > max_ratio).select("key.site", "line", "pages", "site_pages")
+    ratio = F.col("pages") / F.col("site_pages")
+    is_boilerplate = (ratio > max_ratio) & ((F.col("pages") >= min_pages) | (ratio > 0.5))
+    return rated.where(is_boilerplate).select("key.site", "line", "pages", "site_pages")
 
 
 def _site_key(site: Column | str) -> Column:

@@ -8,8 +8,9 @@ digest is confirmed. Only depths and lengths that some rule has are expanded.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions.text import ascii_lower
 from tracelake.llm.rows import attach, restored
-from tracelake.llm.web import ascii_lower, url_host, url_path
+from tracelake.llm.web import url_host, url_path
 from tracelake.plans.barriers import with_computed_once
 from tracelake.plans.joins import lookup
 
