@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.messages import is_result
 from tracelake.functions.times import period_no, seconds
-from tracelake.operators.calls import CALL_KEY
+from tracelake.operators.calls import CALL_KEY, tool_calls
 from tracelake.plans.joins import lookup
 
 LIMIT_SECONDS = 60
-CALL_ADDRESS = ["thread_id", "call_id"]
+CALL_PLACE = ["thread_id", "call_id", "period"]
 RESULT_TIMES_SCHEMA = "thread_id string, call_id string, period bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
 
 
@@ -23,16 +23,28 @@ def result_times(messages: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> Dat
     return (
         messages.where(is_result() & F.col("tool_call_id").isNotNull())
         .withColumns({"call_id": F.col("tool_call_id"), "period": period_no(F.col("ts"), limit_seconds)})
-        .groupBy(*CALL_ADDRESS, "period")
+        .groupBy(*CALL_PLACE)
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
 
 
+def timed_calls(messages: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
+    """Each call with the time at which it was made, `called_at`, and the `period` of that."""
+    period = period_no(F.col("ts"), limit_seconds).alias("period")
+    return tool_calls(messages).select(*CALL_KEY, "call_id", "name", F.col("ts").alias("called_at"), period)
+
+
+def within_reach(rows: DataFrame, direction: int) -> DataFrame:
+    """The places of calls or results, and those one period later (1) or earlier (-1), where their partners can be."""
+    periods = F.explode(F.array("period", F.col("period") + direction))
+    return rows.select("thread_id", "call_id", periods.alias("period"))
+
+
 def with_is_served(calls: DataFrame, results: DataFrame, limit_seconds: int = LIMIT_SECONDS) -> DataFrame:
-    """Add `is_served`: whether the `result_times` hold one from a call's `called_at` up to the limit after it."""
+    """Add `is_served` to `timed_calls`: whether the `result_times` hold one from the call up to the limit after it."""
     nearby = (
         results.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(*CALL_ADDRESS, (F.col("period") - F.col("ahead")).alias("period"))
+        .groupBy("thread_id", "call_id", (F.col("period") - F.col("ahead")).alias("period"))
         .agg(
             F.max(F.when(F.col("ahead") == 0, F.col("last_ts"))).alias("last_in_period"),
             F.min(F.when(F.col("ahead") == 1, F.col("first_ts"))).alias("first_in_next"),
@@ -40,6 +52,5 @@ def with_is_served(calls: DataFrame, results: DataFrame, limit_seconds: int = LI
     )
     called_at = F.col("called_at")
     is_served = (F.col("last_in_period") >= called_at) | (F.col("first_in_next") - called_at <= seconds(limit_seconds))
-    timed = calls.withColumn("period", period_no(called_at, limit_seconds))
-    judged = lookup(timed, nearby, [*CALL_ADDRESS, "period"], CALL_KEY)
+    judged = lookup(calls, nearby, CALL_PLACE, CALL_KEY)
     return judged.select(*calls.columns, is_served.eqNullSafe(True).alias("is_served"))

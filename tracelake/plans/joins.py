@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.plans.sizes import fits_broadcast, is_small
+from tracelake.plans.sizes import is_small, measured
 from tracelake.plans.slices import Slices
-from tracelake.session import checkpoint
 
 
 def lookup(
@@ -20,8 +19,8 @@ def lookup(
     """
     if is_small(rows):
         return rows.join(table, keys, how)
-    table = checkpoint(table)
-    if fits_broadcast(table):
+    table, fits = measured(table)
+    if fits:
         return rows.join(F.broadcast(table), keys, how)
     slices = Slices.sample(rows, keys, spread_by)
     return slices.attach(rows, table, how).drop(slices.column)

@@ -1,8 +1,10 @@
 """The size checks behind the choice of a plan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tracelake.session import checkpoint
+
 SMALL_INPUT_BYTES_SETTING = "spark.tracelake.smallInputBytes"
 BROADCAST_BYTES_SETTING = "spark.tracelake.broadcastBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
@@ -19,7 +21,15 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) < limit
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a checkpointed table, measured by its length as JSON, fits `spark.tracelake.broadcastBytes`."""
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a table and tell whether its length as JSON, taken in the same pass, allows a broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).collect()[0][0] <= limit
+    size = Observation()
+    stored = checkpoint(table.observe(size, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
+    return stored, (size.get.get("bytes") or 0) <= limit
+
+
+def broadcast_if_fits(table: DataFrame) -> DataFrame:
+    """The `measured` table, marked for broadcast if its size allows."""
+    stored, fits = measured(table)
+    return F.broadcast(stored) if fits else stored

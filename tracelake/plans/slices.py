@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tracelake.plans.cuts import Cuts, sample_cuts
 from tracelake.plans.measures import Measure, running_count
-from tracelake.plans.sizes import fits_broadcast, is_small
+from tracelake.plans.sizes import broadcast_if_fits, is_small
 from tracelake.session import checkpoint
 
 _column_numbers = itertools.count()
@@ -97,9 +97,8 @@ class Slices:
             for name, measure in measures.items()
         )
         receiver = F.struct(*partitions)
-        carried = checkpoint(totals.select(receiver.alias("_receiver"), F.struct(*from_others).alias("_carried")))
-        carried = F.broadcast(carried) if fits_broadcast(carried) else carried
-        joined = local.join(carried, receiver == F.col("_receiver"), "left")
+        carried = totals.select(receiver.alias("_receiver"), F.struct(*from_others).alias("_carried"))
+        joined = local.join(broadcast_if_fits(carried), receiver == F.col("_receiver"), "left")
         merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
         return joined.withColumns(merged).drop("_receiver", "_carried")
 

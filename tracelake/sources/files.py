@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under `folder`."""
+    system, path = resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents, unless they exist."""
     system, path = resolve(spark, folder)

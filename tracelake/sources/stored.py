@@ -2,107 +2,175 @@
 
 Each batch is one folder, written whole and visible once Spark has committed it. Writing a batch again replaces
 that folder, and a writer reads only the batches before its own, so a retry sees what the first try saw.
-A table has one writer at a time.
+A table has one writer at a time, and its batches are numbered from 0 without gaps.
+
+Two things keep the cost of a batch from following the length of the history:
+
+- Every `MERGE_WIDTH` batches are merged into one folder, as many of those into the next larger, and so on. A read
+  opens a logarithmic number of folders, and a row is rewritten as seldom. Replaced folders are left in place.
+- A folder larger than `spark.tracelake.bucketBytes` is partitioned by a hash of the table's `locality`, and sorted by
+  it. A lookup lists and reads only the partitions of the rows that it wants.
 """
 
-import re
+import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracelake.plans.sizes import fits_broadcast, is_small
-from tracelake.session import checkpoint
-from tracelake.sources.files import child_names, is_committed
+from tracelake.plans.sizes import broadcast_if_fits, is_small
+from tracelake.sources.files import child_names, folder_bytes, is_committed
 from tracelake.sources.tables import empty_table
 
+BUCKET_BYTES_SETTING = "spark.tracelake.bucketBytes"
+DEFAULT_BUCKET_BYTES = 16 * 1024 * 1024
+MAX_BUCKET_BITS = 16
+MERGE_WIDTH = 8
+
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class AppendTable:
-    """A table whose batches only add rows."""
+    """A table whose batches only add rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    Rows that agree in the expressions of `locality`, such as a key or the hour of a time, are stored together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, locality: Sequence[Column | str] = ()):
+        self.spark, self.path, self.schema, self.locality = spark, path, schema, locality
+        self._stored_schema = schema
+        self._listed_buckets: dict[str, set[int]] = {}
 
     def next_batch(self) -> int:
-        """The number after the last committed batch."""
-        return max(self._committed("batch"), default=-1) + 1
+        """The number after the last committed batch, found by doubling and halving instead of a listing."""
+        stride, found = 1, 0
+        while self.has_batch(stride - 1):
+            found, stride = stride, 2 * stride
+        while stride := stride // 2:
+            found += stride * self.has_batch(found + stride - 1)
+        return found
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether the batch was committed."""
-        return is_committed(self.spark, self._folder("batch", batch_no))
+        return is_committed(self.spark, self._batch_folder(batch_no))
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store `rows` as the given batch."""
-        self._save(rows.select(*self._columns()), "batch", batch_no)
+        self._as_stored(rows, batch_no).write.mode("overwrite").parquet(self._batch_folder(batch_no))
+        self._merge_up_to(batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
-        return self._combine(self._live_folders(before))
+        return self._visible(self._current([[folder] for folder in self._live_folders(before)]))
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """Like `read`, but only rows that agree with one of `wanted` in the columns `on`, which never change.
 
-        The wanted values are broadcast if they fit, so a small batch filters a large table without shuffling it.
+        Such rows must agree in their locality too. The wanted values are broadcast if they fit, so a small batch
+        filters the partitions that it reads without shuffling them.
         """
-        folders, match = self._live_folders(before), F.struct(*on)
-        values = wanted.select(match.alias("_wanted")).distinct()
-        if folders and not is_small(self._load(self.schema, folders)):
-            values = checkpoint(values)
-            values = F.broadcast(values) if fits_broadcast(values) else values
-        return self._combine(folders, lambda rows: rows.join(values, match == F.col("_wanted"), "semi"))
+        paths = self._paths_for(wanted, self._live_folders(before))
+        values = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in on)).distinct()
+        if paths and not is_small(self._load(paths)):
+            values = broadcast_if_fits(values)
+        return self._visible(self._current(paths, lambda rows: rows.join(values, _agree(on, "_wanted_"), "semi")))
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._load(self.schema, [self._folder("batch", batch_no)])
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        return [self._folder("batch", no) for no in self._committed("batch", before)]
-
-    def _combine(self, folders: list[str], keep: RowFilter = lambda rows: rows) -> DataFrame:
-        return keep(self._load(self.schema, folders))
-
-    def _columns(self) -> list[Column]:
-        return [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
-
-    def _folder(self, kind: str, batch_no: int) -> str:
-        return f"{self.path}/{kind}-{batch_no:08d}"
-
-    def _committed(self, kind: str, before: int | None = None) -> list[int]:
-        matches = (re.fullmatch(rf"{kind}-(\d+)", name) for name in child_names(self.spark, self.path))
-        numbers = sorted(int(match[1]) for match in matches if match and (before is None or int(match[1]) < before))
-        # Batches are written in order, so only the newest can be unfinished.
-        while numbers and not is_committed(self.spark, self._folder(kind, numbers[-1])):
-            numbers.pop()
-        return numbers
-
-    def _save(self, rows: DataFrame, kind: str, batch_no: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, batch_no))
-
-    def _load(self, schema: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+        return self._visible(self._load([[self._batch_folder(batch_no)]]))
+
+    def _as_stored(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        fields = StructType.fromDDL(self._stored_schema)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+    def _current(self, paths: list[list[str]], keep: RowFilter = lambda rows: rows) -> DataFrame:
+        """The stored rows that count, given the paths to read in each folder, oldest folder first."""
+        return keep(self._load(paths))
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _load(self, paths: list[list[str]]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(*(path for of_folder in paths for path in of_folder), recursiveFileLookup=True)
+
+    def _batch_folder(self, batch_no: int) -> str:
+        return f"{self.path}/batch-{batch_no:08d}"
+
+    def _merged_folder(self, last: int) -> str:
+        return f"{self.path}/merged-{_first_merged(last):08d}-{last:08d}"
+
+    def _live_folders(self, before: int | None, since: int = 0) -> list[str]:
+        """The fewest committed folders that hold these batches, oldest first."""
+        folders, last = [], (self.next_batch() if before is None else before) - 1
+        while last >= since:
+            if is_committed(self.spark, self._merged_folder(last)):
+                folders.append(self._merged_folder(last))
+                last = _first_merged(last)
+            elif self.has_batch(last):
+                folders.append(self._batch_folder(last))
+            last -= 1
+        return folders[::-1]
+
+    def _merge_up_to(self, last: int) -> None:
+        """Merge the run of batches that ends here, if any, or partition this batch if it is large by itself."""
+        folders = [*self._live_folders(last, since=_first_merged(last)), self._batch_folder(last)]
+        size = sum(folder_bytes(self.spark, folder) for folder in folders) if self.locality else 0
+        buckets = math.ceil(size / int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))))
+        bits = min(MAX_BUCKET_BITS, max(buckets - 1, 0).bit_length())
+        if len(folders) == 1 and not bits:
+            return
+        rows = self._current([[folder] for folder in folders])
+        if not _first_merged(last):
+            rows = self._as_stored(self._visible(rows), last)
+        if bits:
+            rows = rows.withColumn("bucket", self._bucket(bits)).hint("rebalance", "bucket")
+            writer = rows.sortWithinPartitions("bucket", *self.locality).write.partitionBy("bucket")
+        else:
+            writer = rows.hint("rebalance").write
+        self._listed_buckets.clear()
+        writer.mode("overwrite").parquet(self._merged_folder(last))
+
+    def _bucket(self, bits: int) -> Column:
+        """The first bits of the locality's hash behind a 1, so that dropping last bits gives the coarser buckets."""
+        return F.shiftrightunsigned(F.xxhash64(*self.locality), 64 - bits) + (1 << bits)
+
+    def _buckets_of(self, folder: str) -> set[int]:
+        if folder not in self._listed_buckets:
+            names = (name.partition("bucket=")[2] for name in child_names(self.spark, folder))
+            self._listed_buckets[folder] = {int(name) for name in names if name}
+        return self._listed_buckets[folder]
+
+    def _paths_for(self, wanted: DataFrame, folders: list[str]) -> list[list[str]]:
+        """For each folder that may hold wanted rows: itself, or those of its partitions that may."""
+        bits = {folder: max(self._buckets_of(folder), default=1).bit_length() - 1 for folder in folders}
+        finest = max(bits.values(), default=0)
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket(finest)).distinct().collect()] if finest else []
+
+        def paths_in(folder: str) -> list[str]:
+            present = {bucket >> (finest - bits[folder]) for bucket in buckets} & self._buckets_of(folder)
+            return [f"{folder}/bucket={bucket}" for bucket in sorted(present)] if bits[folder] else [folder]
+
+        return list(filter(None, map(paths_in, folders)))
 
 
 class UpsertTable(AppendTable):
     """A table in which a batch replaces or deletes all rows of the keys that it names.
 
-    A batch writes only what changed. Every `snapshot_every` batches the table is also written out in full, so a
-    read never combines more than one snapshot with that many small batches. Older folders are left in place.
+    A written row whose optional column `deleted` is true only removes its key. The locality, by default the key, must
+    be the same for all versions of a key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], snapshot_every: int = 20):
-        super().__init__(spark, path, schema)
-        self.keys, self.snapshot_every = keys, snapshot_every
-
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Store `rows` as the given batch. A row whose optional column `deleted` is true only removes its key."""
-        deleted = F.col("deleted").eqNullSafe(True) if "deleted" in rows.columns else F.lit(False)
-        self._save(self._versioned(rows, batch_no, deleted), "batch", batch_no)
-        if batch_no and batch_no % self.snapshot_every == 0:
-            current = self._combine([*self._live_folders(batch_no), self._folder("batch", batch_no)])
-            self._save(self._versioned(current, batch_no, F.lit(False)), "snapshot", batch_no)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: list[str], locality: Sequence[Column | str] = ()
+    ):
+        super().__init__(spark, path, schema, locality or keys)
+        self.keys, self._stored_schema = keys, f"{schema}, _batch bigint, _deleted boolean"
 
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose key occurs in `wanted`."""
@@ -110,22 +178,32 @@ class UpsertTable(AppendTable):
 
     def versions(self) -> DataFrame:
         """The rows that a read starts from, replaced ones included. Needs no join, so it is cheap to sample."""
-        return self._load(self.schema, self._live_folders(None))
-
-    def _versioned(self, rows: DataFrame, batch_no: int, deleted: Column) -> DataFrame:
-        return rows.select(*self._columns(), F.lit(batch_no).cast("long").alias("_batch"), deleted.alias("_deleted"))
+        return self._visible(self._load([[folder] for folder in self._live_folders(None)]))
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        snapshot = max(self._committed("snapshot", before), default=-1)
-        batches = [self._folder("batch", no) for no in self._committed("batch", before) if no > snapshot]
-        return batches if snapshot < 0 else [self._folder("snapshot", snapshot), *batches]
+    def _as_stored(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        deleted = F.col("deleted").eqNullSafe(True) if "deleted" in rows.columns else F.lit(False)
+        return super()._as_stored(rows.withColumns({"_batch": F.lit(batch_no), "_deleted": deleted}), batch_no)
 
-    def _combine(self, folders: list[str], keep: RowFilter = lambda rows: rows) -> DataFrame:
+    def _current(self, paths: list[list[str]], keep: RowFilter = lambda rows: rows) -> DataFrame:
         """Drop the rows whose key appears in a later folder. The first folder, the large one, is not aggregated."""
-        schema, key = f"{self.schema}, _batch bigint, _deleted boolean", F.struct(*self.keys)
-        versions = keep(self._load(schema, folders).where(~F.col("_deleted")))
-        if len(folders) > 1:
-            changes = self._load(schema, folders[1:]).groupBy(key.alias("_key")).agg(F.max("_batch").alias("_newest"))
-            replaced = (key == F.col("_key")) & (F.col("_batch") < F.col("_newest"))
-            versions = versions.join(changes, replaced, "anti")
-        return versions.drop("_batch", "_deleted")
+        versions = keep(self._load(paths))
+        if len(paths) < 2:
+            return versions
+        keys = (F.col(name).alias(f"_changed_{name}") for name in self.keys)
+        changes = keep(self._load(paths[1:])).groupBy(*keys).agg(F.max("_batch").alias("_newest"))
+        return versions.join(changes, _agree(self.keys, "_changed_") & (F.col("_batch") < F.col("_newest")), "anti")
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col("_deleted")).drop("_batch", "_deleted")
+
+
+def _first_merged(last: int) -> int:
+    """The first of the batches that are merged once batch `last` is written."""
+    width = 1
+    while (last + 1) % (width * MERGE_WIDTH) == 0:
+        width *= MERGE_WIDTH
+    return last + 1 - width
+
+
+def _agree(names: Sequence[str], prefix: str) -> Column:
+    return reduce(and_, (F.col(name).eqNullSafe(F.col(prefix + name)) for name in names))

@@ -8,9 +8,10 @@ dropped and its state store stays bounded.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.functions.numbers import quotient
 from tracelake.functions.times import epoch_micros, hour_start, seconds
 from tracelake.operators import registry, sessions, timeouts, usage
-from tracelake.operators.calls import CALL_KEY, tool_calls
+from tracelake.operators.calls import CALL_KEY
 from tracelake.operators.threads import MESSAGE_KEY
 from tracelake.plans.joins import lookup
 from tracelake.session import checkpoint
@@ -21,7 +22,11 @@ USAGE_SCHEMA = (
     "hour_start timestamp_ntz, model string, attempts bigint, failures bigint, prompt_tokens bigint, "
     "completion_tokens bigint, total_tokens bigint, max_elapsed_ms bigint"
 )
-UNSERVED_SCHEMA = "thread_id string, seq bigint, call_pos bigint, call_id string, name string, called_at timestamp_ntz"
+UNSERVED_SCHEMA = (
+    "thread_id string, seq bigint, call_pos bigint, call_id string, name string, called_at timestamp_ntz, period bigint"
+)
+# Calls and results are looked up by time, so this many consecutive periods are stored together.
+PERIODS_TOGETHER = 15
 LISTING_SCHEMA = (
     "server string, server_order bigint, tools array<struct<name: string, description: string, input_schema: string>>"
 )
@@ -62,7 +67,8 @@ class SessionStream(StreamJob):
     ):
         super().__init__(spark, target)
         self.gap_seconds, self.max_lateness = gap_seconds, max_lateness
-        self.sessions = UpsertTable(spark, f"{target}/sessions", sessions.SESSION_SCHEMA, ["thread_id", "started_at"])
+        keys = ["thread_id", "started_at"]
+        self.sessions = UpsertTable(spark, f"{target}/sessions", sessions.SESSION_SCHEMA, keys, locality=["thread_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _first_deliveries(sessions.activity(stream), MESSAGE_KEY, "ts", self.max_lateness)
@@ -83,25 +89,26 @@ class ToolTimeoutStream(StreamJob):
     def __init__(self, spark: SparkSession, target: str, limit_seconds: int = timeouts.LIMIT_SECONDS):
         super().__init__(spark, target)
         self.limit_seconds = limit_seconds
-        self.result_times = AppendTable(spark, f"{target}/result_times", timeouts.RESULT_TIMES_SCHEMA)
-        self.unserved = UpsertTable(spark, f"{target}/unserved", UNSERVED_SCHEMA, CALL_KEY)
+        by_time = [quotient(F.col("period"), PERIODS_TOGETHER)]
+        self.result_times = AppendTable(spark, f"{target}/result_times", timeouts.RESULT_TIMES_SCHEMA, by_time)
+        self.unserved = UpsertTable(spark, f"{target}/unserved", UNSERVED_SCHEMA, CALL_KEY, by_time)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.result_times.write(timeouts.result_times(batch, self.limit_seconds), batch_no)
-        new = tool_calls(batch).select(*CALL_KEY, "call_id", "name", F.col("ts").alias("called_at"))
-        listed = self.unserved.read_matching(self.result_times.read_batch(batch_no), timeouts.CALL_ADDRESS, batch_no)
+        new = timeouts.timed_calls(batch, self.limit_seconds)
+        answerable = timeouts.within_reach(self.result_times.read_batch(batch_no), -1)
+        listed = self.unserved.read_matching(answerable, timeouts.CALL_PLACE, batch_no)
         calls = checkpoint(
             new.withColumn("is_listed", F.lit(False)).unionByName(listed.withColumn("is_listed", F.lit(True)))
         )
-        results = self.result_times.read_matching(calls, timeouts.CALL_ADDRESS, before=batch_no + 1)
-        in_reach = F.col("last_ts") >= calls.agg(F.min("called_at")).scalar()
-        judged = timeouts.with_is_served(calls, results.where(in_reach), self.limit_seconds)
+        results = self.result_times.read_matching(timeouts.within_reach(calls, 1), timeouts.CALL_PLACE, batch_no + 1)
+        judged = timeouts.with_is_served(calls, results, self.limit_seconds)
         # New calls are listed if they are not served, and listed calls are withdrawn once they are.
         changes = judged.where(F.col("is_served") == F.col("is_listed"))
         self.unserved.write(changes.withColumnRenamed("is_served", "deleted"), batch_no)
 
     def result(self) -> DataFrame:
-        return self.unserved.read()
+        return self.unserved.read().drop("period")
 
 
 class ToolOwnerStream(StreamJob):
