@@ -16,13 +16,15 @@ from tests.support import write_tables
 from tracelake.cli import query_functions
 from tracelake.plans.cuts import SLICE_ROWS_SETTING
 from tracelake.plans.sizes import BROADCAST_BYTES_SETTING, SMALL_INPUT_BYTES_SETTING
-from tracelake.session import build_session
+from tracelake.session import REQUIRED_SETTINGS, build_session
 from tracelake.sources.schemas import COLUMNS
+from tracelake.sources.stored import BUCKET_BYTES_SETTING
 
 # Makes tiny tables take the paths meant for huge ones, in a time zone that results must not depend on.
 LARGE_SCALE_SETTINGS = {
     SMALL_INPUT_BYTES_SETTING: "0",
     SLICE_ROWS_SETTING: "5",
+    BUCKET_BYTES_SETTING: "2000",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
@@ -31,7 +33,7 @@ NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThres
 
 @dataclass
 class DataSet:
-    """A folder of tables on which each query runs at most once, in the background and in a session of its own."""
+    """A folder of tables on which each query runs at most once, in the background and in a bare session."""
 
     application: SparkSession
     folder: str
@@ -63,7 +65,10 @@ class DataSet:
         return connection
 
     def _run(self, query: str) -> list[Row]:
-        return query_functions()[query](self._new_session(), self.folder).collect()
+        session = self._new_session()
+        for name in REQUIRED_SETTINGS:
+            session.conf.unset(name)
+        return query_functions()[query](session, self.folder).collect()
 
     def _new_session(self) -> SparkSession:
         session = self.application.newSession()

@@ -25,6 +25,11 @@ QUERIES = [
     "-- `a`\nSELECT 1", "/* ' */ LIMIT 1", "/*/ LIMIT 1", "'it''s' LIMIT'x'3", "[ LIMIT 1", "éLIMIT 1", "LIMIT x", "",
     "SELECT [from x], 'from y' FROM [dbo].[Employees] e JOIN dbo.projects p JOIN employees -- join z",
 ]
+STATEMENTS = [
+    "SELECT * FROM projects", "SELECT department, count(*) FROM employees GROUP BY 1;", "SELECT * FROM education",
+    "-- don't\nSELECT detail AS a, 'x; drop' AS a FROM skills", "SELECT pay FROM employees", "SELECT 1; SELECT 2", "",
+    "SELECT (SELECT count(*) FROM messages)", "DELETE FROM projects", "SHOW TABLES",
+]
 ARGUMENTS = {
     "calculate": [
         *(json.dumps({"expression": text}) for text in EXPRESSIONS),
@@ -65,6 +70,8 @@ SKILL_FILES = {
     "_hidden/SKILL.md": "\N{ZERO WIDTH NO-BREAK SPACE}---\nname: marked\n---",
     "100% ไทย/SKILL.md": "---\nname: unclosed\n",
     "a=b/SKILL.md": "---\n name: indented\nName: upper\nname: travel-desk\n----",
+    "hr: old/SKILL.md": "A colon in the name",
+    "{a,b}*[c]/SKILL.md": "Wildcards in the name",
     "empty/SKILL.md": "",
     "bare/SKILL.md": "---\n---\nname: inner\n---",
     "SKILL.md": "top",
@@ -90,7 +97,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         rows += rng.choices(rows, k=len(rows) // 10)
         rng.shuffle(rows)
     files = [{"path": path, "content": content} for path, content in SKILL_FILES.items()]
-    return tables | _business_tables(rng) | {"skill_files": files}
+    return tables | _business_tables(rng) | {"skill_files": files, "model_replies": _model_replies(rng)}
 
 
 def with_endless_groups(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
@@ -180,6 +187,23 @@ def _chat_requests(rng: random.Random) -> list[dict]:
     return [{"request_id": no, "received_at": time, "body": body()} for no, time in enumerate(times)]
 
 
+def _model_replies(rng: random.Random) -> list[dict]:
+    def call() -> dict | None:
+        if rng.random() < 0.7:
+            return {"id": "q", "name": "execute_query_tool", "arguments": json.dumps({"query": rng.choice(STATEMENTS)})}
+        name = rng.choice(["execute_query_tool", "preview_table", *OTHER_NAMES])
+        arguments = rng.choice([*BROKEN_JSON, '{"table_name": "skills"}', '{"query": 1, "query": "SELECT 1"}'])
+        return None if rng.random() < 0.1 else {"id": _call_id(rng), "name": name, "arguments": arguments}
+
+    rows = []
+    for request_id in range(-2, 150):
+        for no in range(rng.choice([0, 1, 2, 3, 3, 10])):
+            calls = rng.choice([None, []]) if rng.random() < 0.25 else [call() for _ in range(rng.choice([1, 1, 3]))]
+            reply = {"content": rng.choice(TEXTS), "tool_calls": calls}
+            rows.append({"request_id": request_id, "reply_seq": 3 * no} | reply)
+    return rng.sample(rows + rows[::9], len(rows) + len(rows[::9]))
+
+
 def _todo_events(rng: random.Random) -> list[dict]:
     lists = [None, [], ["only"], ["only"], ["a", None, "", "a"], ["x\ny", "z"], list("abcdefghijk")]
     return [

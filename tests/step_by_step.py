@@ -194,28 +194,35 @@ def replay_todos(tables):
         yield from ((run_id, no, *item) for no, item in enumerate(plan, start=1))
 
 
+def plan_after(plan, call):
+    """The plan after a call to a plan tool, or None if the call is rejected."""
+    arguments, op = strict(call["arguments"] or "{}"), call["name"].removeprefix("todo_")
+    items, idx, status = (at(arguments, object, key) for key in ("items", "index", "status"))
+    if op == "write":
+        fits = items is None or (isinstance(items, list) and all(isinstance(item, str) for item in items))
+    else:
+        fits = type(idx) in (int, type(None)) and isinstance(status, str | None)
+    return apply_to_plan(plan, op, items, idx, status) if fits and isinstance(arguments, dict) else None
+
+
+def checklist_of(plan):
+    marks = {"doing": "[~]", "done": "[x]"}
+    return "\n".join(f"{marks.get(status, '[ ]')} {no}. {task}" for no, (task, status) in enumerate(plan, start=1))
+
+
 def planned_agent_runs(tables):
     for thread_id, messages in sequences(tables["messages"], "thread_id").items():
         steps = [message for message in messages if message["role"] == "assistant"]
         calls = [call for step in steps for call in calls_of(step) if call["name"] in ("todo_write", "todo_update")]
         plan, rejected = [], 0
         for call in calls:
-            arguments, op = strict(call["arguments"] or "{}"), call["name"].removeprefix("todo_")
-            items, idx, status = (at(arguments, object, key) for key in ("items", "index", "status"))
-            if op == "write":
-                fits = items is None or (isinstance(items, list) and all(isinstance(item, str) for item in items))
-            else:
-                fits = type(idx) in (int, type(None)) and isinstance(status, str | None)
-            if fits and isinstance(arguments, dict):
-                plan = apply_to_plan(plan, op, items, idx, status)
-            else:
-                rejected += 1
-        marks = [{"doing": "[~]", "done": "[x]"}.get(status, "[ ]") for _, status in plan]
-        checklist = "\n".join(f"{marks[no]} {no + 1}. {task}" for no, (task, _) in enumerate(plan))
+            changed = plan_after(plan, call)
+            plan, rejected = (plan, rejected + 1) if changed is None else (changed, rejected)
+        done = sum(status == "done" for _, status in plan)
         answers = [(no, step["content"]) for no, step in enumerate(steps) if not calls_of(step)]
         endings = [("answered" if no < 30 else "forced_answer", text) for no, text in answers] + [("incomplete", None)]
         if calls:
-            yield thread_id, checklist, len(plan), marks.count("[x]"), rejected, len(steps), *endings[0]
+            yield thread_id, checklist_of(plan), len(plan), done, rejected, len(steps), *endings[0]
 
 
 def remember(messages, summarize=lambda text: text[-300:], threshold=12, keep=4):

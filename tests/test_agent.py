@@ -6,17 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import START
-from tests.step_by_step import stream_chat_service
 from tests.support import assert_same_rows, call, chat_request, frame, listing, message, write_tables
 from tracelake.jobs.agents import answer_database_questions
 from tracelake.offline import offline_model
 from tracelake.operators.agent import Toolbox, replay_agent, run_agent, run_summaries
 from tracelake.operators.calls import tool_calls
-from tracelake.operators.database_tools import SHOWN_ROWS, DatabaseTools
 from tracelake.operators.inference import Model, Reply, chat_message, complete, parse_completion, request_json
 from tracelake.operators.local_tools import BUILT_IN_TOOLS, function_spec, python_tool, run_tools
 from tracelake.operators.registry import offered_tools
-from tracelake.operators.toolboxes import remote_tools
+from tracelake.operators.toolboxes import remote_tools, tool_servers
 from tracelake.operators.turns import chat_responses
 from tracelake.sources.schemas import BUSINESS_TABLES
 
@@ -119,7 +117,7 @@ def test_remote_calls_go_to_the_owning_server_exactly_once(spark, tmp_path):
         return Reply("done") if len(attempt.request["messages"]) > 2 else Reply(None, calls)
 
     responses = frame(spark, "rpc_responses", [listing(1, "a", "x", "down"), listing(2, "b", "x")])
-    toolbox = remote_tools(offered_tools(responses), lambda: send)
+    toolbox = remote_tools(offered_tools(responses), tool_servers(lambda: send))
     questions = spark.createDataFrame([(1, "go", START)], "id bigint, question string, ts timestamp_ntz")
     results = run_agent(questions, ["id"], offline_model(client), toolbox).where("role = 'tool'").orderBy("slot")
     assert [spec["function"]["name"] for spec in toolbox.specs] == ["x", "down"]
@@ -152,36 +150,6 @@ def test_a_planning_analyst_gets_its_skill_its_checklist_and_a_forced_answer(spa
     assert [row.content for row in results.collect()] == [*checklists[:2], "n\n1", checklists[2]]
 
 
-def test_database_tools_only_read_the_listed_tables(spark, odd):
-    session = spark.newSession()
-    queries = [
-        "DROP VIEW numbers",
-        f"SELECT * FROM parquet.`{odd.folder}/messages.parquet`",
-        "SELECT reflect('java.lang.System', 'lineSeparator')",
-        "SELECT 1 / (id - id) FROM numbers",
-        "SELECT sum(id) AS total FROM numbers;",
-    ]
-    calls = [*(call("execute_query_tool", query=query) for query in queries), call("preview_table", table="numbers")]
-    log = frame(session, "messages", [message(1, "assistant", None, *calls, call("get_database_context"))])
-    tools = DatabaseTools({"numbers": session.range(0, 100, 1, 1)}, shown_rows=2)
-    results = tools.run(tool_calls(log).withColumnRenamed("call_pos", "call_key"))
-    contents = [row.content for row in results.orderBy("call_key").collect()]
-    assert all(content.startswith("error:") for content in contents[:4])
-    assert contents[4:] == ["total\n4950", "id\n0\n1\n(more rows follow)", "numbers(id bigint): 100 rows"]
-
-
-@pytest.mark.parametrize("query", ["answer_database_questions"])
-def test_database_answers_hold_what_their_queries_give(data, query):
-    rows = data.result(query)
-    valid = [request_id for request_id, status, *_ in stream_chat_service(data.tables) if status != 422]
-    assert sorted(row.request_id for row in rows) == sorted(valid)
-    assert all(row.outcome == "answered" and row.steps <= 8 for row in rows)
-    assert any(row.failed_calls for row in rows) == bool(rows)
-    for text, answer in {(row.last_query, row.answer) for row in rows if row.last_query}:
-        expected = [" | ".join(map(str, row)) for row in data.duckdb.sql(text).fetchall()]
-        assert answer.split("\n")[2:] == expected[:SHOWN_ROWS] + ["(more rows follow)"] * (len(expected) > SHOWN_ROWS)
-
-
 def test_the_cumulative_tool_list_includes_unanswered_turns(spark):
     log = [
         message(1, "user"),

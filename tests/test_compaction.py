@@ -1,6 +1,5 @@
 """Compaction with other policies and summarisers, and with threads far longer than a page."""
 
-import re
 import zlib
 
 import pytest
@@ -48,12 +47,14 @@ def test_policies_that_cannot_shrink_a_history_are_refused(spark, threshold, kee
         compact_history(frame(spark, "messages", chat(2)), threshold=threshold, keep=keep)
 
 
-def test_parallel_chains_lose_no_fact(spark):
-    def all_facts(transcript: str) -> str:
-        return " ".join(re.findall(r"fact\d+", transcript))
+def test_a_lossy_summariser_gives_a_plain_fold_over_hundreds_of_compactions(spark, monkeypatch):
+    def checksum(transcript: str) -> str:
+        return str(zlib.crc32(transcript.encode()))
 
-    summaries = summarize_history(frame(spark, "messages", chat(110)), all_facts, chain_length=3)
-    expected = step_by_step.remember(chat(110), all_facts)[1]
+    monkeypatch.setattr(summarisers, "RELAY_LENGTH", 250)
+    summaries = summarize_history(frame(spark, "messages", chat(5000)), checksum)
+    expected = step_by_step.remember(chat(5000), checksum)[1]
+    assert len(expected) > 600
     assert_same_rows(summaries, [("t", compaction[0], compaction[-1]) for compaction in expected])
 
 

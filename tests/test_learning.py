@@ -50,10 +50,12 @@ def test_turns_that_hit_the_cap_get_higher_risks(sample):
     assert fmean((hit > other) + (hit == other) / 2 for hit in hits for other in others) >= 0.6
 
 
-def test_every_unrouted_question_gets_one_topic(sample):
-    rows = sample.result("cluster_unrouted_questions")
-    unrouted = f"SELECT completion_id FROM ({ATTACH_SKILLS_SQL}) WHERE status <> 'loaded' AND question IS NOT NULL"
-    assert_same_rows([(row.completion_id,) for row in rows], sample.duckdb.sql(unrouted).fetchall())
+@pytest.mark.parametrize("query", ["cluster_unrouted_questions"])
+def test_every_unrouted_question_gets_one_topic(data, query):
+    rows = data.result(query)
+    unrouted = f"SELECT completion_id FROM ({ATTACH_SKILLS_SQL}) WHERE status <> 'loaded'"
+    assert_same_rows([(row.completion_id,) for row in rows], data.duckdb.sql(unrouted).fetchall())
+    assert all(row.topic == 0 for row in rows if row.question is None)
     assert Counter(row.topic for row in rows) == {row.topic: row.topic_questions for row in rows}
 
 
@@ -65,6 +67,13 @@ def test_topics_follow_subjects_and_not_greetings(spark):
     assert_same_rows(topics, [("garage, parking", 10), ("lunch, menu", 10), ("", 1)])
 
 
+def test_no_telling_word_is_dropped_however_many_there_are(spark):
+    rows = [(f"subject{no}", False) for no in range(2500)] + [("staff list", True)] * 20_000 + [(None, False)]
+    questions = spark.createDataFrame(rows, "question string, is_routed boolean")
+    topics = cluster_unrouted_questions(questions, max_topics=4)
+    assert Counter((row.question is None, row.topic > 0) for row in topics.collect()) == {(0, 1): 2500, (1, 0): 1}
+
+
 def test_router_ignores_case_and_always_names_a_known_skill(spark):
     training = spark.createDataFrame([("count staff", "hr"), ("ขอ refund", "care")], "question string, skill string")
     questions = spark.createDataFrame([("STAFF?",), ("ขอ",), ("",), ("unseen",)], "question string")

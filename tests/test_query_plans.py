@@ -1,5 +1,7 @@
 """The shapes of the plans that keep the main queries cheap."""
 
+import re
+
 import pytest
 
 from tracelake.cli import query_functions
@@ -37,6 +39,20 @@ def test_one_shuffle_and_no_python(plan_of, name):
     assert not any(node in plan for node in ("Python", "Arrow", "CartesianProduct", "NestedLoop"))
 
 
+@pytest.mark.parametrize("name", ["label_steps", "run_outcomes", "chat_responses", "pair_tool_results"])
+def test_sliced_plans_still_shuffle_the_log_once(data_sets, capsys, name):
+    query_functions()[name](data_sets["endless"].spark, data_sets["sample"].folder).explain("formatted")
+    plan = capsys.readouterr().out
+    [shuffle] = re.findall(r"\) Exchange\n.*\nArguments: (.*)", plan)
+    assert "thread_id" in shuffle and "_slice_" in shuffle
+    assert not any(node in plan for node in ("Python", "Arrow", "CartesianProduct", "NestedLoop", "SortMergeJoin"))
+
+
+@pytest.mark.parametrize("name", ["explode_tool_calls", "run_tools", "decode_rpc", "tool_result_text"])
+def test_repeated_deliveries_are_dropped_without_sorting(plan_of, name):
+    assert "SortAggregate" not in plan_of(name)
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(status,active), EqualTo(department,Engineering)" in plan_of("employee_roster")
 

@@ -1,16 +1,20 @@
 """Reading other formats, ad hoc SQL, skill folders and the tables that jobs update."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, frame
 from tracelake.operators.database import QueryError, execute_query, preview_table
 from tracelake.operators.workforce import employee_details
+from tracelake.sources import stored
 from tracelake.sources.skill_folder import read_skill_folder, write_skill_folder
-from tracelake.sources.stored import UpsertTable
+from tracelake.sources.stored import BUCKET_BYTES_SETTING, AppendTable, UpsertTable
 from tracelake.sources.tables import Source, load_tables, read_table, read_tables
 
 
+def folders_read(rows) -> set[str]:
+    return {path.split("/")[-2] for path in rows.inputFiles()}
+
+
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
 def test_other_formats_and_names_give_the_same_rows(spark, odd, tmp_path, file_format):
     cases = read_table(spark, odd.folder, "service_cases")
@@ -48,15 +52,16 @@ def test_skill_files_stay_inside_their_folder(spark, tmp_path):
 
 
 def test_a_missing_skill_folder_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         read_skill_folder(spark, f"{tmp_path}/nowhere")
 
 
-def test_upserts_replace_groups_delete_keys_and_survive_retries(spark, tmp_path):
+def test_upserts_replace_groups_delete_keys_and_survive_retries(spark, tmp_path, monkeypatch):
     def rows(values: str):
         return spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value, deleted)")
 
-    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=2)
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 3)
+    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"])
     table.write(rows("('a', 1, false), ('a', 2, false), ('b', 3, false), (NULL, 4, false)"), 0)
     table.write(rows("('a', 5, false), (NULL, 6, false)"), 1)
     table.write(rows("('c', 0, false)"), 2)
@@ -68,4 +73,30 @@ def test_upserts_replace_groups_delete_keys_and_survive_retries(spark, tmp_path)
     assert table.next_batch() == 4
     assert_same_rows(table.read(), [("a", 5), (None, 6), ("d", 7)])
     assert_same_rows(table.read(before=2), [("a", 5), (None, 6), ("b", 3)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-00000002", "batch-00000003"}
+    assert folders_read(table.read()) == {"merged-00000000-00000002", "batch-00000003"}
+
+
+def test_appended_batches_are_merged_in_tiers_and_a_broken_merge_is_passed_over(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for batch_no in range(7):
+        assert table.next_batch() == batch_no
+        table.write(spark.range(batch_no, batch_no + 1), batch_no)
+    (tmp_path / "merged-00000006-00000006").mkdir()
+    assert folders_read(table.read()) == {"merged-00000000-00000003", "merged-00000004-00000005", "batch-00000006"}
+    assert_same_rows(table.read(), spark.range(7))
+
+
+def test_a_lookup_reads_only_the_files_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "5000")
+    table = UpsertTable(session, str(tmp_path), "id bigint, version int", ["id"])
+    for batch_no, step in enumerate((1, 2, 3, 5, 700)):
+        rows = session.range(0, 20_000, step).selectExpr("id", f"{batch_no} AS version", f"{step == 3} AS deleted")
+        table.write(rows, batch_no)
+
+    found = table.read_keys(session.createDataFrame([(1,), (2,), (3,), (15,), (2100,), (-1,)], "id bigint"))
+    assert_same_rows(found, [(1, 0), (2, 1), (15, 3), (2100, 4)])
+    assert len(folders_read(table.read_keys(session.range(1)))) == 2
+    assert len(folders_read(table.read())) > 40

@@ -10,7 +10,10 @@ from tests.odd_tables import START
 from tests.support import assert_same_rows, call, chat_request, frame, listing, message, write_tables
 from tracelake.cli import main
 from tracelake.offline import offline_model
+from tracelake.operators.agent import Toolbox
+from tracelake.operators.chat import ChatAgent
 from tracelake.operators.inference import Reply
+from tracelake.queries import threads as thread_queries
 from tracelake.sources.tables import read_stream
 from tracelake.streaming.chat_service import ChatService
 from tracelake.streaming.job import StreamJob
@@ -101,7 +104,7 @@ def test_the_chat_service_remembers_across_requests_and_restarts(spark, tmp_path
     log = [message(1, "user", "old"), message(2, "user", "q"), message(3, "tool", "x"), message(4, "assistant", "a")]
 
     def service() -> ChatService:
-        return ChatService(spark, str(tmp_path), offline_model(recall), frame(spark, "messages", log), 2)
+        return ChatService(spark, str(tmp_path), offline_model(recall), frame(spark, "messages", log))
 
     first = [chat_request(1, message="one", thread_id="t"), chat_request(2, message="boom"), chat_request(3)]
     deliver(service(), "chat_requests", first, crash=True)
@@ -110,13 +113,37 @@ def test_the_chat_service_remembers_across_requests_and_restarts(spark, tmp_path
     assert_same_rows(
         service().result().select("request_id", "http_status", "opened_thread", "reply", "history_size"),
         [
-            (1, 200, False, "q+a+one", 6),
+            (1, 200, False, "old+q+x+a+one", 6),
             (2, 502, True, None, 2),
             (3, 422, None, None, None),
-            (4, 200, False, "one+q+a++two", 8),
+            (4, 200, False, "old+q+x+a+one+old++two", 8),
             (5, 200, False, "boom+hi", 4),
-            (6, 200, False, "hi+boom+yo", 6),
+            (6, 200, False, "boom+hi+boom+yo", 6),
         ],
     )
-    roles = service().added_messages().where("thread_id = 'default'").select("pos", "role")
-    assert_same_rows(roles, enumerate(["system", "user", "user", "assistant", "user", "assistant"], start=1))
+    history = service().threads.read().where("thread_id = 'default'").first().history
+    assert [entry.role for entry in history] == ["user", "user", "assistant", "user", "assistant"]
+
+
+def test_the_ready_made_chat_service_shows_an_early_fact_in_every_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(thread_queries, "strict_echo", lambda attempt: Reply(str(attempt.request["messages"][:2])))
+    small_talk = [message(seq, "user" if seq % 2 else "assistant", "small talk") for seq in range(2, 200)]
+    requests = [chat_request(no, message="And?", thread_id="t") for no in range(12)]
+    write_tables(tmp_path, messages=[message(1, "user", "My desk is 417."), *small_talk], chat_requests=requests)
+    replies = thread_queries.stream_chat_service(spark, str(tmp_path)).collect()
+    assert ["[Summary] user: My desk is 417." in row.reply for row in replies] == [True] * 12
+
+
+def test_a_chat_turn_uses_notes_and_tools_and_reports_them(spark, tmp_path):
+    calls = [call("calculate", expression="6*7"), call("absent")]
+
+    def client(attempt):
+        said = [entry["content"] for entry in attempt.request["messages"]]
+        return Reply(None, calls) if len(said) == 2 else Reply(f"{said[0][-4:]}{said[3:]}")
+
+    notes = frame(spark, "memory_notes", [{"thread_id": "default", "note_seq": 1, "note": "Hi"}])
+    agent = ChatAgent(offline_model(client), Toolbox.of())
+    service = ChatService(spark, str(tmp_path), agent, frame(spark, "messages", []), notes)
+    deliver(service, "chat_requests", [chat_request(1, message="6*7?")])
+    exchanges = service.exchanges.read().select("reply", "tools_used", "opened_thread", "history_size")
+    assert_same_rows(exchanges, [("- Hi['42', 'error: unknown tool']", ["calculate", "absent"], True, 6)])

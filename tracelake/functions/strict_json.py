@@ -10,23 +10,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.plans.barriers import with_computed_once
+from tracelake.session import require_prepared
 
 # Parsed as the second entry of an array after the text. It lands there only if the text is exactly one value.
 _END_MARK = uuid.uuid4().hex
+# VARIANT keeps 38 digits, or 15 and the range of a double if there is an exponent. The second pattern skips strings.
+_LONG_NUMBER = r"[0-9.]{39}|[0-9.]{16}[eE]|[eE][+-]?[0-9]{3}"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_LONG_NUMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?![-0-9.]*?(?:{_LONG_NUMBER})){_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+)
 
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the VARIANT column `name`, which is null unless `text` is exactly one strict JSON value."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    value = F.when(complete, F.try_variant_get(name, "$[0]", "variant"))
-    return with_computed_once(rows, name, marked).withColumn(name, value)
+    require_prepared(rows.sparkSession)
+    return with_computed_once(rows, name, _with_end_mark(text)).withColumn(name, _before_end_mark(F.col(name)))
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the VARIANT column `name`, which is null unless `text` is exactly one strict JSON object."""
-    return with_json(rows, name, F.when(text.rlike(r"\A[ \t\r\n]*+\{"), text))
+    return with_json(rows, name, _if_object(text))
+
+
+def json_objects(texts: Column) -> Column:
+    """Like `with_json_object`, for each text of an array."""
+    return F.transform(F.transform(texts, lambda text: _with_end_mark(_if_object(text))), _before_end_mark)
+
+
+def protect_numbers(text: Column) -> Column:
+    """JSON text in which the numbers that VARIANT would round are marked strings. `exact_json` turns them back."""
+    protected = F.regexp_replace(text, _UP_TO_LONG_NUMBER, f'$1"{_END_MARK}$2"')
+    return F.when(text.rlike(_LONG_NUMBER), protected).otherwise(text)
+
+
+def is_protected_number(string: Column) -> Column:
+    """Whether a string stands for a number after `protect_numbers`."""
+    return string.startswith(_END_MARK)
+
+
+def exact_json(value: Column) -> Column:
+    """A VARIANT as JSON text, with protected numbers spelt as they were received."""
+    return F.regexp_replace(F.to_json(value), f'"{_END_MARK}([^"]*)"', "$1")
 
 
 def value_at(value: Column, path: str) -> Column:
@@ -41,6 +66,12 @@ def string_at(value: Column, path: str = "$") -> Column:
     return F.when(is_string, F.try_variant_get(value, path, "string"))
 
 
+def integer_at(value: Column, path: str) -> Column:
+    """The whole number of at most 64 bits at `path`; null if anything else is there."""
+    is_integer = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(value, path, "bigint"))
+
+
 def array_at(value: Column, path: str = "$") -> Column:
     """The array at `path` as VARIANT entries; null if anything else is there."""
     return F.try_variant_get(value, path, "array<variant>")
@@ -79,3 +110,16 @@ def is_written_as_integer(value: Column, object_text: Column, key: Column) -> Co
         .when(json_type(value) == "number", spelling.rlike("^-?[0-9]+$"))
         .otherwise(False)
     )
+
+
+def _if_object(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), text)
+
+
+def _with_end_mark(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def _before_end_mark(marked: Column) -> Column:
+    is_complete = F.try_variant_get(marked, "$[1]", "string") == _END_MARK
+    return F.when(is_complete, F.try_variant_get(marked, "$[0]", "variant"))

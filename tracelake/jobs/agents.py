@@ -2,21 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import QUERY_TOOL, is_question
-from tracelake.operators import agent, skills, todos
+from tracelake.operators import agent, registry, skills, todos
+from tracelake.operators.chat import MEMORY_SCHEMA, ChatAgent, first_memories, serve_threads
 from tracelake.operators.database_tools import ANALYST_PROMPT, DatabaseTools
 from tracelake.operators.inference import Model
 from tracelake.operators.local_tools import BUILT_IN_TOOLS, Tool
-from tracelake.operators.threads import parse_requests
-from tracelake.operators.toolboxes import CLOSING_PROMPT, PLAN_RULES, with_plan_tools
-from tracelake.operators.turns import MAX_STEPS, turn_facts
+from tracelake.operators.memory import system_prompts
+from tracelake.operators.summarisers import Summariser
+from tracelake.operators.threads import parse_requests, request_block
+from tracelake.operators.toolboxes import CLOSING_PROMPT, PLAN_RULES, remote_tools, with_plan_tools
+from tracelake.operators.turns import ANSWERED, MAX_STEPS, turn_facts
+from tracelake.plans.joins import lookup
 from tracelake.session import checkpoint, run_together
 from tracelake.sources.skill_folder import read_skill_folder
-from tracelake.sources.tables import Source, load_tables, publish
-
+from tracelake.sources.stored import AppendTable, UpsertTable
+from tracelake.sources.tables import Source, publish
+
+# The outcome of a run that ends with a reply, but without a query or report that worked.
+UNSUPPORTED = "unsupported"
+FOLLOW_UP_SCHEMA = (
+    "request_id bigint, thread_id string, outcome string, answer string, result_rows bigint, tools_used string, "
+    "context_messages bigint, context_chars bigint, had_summary boolean, compacted boolean, history_size bigint, "
+    "result_id string"
+)
 TURN_KEY = ["thread_id", "turn_no"]
 
 
@@ -76,26 +88,22 @@ def answer_database_questions(
     max_steps: int | None = None,
     skill_folder: str | None = None,
     plan: bool = False,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """Answer every valid chat request from the business tables, with a model that writes and repairs the queries.
 
     With `skill_folder`, the model first picks a skill for its prompt. With `plan`, it also gets the plan tools,
-    thirty steps instead of eight, and a last request that forces an answer at the cap.
+    thirty steps instead of eight, and a last request that forces an answer at the cap. `requests` replaces the
+    source's own.
 
-    Conversations go to `target`/conversations and invalid requests to `target`/quarantine. Returns per request its
-    question, the last query sent, the run's counts and outcome, and the answer.
+    Conversations go to `target`/conversations, all rows of all results to `target`/results and invalid requests to
+    `target`/quarantine. Returns per request its question, the last query sent, the id and size of the last result
+    that a query or report gave, the run's counts and outcome, and the answer. An answer without any such result
+    has the outcome 'unsupported'.
     """
-    requests = checkpoint(parse_requests(source.read(spark, "chat_requests")))
-    database, _ = run_together(
-        spark,
-        [
-            lambda: DatabaseTools(load_tables(spark, source)),
-            lambda: publish(requests.where(F.col("reason").isNotNull()), f"{target}/quarantine"),
-        ],
-    )
-    valid = requests.where(F.col("reason").isNull())
-    questions = valid.select("request_id", F.col("message").alias("question"), F.col("received_at").alias("ts"))
-    toolbox, prompt, closing_prompt = database.toolbox, system_prompt, None
+    questions = _as_questions(_valid_requests(spark, source, target, requests))
+    toolbox = DatabaseTools(spark, source.analyst_tables, f"{target}/results").toolbox
+    prompt, closing_prompt = system_prompt, None
     if plan:
         toolbox, prompt, closing_prompt = with_plan_tools(toolbox), f"{prompt}\n\n{PLAN_RULES}", CLOSING_PROMPT
     if skill_folder:
@@ -104,12 +112,135 @@ def answer_database_questions(
     max_steps = max_steps or (todos.MAX_PLAN_STEPS if plan else MAX_STEPS)
     runs = agent.run_agent(questions, ["request_id"], model, toolbox, max_steps, prompt, closing_prompt)
 
+    def last(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.struct("step", "slot")))
+
     query_call = F.try_element_at(F.filter("tool_calls", lambda call: call["name"] == QUERY_TOOL), F.lit(-1))
-    query = F.get_json_object(query_call["arguments"], "$.query")
-    return agent.run_summaries(
+    summaries = agent.run_summaries(
         publish(runs, f"{target}/conversations"),
         ["request_id"],
         max_steps,
-        F.max(F.when(is_question(), F.col("content"))).alias("question"),
-        F.max_by(query, F.when(query.isNotNull(), F.col("step"))).alias("last_query"),
+        F.max(F.when(is_question() & (F.col("step") == 0), F.col("content"))).alias("question"),
+        last(F.get_json_object(query_call["arguments"], "$.query")).alias("last_query"),
+        *(last(F.col(name)).alias(name) for name in ("result_id", "result_rows")),
+    )
+    return summaries.withColumn("outcome", _outcome_by_evidence())
+
+
+def answer_follow_up_questions(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    model: Model,
+    toolbox: agent.Toolbox | None = None,
+    summarize: Summariser | None = None,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """Continue each thread with its waiting chat requests, in order, and return all responses so far.
+
+    At every step the model gets all of the thread's notes, its summary and the rest of its history, which is compacted
+    after answers. The tools are by default those of `answer_database_questions`, with the same outcomes. A thread
+    starts from the message log; after that its memory is in `target`/memory, and a later run goes on from there. Each
+    request gets one row in `target`/responses, once, or goes to `target`/quarantine if it is invalid.
+    """
+    toolbox = toolbox or DatabaseTools(spark, source.analyst_tables, f"{target}/results").toolbox
+    analyst = ChatAgent(model, toolbox, summarize)
+    responses = AppendTable(spark, f"{target}/responses", FOLLOW_UP_SCHEMA, [request_block()])
+    memory, run_no = UpsertTable(spark, f"{target}/memory", MEMORY_SCHEMA, ["thread_id"]), responses.next_batch()
+    valid = _valid_requests(spark, source, target, requests)
+    waiting = checkpoint(valid.join(responses.read_matching(valid, ["request_id"]), "request_id", "anti"))
+
+    stored = memory.read_keys(waiting, before=run_no)
+    unknown = waiting.select("thread_id").distinct().join(stored, "thread_id", "anti")
+    messages = source.read(spark, "messages")
+    logged = checkpoint(lookup(messages, unknown, ["thread_id"], ["seq"], "semi").select(*messages.columns))
+    prompts = system_prompts(source.read(spark, "memory_notes"), analyst.system_prompt)
+    memories = stored.unionByName(first_memories(logged, analyst)).join(prompts, "thread_id", "full")
+
+    turns, memories = serve_threads(waiting, memories, analyst)
+    if "result_id" in toolbox.details:
+        turns = turns.withColumn("outcome", _outcome_by_evidence())
+    memory.write(memories, run_no)
+    responses.write(turns.withColumn("tools_used", F.array_join("tools_used", ",")), run_no)
+    return responses.read()
+
+
+def run_skill_agents(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    skill_folder: str,
+    model: Model,
+    servers: Model,
+    max_steps: int = MAX_STEPS,
+    questions: DataFrame | None = None,
+    keys: Sequence[str] = ("request_id",),
+) -> DataFrame:
+    """Have the model choose a skill for each question, then answer it with that skill and the servers' tools.
+
+    `questions` has `question`, `ts` and the non-null `keys`, of which the first is unique; by default they are the
+    source's valid chat requests. Without a known skill, a run goes on with the base prompt. Conversations go to
+    `target`/conversations and one row per run, with its skill, counts, servers and answer, to `target`/answers.
+    """
+    catalog = checkpoint(skills.skill_catalog(read_skill_folder(spark, skill_folder)))
+    toolbox = _registry_tools(spark, source, servers)
+    questions = _as_questions(_valid_requests(spark, source, target)) if questions is None else questions
+    routed = skills.choose_skills(questions, catalog, model, key=keys[0])
+    runs = agent.run_agent(routed, keys, model, toolbox, max_steps, F.col("system_prompt"))
+    summaries = agent.run_summaries(
+        publish(runs, f"{target}/conversations"),
+        keys,
+        max_steps,
+        F.array_join(F.sort_array(F.collect_set("server")), ",").alias("servers"),
+        F.sum(F.length("content")).alias("conversation_chars"),
     )
+    chosen = routed.select(*keys, F.when(F.col("status") == "loaded", F.col("route")).alias("skill"))
+    reported = "steps", "calls", "failed_calls", "servers", "conversation_chars", "outcome", "answer"
+    return publish(chosen.join(summaries.select(*keys, *reported), list(keys)), f"{target}/answers")
+
+
+def run_planning_agents(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    model: Model,
+    servers: Model,
+    system_prompt: str = PLAN_RULES,
+    closing_prompt: str = CLOSING_PROMPT,
+    max_steps: int = todos.MAX_PLAN_STEPS,
+    questions: DataFrame | None = None,
+    key: str = "request_id",
+) -> DataFrame:
+    """Run an agent that keeps a checklist and uses the servers' tools, and force a summary at the step cap.
+
+    `questions` has `question`, `ts` and a unique `key`; by default they are the source's valid chat requests. Each
+    run's final plan goes to `target`/plans. Its messages, numbered in `pos` and with their tool calls, go to
+    `target`/conversations and are returned.
+    """
+    toolbox = with_plan_tools(_registry_tools(spark, source, servers))
+    questions = _as_questions(_valid_requests(spark, source, target)) if questions is None else questions
+    runs = agent.run_agent(questions, [key], model, toolbox, max_steps, system_prompt, closing_prompt)
+    pos = F.row_number().over(Window.partitionBy(key).orderBy("step", "slot")).cast("long")
+    conversations = publish(runs.withColumn("pos", pos), f"{target}/conversations")
+    as_log = conversations.selectExpr(f"{key} AS thread_id", "pos AS seq", "NULL AS ts", "role", "tool_calls")
+    plans = todos.replay_todos(todos.plan_events(todos.plan_calls(as_log)))
+    publish(plans.withColumnRenamed("run_id", key), f"{target}/plans")
+    return conversations
+
+
+def _valid_requests(spark: SparkSession, source: Source, target: str, requests: DataFrame | None = None) -> DataFrame:
+    parsed = checkpoint(parse_requests(source.read(spark, "chat_requests") if requests is None else requests))
+    publish(parsed.where(F.col("reason").isNotNull()), f"{target}/quarantine")
+    return parsed.where(F.col("reason").isNull()).drop("body", "reason")
+
+
+def _as_questions(requests: DataFrame) -> DataFrame:
+    return requests.withColumnsRenamed({"message": "question", "received_at": "ts"})
+
+
+def _registry_tools(spark: SparkSession, source: Source, servers: Model) -> agent.Toolbox:
+    return remote_tools(registry.offered_tools(source.read(spark, "rpc_responses")), servers, check_arguments=False)
+
+
+def _outcome_by_evidence() -> Column:
+    return F.when((F.col("outcome") == ANSWERED) & F.isnull("result_id"), UNSUPPORTED).otherwise(F.col("outcome"))

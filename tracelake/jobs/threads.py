@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.functions.times import hour_start
 from tracelake.operators import threads
 from tracelake.operators.memory import SYSTEM_PROMPT
 from tracelake.plans.slices import Slices
@@ -43,7 +44,8 @@ def merge_messages(spark: SparkSession, source: Source, target: str) -> DataFram
     """
     stored = UpsertTable(spark, f"{target}/threads", threads.VERSION_SCHEMA, threads.VERSION_KEY)
     if not stored.has_batch(0):
-        stored.write(threads.merge_versions(threads.as_versions(source.read(spark, "messages"), is_update=False)), 0)
+        logged = threads.as_versions(source.read(spark, "messages"), is_update=False)
+        stored.write(threads.merge_sparse_versions(logged), 0)
     updates = threads.as_versions(source.read(spark, "message_updates"), is_update=True)
     touched = stored.read_keys(updates)
     stored.write(threads.merge_versions(touched.unionByName(updates)), stored.next_batch())
@@ -75,16 +77,18 @@ def upsert_thread_summaries(spark: SparkSession, increments: Sequence[str], targ
     """Fold loads of the message log, given as Parquet paths, into one row per thread in `target`/summaries.
 
     A ledger of the messages counted so far makes late rows, repeated rows and repeated loads harmless. It is
-    written last, so a load counts as done only when both tables have it.
+    written last, so a load counts as done only when both tables have it. A repeat has the time of its original, so
+    the ledger is stored by hour, and a load reads only the hours that it touches.
     """
     summaries = UpsertTable(spark, f"{target}/summaries", threads.SUMMARY_SCHEMA, ["thread_id"])
-    ledger = AppendTable(spark, f"{target}/ledger", "thread_id string, seq bigint")
+    ledger = AppendTable(spark, f"{target}/ledger", "thread_id string, seq bigint, hour timestamp_ntz", ["hour"])
     for increment in increments:
         load_no = ledger.next_batch()
-        rows = threads.as_summaries(read_increment(spark, increment, "messages")).withColumn("seq", F.col("last_seq"))
-        counted = ledger.read_matching(rows, ["thread_id"])
-        new = checkpoint(rows.dropDuplicates(threads.MESSAGE_KEY).join(counted, threads.MESSAGE_KEY, "anti"))
+        rows = threads.as_summaries(read_increment(spark, increment, "messages"))
+        rows = rows.withColumns({"seq": F.col("last_seq"), "hour": hour_start(F.col("last_ts"))})
+        counted = ledger.read_matching(rows, threads.MESSAGE_KEY, before=load_no)
+        new = checkpoint(rows.distinct().join(counted, threads.MESSAGE_KEY, "anti"))
         earlier = summaries.read_keys(new, before=load_no)
-        summaries.write(threads.merge_summaries(earlier.unionByName(new.drop("seq"))), load_no)
+        summaries.write(threads.merge_summaries(earlier.unionByName(new.drop("seq", "hour"))), load_no)
         ledger.write(new, load_no)
     return summaries.read(before=ledger.next_batch()).drop("last_reply_seq")

@@ -2,81 +2,92 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.learning.words import words
+from tracelake.functions.text import collect_in_order
+from tracelake.learning.words import WORD_FEATURES, words
 from tracelake.operators.database import first_rows
-from tracelake.session import checkpoint
+from tracelake.plans.joins import lookup
+from tracelake.session import checkpoint, materialize
 
 MAX_TOPICS = 48
-VOCABULARY_SIZE = 2000
 TERMS_PER_TOPIC = 6
 CLUSTERING_ITERATIONS = 10
+FEATURES_PER_WORD = 64
 # How many standard deviations a word must lean toward unrouted questions to count as a topic word.
 MIN_EXCESS = 2.0
 # Clusters are one topic if their word distributions overlap this much, by the Bhattacharyya coefficient.
 SAME_TOPIC_OVERLAP = 0.5
 NO_TOPIC = 0
+_NO_CLUSTER = -1
 
 
 def cluster_unrouted_questions(questions: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 0) -> DataFrame:
     """Give every unrouted question a `topic`, with that topic's size and most telling terms.
 
     `questions` has the column `question` and the flag `is_routed`. Routed questions serve as contrast: greetings
-    and filler occur in both groups alike, so only words that lean toward the unrouted ones count. Spherical k-means
-    finds many small clusters, and those that use the same words are merged, so the data decides the number of
-    topics. They are numbered from 1, largest first; questions with no telling word get topic 0.
+    and filler occur in both groups alike, so only words that lean toward the unrouted ones count, however many those
+    are. Spherical k-means on their hashes finds `max_topics` small clusters, and those that use the same words are
+    merged; raise `max_topics` if no two are. Topics are numbered from 1, largest first. Questions that are null or
+    have no telling word get topic 0.
     """
     kept = questions.drop("is_routed").columns
-    questions = checkpoint(questions.withColumn("words", words(F.col("question"))))
-    vocabulary = _topic_words(questions)
-    terms = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary)))
-    unrouted = questions.where(~F.col("is_routed")).select(*kept, terms.alias("terms"))
-    has_terms = F.array_size("terms") > 0
+    added = {"words": words(F.col("question")), "row_no": F.monotonically_increasing_id()}
+    questions = materialize(questions.withColumns(added))
+    unrouted, vocabulary = questions.where(~F.col("is_routed")), materialize(_topic_words(questions))
+    terms = lookup(unrouted.selectExpr("row_no", "explode(words) AS word"), vocabulary, ["word"], ["row_no"], "semi")
+    bags = terms.groupBy("row_no").agg(F.sort_array(F.collect_list("word")).alias("terms"))
 
-    named = unrouted.where(~has_terms).withColumn("topic_terms", F.lit(""))
-    if vocabulary:
-        named = checkpoint(named.unionByName(_name_topics(unrouted.where(has_terms), vocabulary, max_topics, seed)))
-    sizes = named.groupBy("topic_terms").agg(F.count("*").alias("topic_questions"))
-    is_unnamed = F.col("topic_terms") == ""
-    ranked = first_rows(sizes, max_topics + 1, [is_unnamed, F.desc("topic_questions"), "topic_terms"], "rank")
+    clustered = materialize(_clustered(bags, vocabulary.count(), max_topics, seed))
+    assigned = unrouted.join(clustered, "row_no", "left").fillna(_NO_CLUSTER, ["cluster"])
+    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("topic_questions"))
+    named = sizes.join(_names(clustered), "cluster", "left").fillna("", ["topic_terms"])
+    is_unnamed = F.col("cluster") == _NO_CLUSTER
+    ranked = first_rows(named, max_topics + 1, [is_unnamed, F.desc("topic_questions"), "topic_terms"], "rank")
     topic = F.when(is_unnamed, NO_TOPIC).otherwise(F.col("rank")).alias("topic")
-    return named.join(F.broadcast(ranked), "topic_terms").select(*kept, topic, "topic_questions", "topic_terms")
+    return assigned.join(F.broadcast(ranked), "cluster").select(*kept, topic, "topic_questions", "topic_terms")
 
 
-def _topic_words(questions: DataFrame) -> list[str]:
-    """The words that occur in unrouted questions most clearly above chance."""
+def _topic_words(questions: DataFrame) -> DataFrame:
+    """Every word that occurs in unrouted questions clearly above chance."""
     total, unrouted = questions.agg(F.count("*"), F.count_if(~F.col("is_routed"))).first()
     # With no routed questions to contrast with, the commonest words win.
     chance = unrouted / total if 0 < unrouted < total else 0.5
     excess = (F.count_if(~F.col("is_routed")) - chance * F.count("*")) / F.sqrt(F.count("*") * chance * (1 - chance))
     scores = questions.select(F.explode("words").alias("word"), "is_routed").groupBy("word").agg(excess.alias("excess"))
-    best = scores.where(F.col("excess") >= MIN_EXCESS).orderBy(F.desc("excess"), "word")
-    return [row.word for row in best.take(VOCABULARY_SIZE)]
+    return scores.where(F.col("excess") >= MIN_EXCESS).select("word")
 
 
-def _name_topics(questions: DataFrame, vocabulary: list[str], max_topics: int, seed: int) -> DataFrame:
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+def _clustered(bags: DataFrame, n_words: int, max_topics: int, seed: int) -> DataFrame:
+    """Add the merged `cluster` of each row's `terms`."""
+    if not n_words:
+        return bags.withColumn("cluster", F.lit(_NO_CLUSTER))
+    n_features = min(WORD_FEATURES, FEATURES_PER_WORD * n_words)
+    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
     learner = KMeans(k=max_topics, seed=seed, maxIter=CLUSTERING_ITERATIONS, distanceMeasure="cosine")
-    model = learner.setWeightCol("count").fit(vectors.transform(checkpoint(questions.groupBy("terms").count())))
-    names = [
-        ", ".join(vocabulary[i] for i in (-weights).argsort(kind="stable")[:TERMS_PER_TOPIC] if weights[i] > 0)
-        for weights in _merge_similar(np.array(model.clusterCenters()))
-    ]
-    assigned = model.transform(vectors.transform(questions))
-    return assigned.select(*questions.columns, F.lit(names)[F.col("prediction")].alias("topic_terms"))
+    model = learner.setWeightCol("count").fit(vectors.transform(checkpoint(bags.groupBy("terms").count())))
+    merged = F.lit(_merge_similar(np.array(model.clusterCenters())).tolist())[F.col("prediction")]
+    return model.transform(vectors.transform(bags)).select(*bags.columns, merged.alias("cluster"))
+
+
+def _names(clustered: DataFrame) -> DataFrame:
+    """Each cluster's commonest terms."""
+    counts = clustered.select("cluster", F.explode("terms").alias("word")).groupBy("cluster", "word").count()
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("count"), "word"))
+    best = counts.withColumn("place", place).where(F.col("place") <= TERMS_PER_TOPIC)
+    return best.groupBy("cluster").agg(F.array_join(collect_in_order(best.word, "place"), ", ").alias("topic_terms"))
 
 
 def _merge_similar(centres: np.ndarray) -> np.ndarray:
-    """For each cluster centre, the summed word weights of the topic that it ends up in."""
-    topic_of, weights = np.arange(len(centres)), centres.copy()
+    """For each cluster centre, the number of a cluster that stands for the topic that it ends up in."""
+    topic_of, weights = np.arange(len(centres)), centres[:, centres.any(axis=0)]
     while True:
         roots = np.sqrt(weights / weights.sum(axis=1, keepdims=True))
         overlap = (roots @ roots.T) * (topic_of[:, None] != topic_of)
         a, b = np.unravel_index(overlap.argmax(), overlap.shape)
         if overlap[a, b] < SAME_TOPIC_OVERLAP:
-            return weights
+            return topic_of
         members = np.isin(topic_of, topic_of[[a, b]])
         topic_of[members], weights[members] = topic_of[a], weights[a] + weights[b]

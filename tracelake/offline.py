@@ -1,27 +1,15 @@
-"""Rule-based stand-ins for a language model, for dry runs of the jobs without an endpoint or its cost.
+"""Stand-ins for a language model and for tool servers, for dry runs of the jobs without an endpoint or its cost.
 
-They are not language models. Each follows a fixed rule that takes a job down its real paths, failures included.
+They are not language models. Each repeats its input or plays back a recording, which takes a job down its real paths.
 """
 
 import json
-import re
 
-from tracelake.functions.messages import ERROR_PREFIX, QUERY_TOOL, SCHEMA_TOOL
 from tracelake.functions.text import WHITE_SPACE
 from tracelake.operators.inference import Call, Client, Model, Reply
 from tracelake.operators.summarisers import SUMMARY_LABEL
 
 ECHO_CHARS = 200
-BYTES_PER_TOKEN = 3
-
-# Words that point to a table, and the columns that a question can ask to be grouped by.
-TABLE_WORDS = {
-    "projects": {"project", "projects"},
-    "employee_records": {"review", "reviews", "training", "skill", "skills", "certification", "education"},
-    "service_cases": {"case", "cases", "complaint", "complaints", "customer", "customers"},
-    "employees": {"employee", "employees", "staff", "headcount", "hires", "department", "position"},
-}
-GROUPING_COLUMNS = ("department", "position", "category", "status", "kind")
 
 
 def offline_model(client: Client, **settings) -> Model:
@@ -50,49 +38,24 @@ def strict_echo(call: Call) -> Reply:
     return echo(call)
 
 
-def extractive_summary(call: Call) -> Reply:
-    """Fill the token budget with the transcript's sentences: figures first, then questions, the newest first."""
-    parts = re.split(r"(?<=[.?!]) +|\n+", _last_text(call).removeprefix(SUMMARY_LABEL))
-    sentences = list(dict.fromkeys(filter(None, map(str.strip, parts))))
-    ranked = sorted(reversed(sentences), key=lambda text: (not re.search(r"\d", text), not text.startswith("user:")))
-    budget = room = call.request["max_tokens"]
-    chosen = set()
-    for sentence in ranked:
-        tokens = max(len(sentence.encode()) // BYTES_PER_TOKEN, len(sentence.split())) + 1
-        if tokens <= room:
-            chosen.add(sentence)
-            room -= tokens
-    summary = " ".join(sentence for sentence in sentences if sentence in chosen)
-    return Reply(summary or "".join(ranked[:1])[: budget // 2])
-
-
-def keyword_analyst(call: Call) -> Reply:
-    """Fetch the schema, count the rows of the table that the question hints at, and repair a failed query."""
-    question = call.request["messages"][1]["content"]
-    results = [message["content"] for message in call.request["messages"] if message["role"] == "tool"]
-    if not results:
-        return _call_tool(call, SCHEMA_TOOL)
-    if len(results) > 1 and not results[-1].startswith(ERROR_PREFIX):
-        return Reply(f"The database shows:\n{results[-1]}")
-
-    words = set(re.findall(r"[a-z]+", question.lower()))
-    listed = re.findall(r"^(\w+)\(", results[0], re.MULTILINE)
-    table = next((name for name, hints in TABLE_WORDS.items() if name in listed and words & hints), None)
-    if table is None:
-        return Reply(f"No table fits this question. The database has: {', '.join(listed)}.")
-    queries = [f"SELECT count(*) AS n FROM {table}"]
-    if column := next((name for name in GROUPING_COLUMNS if name in words), None):
-        sources = table, f"{table} JOIN employees USING (employee_id)"
-        ranking = "GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST"
-        queries[:0] = [f"SELECT {column}, count(*) AS n FROM {rows} {ranking}" for rows in sources]
-    untried = queries[len(results) - 1 :]
-    return _call_tool(call, QUERY_TOOL, query=untried[0]) if untried else Reply(f"No query worked: {results[-1]}")
+def start_and_end(call: Call) -> Reply:
+    """In place of a summary, repeat both ends of a transcript in as many bytes as tokens are allowed."""
+    text, half = _last_text(call).removeprefix(SUMMARY_LABEL).encode(), (call.request["max_tokens"] - 1) // 2
+    kept = text if len(text) <= 2 * half else text[:half] + b" " + text[-half:]
+    return Reply(kept.decode(errors="ignore"))
 
 
-def _last_text(call: Call) -> str:
-    return call.request["messages"][-1]["content"] or ""
+def recorded_reply(call: Call) -> Reply | None:
+    """Say what the model said when the run was recorded, or nothing once the recording is over."""
+    return call.recorded and Reply(call.recorded["content"], call.recorded.get("tool_calls") or ())
+
 
+def recorded_result(call: Call) -> Reply:
+    """Answer as a tool server with the result that was recorded, or fail if none was."""
+    if call.recorded is None:
+        raise TimeoutError("no response")
+    return Reply(json.dumps({"result": {"content": [{"type": "text", "text": call.recorded}]}}))
 
-def _call_tool(call: Call, name: str, **arguments: str) -> Reply:
-    call_id = f"call_{len(call.request['messages'])}"
-    return Reply(None, [{"id": call_id, "name": name, "arguments": json.dumps(arguments)}])
+
+def _last_text(call: Call) -> str:
+    return call.request["messages"][-1]["content"] or ""

@@ -5,7 +5,8 @@ system prompt and the question, and each later step a reply in slot 0 followed b
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -13,27 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import arguments_text, call_count, is_answer, is_question, is_result, is_step
-from tracelake.functions.text import collect_in_order
-from tracelake.operators.inference import Model, chat_message, complete, request_json, spread
+from tracelake.functions.text import collect_in_order, or_empty
+from tracelake.operators.inference import NO_REPLY, Model, chat_message, complete, request_json, spread
 from tracelake.operators.local_tools import BUILT_IN_TOOLS, Tool, run_tools
 from tracelake.operators.turns import dialogue, outcome_of, thread_slices, turn_is_open, with_steps
-from tracelake.session import materialize
+from tracelake.session import materialize, materialized
 
 AGENT_PROMPT = "You are an assistant with tools. Call them when you need them, then answer."
 MAX_LOCAL_STEPS = 6
 # The role of the row that ends a run whose model could not be reached. It is not a message.
 FAILURE_ROLE = "failure"
+MODEL_FAILED = "model_failed"
 
 
 @dataclass(frozen=True)
 class Toolbox:
     """The `specs` that a model is offered, and a function that adds `status` and `content` to a table of calls.
 
-    Calls have a unique `call_key`, `name`, `arguments`, `ts`, `call_pos` and, in `messages`, their conversation.
+    Calls have a unique `call_key`, `name`, `arguments` and `ts`; those of `run_agent` also `call_pos` and, in
+    `messages`, their conversation. `details` gives the types of any further columns that `run` adds. A toolbox is
+    `repeatable` if results follow from a call's name and declared arguments alone, so that equal calls may share one.
     """
 
     specs: Sequence[Mapping[str, Any]]
     run: Callable[[DataFrame], DataFrame]
+    details: Mapping[str, str] = field(default_factory=dict)
+    repeatable: bool = False
 
     @classmethod
     def of(cls, tools: Sequence[Tool] = BUILT_IN_TOOLS) -> "Toolbox":
@@ -89,41 +95,50 @@ def run_agent(
 
     All open conversations advance together, one step per Spark job. Every step is written out, so a lost executor
     repeats only the calls of its own running tasks. With a `closing_prompt`, runs that reach the cap are asked once
-    more, without tools, to force an answer.
+    more, without tools, to force an answer. Rows may bring a `recording` for the model and the tools to play back.
+    Results have their call's `name`, its `status` and the toolbox's details.
     """
+    carried = ["ts", "recording"] if "recording" in questions.columns else ["ts"]
+    noted = {"name": "string", "status": "string", **toolbox.details}
+    unnoted = {name: F.lit(None).cast(data_type) for name, data_type in noted.items()}
+    reply, has_replied = _reply(F.col("tool_calls")), ~F.col("error").eqNullSafe(NO_REPLY)
 
     def ask(runs: DataFrame, step: int, specs: Sequence[Mapping[str, Any]]) -> DataFrame:
-        request = request_json(model.name, F.col("messages"), specs)
-        return materialize(complete(spread(runs, *keys), model, _key_of_step(keys, step), request))
+        recorded = F.get("recording", step - 1) if "recording" in carried else None
+        replies = complete(spread(runs, *keys), model, _key_of_step(keys, step), request, specs, recorded)
+        return stored.enter_context(materialized(replies))
 
+    request = request_json(model.name, F.col("messages"))
     opening = F.array(chat_message("system", system_prompt), chat_message("user", F.col("question")))
-    runs = questions.select(*keys, "ts", opening.alias("messages"))
-    parts = [_entries(runs.select(*keys, F.posexplode("messages")), keys, 0, F.col("pos"), F.col("col"))]
-
-    for step in range(1, max_steps + 1):
-        replies = ask(runs, step, toolbox.specs)
-        parts.append(_entries(replies, keys, step, F.lit(0), _reply()))
-        calling = replies.where(call_count() > 0).withColumn("messages", F.array_append("messages", _reply()))
-        if calling.isEmpty():
-            return reduce(DataFrame.unionByName, parts)
-        served = toolbox.run(_calls(calling, keys, step))
-        results = materialize(served.select(*keys, "call_pos", "call_id", "status", "content"))
-        parts.append(_entries(results, keys, step, F.col("call_pos") + 1, _tool_message(), F.col("status")))
-        runs = _with_results(calling, results, keys)
-
-    if closing_prompt is not None:
-        closing = chat_message("user", closing_prompt)
-        replies = ask(runs.withColumn("messages", F.array_append("messages", closing)), max_steps + 1, ())
-        parts.append(_entries(replies, keys, max_steps + 1, F.lit(0), closing))
-        parts.append(_entries(replies, keys, max_steps + 1, F.lit(1), _reply()))
-    return reduce(DataFrame.unionByName, parts)
+    runs, parts = questions.select(*keys, *carried, opening.alias("messages")), []
+    with ExitStack() as stored:
+        for step in range(1, max_steps + 1):
+            replies = ask(runs, step, toolbox.specs)
+            if step == 1:
+                openings = replies.select(*keys, F.posexplode("messages"))
+                parts.append(_entries(openings, keys, 0, F.col("pos"), F.col("col")).withColumns(unnoted))
+            parts.append(_entries(replies.where(has_replied), keys, step, F.lit(0), reply))
+            calling = replies.where(call_count() > 0).withColumn("messages", F.array_append("messages", reply))
+            if calling.isEmpty():
+                break
+            served = toolbox.run(_calls(calling, keys, step)).select(*keys, "call_pos", "call_id", "content", *noted)
+            results = stored.enter_context(materialized(served))
+            parts.append(_entries(results, keys, step, F.col("call_pos") + 1, _tool_message(), *noted))
+            runs = _with_results(calling.select(*keys, *carried, "messages"), results, keys)
+        else:
+            if closing_prompt is not None:
+                closing = chat_message("user", closing_prompt)
+                replies = ask(runs.withColumn("messages", F.array_append("messages", closing)), max_steps + 1, ())
+                parts.append(_entries(replies, keys, max_steps + 1, F.lit(0), closing))
+                parts.append(_entries(replies.where(has_replied), keys, max_steps + 1, F.lit(1), _reply(None)))
+        return materialize(reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts))
 
 
 def run_summaries(conversations: DataFrame, keys: Sequence[str], max_steps: int, *aggregates: Column) -> DataFrame:
     """Per run: any further `aggregates`, its steps, calls, failed calls and messages, its ending and its answer."""
     is_failure = F.col("role") == FAILURE_ROLE
     steps, answered = F.count_if(is_step()), F.bool_or(is_answer())
-    outcome = F.when(F.bool_or(is_failure), "model_failed").when(answered & (steps > max_steps), "forced_answer")
+    outcome = F.when(F.bool_or(is_failure), MODEL_FAILED).when(answered & (steps > max_steps), "forced_answer")
     return conversations.groupBy(*keys).agg(
         *aggregates,
         steps.alias("steps"),
@@ -135,42 +150,40 @@ def run_summaries(conversations: DataFrame, keys: Sequence[str], max_steps: int,
     )
 
 
-def _entries(
-    rows: DataFrame, keys: Sequence[str], step: int, slot: Column, message: Column, status: Column | None = None
-) -> DataFrame:
+def _entries(rows: DataFrame, keys: Sequence[str], step: int, slot: Column, message: Column, *noted: str) -> DataFrame:
     place = F.lit(step).cast("long").alias("step"), slot.alias("slot")
-    placed = rows.select(*keys, *place, message.alias("message"), F.lit(status).cast("string").alias("status"))
-    return placed.select(*keys, "step", "slot", "message.*", "status")
+    placed = rows.select(*keys, *place, message.alias("message"), *noted)
+    return placed.select(*keys, "step", "slot", "message.*", *noted)
 
 
 def _calls(replies: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
-    calls = replies.select(*keys, "ts", "messages", F.posexplode("tool_calls").alias("call_pos", "call"))
     fields = {
         "call_key": _key_of_step([*keys, "call_pos"], step),
         "call_id": F.col("call.id"),
         "name": F.col("call.name"),
         "arguments": arguments_text(F.col("call.arguments")),
     }
-    return calls.withColumns(fields).drop("call")
+    if "recording" in replies.columns:
+        fields["recorded"] = F.get(F.get("recording", step - 1)["results"], "call_pos")
+    calls = replies.select("*", F.posexplode("tool_calls").alias("call_pos", "call"))
+    return calls.withColumns(fields).select(*keys, "ts", "messages", "call_pos", *fields)
 
 
 def _with_results(runs: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append a step's results to their conversations. Not a join: Spark would broadcast well-compressed results."""
-    observed = results.select(*keys, "call_pos", F.array(_tool_message()).alias("messages"))
-    return (
-        runs.select(*keys, "ts", "messages")
-        .unionByName(observed, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.max("ts").alias("ts"), F.flatten(collect_in_order(F.col("messages"), "call_pos")).alias("messages"))
-    )
+    """Append a step's results to their conversations. Without the hint, Spark would broadcast well-packed results."""
+    observed = results.groupBy(*keys).agg(collect_in_order(_tool_message(), "call_pos").alias("observed"))
+    joined = runs.join(observed.hint("merge"), list(keys))
+    return joined.withColumn("messages", F.concat("messages", "observed")).drop("observed")
 
 
 def _key_of_step(keys: Sequence[str], step: int) -> Column:
     return F.to_json(F.struct(*keys, F.lit(step).alias("step")))
 
 
-def _reply() -> Column:
-    reply = chat_message("assistant", F.col("answer"), F.col("tool_calls"))
+def _reply(calls: Column | None) -> Column:
+    """The model's message. Beside calls it gets an empty text instead of none, since some endpoints insist on one."""
+    has_calls = F.lit(False) if calls is None else F.array_size(calls) > 0
+    reply = chat_message("assistant", F.when(has_calls, or_empty(F.col("answer"))).otherwise(F.col("answer")), calls)
     return F.when(F.col("error").isNull(), reply).otherwise(chat_message(FAILURE_ROLE, F.col("error")))
 
 

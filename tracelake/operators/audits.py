@@ -17,7 +17,7 @@ from tracelake.functions.messages import (
     step_call_count,
 )
 from tracelake.functions.strict_json import string_at
-from tracelake.functions.text import ascii_lower
+from tracelake.functions.table_names import table_names
 from tracelake.operators.calls import CALL_KEY, pair_in_slices, pair_tool_results, tool_calls, with_parsed_arguments
 from tracelake.operators.turns import thread_slices, with_turn_no
 from tracelake.plans.barriers import with_computed_once
@@ -28,9 +28,7 @@ from tracelake.session import checkpoint
 from tracelake.sources.schemas import BUSINESS_TABLES, RECORD_KINDS
 
 # Quoted text, bracketed names and the two kinds of comment. An unclosed one runs to the end.
-_NOT_CODE = r"(?s)'[^']*+'?|(\[[^\]]*+\]?)|--[^\n]*+|/\*.*?(?:\*/|\z)"
-# The last part of a possibly qualified and bracketed name after FROM or JOIN.
-_TABLE_NAME = r"(?<![\w\[])(?:from|join)\s++(?:\[?\w++\]?\.\s*+){0,3}\[?(\w++)"
+_NOT_CODE = r"(?s)'[^']*+'?|\[[^\]]*+\]?|--[^\n]*+|/\*.*?(?:\*/|\z)"
 # What T-SQL writes differently: TOP for LIMIT, GETDATE() for NOW() and square brackets for backticks.
 DIALECT_FAULTS = {
     "uses_limit": r"(?i)(?<!\w)limit\s++[0-9]",
@@ -55,11 +53,9 @@ def sql_dialect_audit(messages: DataFrame) -> DataFrame:
 
 def queried_tables(messages: DataFrame, known: Sequence[str] = (*BUSINESS_TABLES, *RECORD_KINDS)) -> DataFrame:
     """The names that model-written queries read from, how often, and whether the database has such a table."""
-    code = F.regexp_replace("query", _NOT_CODE, " $1")
-    names = F.array_distinct(F.regexp_extract_all(ascii_lower(code), F.lit(_TABLE_NAME), 1))
     return (
         database_queries(messages)
-        .select("thread_id", F.explode(names).alias("table_name"))
+        .select("thread_id", F.explode(table_names(F.col("query"))).alias("table_name"))
         .groupBy("table_name")
         .agg(F.count("*").alias("queries"), F.count_distinct("thread_id").alias("threads"))
         .withColumn("is_known", F.col("table_name").isin(list(known)))

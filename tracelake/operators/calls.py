@@ -43,7 +43,7 @@ def tool_calls(messages: DataFrame, *names: str) -> DataFrame:
             "ts",
         )
     )
-    return (calls.where(F.col("name").isin(*names)) if names else calls).dropDuplicates(CALL_KEY)
+    return (calls.where(F.col("name").isin(*names)) if names else calls).distinct()
 
 
 def with_parsed_arguments(calls: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def dispatch_calls(calls: DataFrame, owners: DataFrame, responses: DataFrame) ->
     addressed = checkpoint(lookup(checkpoint(calls), owners.select("name", "server"), ["name"], CALL_KEY))
     traceable = responses.where((F.col("method") == CALL_TOOL) & F.col("call_id").isNotNull())
     wanted = addressed.select(*address).distinct()
-    awaited = lookup(traceable.dropDuplicates(["response_id"]), wanted, address, ["response_id"], "semi")
+    awaited = lookup(traceable.distinct(), wanted, address, ["response_id"], "semi")
     earliest = F.min_by(F.struct("response_id", "result_text"), F.struct(*ARRIVAL_ORDER))
     replies = with_result_text(awaited).where(is_readable()).groupBy(*address).agg(earliest.alias("reply"))
     is_unknown = F.col("server").isNull()

@@ -19,16 +19,12 @@ HISTORY_COLUMNS = ("thread_id", "pos", "seq", "role", "content", "tool_call_id",
 
 
 def compact_history(
-    messages: DataFrame,
-    summarize: Summariser | None = None,
-    threshold: int = THRESHOLD,
-    keep: int = KEEP,
-    chain_length: int | None = None,
+    messages: DataFrame, summarize: Summariser | None = None, threshold: int = THRESHOLD, keep: int = KEEP
 ) -> DataFrame:
     """Every thread's history after all its compactions: the `HISTORY_COLUMNS`, and `tool_calls`.
 
-    `summarize` turns a transcript, which begins with the previous summary, into the next summary; for `chain_length`
-    see `running_summaries`. Without it, a summary is plain truncation: the transcript's last `TAIL_CHARS` characters.
+    `summarize` turns a transcript, which begins with the previous summary, into the next summary. Without it, a
+    summary is plain truncation: the transcript's last `TAIL_CHARS` characters.
     """
     slices = thread_slices(messages)
     plan = compaction_plan(messages, threshold, keep, slices)
@@ -36,7 +32,7 @@ def compact_history(
         return _truncated_history(messages, plan, slices).select(*HISTORY_COLUMNS, "tool_calls")
 
     plan = checkpoint(plan)
-    summaries = running_summaries(_new_transcripts(messages, plan, slices), summarize, chain_length)
+    summaries = running_summaries(_new_transcripts(messages, plan, slices), summarize)
     last = summaries.groupBy("thread_id").agg(F.max_by("summary", "round_no").alias("written"))
     return (
         _truncated_history(messages, plan, slices)
@@ -64,17 +60,13 @@ def compaction_savings(messages: DataFrame, threshold: int = THRESHOLD, keep: in
 
 
 def summarize_history(
-    messages: DataFrame,
-    summarize: Summariser,
-    threshold: int = THRESHOLD,
-    keep: int = KEEP,
-    chain_length: int | None = None,
+    messages: DataFrame, summarize: Summariser, threshold: int = THRESHOLD, keep: int = KEEP
 ) -> DataFrame:
     """The summary that every compaction writes, as `thread_id`, `round_no` and `summary`."""
     slices = thread_slices(messages)
     plan = compaction_plan(messages, threshold, keep, slices)
     transcripts = _new_transcripts(messages, checkpoint(plan) if slices.cuts else plan, slices)
-    return running_summaries(transcripts, summarize, chain_length)
+    return running_summaries(transcripts, summarize)
 
 
 def _truncated_history(messages: DataFrame, plan: DataFrame, slices: Slices) -> DataFrame:

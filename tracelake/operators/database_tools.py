@@ -1,100 +1,194 @@
-"""The database tools of an agent, served by Spark SQL: fetch the schema, preview a table and run a query."""
+"""The database tools of an agent: the schema, previews, free SQL, ready-made reports and paging through results.
 
-import re
-from collections.abc import Mapping
-from functools import partial
+Every result is stored whole, in pages, under an id that follows from what was asked. So it is computed once however
+many runs ask for it, the model can read any page of it, and an answer can point to the rows behind it.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import PREVIEW_TOOL, QUERY_TOOL, SCHEMA_TOOL
-from tracelake.functions.strict_json import string_at
+from tracelake.functions.numbers import quotient
+from tracelake.functions.strict_json import integer_at, string_at
 from tracelake.functions.text import collect_in_order
 from tracelake.operators.agent import Toolbox
 from tracelake.operators.calls import with_parsed_arguments
-from tracelake.operators.database import QueryError, database_context, execute_query
+from tracelake.operators.database import QueryError, database_context
+from tracelake.operators.guarded_sql import GuardedSql
 from tracelake.operators.local_tools import bad_arguments, function_spec, tool_outcome, unknown_tool
+from tracelake.operators.reports import BUSINESS_REPORTS, Report
 from tracelake.plans.joins import lookup
-from tracelake.session import checkpoint, fresh_folder, run_together
+from tracelake.plans.slices import number_rows
+from tracelake.session import checkpoint, materialized, run_together, scratch_folder
 from tracelake.sources.stored import AppendTable
-from tracelake.sources.tables import expose
+from tracelake.sources.tables import empty_table
 
+PAGE_TOOL = "read_result"
 ANALYST_PROMPT = (
-    f"You answer business questions from a database. Call {SCHEMA_TOOL} first, then send Spark SQL to {QUERY_TOOL}. "
-    "If a query fails, check the schema and try again."
+    f"You answer business questions from a database. Use a ready-made report if one fits. Otherwise call {SCHEMA_TOOL} "
+    f"first, then send Spark SQL to {QUERY_TOOL}. If a query fails, check the schema and try again."
 )
 DATABASE_TOOL_SPECS = (
     function_spec(SCHEMA_TOOL, "List the tables with their columns, foreign keys and sizes."),
     function_spec(QUERY_TOOL, "Run one Spark SQL query.", query={"type": "string"}),
-    function_spec(PREVIEW_TOOL, "Show a few rows of a table.", table={"type": "string"}),
+    function_spec(PREVIEW_TOOL, "Show a few rows of a table.", table_name={"type": "string"}),
+    function_spec(PAGE_TOOL, "Read a page of a result.", result_id={"type": "string"}, page={"type": "integer"}),
 )
-SHOWN_ROWS = 50
+PAGE_ROWS = 50
+PREVIEW_ROWS = 10
 QUERIES_PER_BATCH = 256
 
-# Ways for a query to run code outside SQL. This stops accidents; it does not replace a read-only account.
-_RUNS_CODE = re.compile(r"\b(?:(?:try_)?reflect|java_method|identifier)\b|\busing\s*r?['\"]", re.IGNORECASE)
+PAGE_KEY = ["result_id", "page"]
+PAGE_SCHEMA = (
+    "result_id string, page bigint, columns array<string>, rows array<array<string>>, result_rows bigint, error string"
+)
+_ROW_SCHEMA = "result_id string, place bigint, cells array<string>"
+_HEAD_SCHEMA = pa.schema({"result_id": pa.string(), "columns": pa.list_(pa.string()), "error": pa.string()})
 
 
 class DatabaseTools:
-    """Serves calls against `tables`. A query runs once, as a Spark job of its own, however many runs send it.
+    """Serves calls against the tables that `open_tables` reads in a session, and keeps all results in `folder`.
 
-    A query always covers its whole tables. The model is shown the first `shown_rows` rows of the result and is
-    told if there are more.
+    Calls to `reports` are served by joins. Each distinct text of free SQL is a Spark job of its own, whose executors
+    write its rows. Results of earlier runs stay readable but are not reused, since the tables may have changed.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], shown_rows: int = SHOWN_ROWS):
-        expose(tables)
-        self.spark, self.shown_rows = next(iter(tables.values())).sparkSession, shown_rows
-        self.files = {path for table in tables.values() for path in table.inputFiles()}
-        self.schema_text = checkpoint(schema_text(database_context(tables)))
-        folder = fresh_folder(self.spark, "query-results")
-        self.results = AppendTable(self.spark, folder, "query string, query_status string, text string")
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_tables: Callable[[SparkSession], Mapping[str, DataFrame]],
+        folder: str,
+        reports: Sequence[Report] = BUSINESS_REPORTS,
+        page_rows: int = PAGE_ROWS,
+    ):
+        self.spark, self.reports, self.page_rows = spark, reports, page_rows
+        self.tables, self.sql = open_tables(spark), GuardedSql(spark, open_tables)
+        self.pages = result_pages(spark, folder)
+        self._wishes = self._what_calls_ask(edition=self.pages.next_batch())
+        self._outcome = self._outcome_of_calls(schema_text(database_context(self.tables)).first().text)
 
     @property
     def toolbox(self) -> Toolbox:
         """The tools in the form that the agent loop takes."""
-        return Toolbox(DATABASE_TOOL_SPECS, self.run)
+        specs = [function_spec(one.name, one.description, **{one.parameter: one.schema}) for one in self.reports]
+        details = {"result_id": "string", "result_rows": "bigint"}
+        return Toolbox([*DATABASE_TOOL_SPECS, *specs], self.run, details, repeatable=True)
 
     def run(self, calls: DataFrame) -> DataFrame:
-        """Add each call's `status` and `content`."""
+        """Add `status` and `content` and, to a query or report that worked, `result_id` and `result_rows`."""
+        asking = checkpoint(with_parsed_arguments(calls).withColumns(self._wishes).drop("parsed"))
+        wanted = asking.where(F.col("argument").isNotNull()).select("name", "argument", *PAGE_KEY).distinct()
+        with materialized(wanted.join(self.pages.read_matching(wanted, PAGE_KEY), PAGE_KEY, "anti")) as new:
+            tools = {row.name for row in new.select("name").distinct().collect()}
+            if tools & {QUERY_TOOL, PREVIEW_TOOL}:
+                self._run_queries(new.where(F.col("name").isin(QUERY_TOOL, PREVIEW_TOOL)))
+            if reports := [report for report in self.reports if report.name in tools]:
+                self._run_reports(new, reports)
+
+        shown = self.pages.read_matching(asking, PAGE_KEY)
+        answered = lookup(asking, shown, PAGE_KEY, ["call_key"]).withColumn("outcome", self._outcome)
+        is_finding = (F.col("outcome.status") == "ok") & ~F.col("name").isin(SCHEMA_TOOL, PREVIEW_TOOL)
+        details = (F.when(is_finding, F.col(name)).alias(name) for name in ("result_id", "result_rows"))
+        return answered.select(*calls.columns, "outcome.status", "outcome.content", *details)
+
+    def _what_calls_ask(self, edition: int) -> dict[str, Column]:
+        """A call's `argument`, the SQL or the value for a report, and the `result_id` and `page` that answer it."""
         name, parsed = F.col("name"), F.col("parsed")
-        table = F.replace(string_at(parsed, "$.table"), F.lit("`"), F.lit("``"))
-        preview = F.concat(F.lit("SELECT * FROM `"), table, F.lit("`"))
-        query = F.when(name == QUERY_TOOL, string_at(parsed, "$.query")).when(name == PREVIEW_TOOL, preview)
-        with_queries = with_parsed_arguments(calls).withColumn("query", query).drop("parsed")
-        self._run_new_queries(with_queries.select("query").dropna().distinct())
-        outcome = (
-            F.when(name == SCHEMA_TOOL, tool_outcome(F.lit("ok"), self.schema_text.scalar()))
-            .when(F.col("query").isNotNull(), tool_outcome(F.col("query_status"), F.col("text")))
-            .when(name.isin(QUERY_TOOL, PREVIEW_TOOL), bad_arguments())
+        table = F.replace(string_at(parsed, "$.table_name"), F.lit("`"), F.lit("``"))
+        preview = F.concat(F.lit("SELECT * FROM `"), table, F.lit(f"` LIMIT {PREVIEW_ROWS}"))
+        argument = F.when(name == QUERY_TOOL, string_at(parsed, "$.query")).when(name == PREVIEW_TOOL, preview)
+        for report in self.reports:
+            value = (integer_at if report.schema["type"] == "integer" else string_at)(parsed, f"$.{report.parameter}")
+            is_allowed = value.isin(report.schema["enum"]) if "enum" in report.schema else F.lit(True)
+            argument = argument.when((name == report.name) & is_allowed, value.cast("string"))
+        own_id = F.substring(F.sha2(F.concat(F.lit(f"{edition} "), name, F.lit(" "), argument), 256), 1, 24)
+        return {
+            "argument": argument,
+            "result_id": F.when(name == PAGE_TOOL, string_at(parsed, "$.result_id")).otherwise(own_id),
+            "page": F.when(name == PAGE_TOOL, integer_at(parsed, "$.page")).otherwise(1),
+        }
+
+    def _outcome_of_calls(self, schema: str) -> Column:
+        lines = F.transform(F.concat(F.array("columns"), "rows"), lambda cells: F.array_join(cells, " | ", "NULL"))
+        n_pages = F.ceil(F.col("result_rows") / self.page_rows)
+        where = F.format_string("(result %s, page %d of %d, %d rows)", "result_id", "page", n_pages, "result_rows")
+        page = F.concat_ws("\n", lines, F.when(n_pages > 1, where))
+        is_offered = F.col("name").isin(QUERY_TOOL, PREVIEW_TOOL, PAGE_TOOL, *(report.name for report in self.reports))
+        return (
+            F.when(F.col("name") == SCHEMA_TOOL, tool_outcome(F.lit("ok"), F.lit(schema)))
+            .when(F.col("error").isNotNull(), tool_outcome(F.lit("failed"), F.col("error")))
+            .when(F.col("columns").isNotNull(), tool_outcome(F.lit("ok"), page))
+            .when(F.col("result_id").isNotNull(), tool_outcome(F.lit("failed"), F.lit("no such page")))
+            .when(is_offered, bad_arguments())
             .otherwise(unknown_tool())
         )
-        answered = lookup(with_queries, self.results.read(), ["query"], ["call_key"]).withColumn("outcome", outcome)
-        return answered.select(*calls.columns, "outcome.status", "outcome.content")
-
-    def _run_new_queries(self, queries: DataFrame) -> None:
-        """Only the application can start Spark jobs, so the distinct texts stream to it, one batch at a time."""
-        pending = queries.join(self.results.read(), "query", "anti").toLocalIterator()
-        while batch := [row.query for row in islice(pending, QUERIES_PER_BATCH)]:
-            statuses, texts = zip(*run_together(self.spark, [partial(self._answer, query) for query in batch]))
-            rows = self.spark.createDataFrame(pa.table({"query": batch, "query_status": statuses, "text": texts}))
-            self.results.write(rows.coalesce(1), self.results.next_batch())
-
-    def _answer(self, query: str) -> tuple[str, str]:
+
+    def _run_reports(self, wanted: DataFrame, reports: Sequence[Report]) -> None:
+        heads, rows = [], []
+        for report in reports:
+            asked = wanted.where(F.col("name") == report.name).select("argument", "result_id")
+            found = lookup(report.rows(self.tables, asked.select("argument")), asked, ["argument"], ["place"], "inner")
+            rows.append(found.select("result_id", "place", _cells(report.columns)))
+            heads.append(asked.select("result_id", F.lit(report.columns).alias("columns"), F.lit(None).alias("error")))
+        self._store(reduce(DataFrame.union, heads), reduce(DataFrame.union, rows))
+
+    def _run_queries(self, wanted: DataFrame) -> None:
+        """Only the application can start Spark jobs, so the new texts stream to it. Their rows never do."""
+        pending = wanted.toLocalIterator()
+        while batch := list(islice(pending, QUERIES_PER_BATCH)):
+            with scratch_folder(self.spark, "query-rows") as folder:
+                heads = run_together(self.spark, [partial(self._run_query, query, folder) for query in batch])
+                written = [f"{folder}/{head['result_id']}" for head in heads if "error" not in head]
+                reader = self.spark.read.schema(_ROW_SCHEMA)
+                rows = reader.parquet(*written) if written else empty_table(self.spark, _ROW_SCHEMA)
+                self._store(self.spark.createDataFrame(pa.Table.from_pylist(heads, _HEAD_SCHEMA)), rows)
+
+    def _run_query(self, query: Row, folder: str) -> dict:
         try:
-            if _RUNS_CODE.search(query):
-                raise QueryError("only plain SQL is allowed")
-            result = execute_query(self.spark, query)
-            if not self.files.issuperset(result.inputFiles()):
-                raise QueryError("only the listed tables can be read")
-            rows = result.take(self.shown_rows + 1)
-        except (QueryError, PySparkException) as error:
-            return "failed", str(error).strip().partition("\n")[0]
-        lines = [" | ".join(map(str, row)) for row in (result.columns, *rows[: self.shown_rows])]
-        return "ok", "\n".join(lines + ["(more rows follow)"] * (len(rows) > self.shown_rows))
+            result = self.sql.query(query.argument)
+            numbered = result.toDF(*(f"column_{no}" for no in range(len(result.columns))))
+            place = F.monotonically_increasing_id().alias("place")
+            rows = numbered.select(F.lit(query.result_id).alias("result_id"), place, _cells(numbered.columns))
+            rows.write.parquet(f"{folder}/{query.result_id}")
+        except (QueryError, PySparkException, Py4JJavaError) as error:
+            reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+            return {"result_id": query.result_id, "error": str(reason).strip().partition("\n")[0]}
+        return {"result_id": query.result_id, "columns": result.columns}
+
+    def _store(self, heads: DataFrame, rows: DataFrame) -> None:
+        """Cut results into pages. Even a failed or empty result has a first page."""
+        page = (quotient(F.col("row_no") - 1, self.page_rows) + 1).alias("page")
+        numbered = number_rows(rows, "row_no", ["place"], ["result_id"])
+        sizes = numbered.groupBy("result_id").agg(F.count("*").alias("result_rows"))
+        pages = (
+            numbered.unionByName(heads.select("result_id", F.lit(1).alias("row_no")), allowMissingColumns=True)
+            .groupBy("result_id", page)
+            .agg(collect_in_order(F.col("cells"), "row_no").alias("rows"))
+        )
+        described = lookup(pages, heads.join(sizes, "result_id", "left").fillna(0), ["result_id"], ["page"])
+        self.pages.write(described, self.pages.next_batch())
+
+
+def result_pages(spark: SparkSession, folder: str) -> AppendTable:
+    """The table in which `DatabaseTools` keeps its results."""
+    return AppendTable(spark, folder, PAGE_SCHEMA, PAGE_KEY)
+
+
+def read_result(spark: SparkSession, folder: str, result_id: str) -> DataFrame:
+    """All rows of a stored result, in order and under their column names, with the values as text."""
+    pages = result_pages(spark, folder).read().where(F.col("result_id") == result_id)
+    head = pages.where("page = 1 AND error IS NULL").select("columns").first()
+    if head is None:
+        raise KeyError(result_id)
+    rows = pages.select("page", F.posexplode("rows").alias("line", "cells")).orderBy("page", "line")
+    return rows.select(*(F.col("cells")[no].alias(name) for no, name in enumerate(head.columns)))
 
 
 def schema_text(context: DataFrame) -> DataFrame:
@@ -104,3 +198,7 @@ def schema_text(context: DataFrame) -> DataFrame:
     tables = context.groupBy("table_name", "row_count").agg(collect_in_order(column, "ordinal").alias("columns"))
     line = F.format_string("%s(%s): %d rows", "table_name", F.array_join("columns", ", "), "row_count")
     return tables.agg(F.array_join(collect_in_order(line, "table_name"), "\n").alias("text"))
+
+
+def _cells(columns: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in columns)).alias("cells")

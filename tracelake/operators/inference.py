@@ -21,6 +21,7 @@ DEFAULT_MODEL = "base-model"
 # A call is tried this often, and waits BACKOFF ** n seconds after its n-th failure unless that was the last try.
 ATTEMPTS = 4
 BACKOFF = 1.5
+NO_REPLY = "no reply"
 
 RESULT_SCHEMA = (
     f"attempts bigint, answer string, tool_calls {TOOL_CALLS}, prompt_tokens bigint, completion_tokens bigint, "
@@ -29,11 +30,15 @@ RESULT_SCHEMA = (
 
 
 class Call(NamedTuple):
-    """One attempt at a request. `key` stays the same when a task is run again, so it can serve as idempotency key."""
+    """One attempt at a request. `key` stays the same when a task is run again, so it can serve as idempotency key.
+
+    `recorded` is what the log holds as the reply, if the job was given a recording to play back.
+    """
 
     key: str
     attempt: int
     request: dict[str, Any]
+    recorded: Any = None
 
 
 class Reply(NamedTuple):
@@ -45,7 +50,8 @@ class Reply(NamedTuple):
     completion_tokens: int | None = None
 
 
-Client = Callable[[Call], Reply]
+# A client raises if an attempt fails, and returns None if no reply will ever come, as at the end of a recording.
+Client = Callable[[Call], Reply | None]
 
 
 @dataclass(frozen=True)
@@ -63,12 +69,13 @@ class Model:
         if self.attempts < 1 or self.concurrency < 1:
             raise ValueError("attempts and concurrency must be at least 1")
 
-    def send(self, client: Client, key: str, request: dict[str, Any]) -> dict[str, Any]:
+    def send(self, client: Client, key: str, request: dict[str, Any], recorded: Any = None) -> dict[str, Any]:
         """Send one request with retries and describe the outcome in the fields of `RESULT_SCHEMA`."""
         started, waited = time.monotonic(), 0.0
         for attempt in range(1, self.attempts + 1):
             try:
-                result = client(Call(key, attempt, request))._asdict() | {"error": None}
+                reply = client(Call(key, attempt, request, recorded))
+                result = {"error": NO_REPLY} if reply is None else reply._asdict() | {"error": None}
                 break
             except Exception as error:
                 result = {"error": str(error)}
@@ -122,27 +129,38 @@ def request_line(key: str, request: Column) -> Column:
     return _object_json({key: _value_json(F.col(key)), "request": request})
 
 
-def complete(rows: DataFrame, model: Model, key: Column, request: Column) -> DataFrame:
+def complete(
+    rows: DataFrame,
+    model: Model,
+    key: Column,
+    request: Column,
+    tools: Sequence[Mapping[str, Any]] = (),
+    recorded: Column | None = None,
+) -> DataFrame:
     """Send each row's request and add the answer, tool calls, token counts and time, or else the `error`.
 
-    A failing request never stops the others. The calls are made whenever the result is computed, so write it or
-    checkpoint it before using it twice.
+    A failing request never stops the others, and a null request is not sent. `tools` are offered in every request
+    but travel once per task. The calls are made whenever the result is computed, so write it or checkpoint it before
+    using it twice.
     """
     result_schema = StructType.fromDDL(RESULT_SCHEMA)
     arrow_schema = to_arrow_schema(result_schema)
-    requests = rows.withColumns({"_key": key.cast("string"), "_request": request}).drop(*result_schema.names)
-    kept = requests.drop("_key", "_request").schema
+    sent = {"_key": key.cast("string"), "_request": request} | ({} if recorded is None else {"_recorded": recorded})
+    requests = rows.withColumns(sent).drop(*result_schema.names)
+    sent_names, kept, offer = list(sent), requests.drop(*sent).schema, {"tools": list(tools)} if tools else {}
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = model.connect()
 
         def send(row: dict[str, str]) -> dict[str, Any]:
-            return model.send(client, row["_key"], json.loads(row["_request"]))
+            if row["_request"] is None:
+                return {}
+            return model.send(client, row["_key"], json.loads(row["_request"]) | offer, row.get("_recorded"))
 
         with ThreadPoolExecutor(model.concurrency) as pool:
             apply = pool.map if model.concurrency > 1 else map
             for batch in batches:
-                outcomes = list(apply(send, batch.select(["_key", "_request"]).to_pylist()))
+                outcomes = list(apply(send, batch.select(sent_names).to_pylist()))
                 results, inputs = pa.RecordBatch.from_pylist(outcomes, arrow_schema), batch.select(kept.names)
                 yield pa.record_batch(inputs.columns + results.columns, kept.names + arrow_schema.names)
 

@@ -73,6 +73,11 @@ def next_contexts(
     )
 
 
+def system_prompts(notes: DataFrame, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
+    """The `system_prompt` of each thread that has notes, with all of them appended."""
+    return _distinct_notes(notes).groupBy("thread_id").agg(_prompt_with_notes(system_prompt).alias("system_prompt"))
+
+
 def _distinct_notes(notes: DataFrame) -> DataFrame:
     return notes.select("thread_id", "note_seq", "note").distinct()
 

@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import PLAN_TOOLS
-from tracelake.functions.strict_json import array_at, object_at, string_at, value_at
+from tracelake.functions.strict_json import (
+    array_at,
+    exact_json,
+    is_protected_number,
+    object_at,
+    protect_numbers,
+    string_at,
+    value_at,
+)
 from tracelake.functions.text import or_empty
 from tracelake.operators.rpc import ARRIVAL_ORDER, LIST_TOOLS, with_payload
 from tracelake.plans.barriers import with_computed_once
@@ -27,15 +35,20 @@ def list_replies(responses: DataFrame) -> DataFrame:
 
 def listings(responses: DataFrame) -> DataFrame:
     """The responses that hold a list of tools, even an empty one, with the list in `tools`."""
+
+    def text_at(tool: Column, key: str) -> Column:
+        text = string_at(tool, f"$.{key}")
+        return F.when(~is_protected_number(text), text).alias(key)
+
     tools = F.transform(
         array_at(F.col("reply"), "$.result.tools"),
         lambda tool: F.struct(
-            string_at(tool, "$.name").alias("name"),
-            string_at(tool, "$.description").alias("description"),
-            F.to_json(value_at(tool, "$.inputSchema")).alias("input_schema"),
+            text_at(tool, "name"),
+            text_at(tool, "description"),
+            exact_json(value_at(tool, "$.inputSchema")).alias("input_schema"),
         ),
     )
-    decoded = with_computed_once(with_payload(list_replies(responses)), "tools", tools)
+    decoded = with_computed_once(with_payload(list_replies(responses), exact_numbers=True), "tools", tools)
     return decoded.where(F.col("tools").isNotNull()).drop("body", "payload", "reply", "status")
 
 
@@ -80,8 +93,8 @@ def function_specs(tools: DataFrame) -> DataFrame:
     filled = tools.withColumns(
         {"description": or_empty(F.col("description")), "input_schema": _or_no_parameters(F.col("input_schema"))}
     )
-    function = F.struct("name", "description", F.parse_json("input_schema").alias("parameters"))
-    return filled.withColumn("spec", F.to_json(F.struct(F.lit("function").alias("type"), function.alias("function"))))
+    function = F.struct("name", "description", F.parse_json(protect_numbers(filled.input_schema)).alias("parameters"))
+    return filled.withColumn("spec", exact_json(F.struct(F.lit("function").alias("type"), function.alias("function"))))
 
 
 def tool_owners(tools: DataFrame) -> DataFrame:
@@ -144,7 +157,7 @@ def tool_catalog_changes(responses: DataFrame) -> DataFrame:
     )
 
     def schema(version: str) -> Column:
-        return F.to_json(F.parse_json(_or_no_parameters(F.col(f"{version}.input_schema"))))
+        return F.to_json(F.parse_json(protect_numbers(_or_no_parameters(F.col(f"{version}.input_schema")))))
 
     change = (
         F.when(F.col("old").isNull(), "added")

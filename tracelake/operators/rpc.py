@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.messages import QUERY_TOOL, SCHEMA_TOOL
-from tracelake.functions.strict_json import array_at, string_at, with_json
+from tracelake.functions.strict_json import array_at, protect_numbers, string_at, with_json
 from tracelake.functions.text import or_empty, strip
 from tracelake.plans.barriers import with_computed_once
 from tracelake.plans.measures import following
@@ -30,12 +30,16 @@ def is_readable() -> Column:
     return F.col("status").isin("ok", "empty")
 
 
-def with_payload(responses: DataFrame) -> DataFrame:
-    """Add each response's `status`, its `payload` as received and the same parsed as `reply`."""
+def with_payload(responses: DataFrame, exact_numbers: bool = False) -> DataFrame:
+    """Add each response's `status`, its `payload` as received and the same parsed as `reply`.
+
+    With `exact_numbers`, the reply is parsed after `protect_numbers`.
+    """
     is_plain = F.col("body").rlike(r"\A\p{IsWhite_Space}*+\{")
     text = F.when(is_plain, F.col("body")).otherwise(F.regexp_extract("body", _FIRST_EVENT_DATA, 1))
     candidate = F.when(_is_http_success(), strip(text))
-    parsed = with_json(with_computed_once(responses, "payload", candidate), "reply", F.col("payload"))
+    to_parse = protect_numbers(F.col("payload")) if exact_numbers else F.col("payload")
+    parsed = with_json(with_computed_once(responses, "payload", candidate), "reply", to_parse)
     status = (
         F.when(~_is_http_success(), "http_error")
         .when(or_empty(F.col("payload")) == "", "empty")
@@ -50,7 +54,7 @@ def decode_rpc(responses: DataFrame) -> DataFrame:
 
     `status` is ok, empty, malformed or http_error; no body fails the job.
     """
-    decoded = with_payload(responses.dropDuplicates(["response_id"]))
+    decoded = with_payload(responses.select("response_id", "server", "method", "http_status", "body").distinct())
     return decoded.select("response_id", "server", "method", "status", "payload")
 
 
@@ -66,8 +70,9 @@ def with_result_text(responses: DataFrame) -> DataFrame:
 
 def tool_result_text(responses: DataFrame) -> DataFrame:
     """The text that each tool reply feeds back to the model: its text parts, or else the whole payload."""
-    calls = responses.where(F.col("method") == CALL_TOOL).dropDuplicates(["response_id"])
-    return with_result_text(calls).where(is_readable()).select("response_id", "server", "text_parts", "result_text")
+    calls = responses.where(F.col("method") == CALL_TOOL).select("response_id", "server", "http_status", "body")
+    readable = with_result_text(calls.distinct()).where(is_readable())
+    return readable.select("response_id", "server", "text_parts", "result_text")
 
 
 def server_readiness(responses: DataFrame, required: Sequence[str] = REQUIRED_TOOLS) -> DataFrame:

@@ -73,25 +73,34 @@ def extract_routes(completions: DataFrame) -> DataFrame:
     """The skill name that each successful routing reply chose, as `route`; null if it chose none."""
     replies = completions.where((F.col("purpose") == "route") & F.col("error").isNull())
     routes = replies.select("completion_id", "request_id", "called_at", "question", _route().alias("route"))
-    return routes.dropDuplicates(["completion_id"])
+    return routes.distinct()
 
 
-def attach_skills(routes: DataFrame, skills: DataFrame, base_prompt: str = BASE_PROMPT) -> DataFrame:
+def attach_skills(
+    routes: DataFrame, skills: DataFrame, base_prompt: str = BASE_PROMPT, key: str = "request_id"
+) -> DataFrame:
     """Add each route's `status` (loaded, unknown or none) and a `system_prompt` with only the chosen skill."""
     bodies = skills.select(F.col("name").alias("route"), "body")
     status = F.when(F.col("route").isNull(), "none").when(F.col("body").isNull(), "unknown").otherwise("loaded")
     prompt = F.concat_ws(f"\n\n{SKILL_HEADING}\n", F.lit(base_prompt), "body")
-    attached = lookup(routes, bodies, ["route"], ["request_id"])
+    attached = lookup(routes, bodies, ["route"], [key])
     return attached.select(*routes.columns, status.alias("status"), prompt.alias("system_prompt"))
 
 
-def choose_skills(questions: DataFrame, skills: DataFrame, model: Model, base_prompt: str = BASE_PROMPT) -> DataFrame:
-    """Ask a live model which skill fits each row's `question`, and add the columns of `attach_skills`."""
+def choose_skills(
+    questions: DataFrame, skills: DataFrame, model: Model, base_prompt: str = BASE_PROMPT, key: str = "request_id"
+) -> DataFrame:
+    """Ask a live model which skill fits each row's `question`, and add the columns of `attach_skills`.
+
+    The column `key` identifies a row. A row may bring a `recorded_route` for the model to play back.
+    """
     messages = F.array(chat_message("system", F.col("routing_prompt")), chat_message("user", F.col("question")))
     request = request_json(model.name, messages, options={"max_tokens": ROUTING_MAX_TOKENS})
-    prompts = skill_index(skills, spread(questions, "request_id"), base_prompt)
-    routes = complete(prompts, model, F.col("request_id"), request).select(*questions.columns, _route().alias("route"))
-    return attach_skills(checkpoint(routes), skills, base_prompt)
+    prompts = skill_index(skills, spread(questions, key), base_prompt)
+    recorded = F.col("recorded_route") if "recorded_route" in questions.columns else None
+    replies = complete(prompts, model, F.col(key), request, recorded=recorded)
+    routes = checkpoint(replies.select(*questions.columns, _route().alias("route")))
+    return attach_skills(routes, skills, base_prompt, key)
 
 
 def skill_routing_report(routes: DataFrame, skills: DataFrame) -> DataFrame:

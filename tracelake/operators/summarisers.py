@@ -1,18 +1,18 @@
 """Running summaries: each of a thread's transcripts is summarised together with the summary of all before it.
 
-The functions take `thread_id`, `round_no` from 1 and `text`, and return `thread_id`, `round_no` and `summary`.
+Transcripts have `thread_id`, `round_no` from 1 and `text`; summaries have `thread_id`, `round_no` and `summary`.
 """
 
 import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.numbers import quotient
 from tracelake.operators.inference import Client, Model, spread
-from tracelake.session import checkpoint, fresh_folder
+from tracelake.session import fresh_folder
 from tracelake.sources.stored import AppendTable
 from tracelake.sources.tables import empty_table, publish
 
@@ -48,66 +48,36 @@ class ModelSummariser:
         return " ".join((result["answer"] or "").split())
 
 
-def running_summaries(texts: DataFrame, summarize: Summariser, chain_length: int | None = None) -> DataFrame:
+def running_summaries(texts: DataFrame, summarize: Summariser) -> DataFrame:
     """Write all summaries. Threads run side by side, but each thread's summaries one after another.
 
-    With `chain_length`, a longer thread is instead summarised in parallel chains of that many texts, each starting
-    from a summary of the summaries of the chains before it. That takes about twice the calls for such a thread.
+    A long thread is handed on in stored legs, so that no task holds all of it and a lost executor costs at most one.
     """
-    if chain_length is None:
-        return _in_relay(texts, summarize)
-    if chain_length < 2:
-        raise ValueError("chain_length must be at least 2")
-    return _in_parallel_chains(texts, summarize, chain_length)
-
-
-def _in_relay(texts: DataFrame, summarize: Summariser) -> DataFrame:
-    """One job per leg, so that no task holds a whole long thread and a lost executor costs at most one leg."""
     spark, folder = texts.sparkSession, fresh_folder(texts.sparkSession, "summaries")
-    texts = publish(texts.withColumn("chain", _chain_no(RELAY_LENGTH)), f"{folder}/texts", "chain")
-    written, seeds = AppendTable(spark, f"{folder}/written", SUMMARY_SCHEMA), None
-    for leg in range(texts.agg(F.zeroifnull(F.max("chain") + 1)).first()[0]):
-        written.write(_summarise_chains(texts.where(F.col("chain") == leg), summarize, seeds), leg)
-        seeds = _chain_ends(written.read_batch(leg), RELAY_LENGTH)
+    leg_no = quotient(F.col("round_no") - 1, RELAY_LENGTH)
+    texts = publish(texts.withColumn("leg", leg_no), f"{folder}/texts", "leg")
+    written, seeds = AppendTable(spark, f"{folder}/written", SUMMARY_SCHEMA), empty_table(spark, SUMMARY_SCHEMA)
+    for leg in range(texts.agg(F.zeroifnull(F.max("leg") + 1)).first()[0]):
+        written.write(_summarise_leg(texts.where(F.col("leg") == leg), summarize, seeds), leg)
+        seeds = written.read_batch(leg).where(F.col("round_no") == (leg + 1) * RELAY_LENGTH)
     return written.read()
 
 
-def _in_parallel_chains(texts: DataFrame, summarize: Summariser, length: int) -> DataFrame:
-    texts = checkpoint(texts.withColumn("chain", _chain_no(length)))
-    continued = texts.where(F.col("chain") > 0).select("thread_id", (F.col("chain") - 1).alias("chain")).distinct()
-    if continued.isEmpty():
-        return _summarise_chains(texts, summarize)
-    digests = _chain_ends(_summarise_chains(texts.join(continued, ["thread_id", "chain"]), summarize), length)
-    digests = digests.select("thread_id", "round_no", F.concat(F.lit(SUMMARY_LABEL), "summary").alias("text"))
-    return _summarise_chains(texts, summarize, checkpoint(_in_parallel_chains(digests, summarize, length)))
-
-
-def _chain_no(length: int) -> Column:
-    return quotient(F.col("round_no") - 1, length)
-
-
-def _chain_ends(summaries: DataFrame, length: int) -> DataFrame:
-    """The last summary of each full chain, renumbered so that `round_no` names the chain that follows it."""
-    following = _chain_no(length) + 1
-    return summaries.where(F.col("round_no") == following * length).withColumn("round_no", following)
-
-
-def _summarise_chains(texts: DataFrame, summarize: Summariser, seeds: DataFrame | None = None) -> DataFrame:
-    """Run every chain in one task, starting from the summary among `seeds` that has the chain's number."""
+def _summarise_leg(texts: DataFrame, summarize: Summariser, seeds: DataFrame) -> DataFrame:
+    """Run each thread's texts in one task, starting from its summary among `seeds`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain = summary = None
+        thread_id = summary = None
         for batch in batches:
             summaries = []
             for row in batch.to_pylist():
-                if chain != (row["thread_id"], row["chain"]):
-                    chain, summary = (row["thread_id"], row["chain"]), row["seed"]
+                if thread_id != row["thread_id"]:
+                    thread_id, summary = row["thread_id"], row["seed"]
                 earlier = "" if summary is None else SUMMARY_LABEL + summary
                 summary = summarize("\n".join(part for part in (earlier, row["text"]) if part))
                 summaries.append(summary)
             yield batch.select(["thread_id", "round_no"]).append_column("summary", pa.array(summaries, pa.string()))
 
-    seeds = empty_table(texts.sparkSession, SUMMARY_SCHEMA) if seeds is None else seeds
-    seeded = texts.join(seeds.toDF("thread_id", "chain", "seed"), ["thread_id", "chain"], "left")
-    ordered = spread(seeded, "thread_id", "chain").sortWithinPartitions("thread_id", "round_no")
+    seeded = texts.join(seeds.select("thread_id", F.col("summary").alias("seed")), "thread_id", "left")
+    ordered = spread(seeded, "thread_id").sortWithinPartitions("thread_id", "round_no")
     return ordered.mapInArrow(run, SUMMARY_SCHEMA)

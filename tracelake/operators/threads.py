@@ -8,6 +8,7 @@ from tracelake.functions.strict_json import string_at, with_json_object
 from tracelake.functions.text import is_filled
 from tracelake.operators.memory import SYSTEM_PROMPT
 from tracelake.plans.measures import running_count
+from tracelake.plans.sizes import broadcast_if_fits
 from tracelake.plans.slices import Slices
 from tracelake.sources.schemas import TOOL_CALLS
 
@@ -32,7 +33,7 @@ SUMMARY_SCHEMA = (
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Each distinct chat request with its `message`, its `thread_id` and, if it is invalid, the `reason`."""
-    parsed = with_json_object(requests.dropDuplicates(["request_id"]), "parsed", F.col("body"))
+    parsed = with_json_object(requests.distinct(), "parsed", F.col("body"))
     body = F.col("parsed")
     names_no_thread = F.try_variant_get(body, "$.thread_id", "variant").isNull()
     fields = parsed.withColumns(
@@ -49,6 +50,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return fields.withColumn("reason", reason).drop("parsed")
 
 
+def request_block() -> Column:
+    """A number that neighbouring request ids share. Tables stored by it keep recent requests in few files."""
+    return F.shiftright("request_id", 12)
+
+
 def open_threads(requests: DataFrame, history: DataFrame, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
     """Turn the valid ones among parsed requests into the next messages of their threads.
 
@@ -97,6 +103,14 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def merge_sparse_versions(versions: DataFrame) -> DataFrame:
+    """Like `merge_versions` where few messages have two. Those are found by hash, and only their texts are shuffled."""
+    hashed = versions.withColumn("key_hash", F.xxhash64(*VERSION_KEY))
+    repeated = broadcast_if_fits(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
+    single = hashed.join(repeated, "key_hash", "anti").drop("key_hash")
+    return single.unionByName(merge_versions(hashed.join(repeated, "key_hash", "semi")))
+
+
 def number_messages(merged: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Merged messages with their `pos` in the thread, and whether updates left them kept, replaced or added."""
     slices = slices or Slices.sample(merged, ["thread_id"], ["first_place"])
@@ -109,7 +123,7 @@ def number_messages(merged: DataFrame, slices: Slices | None = None) -> DataFram
 def merge_messages(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Append updates to their threads; one that repeats a message id replaces that message in its place."""
     versions = as_versions(history, is_update=False).unionByName(as_versions(updates, is_update=True))
-    return number_messages(merge_versions(versions), Slices.sample(versions, ["thread_id"], ["first_place"]))
+    return number_messages(merge_sparse_versions(versions), Slices.sample(versions, ["thread_id"], ["first_place"]))
 
 
 def format_verdict() -> Column:

@@ -7,8 +7,8 @@ item's last later update: two aggregations that need no replay and no ordering o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.messages import PLAN_TOOLS, PLAN_WRITE_TOOL, is_answer, is_step
-from tracelake.functions.strict_json import array_at, is_written_as_integer, string_at, value_at
+from tracelake.functions.messages import PLAN_TOOLS, PLAN_WRITE_TOOL, arguments_text, is_answer, is_step
+from tracelake.functions.strict_json import array_at, is_written_as_integer, json_objects, string_at, value_at
 from tracelake.functions.text import collect_in_order, or_empty
 from tracelake.operators.calls import CALL_KEY, tool_calls, with_parsed_arguments
 from tracelake.operators.turns import ANSWERED, INCOMPLETE, thread_slices
@@ -20,9 +20,14 @@ TODO, DOING, DONE = "todo", "doing", "done"
 MAX_PLAN_STEPS = 30
 
 
-def _item_no() -> Column:
+def _item_no(idx: Column) -> Column:
     """The item that an update means. Models sometimes count from 0, so 0 is taken as the first item."""
-    return F.when(F.col("idx") == 0, 1).otherwise(F.col("idx"))
+    return F.when(idx == 0, 1).otherwise(idx)
+
+
+def _line(item_no: Column, task: Column, status: Column) -> Column:
+    mark = F.when(status == DOING, "[~]").when(status == DONE, "[x]").otherwise("[ ]")
+    return F.concat(mark, F.lit(" "), item_no.cast("string"), F.lit(". "), or_empty(task))
 
 
 def replay_todos(events: DataFrame, earlier_plans: DataFrame | None = None) -> DataFrame:
@@ -39,7 +44,7 @@ def replay_todos(events: DataFrame, earlier_plans: DataFrame | None = None) -> D
         items = items.unionByName(earlier_plans.join(writes, "run_id", "anti"), allowMissingColumns=True)
     updates = (
         events.where((F.col("op") == UPDATE) & (F.col("idx") >= 0))
-        .groupBy("run_id", _item_no().alias("idx"))
+        .groupBy("run_id", _item_no(F.col("idx")).alias("idx"))
         .agg(F.max("seq").alias("updated"), F.max_by("status", "seq").alias("new_status"))
     )
     applies = F.coalesce(F.col("updated") > F.col("written"), F.col("updated").isNotNull())
@@ -50,8 +55,7 @@ def replay_todos(events: DataFrame, earlier_plans: DataFrame | None = None) -> D
 def render_todos(events: DataFrame) -> DataFrame:
     """Each run's final plan as checklist text with lines such as '[x] 2. Count staff'; empty for an empty plan."""
     status = F.col("status")
-    mark = F.when(status == DOING, "[~]").when(status == DONE, "[x]").otherwise("[ ]")
-    line = F.concat(mark, F.lit(" "), F.col("idx").cast("string"), F.lit(". "), or_empty(F.col("task")))
+    line = _line(F.col("idx"), F.col("task"), status)
     return (
         replay_todos(events)
         .unionByName(events.select("run_id").distinct(), allowMissingColumns=True)
@@ -72,7 +76,8 @@ def plan_discipline_audit(events: DataFrame) -> DataFrame:
     planned = slices.within_groups().scan(
         sized, plan_seq=latest(F.when(is_write, F.col("seq"))), plan_size=latest(F.when(is_write, F.col("size")))
     )
-    hit = planned.withColumn("item", F.when(is_update & _item_no().between(1, F.col("plan_size")), _item_no()))
+    item_no = _item_no(F.col("idx"))
+    hit = planned.withColumn("item", F.when(is_update & item_no.between(1, F.col("plan_size")), item_no))
     compared = slices.refine(hit, "plan_seq", "item").scan(hit, was=previous(or_empty(F.col("status"))))
 
     hits, was = F.col("item").isNotNull(), or_empty(F.col("was"))
@@ -97,24 +102,49 @@ def plan_discipline_audit(events: DataFrame) -> DataFrame:
 
 def plan_calls(messages: DataFrame) -> DataFrame:
     """The calls to the plan tools with their `items`, `idx` and `status`; `accepted` is false if those are mistyped."""
-    parsed = F.col("parsed")
+    fields = _event_fields(F.col("name"), F.col("arguments"), F.col("parsed"))
+    return with_parsed_arguments(tool_calls(messages, *PLAN_TOOLS)).select(*CALL_KEY, "name", "arguments", *fields)
+
+
+def events_of(calls: Column) -> Column:
+    """The plan calls in an array of tool calls, as structs with the fields that `plan_calls` adds."""
+    own = F.filter(calls, lambda call: call["name"].isin(*PLAN_TOOLS))
+    parsed = json_objects(F.transform(own, lambda call: arguments_text(call["arguments"])))
+    return F.zip_with(own, parsed, lambda call, value: F.struct(*_event_fields(call["name"], call["arguments"], value)))
+
+
+def checklist_after(events: Column) -> Column:
+    """The checklist text that the `events_of` one conversation leave, from an empty plan."""
+
+    def apply(plan: Column, event: Column) -> Column:
+        def updated(item: Column, place: Column) -> Column:
+            is_meant = place + 1 == _item_no(event["idx"])
+            return F.when(is_meant, item.withField("status", event["status"])).otherwise(item)
+
+        tasks = F.coalesce(event["items"], F.array())
+        written = F.transform(tasks, lambda task: F.struct(task.alias("task"), F.lit(TODO).alias("status")))
+        changed = F.when(event["op"] == WRITE, written).otherwise(F.transform(plan, updated))
+        return F.when(event["accepted"], changed).otherwise(plan)
+
+    plan = F.aggregate(events, F.array().cast("array<struct<task: string, status: string>>"), apply)
+    return F.array_join(F.transform(plan, lambda item, place: _line(place + 1, item["task"], item["status"])), "\n")
+
+
+def _event_fields(name: Column, arguments: Column, parsed: Column) -> list[Column]:
     items = F.transform(array_at(parsed, "$.items"), lambda item: string_at(item))
     index, status = value_at(parsed, "$.index"), string_at(parsed, "$.status")
     items_fit = value_at(parsed, "$.items").isNull() | F.forall(items, lambda item: item.isNotNull())
-    index_fits = index.isNull() | is_written_as_integer(index, F.col("arguments"), F.lit("index"))
+    index_fits = index.isNull() | is_written_as_integer(index, arguments, F.lit("index"))
     status_fits = value_at(parsed, "$.status").isNull() | status.isNotNull()
-    is_write = F.col("name") == PLAN_WRITE_TOOL
+    is_write = name == PLAN_WRITE_TOOL
     fits = F.when(is_write, items_fit).otherwise(index_fits & status_fits)
-    return with_parsed_arguments(tool_calls(messages, *PLAN_TOOLS)).select(
-        *CALL_KEY,
-        "name",
-        "arguments",
+    return [
         (parsed.isNotNull() & fits).eqNullSafe(True).alias("accepted"),
         F.when(is_write, WRITE).otherwise(UPDATE).alias("op"),
         items.alias("items"),
         F.try_variant_get(index, "$", "bigint").alias("idx"),
         status.alias("status"),
-    )
+    ]
 
 
 def plan_events(calls: DataFrame) -> DataFrame:

@@ -7,16 +7,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.messages import PLAN_TOOLS, PLAN_UPDATE_TOOL, PLAN_WRITE_TOOL
+from tracelake.functions.messages import PLAN_TOOLS, PLAN_UPDATE_TOOL, PLAN_WRITE_TOOL, is_error
 from tracelake.operators import registry, rpc, todos
 from tracelake.operators.agent import Toolbox
 from tracelake.operators.calls import with_parsed_arguments
 from tracelake.operators.inference import Client, Model, Reply, complete, spread
 from tracelake.operators.local_tools import bad_arguments, function_spec, tool_outcome, unknown_tool
-from tracelake.plans.joins import lookup
+from tracelake.plans.barriers import with_computed_once
+from tracelake.session import checkpoint
 
-# Every request carries all specs, so this is already more than models accept.
-MAX_OFFERED_TOOLS = 1000
+# Every request carries all specs, so this is already far more than models accept.
+MAX_SPEC_BYTES = 32 * 1024 * 1024
 CLOSING_PROMPT = "You have used all your steps. Call no more tools, and report what you have found."
 PLAN_RULES = (
     f"For a task of three or more steps, first write a plan with {PLAN_WRITE_TOOL}. With {PLAN_UPDATE_TOOL}, mark "
@@ -37,62 +38,68 @@ ENVELOPE = {"jsonrpc": "2.0", "method": rpc.CALL_TOOL}
 Transport = Callable[[str, dict[str, Any]], str]
 
 
-def remote_tools(tools: DataFrame, connect: Callable[[], Transport], concurrency: int = 1) -> Toolbox:
-    """A toolbox of the `registry.offered_tools`, which sends each call to the server that owns its name.
-
-    `connect` is called once per task. A failed call is not repeated, because a tool may have side effects.
-    """
-    owners = registry.tool_owners(tools)
-    specs = registry.function_specs(owners).orderBy("first_place").select("spec").take(MAX_OFFERED_TOOLS + 1)
-    if len(specs) > MAX_OFFERED_TOOLS:
-        raise ValueError(f"more than {MAX_OFFERED_TOOLS} tools; pass only those of the servers that the agent needs")
+def tool_servers(connect: Callable[[], Transport], concurrency: int = 1) -> Model:
+    """How to reach tool servers, connecting once per task. A failed call is not repeated: it may have had effects."""
 
     def connect_client() -> Client:
         send = connect()
         return lambda call: Reply(send(call.request.pop("server"), ENVELOPE | {"id": call.key, "params": call.request}))
 
+    return Model(connect_client, attempts=1, concurrency=concurrency)
+
+
+def remote_tools(tools: DataFrame, servers: Model, check_arguments: bool = True) -> Toolbox:
+    """A toolbox of the `registry.offered_tools`, which sends each call to the `server` that owns its name.
+
+    Arguments that are no JSON object are refused or, without `check_arguments`, sent as text for the server to judge.
+    """
+    owners = checkpoint(registry.function_specs(registry.tool_owners(tools)).drop("input_schema", "description"))
+    if (owners.agg(F.sum(F.octet_length(F.concat("spec", "server")))).first()[0] or 0) > MAX_SPEC_BYTES:
+        raise ValueError("the specs do not fit into a request; pass only the tools of the servers that the agent needs")
+    specs = [json.loads(row.spec) for row in sorted(owners.collect(), key=lambda row: row.first_place)]
+
+    can_be_sent = F.col("server").isNotNull() & (F.col("parsed").isNotNull() | F.lit(not check_arguments))
+    arguments = F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments")
+    request = F.when(can_be_sent, F.to_json(F.struct("server", "name", arguments))).alias("request")
+    result = tool_outcome(F.lit("ok"), F.col("result_text"))
+    outcome = (
+        F.when(F.col("server").isNull(), unknown_tool())
+        .when(F.col("attempts").isNull(), bad_arguments())
+        .when(~rpc.is_readable(), tool_outcome(F.lit("failed"), F.coalesce("error", F.lit("malformed reply"))))
+        .when(is_error(F.col("result_text")), result.withField("status", F.lit("failed")))
+        .otherwise(result)
+    )
+
     def run(calls: DataFrame) -> DataFrame:
-        addressed = with_parsed_arguments(lookup(calls, owners.select("name", "server"), ["name"], ["call_key"]))
-        can_be_sent = F.col("server").isNotNull() & F.col("parsed").isNotNull()
-        request = F.to_json(F.struct("server", "name", F.col("parsed").alias("arguments")))
-        outgoing = spread(addressed.where(can_be_sent).select(*calls.columns, request.alias("request")), "call_key")
-        servers = Model(connect_client, attempts=1, concurrency=concurrency)
-        replies = complete(outgoing, servers, F.col("call_key"), F.col("request")).withColumns(
+        calls = calls.drop("messages")
+        addressed = with_parsed_arguments(calls.join(F.broadcast(owners.select("name", "server")), "name", "left"))
+        outgoing = spread(addressed.select(*calls.columns, "server", request), "call_key")
+        recorded = F.col("recorded") if "recorded" in calls.columns else None
+        replies = complete(outgoing, servers, F.col("call_key"), F.col("request"), recorded=recorded).withColumns(
             {"http_status": F.when(F.col("error").isNull(), 200), "body": F.col("answer")}
         )
-        failure = tool_outcome(F.lit("failed"), F.coalesce("error", F.lit("malformed reply")))
-        result = F.when(rpc.is_readable(), tool_outcome(F.lit("ok"), F.col("result_text"))).otherwise(failure)
-        refusal = F.when(F.col("server").isNull(), unknown_tool()).otherwise(bad_arguments())
-        answered = rpc.with_result_text(replies).select(*calls.columns, result.alias("outcome"))
-        refused = addressed.where(~can_be_sent).select(*calls.columns, refusal.alias("outcome"))
-        return answered.unionByName(refused).select(*calls.columns, "outcome.status", "outcome.content")
+        judged = rpc.with_result_text(replies).withColumn("outcome", outcome)
+        return judged.select(*calls.columns, "server", "outcome.status", "outcome.content")
 
-    return Toolbox([json.loads(row.spec) for row in specs], run)
+    return Toolbox(specs, run, {"server": "string"})
 
 
 def with_plan_tools(others: Toolbox) -> Toolbox:
-    """Add the plan tools to a toolbox. Each call to them is answered with the checklist as it stands after it."""
+    """Put the plan tools before those of a toolbox. A call to them gets the checklist as it stands after it.
+
+    A run's plan is not stored: it follows from the calls in its conversation, so this needs no shuffle.
+    """
+    is_plan_call = F.col("name").isin(*PLAN_TOOLS).eqNullSafe(True)
+    all_calls = F.flatten(F.array_compact("messages.tool_calls"))
+    later_calls = F.array_size(F.element_at("messages.tool_calls", -1)) - F.col("call_pos") - 1
+    events = todos.events_of(F.slice(all_calls, 1, F.array_size(all_calls) - later_calls))
+    checklist = tool_outcome(F.lit("ok"), todos.checklist_after(F.col("events")))
+    refusal = tool_outcome(F.lit("bad_arguments"), F.lit("bad arguments"))
+    outcome = F.when(F.element_at("events", -1)["accepted"], checklist).otherwise(refusal)
 
     def run(calls: DataFrame) -> DataFrame:
-        is_plan_call = F.col("name").isin(*PLAN_TOOLS).eqNullSafe(True)
-        own = calls.where(is_plan_call)
-        all_calls = F.flatten(F.array_compact("messages.tool_calls"))
-        later_calls = F.array_size(F.element_at("messages.tool_calls", -1)) - F.col("call_pos") - 1
-        # Every call becomes a run of its own, made of the conversation's calls up to it.
-        so_far = todos.plan_calls(
-            own.select(
-                F.col("call_key").alias("thread_id"),
-                F.lit(0).alias("seq"),
-                "ts",
-                F.lit("assistant").alias("role"),
-                F.slice(all_calls, 1, F.array_size(all_calls) - later_calls).alias("tool_calls"),
-            )
-        )
-        checklists = todos.render_todos(todos.plan_events(so_far)).select(
-            F.col("run_id").alias("call_key"), F.lit("ok").alias("status"), F.col("checklist").alias("content")
-        )
-        columns = *calls.columns, "status", "content"
-        rest = others.run(calls.where(~is_plan_call)).select(*columns)
-        return own.join(checklists.hint("merge"), "call_key").select(*columns).unionByName(rest)
+        own = with_computed_once(calls.where(is_plan_call), "events", events).withColumn("outcome", outcome)
+        served = own.select(*calls.columns, "outcome.status", "outcome.content")
+        return served.unionByName(others.run(calls.where(~is_plan_call)), allowMissingColumns=True)
 
-    return Toolbox([*PLAN_TOOL_SPECS, *others.specs], run)
+    return Toolbox([*PLAN_TOOL_SPECS, *others.specs], run, others.details)

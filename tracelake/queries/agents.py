@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.jobs import agents as agent_jobs, inference as inference_jobs
-from tracelake.offline import busy_echo, keyword_analyst, offline_model
-from tracelake.operators import inference
+from tracelake.offline import busy_echo, offline_model, recorded_reply, recorded_result
+from tracelake.operators import inference, recordings
+from tracelake.operators.todos import MAX_PLAN_STEPS
+from tracelake.operators.turns import MAX_STEPS
 from tracelake.queries import usage
-from tracelake.session import fresh_folder
-from tracelake.sources.tables import Source
+from tracelake.session import fresh_folder, prepare_session
+from tracelake.sources.skill_folder import write_skill_folder
+from tracelake.sources.tables import Source, read_table, read_tables
 
 
 def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask an often busy offline model every chat request, with retries, and store the answer or the error."""
+    prepare_session(spark)
     target = fresh_folder(spark, "inference")
     return inference_jobs.batch_inference(spark, Source(data_dir), target, offline_model(busy_echo))
 
@@ -28,10 +32,62 @@ def complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_agent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the agent loop with clock and calculator for every recorded turn, for at most six steps."""
+    prepare_session(spark)
     return agent_jobs.run_local_agents(spark, Source(data_dir), fresh_folder(spark, "local-agents"))
 
 
 def answer_database_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every chat request from the business tables, with an offline analyst writing and repairing the SQL."""
-    target = fresh_folder(spark, "database-answers")
-    return agent_jobs.answer_database_questions(spark, Source(data_dir), target, offline_model(keyword_analyst))
+    """Answer every chat request from the business tables, playing back the model's replies and running its SQL."""
+    prepare_session(spark)
+    target, model = fresh_folder(spark, "database-answers"), offline_model(recorded_reply)
+    requests = _recorded_requests(spark, data_dir)
+    return agent_jobs.answer_database_questions(spark, Source(data_dir), target, model, requests=requests)
+
+
+def answer_follow_up_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue each thread with its chat requests: with notes, compacted history and the database tools."""
+    prepare_session(spark)
+    target, model = fresh_folder(spark, "follow-ups"), offline_model(recorded_reply)
+    requests = _recorded_requests(spark, data_dir)
+    responses = agent_jobs.answer_follow_up_questions(spark, Source(data_dir), target, model, requests=requests)
+    return responses.drop("result_id")
+
+
+def skill_agent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route each logged question to a skill and run the agent with remote tools, playing back its thread's start."""
+    prepare_session(spark)
+    completions, messages, files = read_tables(spark, data_dir, "completions", "messages", "skill_files")
+    target = fresh_folder(spark, "skill-agents")
+    write_skill_folder(files, f"{target}/skills")
+    return agent_jobs.run_skill_agents(
+        spark,
+        Source(data_dir),
+        target,
+        f"{target}/skills",
+        offline_model(recorded_reply),
+        offline_model(recorded_result, attempts=1),
+        questions=recordings.recorded_routed_questions(completions, messages, MAX_STEPS),
+        keys=["completion_id", "thread_id"],
+    )
+
+
+def run_planning_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations of the planning agent, run anew on the replies of every thread that used the plan tools."""
+    prepare_session(spark)
+    conversations = agent_jobs.run_planning_agents(
+        spark,
+        Source(data_dir),
+        fresh_folder(spark, "planning-agents"),
+        offline_model(recorded_reply),
+        offline_model(recorded_result, attempts=1),
+        system_prompt="Plan first.",
+        closing_prompt="Summarise now.",
+        questions=recordings.recorded_planning_runs(read_table(spark, data_dir, "messages"), MAX_PLAN_STEPS + 1),
+        key="thread_id",
+    )
+    call_id = F.col("tool_call_id").alias("call_id")
+    return conversations.select("thread_id", "pos", "role", "content", call_id, "name", "server")
+
+
+def _recorded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recordings.recorded_requests(*read_tables(spark, data_dir, "chat_requests", "model_replies"), MAX_STEPS)

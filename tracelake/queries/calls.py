@@ -9,8 +9,7 @@ from tracelake.operators import audits, calls, estimates, local_tools, registry
 from tracelake.queries.json_sql import entries, member, member_at, strict_object, text_of
 from tracelake.queries.servers import OFFERED_TOOLS, TOOL_OWNERS_SQL, TOOL_RESULT_TEXT_SQL
 from tracelake.queries.turns import LABELLED_CALLS, LABELLED_MESSAGES
-from tracelake.session import fresh_folder
-from tracelake.sources.schemas import BUSINESS_TABLES, RECORD_KINDS
+from tracelake.session import fresh_folder, prepare_session
 from tracelake.sources.tables import Source, read_table
 from tracelake.streaming.monitors import ToolTimeoutStream
 from tracelake.streaming.replay import replay
@@ -23,6 +22,7 @@ _FAILED = "coalesce(regexp_matches(result_content, '^[Ee][Rr][Rr][Oo][Rr]:'), fa
 
 def explode_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of single tool calls, with checked arguments and a short preview."""
+    prepare_session(spark)
     return calls.explode_tool_calls(read_table(spark, data_dir, "messages"))
 
 
@@ -35,6 +35,7 @@ FROM {PARSED_CALLS}
 
 def resolve_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call labelled as local, remote with its owning server, or unknown."""
+    prepare_session(spark)
     return calls.resolve_tool_calls(_calls(spark, data_dir), _owners(spark, data_dir))
 
 
@@ -48,6 +49,7 @@ FROM {LABELLED_CALLS} LEFT JOIN ({TOOL_OWNERS_SQL}) AS owners USING (name)
 
 def tool_argument_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arguments of every remote call, checked against the schema that the owning server declares."""
+    prepare_session(spark)
     return calls.tool_argument_validation(_calls(spark, data_dir), _owners(spark, data_dir))
 
 
@@ -86,6 +88,7 @@ FROM checked
 
 def screen_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calculator call, flagged if its expression has a character outside the allow-list."""
+    prepare_session(spark)
     return local_tools.screen_expressions(read_table(spark, data_dir, "messages"))
 
 
@@ -102,6 +105,7 @@ FROM (
 
 def run_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call run against the local tools, the clock and the calculator, with the tool message's content."""
+    prepare_session(spark)
     results = local_tools.run_tools(_calls(spark, data_dir))
     clock = F.when(F.col("name") == CLOCK_TOOL, F.col("content")).alias("clock")
     return results.select(*calls.CALL_KEY, "call_id", "name", "status", clock, "value", "content")
@@ -131,6 +135,7 @@ FROM c FULL JOIN r USING (thread_id, turn_no, call_id, nth)
 
 def dispatch_pending_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each unanswered remote call the captured reply of the server that owns its tool."""
+    prepare_session(spark)
     return jobs.dispatch_pending_calls(spark, Source(data_dir), fresh_folder(spark, "dispatch"))
 
 
@@ -200,6 +205,7 @@ FROM (
 
 def sql_dialect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-written queries, flagged if they use LIMIT, NOW() or backticks where T-SQL has its own forms."""
+    prepare_session(spark)
     return audits.sql_dialect_audit(read_table(spark, data_dir, "messages"))
 
 
@@ -216,25 +222,13 @@ FROM (
 
 def queried_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that model-written queries read, including names that the database does not have."""
+    prepare_session(spark)
     return audits.queried_tables(read_table(spark, data_dir, "messages"))
 
 
-QUERIED_TABLES_SQL = rf"""
-WITH cleaned AS (
-    SELECT thread_id, regexp_replace(query, '(?s)''[^'']*''?|(\[[^\]]*\]?)|--[^\n]*|/\*.*?(\*/|$)', ' \1', 'g') AS code
-    FROM ({SQL_DIALECT_AUDIT_SQL})
-), found AS (
-    SELECT *, regexp_extract_all(code, '(?i)(?:^|[^\w\[])(?:from|join)\s+(?:\[?\w+\]?\.\s*)*\[?(\w+)', 1) AS names
-    FROM cleaned
-)
-SELECT table_name, count(*) AS queries, count(DISTINCT thread_id) AS threads,
-       table_name IN {(*BUSINESS_TABLES, *RECORD_KINDS)} AS is_known
-FROM (SELECT thread_id, unnest(list_distinct([lower(name) FOR name IN names])) AS table_name FROM found) GROUP BY 1
-"""
-
-
 def unused_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered tools that no agent ever called, as candidates for leaving out of requests."""
+    prepare_session(spark)
     return audits.unused_tools(read_table(spark, data_dir, "messages"), _owners(spark, data_dir))
 
 
@@ -243,6 +237,7 @@ UNUSED_TOOLS_SQL = f"SELECT name, server, offers FROM ({TOOL_OWNERS_SQL}) ANTI J
 
 def approx_frequent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database queries that make up at least 1% of all, as candidates for ready-made reports."""
+    prepare_session(spark)
     return estimates.approx_frequent_queries(read_table(spark, data_dir, "messages"))
 
 

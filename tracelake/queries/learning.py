@@ -13,7 +13,7 @@ TRAINING_END = "2026-03-24"
 
 def learn_skill_router(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from a question alone which skill the model would choose, next to the one that it chose."""
-    loaded = _routed_questions(spark, data_dir).where(F.col("status") == "loaded")
+    loaded = _routed_questions(spark, data_dir).where("status = 'loaded' AND question IS NOT NULL")
     examples = loaded.select("completion_id", "called_at", "question", F.col("route").alias("skill"))
     predicted = classifiers.predict_skills(*_split_in_time(examples, "called_at"))
     return predicted.select("completion_id", F.col("skill").alias("actual_skill"), "predicted_skill")
@@ -49,8 +49,7 @@ def answer_chance_by_tool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _routed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     completions, files = read_tables(spark, data_dir, "completions", "skill_files")
-    routes = skills.extract_routes(completions.where(F.col("question").isNotNull()))
-    return skills.attach_skills(routes, skills.skill_catalog(files))
+    return skills.attach_skills(skills.extract_routes(completions), skills.skill_catalog(files))
 
 
 def _split_in_time(examples: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:

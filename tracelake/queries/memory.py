@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.jobs import inference as jobs
-from tracelake.offline import extractive_summary, offline_model
+from tracelake.offline import offline_model, start_and_end
 from tracelake.operators import compaction, memory
 from tracelake.operators.compaction_plan import compaction_plan as plan_compactions
 from tracelake.operators.local_tools import BUILT_IN_TOOLS
@@ -15,8 +15,6 @@ from tracelake.sources.tables import Source, read_table, read_tables
 from tracelake.streaming.replay import replay
 from tracelake.streaming.threads import MemoryStream
 
-SUMMARY_CHAIN_LENGTH = 256
-
 # The messages that count as history, numbered within their threads.
 _HISTORY = f"""(
     SELECT *, row_number() OVER (PARTITION BY thread_id ORDER BY seq) AS pos
@@ -155,10 +153,9 @@ LEFT JOIN (SELECT thread_id, count(*) AS compactions FROM ({COMPACTION_PLAN_SQL}
 
 
 def summarize_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every compaction's summary, one paragraph of at most 300 tokens, written by the offline summariser."""
-    summarize = ModelSummariser(offline_model(extractive_summary))
-    messages = read_table(spark, data_dir, "messages")
-    return compaction.summarize_history(messages, summarize, chain_length=SUMMARY_CHAIN_LENGTH)
+    """Every compaction's summary, one paragraph of at most 300 tokens, each from the one before, by a stand-in."""
+    summarize = ModelSummariser(offline_model(start_and_end))
+    return compaction.summarize_history(read_table(spark, data_dir, "messages"), summarize)
 
 
 def write_chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tracelake.functions.text import WHITE_SPACE
 from tracelake.jobs import tools as jobs
 from tracelake.operators import registry, rpc
 from tracelake.queries.json_sql import entries, member, strict_json, text_of
-from tracelake.session import fresh_folder
+from tracelake.session import fresh_folder, prepare_session
 from tracelake.sources.tables import Source, read_table
 from tracelake.streaming.monitors import ToolOwnerStream
 from tracelake.streaming.replay import replay
@@ -14,6 +14,7 @@ from tracelake.streaming.replay import replay
 
 def decode_rpc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON payload of every captured reply, plain or from server-sent events, or why there is none."""
+    prepare_session(spark)
     return rpc.decode_rpc(read_table(spark, data_dir, "rpc_responses"))
 
 
@@ -42,6 +43,7 @@ DECODE_RPC_SQL = f"SELECT response_id, server, method, status, payload FROM {DEC
 
 def tool_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one text that each tool reply feeds back to the model."""
+    prepare_session(spark)
     return rpc.tool_result_text(read_table(spark, data_dir, "rpc_responses"))
 
 
@@ -58,6 +60,7 @@ FROM (
 
 def environment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each server connects and offers the two database tools, and whether the model answers."""
+    prepare_session(spark)
     return jobs.check_environment(spark, Source(data_dir), fresh_folder(spark, "environment")).rows
 
 
@@ -86,6 +89,7 @@ FROM (
 
 def missing_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per server and required database tool that it lacks, servers without any tools included."""
+    prepare_session(spark)
     return rpc.missing_tools(read_table(spark, data_dir, "rpc_responses"))
 
 
@@ -114,6 +118,7 @@ FROM ordered WHERE NOT worked GROUP BY server, successes HAVING failures >= 4
 
 def tool_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog of every tool that any server ever listed, with names, descriptions and schemas."""
+    prepare_session(spark)
     return jobs.discover_tools(spark, Source(data_dir), fresh_folder(spark, "tool-catalog"))
 
 
@@ -144,17 +149,20 @@ OFFERED_TOOLS = f"""(
 
 def function_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The function-calling spec of every tool on offer, with missing descriptions and schemas filled in."""
+    prepare_session(spark)
     specs = registry.function_specs(registry.offered_tools(read_table(spark, data_dir, "rpc_responses")))
     return specs.select("server", "tool_pos", "name", "spec")
 
 
 def build_tool_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the registry of all servers' tools, and return each name's owner and function-calling spec."""
+    prepare_session(spark)
     return jobs.build_tool_registry(spark, Source(data_dir), fresh_folder(spark, "tool-registry"))
 
 
 def tool_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The server that a call by each tool name goes to: the last one registered with that name."""
+    prepare_session(spark)
     owners = registry.tool_owners(registry.offered_tools(read_table(spark, data_dir, "rpc_responses")))
     return owners.select("name", "server", "description", "offers")
 
@@ -164,6 +172,7 @@ TOOL_OWNERS_SQL = f"SELECT name, server, description, offers FROM {OFFERED_TOOLS
 
 def stream_tool_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the servers' replies in any order and keep the owner table current; the same rows as `tool_owners`."""
+    prepare_session(spark)
     return replay(ToolOwnerStream(spark, fresh_folder(spark, "tool-owners")), Source(data_dir), "rpc_responses")
 
 
@@ -172,6 +181,7 @@ STREAM_TOOL_OWNERS_SQL = TOOL_OWNERS_SQL
 
 def combine_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning agent's tool list: its two plan tools, then every server's tools in order."""
+    prepare_session(spark)
     return registry.combine_tools(registry.offered_tools(read_table(spark, data_dir, "rpc_responses")))
 
 
@@ -185,6 +195,7 @@ UNION ALL VALUES (1, NULL, 'todo_write', '', true), (2, NULL, 'todo_update', '',
 
 def tool_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each server's tools changed from one listing to the next."""
+    prepare_session(spark)
     return registry.tool_catalog_changes(read_table(spark, data_dir, "rpc_responses"))
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.times import epoch_micros
 from tracelake.jobs import threads as jobs
-from tracelake.offline import offline_model, strict_echo
+from tracelake.offline import offline_model, start_and_end, strict_echo
+from tracelake.operators.chat import ChatAgent
+from tracelake.operators.summarisers import ModelSummariser
 from tracelake.queries.json_sql import strict_object, text_of
 from tracelake.queries.turns import LABELLED_MESSAGES
-from tracelake.session import fresh_folder
+from tracelake.session import fresh_folder, prepare_session
 from tracelake.sources.tables import Source, read_table
 from tracelake.streaming.chat_service import ChatService
 from tracelake.streaming.replay import replay, split_into_deliveries
@@ -55,6 +57,7 @@ FROM winners
 
 def open_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append valid chat requests to their threads as messages; only a new thread gets the system prompt."""
+    prepare_session(spark)
     return jobs.open_threads(spark, Source(data_dir), fresh_folder(spark, "opened-threads"))
 
 
@@ -91,7 +94,8 @@ FROM {LABELLED_MESSAGES} GROUP BY thread_id
 
 
 def stream_chat_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the chat requests as a stream, with an offline agent that echoes them and so needs no context."""
-    agent, history = offline_model(strict_echo, attempts=1), read_table(spark, data_dir, "messages")
-    service = ChatService(spark, fresh_folder(spark, "chat-service"), agent, history, context_messages=0)
+    """Serve the chat requests as a stream, with stand-ins that echo each message and summarise older ones."""
+    prepare_session(spark)
+    agent = ChatAgent(offline_model(strict_echo, attempts=1), summarize=ModelSummariser(offline_model(start_and_end)))
+    service = ChatService(spark, fresh_folder(spark, "chat-service"), agent, read_table(spark, data_dir, "messages"))
     return replay(service, Source(data_dir), "chat_requests", order_by=epoch_micros(F.col("received_at")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracelake.jobs.agents import report_planned_runs
 from tracelake.operators import todos
-from tracelake.session import fresh_folder
+from tracelake.session import fresh_folder, prepare_session
 from tracelake.sources.tables import Source, read_table
 from tracelake.streaming.replay import replay
 from tracelake.streaming.threads import PlanStream
@@ -83,4 +83,5 @@ JOIN ({RENDER_TODOS_SQL}) USING (run_id) GROUP BY run_id
 
 def planned_agent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw traces of planning agents: each run's checklist and answer, and whether the step cap forced it."""
+    prepare_session(spark)
     return report_planned_runs(spark, Source(data_dir), fresh_folder(spark, "planned-runs"))

@@ -15,7 +15,9 @@ from tracelake.sources.files import resolve
 
 T = TypeVar("T")
 
-DEFAULT_SETTINGS = {
+# Strict JSON needs a repeated key's last value to count, where Spark would reject the text.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+DEFAULT_SETTINGS = REQUIRED_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,6 +37,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a session that `build_session` did not make the `REQUIRED_SETTINGS`, and return it."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def require_prepared(spark: SparkSession) -> None:
+    """Refuse a session without the `REQUIRED_SETTINGS`, in which results would be silently wrong."""
+    if any(spark.conf.get(name, None) != value for name, value in REQUIRED_SETTINGS.items()):
+        raise RuntimeError("reading JSON needs a session from build_session, or one passed to prepare_session")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -72,13 +87,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of a block. The new folder that it made for the rows is then removed."""
-    own_folder = fresh_folder(rows.sparkSession, "rows")
-    stored = _as_parquet(rows, own_folder)
+    """Like `materialize`, for the length of a block."""
+    with scratch_folder(rows.sparkSession, "rows") as folder:
+        yield _as_parquet(rows, folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `fresh_folder` for the length of a block, after which that new folder is removed."""
+    own_folder = fresh_folder(spark, label)
     try:
-        yield stored
+        yield own_folder
     finally:
-        system, path = resolve(rows.sparkSession, own_folder)
+        system, path = resolve(spark, own_folder)
         system.delete(path, True)
 
 

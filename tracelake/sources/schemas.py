@@ -50,6 +50,7 @@ COLUMNS = {
     "message_updates": _MESSAGE,
     "memory_notes": {"thread_id": "string", "note_seq": "bigint", "note": "string"},
     "chat_requests": {"request_id": "bigint", "received_at": "timestamp_ntz", "body": "string"},
+    "model_replies": {"request_id": "bigint", "reply_seq": "bigint", "content": "string", "tool_calls": TOOL_CALLS},
     "todo_events": {
         "run_id": "string",
         "seq": "bigint",

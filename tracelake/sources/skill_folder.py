@@ -1,43 +1,50 @@
-"""Skill folders on shared storage: one sub-folder per skill, each with a SKILL.md."""
+"""Skill folders on shared storage: one sub-folder per skill, each with a SKILL.md.
+
+Executors list, read and write the files through Arrow's file systems. Unlike Hadoop's, these take any folder name.
+"""
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.errors import AnalysisException
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.sources.files import exists, make_folder, qualified
-from tracelake.sources.tables import empty_table
 
 SKILL_FILE = "SKILL.md"
+_FILES = pa.schema({"path": pa.string(), "content": pa.binary()})
 
 
 def read_skill_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The skill files under `folder` as `path`, relative to it, and `content`. Executors read the files."""
-    try:
-        files = spark.read.format("binaryFile").load(f"{folder}/*/{SKILL_FILE}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND" or not exists(spark, folder):
-            raise
-        return empty_table(spark, "path string, content string")
-    root = unquote(qualified(spark, folder)).partition(":")[2].strip("/") + "/"
-    relative_path = F.substr("path", F.instr("path", root) + len(root))
-    contents = files.select(relative_path.alias("path"), F.col("content").cast("string"))
-    # Spark reads no row from an empty file, so the names come from its listing.
-    names = pa.array([unquote(path).partition(root)[2] for path in files.inputFiles()], pa.string())
-    return spark.createDataFrame(pa.table({"path": names})).join(contents, "path", "left").fillna("", "content")
+    """The skill files under `folder`, empty ones included, as `path`, relative to it, and `content`."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"no skill folder at {folder}")
+    uri = _arrow_uri(spark, folder)
+
+    def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        folders = (entry for entry in system.get_file_info(FileSelector(root)) if entry.type == FileType.Directory)
+        yield pa.record_batch({"path": pa.array((f"{entry.base_name}/{SKILL_FILE}" for entry in folders), pa.string())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            if system.get_file_info(f"{root}/{path}").is_file:
+                with system.open_input_stream(f"{root}/{path}") as stream:
+                    yield pa.record_batch([[path], [stream.read()]], _FILES)
+
+    paths = spark.range(1, numPartitions=1).mapInArrow(list_folders, "path string").repartition("path")
+    return paths.mapInArrow(read, "path string, content binary").withColumn("content", F.col("content").cast("string"))
 
 
 def write_skill_folder(files: DataFrame, folder: str) -> DataFrame:
-    """Lay rows of `path` and `content` out as files under `folder`. Executors write the files.
+    """Lay rows of `path` and `content` out as files under `folder`.
 
     Returns the rows that were left out because their path has an empty, '.' or '..' part and so could lead elsewhere.
     """
     make_folder(files.sparkSession, folder)
-    uri = qualified(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -53,3 +60,7 @@ def write_skill_folder(files: DataFrame, folder: str) -> DataFrame:
     written = files.where(~is_unsafe).select("path", "content").mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
     return files.where(is_unsafe)
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return qualified(spark, folder).replace("s3a://", "s3://", 1)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.sources.schemas import BUSINESS_TABLES, COLUMNS, schema_of
+from tracelake.sources.schemas import BUSINESS_TABLES, COLUMNS, RECORD_KINDS, schema_of
 
 # Text formats fail on a broken row instead of turning it into nulls, and CSV headers must match the schema.
 # With a null marker of its own, CSV keeps quoted empty text apart from a missing value.
@@ -53,6 +53,12 @@ class Source:
         found = {name.lower() for name in self.read_as_found(spark, table).columns}
         return [name for name in COLUMNS[table] if name not in found]
 
+    def analyst_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The business database as analysts know it, with each kind of employee record as a table of its own."""
+        tables = {name: self.read(spark, name) for name in BUSINESS_TABLES}
+        records = tables.pop("employee_records")
+        return tables | {kind: records.where(F.col("kind") == kind) for kind in RECORD_KINDS}
+
     def _load(self, reader: DataFrameReader, table: str) -> DataFrame:
         options = {**_FORMAT_OPTIONS.get(self.format, {}), **self.options, **self.table_options.get(table, {})}
         name = self.stored_as.get(table, table)

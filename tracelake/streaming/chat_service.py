@@ -1,84 +1,79 @@
 """The chat service as a stream: raw requests in, responses out, and every thread's memory kept in between."""
 
-from collections import deque
-from collections.abc import Iterator
 from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracelake.functions.messages import is_answer, is_question
-from tracelake.operators.inference import Model, chat_message, complete, request_json, spread
-from tracelake.operators.memory import SYSTEM_PROMPT
-from tracelake.operators.threads import MESSAGE_KEY, REQUEST_ORDER, parse_requests
+from tracelake.operators.chat import MEMORY_SCHEMA, ChatAgent, first_memories, serve_threads
+from tracelake.operators.inference import Model
+from tracelake.operators.memory import system_prompts
+from tracelake.operators.threads import REQUEST_ORDER, parse_requests, request_block
+from tracelake.operators.turns import ANSWERED
 from tracelake.plans.measures import running_count, running_sum
 from tracelake.plans.slices import Slices
 from tracelake.session import checkpoint
-from tracelake.sources.stored import AppendTable
-from tracelake.sources.tables import read_increment
+from tracelake.sources.schemas import schema_of
+from tracelake.sources.stored import AppendTable, UpsertTable
+from tracelake.sources.tables import empty_table, read_increment
 from tracelake.streaming.job import StreamJob
 
 HTTP_OK, HTTP_INVALID, HTTP_AGENT_FAILED = 200, 422, 502
-CONTEXT_MESSAGES = 12
 
 RESPONSE_COLUMNS = ("request_id", "http_status", "thread_id", "opened_thread", "reply", "history_size", "elapsed_ms")
 EXCHANGE_SCHEMA = (
     "request_id bigint, http_status int, thread_id string, opened_thread boolean, message string, reply string, "
-    "error string, history_size bigint, elapsed_ms bigint"
+    "tools_used array<string>, error string, history_size bigint, elapsed_ms bigint"
 )
-CONTEXT_SCHEMA = "thread_id string, pos bigint, role string, content string"
+THREAD_SCHEMA = f"{MEMORY_SCHEMA}, system_prompt string, message_count bigint"
 
 
 class ChatService(StreamJob):
-    """Answers each chat request once and appends the exchange to `target`/exchanges.
+    """Answers each chat request once and appends the exchange, with the tools it used, to `target`/exchanges.
 
-    Threads start from `history`, a message log or its path, which is read on the first start. With the stored
-    exchanges it is their memory, so a batch needs only one write and counts whole or not at all. An invalid request
-    gets status 422 and a failing agent 502; neither stops the stream.
-
-    The agent sees the system prompt, the thread's last `context_messages` questions and answers, and the new
-    message, so a thread's requests are served one after another. An agent that needs no context should be given
-    0, which lets even the requests of one thread be served in parallel.
+    Threads start from `history` and `notes`, tables or their paths, which are read on the first start. From then on
+    their memory is in `target`/threads. The agent always sees the system prompt with the thread's notes, the summary of
+    its older messages and all later ones. An invalid request gets status 422 and a turn without an answer 502; neither
+    stops the stream. `history_size` counts all messages that a thread ever had, summarised or not.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         target: str,
-        agent: Model,
+        agent: ChatAgent | Model,
         history: DataFrame | str,
-        context_messages: int = CONTEXT_MESSAGES,
-        system_prompt: str = SYSTEM_PROMPT,
+        notes: DataFrame | str | None = None,
     ):
         super().__init__(spark, target)
-        self.agent, self.context_messages, self.system_prompt = agent, context_messages, system_prompt
-        self.history = read_increment(spark, history, "messages") if isinstance(history, str) else history
-        self.exchanges = AppendTable(spark, f"{target}/exchanges", EXCHANGE_SCHEMA)
-        self.first_sizes = AppendTable(spark, f"{target}/first_sizes", "thread_id string, history_size bigint")
-        self.first_context = AppendTable(spark, f"{target}/first_context", CONTEXT_SCHEMA)
+        self.agent = agent if isinstance(agent, ChatAgent) else ChatAgent(agent)
+        self.history, self.notes = self._table(history, "messages"), self._table(notes, "memory_notes")
+        self.exchanges = AppendTable(spark, f"{target}/exchanges", EXCHANGE_SCHEMA, [request_block()])
+        self.threads = UpsertTable(spark, f"{target}/threads", THREAD_SCHEMA, ["thread_id"])
 
     def start(self, stream: DataFrame, settings: dict[str, str] | None = None, **trigger: Any) -> StreamingQuery:
-        if not self.first_sizes.has_batch(0):
-            sizes = self.history.groupBy("thread_id").agg(F.count_distinct("seq").alias("history_size"))
-            self.first_sizes.write(sizes, 0)
-        if self.context_messages and not self.first_context.has_batch(0):
-            spoken = self.history.where(is_question() | is_answer()).dropDuplicates(MESSAGE_KEY)
-            self.first_context.write(self._most_recent(spoken, "seq").withColumn("pos", -F.col("age")), 0)
+        if not self.threads.has_batch(0):
+            sizes = self.history.groupBy("thread_id").agg(F.count_distinct("seq").alias("message_count"))
+            memories = sizes.join(first_memories(self.history, self.agent), "thread_id", "left")
+            prompts = system_prompts(self.notes, self.agent.system_prompt)
+            self.threads.write(memories.join(prompts, "thread_id", "full"), 0)
         return super().start(stream, settings, **trigger)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        """The threads are one batch ahead, after their first load. The exchanges are written last and mark the end."""
         if self.exchanges.has_batch(batch_no):
             return
         repeats = self.exchanges.read_matching(batch, ["request_id"], before=batch_no)
         requests = checkpoint(parse_requests(batch).join(repeats, "request_id", "anti").drop("body"))
         valid = requests.where(F.col("reason").isNull())
-        earlier = self.exchanges.read_matching(valid, ["thread_id"], before=batch_no)
-        answered = checkpoint(self._ask_in_order(valid, earlier) if self.context_messages else self._ask_at_once(valid))
+        earlier = checkpoint(self.threads.read_keys(valid, before=batch_no + 1))
+        turns, memories = serve_threads(valid, earlier, self.agent)
 
-        first_sizes = self.first_sizes.read_matching(valid, ["thread_id"])
-        served = _as_exchanges(answered, first_sizes.unionByName(earlier.select(*first_sizes.columns)))
+        served = checkpoint(_as_exchanges(turns.join(valid.drop("thread_id"), "request_id"), earlier))
+        sizes = served.groupBy("thread_id").agg(F.max("history_size").alias("message_count"))
+        prompts = earlier.select("thread_id", "system_prompt")
+        self.threads.write(memories.join(sizes, "thread_id").join(prompts, "thread_id", "left"), batch_no + 1)
         refused = requests.where(F.col("reason").isNotNull()).select(
             "request_id", F.lit(HTTP_INVALID).alias("http_status"), F.col("reason").alias("error")
         )
@@ -87,88 +82,23 @@ class ChatService(StreamJob):
     def result(self) -> DataFrame:
         return self.exchanges.read().select(*RESPONSE_COLUMNS)
 
-    def added_messages(self, exchanges: DataFrame | None = None) -> DataFrame:
-        """The messages that the service added to threads, with their `pos` in the thread from 1."""
-        succeeded = F.col("http_status") == HTTP_OK
-        asked = F.col("history_size") - succeeded.cast("long")
-
-        def message(pos: Column, role: str, content: Column) -> Column:
-            return F.struct(pos.alias("pos"), F.lit(role).alias("role"), content.alias("content"))
-
-        messages = F.array(
-            F.when(F.col("opened_thread"), message(asked - 1, "system", F.lit(self.system_prompt))),
-            F.when(asked.isNotNull(), message(asked, "user", F.col("message"))),
-            F.when(succeeded, message(asked + 1, "assistant", F.col("reply"))),
-        )
-        rows = self.exchanges.read() if exchanges is None else exchanges
-        return rows.select("thread_id", F.inline(F.array_compact(messages)))
-
-    def _most_recent(self, messages: DataFrame, order: str) -> DataFrame:
-        """Each thread's last messages. Spark applies the limit in every task before it shuffles."""
-        age = F.row_number().over(Window.partitionBy("thread_id").orderBy(F.desc(order)))
-        return messages.withColumn("age", age).where(F.col("age") <= self.context_messages)
-
-    def _context(self, requests: DataFrame, exchanges: DataFrame) -> DataFrame:
-        spoken = self.added_messages(exchanges).where(F.col("role") != "system")
-        known = self.first_context.read_matching(requests, ["thread_id"]).unionByName(spoken)
-        return self._most_recent(known, "pos").drop("age")
-
-    def _ask_at_once(self, requests: DataFrame) -> DataFrame:
-        """Add the agent's `answer` or `error`, and `elapsed_ms`, to each request."""
-        messages = F.array(chat_message("system", self.system_prompt), chat_message("user", F.col("message")))
-        request = request_json(self.agent.name, messages)
-        return complete(spread(requests, "request_id"), self.agent, F.col("request_id"), request)
-
-    def _ask_in_order(self, requests: DataFrame, exchanges: DataFrame) -> DataFrame:
-        """The same, but every request sees its thread's recent messages, those of this batch included."""
-        agent, context_messages = self.agent, self.context_messages
-        system_message = {"role": "system", "content": self.system_prompt}
-        kept = ["request_id", "received_at", "thread_id", "message"]
-        added = pa.schema({"answer": pa.string(), "error": pa.string(), "elapsed_ms": pa.int64()})
-
-        def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client, thread_id, recent = agent.connect(), None, deque(maxlen=context_messages)
-            for batch in batches:
-                answers = []
-                for row in batch.drop_columns("received_at").to_pylist():
-                    if row["thread_id"] != thread_id:
-                        thread_id = row["thread_id"]
-                        recent.clear()
-                    if row["request_id"] is None:
-                        recent.append({"role": row["role"], "content": row["content"]})
-                        continue
-                    question = {"role": "user", "content": row["message"]}
-                    request = {"model": agent.name, "messages": [system_message, *recent, question]}
-                    answers.append(agent.send(client, str(row["request_id"]), request))
-                    recent.append(question)
-                    if answers[-1]["error"] is None:
-                        recent.append({"role": "assistant", "content": answers[-1]["answer"]})
-                asked = batch.filter(batch["request_id"].is_valid()).select(kept)
-                results = pa.RecordBatch.from_pylist(answers, added)
-                yield pa.record_batch(asked.columns + results.columns, kept + added.names)
-
-        # Remembered messages have no time of receipt, which sorts them before their thread's requests.
-        rows = requests.select(*kept).unionByName(self._context(requests, exchanges), allowMissingColumns=True)
-        return spread(rows, "thread_id").sortWithinPartitions("thread_id", *REQUEST_ORDER, "pos").mapInArrow(
-            serve,
-            "request_id bigint, received_at timestamp_ntz, thread_id string, message string, "
-            "answer string, error string, elapsed_ms bigint",
-        )
+    def _table(self, given: DataFrame | str | None, name: str) -> DataFrame:
+        if given is None:
+            return empty_table(self.spark, schema_of(name))
+        return read_increment(self.spark, given, name) if isinstance(given, str) else given
 
 
-def _as_exchanges(answered: DataFrame, earlier_sizes: DataFrame) -> DataFrame:
-    """Add each answered request's status and the size of its thread afterwards."""
-    sizes = earlier_sizes.groupBy("thread_id").agg(F.max("history_size").alias("size_before"))
-    slices, succeeded = Slices.sample(answered, ["thread_id"], REQUEST_ORDER), F.col("error").isNull()
-    counted = slices.scan(
-        slices.attach(answered, sizes), request_no=running_count(), added=running_sum(1 + succeeded.cast("long"))
-    )
+def _as_exchanges(turns: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add each turn's status and the size of its thread afterwards."""
+    slices = Slices.sample(turns, ["thread_id"], REQUEST_ORDER)
+    sized = slices.attach(turns, earlier.select("thread_id", "message_count"))
+    counted = slices.scan(sized, request_no=running_count(), added=running_sum(F.col("messages_added")))
     return counted.withColumns(
         {
-            "http_status": F.when(succeeded, HTTP_OK).otherwise(HTTP_AGENT_FAILED),
-            "opened_thread": F.col("size_before").isNull() & (F.col("request_no") == 1),
+            "http_status": F.when(F.col("outcome") == ANSWERED, HTTP_OK).otherwise(HTTP_AGENT_FAILED),
+            "opened_thread": F.col("message_count").isNull() & (F.col("request_no") == 1),
             "reply": F.col("answer"),
             # A new thread starts with its system message.
-            "history_size": F.coalesce("size_before", F.lit(1)) + F.col("added"),
+            "history_size": F.coalesce("message_count", F.lit(1)) + F.col("added"),
         }
     )
