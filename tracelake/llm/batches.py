@@ -7,10 +7,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session already sets a size.
+
+    By default a batch may be 64 MiB, and every task holds several copies of it outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(PIECE_BYTES))
 
 
 def word_rule(separators: bytes, lower_case: bool = True) -> bytes:

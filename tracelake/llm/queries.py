@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.llm.batches import use_small_batches
 from tracelake.llm.boilerplate import drop_boilerplate
 from tracelake.llm.decontamination import find_contamination
 from tracelake.llm.language_model import score_documents
@@ -29,7 +30,8 @@ URL_RULES = (
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One Parquet table of the corpus, with all the columns it has."""
+    """One Parquet table of the corpus, with all the columns it has, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return Source(data_dir).read_as_found(spark, table)
 
 
