@@ -6,13 +6,13 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.llm.batches import as_strings, pieces, text_portions
 from tracelake.llm.personal_patterns import pattern_spans, respell
 from tracelake.llm.tagger import Span, Tagger, encode, fit_tagger
-from tracelake.session import materialize
+from tracelake.session import materialize, materialized
 
 SAMPLE_DOCUMENTS = 10_000
 EXAMPLES_PER_STRATUM = 1_000
@@ -76,14 +76,14 @@ def label_by_patterns(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
             yield pa.record_batch({"text": [text for text, _ in labelled], "spans": spans})
 
     share = sample_documents / max(docs.count(), 1)
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < share * 2**40).distinct()
+    sample = docs.select("text").where(_lot("text") < share).distinct()
     return materialize(sample.mapInArrow(label, f"text string, spans {_SPANS_DDL}"))
 
 
 def train_tagger(labelled: DataFrame, examples_per_stratum: int = EXAMPLES_PER_STRATUM, steps: int = STEPS) -> Tagger:
     """Fit a tagger to the `spans` (`kind`, `start`, `end`) of some `text`s, whatever kinds they have.
 
-    Executors cut short examples around spans and around unlabelled places. Training sees at most
+    Executors cut short examples around spans and around unlabelled places. Training sees up to about
     `examples_per_stratum` for each kind and each of three sorts of unlabelled place, chosen by hash, so reruns agree.
     Null texts, lists and incomplete spans are ignored, and repeated rows count once. Without spans it tags nothing.
     """
@@ -94,9 +94,11 @@ def train_tagger(labelled: DataFrame, examples_per_stratum: int = EXAMPLES_PER_S
             yield pa.RecordBatch.from_pylist([example for row in rows for example in _examples(*row)], _EXAMPLES)
 
     examples = labelled.select("text", "spans").mapInArrow(cut, "stratum string, text string, kinds array<string>")
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy(F.xxhash64("text", "kinds")))
-    chosen = examples.distinct().withColumn("place", place).where(F.col("place") <= examples_per_stratum)
-    sample = chosen.toArrow().sort_by([("stratum", "ascending"), ("place", "ascending")]).to_pydict()
+    with materialized(examples.distinct().withColumn("lot", _lot("text", "kinds"))) as stored:
+        chosen = F.lit(False)
+        for stratum, size in stored.groupBy("stratum").count().collect():
+            chosen |= (F.col("stratum") == stratum) & (F.col("lot") < examples_per_stratum / size)
+        sample = stored.where(chosen).toArrow().sort_by([("stratum", "ascending"), ("lot", "ascending")]).to_pydict()
 
     kinds = sorted({kind for of_example in sample["kinds"] for kind in of_example} - {""})
     tag_of = {kind: tag for tag, kind in enumerate(["", *kinds])}
@@ -106,6 +108,11 @@ def train_tagger(labelled: DataFrame, examples_per_stratum: int = EXAMPLES_PER_S
     return fit_tagger(kinds, symbols, tags, stratum_sizes[strata] ** -0.75, steps if kinds else 0)
 
 
+def _lot(*columns: str) -> Column:
+    """A number from 0 to 1 that follows from the values alone."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def _found(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[tuple]]]:
     for portion in text_portions(texts):
         strings = as_strings(texts[portion])
