@@ -46,13 +46,15 @@ def datum(kind: str, random: Random) -> str:
         "ip": ".".join(str(random.randint(0, 255)) for _ in range(4)),
         "card": str(random.randrange(10**15, 10**16)),
         "phone": f"+1 ({random.randint(200, 999)}) 555-{random.randint(1000, 9999)}",
+        "secret": f'token = "{random.getrandbits(160):040x}"',
     }[kind]
 
 
 @pytest.fixture(scope="module")
 def tagger(spark):
     random = Random(0)
-    texts = [f"{prose(no, 20)} {datum(KINDS[no % 4], random)} {prose(-no, 20)}, page {no}." for no in range(200)]
+    kinds = enumerate([*KINDS, "secret"] * 50)
+    texts = [f"{prose(no, 20)} {datum(kind, random)} {prose(-no, 20)}, page {no}." for no, kind in kinds]
     rows = [(no, text, "a") for no, text in enumerate(texts)]
     return train_tagger(label_by_patterns(documents(spark, rows + ODD_DOCUMENTS)))
 
@@ -108,12 +110,15 @@ def test_unseen_data_is_tagged_exactly_wherever_windows_meet(tagger):
 
 
 def test_the_tagger_adds_what_patterns_miss_and_odd_rows_have_no_spans(at_scale, tagger):
-    leak = "né 😀 tarimo 10.0.0.7 suka (312) 555-0142 kale tari.5[at]mail.example.org lemo 4111111111111112 tari"
+    leak = "né 😀 tarimo 10.0.0.7 suka (312) 555-0142 kale tari.5[at]mail.example.org lemo 4111.1111.1111.1111 tari"
+    leak += ' 4111111111111112 mosu "0f3a9c1be47d20aa56c3e19b7d84f2c601ab93de" kata'
     docs = documents(at_scale, [*ODD_DOCUMENTS, (1, leak, "a")])
     for text, spans, masked in docs.select("text", personal_spans("text", tagger), redacted("text", tagger)).collect():
         if text == leak:
-            assert [span.by_pattern for span in spans] == [True, False, False, False]
-            assert masked == "né 😀 tarimo [IP] suka [PHONE] kale [EMAIL] lemo [CARD] tari"
+            assert [span.by_pattern for span in spans] == [True, False, False, False, False]
+            assert masked == (
+                'né 😀 tarimo [IP] suka [PHONE] kale [EMAIL] lemo [CARD] tari 4111111111111112 mosu "[SECRET]" kata'
+            )
         else:
             assert (spans, masked) == ([], text)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.llm.batches import as_strings, pieces, text_portions
-from tracelake.llm.personal_patterns import pattern_spans, respell
+from tracelake.llm.personal_patterns import is_plausible, pattern_spans, respell, teaching_spans
 from tracelake.llm.tagger import Span, Tagger, encode, fit_tagger
 from tracelake.session import materialize, materialized
 
@@ -29,8 +29,8 @@ _UNLABELLED = {"(digits)": re.compile(r"[0-9]"), "(signs)": re.compile(r"[^\w\s.
 def personal_spans(text: Column | str, tagger: Tagger) -> Column:
     """The spans of a whole text, by start: `kind`, `start` and `end` in code points, and whether `by_pattern`.
 
-    All `pattern_spans` stay, and the tagger adds those of its spans that touch none of them. A null or empty text has
-    no spans. Nothing but the text is read, so repeated rows get the same spans.
+    All `pattern_spans` stay, and the tagger adds those of its plausible spans that touch none of them. A null or empty
+    text has no spans. Nothing but the text is read, so repeated rows get the same spans.
     """
 
     @F.arrow_udf(_SPANS_DDL)
@@ -64,13 +64,13 @@ def redacted(text: Column | str, tagger: Tagger) -> Column:
 def label_by_patterns(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """`text` and `spans` to train on where nobody has labelled any, from a hash sample of about that many texts.
 
-    Card numbers count even with a wrong check digit, and a text with spans comes a second time with them respelt.
+    Keys and passwords are labelled too, as 'secret', and a text with spans comes a second time with them respelt.
     That is how the tagger learns to find more than the patterns do.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            labelled = [(text, pattern_spans(text, check_digit=False)) for text in as_strings(piece["text"])]
+            labelled = [(text, teaching_spans(text)) for text in as_strings(piece["text"])]
             labelled += [_respelt(text, spans) for text, spans in labelled if spans]
             spans = pa.array([[(*span, True) for span in spans] for _, spans in labelled], _SPANS)
             yield pa.record_batch({"text": [text for text, _ in labelled], "spans": spans})
@@ -120,7 +120,11 @@ def _found(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[tuple]]]
             matched, taken = pattern_spans(text), np.zeros(len(text), bool)
             for span in matched:
                 taken[span.start : span.end] = True
-            added = [(*span, False) for span in tagged if not taken[span.start : span.end].any()]
+            added = [
+                (kind, start, end, False)
+                for kind, start, end in tagged
+                if not taken[start:end].any() and is_plausible(kind, text[start:end])
+            ]
             yield text, sorted([(*span, True) for span in matched] + added, key=lambda span: span[1])
 
 

@@ -14,6 +14,7 @@ _NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+_ASSIGNED_SECRET = re.compile(r"""(?i)(?:token|secret|password|key) ?[=:] ?["']?([a-z0-9_+/-]{16,})""")
 
 
 def pattern_spans(text: str, check_digit: bool = True) -> list[Span]:
@@ -30,6 +31,17 @@ def pattern_spans(text: str, check_digit: bool = True) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
+def teaching_spans(text: str) -> list[Span]:
+    """Spans to train a tagger on: whatever has the shape of a pattern's match, and values assigned to secret names."""
+    secrets = [Span("secret", *match.span(1)) for match in _ASSIGNED_SECRET.finditer(text)]
+    return sorted(pattern_spans(text, check_digit=False) + secrets, key=lambda span: span.start)
+
+
+def is_plausible(kind: str, found: str) -> bool:
+    """Whether a tagged card number or IP address passes its check, which a tagger cannot learn to compute."""
+    return kind not in ("card", "ip") or _passes(kind, found, check_digit=True)
+
+
 def respell(kind: str, found: str, random: Random) -> str:
     """Another way in which people write the same datum, often one that the patterns miss."""
     if kind == "email":
@@ -39,13 +51,14 @@ def respell(kind: str, found: str, random: Random) -> str:
         national = found.partition(" ")[2] if len(groups) > 3 else ""
         return random.choice([national or found, random.choice("-.").join(groups[-3:])])
     if kind == "card":
-        return random.choice(" -").join(re.findall("[0-9]{1,4}", found))
+        return random.choice(" -.").join(re.findall("[0-9]{1,4}", found))
     return found
 
 
 def _passes(kind: str, found: str, check_digit: bool) -> bool:
     if kind == "ip":
-        return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in found.split("."))
+        parts = re.findall("[0-9]+", found)
+        return len(parts) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in parts)
     digits = re.sub("[^0-9]", "", found)
     if kind == "phone":
         return 9 <= len(digits) <= 15
