@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import by_sql
 from tests.support import assert_same_rows
+from tracelake.llm.__main__ import main
 from tracelake.llm.queries import URL_RULES, URL_VERDICTS_SQL, url_verdicts
 from tracelake.llm.url_filter import judge_urls
 
@@ -57,3 +58,8 @@ def test_colliding_hash_prefixes_and_ties_change_nothing(spark):
 @pytest.mark.parametrize("urls, rules", [([], URL_RULES), (["http://a.org/"], [])])
 def test_either_table_may_be_empty(spark, urls, rules):
     assert [row.verdict for row in judged(spark, urls, list(rules)).collect()] == ["allow"] * len(urls)
+
+
+def test_the_command_line_writes_a_result(spark, corpus_dir, corpus, tmp_path):
+    main(["url_verdicts", corpus_dir, f"{tmp_path}/verdicts"])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == len(corpus["pages"])

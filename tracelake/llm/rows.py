@@ -11,12 +11,12 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("digest"))
 
 
-def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
+def set_aside(rows: DataFrame, /, **working: Column) -> DataFrame:
     """The `working` columns, beside those of `rows` under neutral names that cannot clash. See `restored`."""
     return rows.select("*", *working.values()).toDF(*(f"input_{no}" for no in range(len(rows.columns))), *working)
 
 
-def restored(rows: DataFrame, **replaced: Column) -> list[Column]:
+def restored(rows: DataFrame, /, **replaced: Column) -> list[Column]:
     """The columns that were set aside from `rows`, under their own names again, unless `replaced`."""
     return [replaced.get(name, F.col(f"input_{no}")).alias(name) for no, name in enumerate(rows.columns)]
 
