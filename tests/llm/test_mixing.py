@@ -78,10 +78,13 @@ def test_odd_rows_are_copied_as_reported(session):
     assert_extra_columns_kept(mixed)
 
 
-def test_a_source_without_weight_is_left_out_of_a_smaller_budget(spark):
+def test_a_source_without_weight_is_left_out_of_a_smaller_budget(spark, capsys):
     docs = documents(spark, [(no, "four words in all", "ab"[no % 2]) for no in range(40)])
     weights = spark.createDataFrame([("a", 0.5), ("absent", 9.0)], "source string, weight double")
-    assert Counter(row.source for row in plan_mix(docs, weights, budget=0.25).apply(docs).collect()) == {"a": 10}
+    mixed = plan_mix(docs, weights, budget=0.25).apply(docs)
+    mixed.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert Counter(row.source for row in mixed.collect()) == {"a": 10}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])

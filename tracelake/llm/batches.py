@@ -120,4 +120,5 @@ def word_count(text: Column | str, rule: bytes = SPACED_WORDS) -> Column:
     def count_words(texts: pa.Array) -> pa.Array:
         return pa.array([len(text.translate(rule).split()) for text in as_bytes(texts)], pa.int64())
 
-    return count_words(text)
+    # If the count could be null, a join on it would add a filter that counts again in a second Python process.
+    return F.coalesce(count_words(text), F.lit(0))
