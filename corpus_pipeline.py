@@ -5,6 +5,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the ta
 of any length, and returns no rows for no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tracelake.llm.mixing import cycling_weights, plan_mix
 from tracelake.llm.quality import train_quality_classifier
 from tracelake.llm.queries import read
 from tracelake.llm.simhash import drop_near_duplicates
-from tracelake.session import materialize
+from tracelake.session import materialize, materialized
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of `documents`. Each stage's result is written as Parquet to the shared folder and reread."""
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, last = (stage for _, stage in STAGES)
+    with ExitStack() as in_between:
+        for stage in cleaning:
+            docs = in_between.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
