@@ -39,12 +39,20 @@ def test_one_shuffle_and_no_python(plan_of, name):
     assert not any(node in plan for node in ("Python", "Arrow", "CartesianProduct", "NestedLoop"))
 
 
-@pytest.mark.parametrize("name", ["label_steps", "run_outcomes", "chat_responses", "pair_tool_results"])
-def test_sliced_plans_still_shuffle_the_log_once(data_sets, capsys, name):
+@pytest.mark.parametrize(
+    "name, dealt_by",
+    [
+        ("label_steps", ["_slice"]),
+        ("run_outcomes", ["_slice"]),
+        ("pair_tool_results", ["_slice"]),
+        ("chat_responses", ["_slice", "response_no"]),
+    ],
+)
+def test_sliced_plans_never_shuffle_by_thread_alone(data_sets, capsys, name, dealt_by):
     query_functions()[name](data_sets["endless"].spark, data_sets["sample"].folder).explain("formatted")
     plan = capsys.readouterr().out
-    [shuffle] = re.findall(r"\) Exchange\n.*\nArguments: (.*)", plan)
-    assert "thread_id" in shuffle and "_slice_" in shuffle
+    assert plan.count(") Exchange") == len(dealt_by)
+    assert re.findall(r"Arguments: hashpartitioning\(thread_id#\d+, (_slice|\w+)", plan) == dealt_by
     assert not any(node in plan for node in ("Python", "Arrow", "CartesianProduct", "NestedLoop", "SortMergeJoin"))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from itertools import accumulate, groupby
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.plans.barriers import with_computed_once
@@ -21,6 +21,7 @@ HOT_DRAWS = 4
 HOT_SHARE = 0.25
 # Rows that start a group are drawn this many times as often, so that one lies close to nearly every cut.
 START_OVERSAMPLING = 16
+MAX_LITERAL_CUTS = 512
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -50,15 +51,14 @@ class Cuts:
 
         The binary search is unrolled into one projection per step, which keeps it inside generated code.
         """
-        texts = ",".join(text for of_key in self.places.values() for text in of_key)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{texts}]"), f"array<{self.place_type}>", _EXACT_TIMES))
+        cuts, slice_no = self._sorted_places(rows.sparkSession), F.col(name)
         hot_place = F.when(self.is_hot(place["key_hash"]), place.cast(self.place_type))
-        rows = rows.withColumns({"_cuts": cuts, "_place": hot_place, name: F.lit(0)})
+        rows = rows.withColumns({"_place": hot_place, name: F.lit(0)})
         for stride in (1 << bit for bit in reversed(range(len(self).bit_length()))):
-            step = f"if(_place >= get(_cuts, {name} + {stride - 1}), {name} + {stride}, {name})"
-            rows = rows.withColumn(name, F.expr(step))
+            is_beyond = F.col("_place") >= F.get(cuts, slice_no + (stride - 1))
+            rows = rows.withColumn(name, F.when(is_beyond, slice_no + stride).otherwise(slice_no))
         # Tracing a join key back through the steps would triple its expression at each of them.
-        return with_computed_once(rows.drop("_cuts", "_place"), name, F.col(name))
+        return with_computed_once(rows.drop("_place"), name, F.col(name))
 
     def slice_range(self, key_hash: Column) -> tuple[Column, Column]:
         """The first and the last slice number that rows of a key can have."""
@@ -67,6 +67,14 @@ class Cuts:
         index = F.when(self.is_hot(key_hash), F.array_position(_array(hashes, "bigint"), key_hash)).otherwise(0)
         return tuple(F.get(_array(borders, "int"), index.cast("int")) for borders in ([0, 0, *ends], [0, *ends]))
 
+    def _sorted_places(self, spark: SparkSession) -> Column:
+        """All places in one array. Many go in as a row of data, since planning would copy and print a literal often."""
+        texts = ",".join(text for of_key in self.places.values() for text in of_key)
+        places = F.sort_array(F.from_json(F.lit(f"[{texts}]"), f"array<{self.place_type}>", _EXACT_TIMES))
+        if len(self) <= MAX_LITERAL_CUTS:
+            return places
+        return checkpoint(spark.range(1, numPartitions=1).select(places.alias("places"))).scalar()
+
 
 def sample_cuts(rows: DataFrame, place: Column, starts_group: Column | None = None) -> Cuts:
     """Find the cuts with one pass that reads only the columns of `place`.
