@@ -98,5 +98,5 @@ def test_latency_ignores_stalls_and_covers_unseen_models(spark):
 
 
 def test_answer_chances_are_the_same_when_solved_with_joins(spark, odd):
-    chances = answer_chance_by_tool(read_table(spark, odd.folder, "messages"), horizon=5, max_local_transitions=0)
-    assert_same_rows(chances, step_by_step.answer_chance_by_tool(odd.tables, horizon=5))
+    chances = answer_chance_by_tool(read_table(spark, odd.folder, "messages"), max_local_transitions=0)
+    assert_same_rows(chances, step_by_step.answer_chance_by_tool(odd.tables))

@@ -87,15 +87,17 @@ def serve_threads(requests: DataFrame, memories: DataFrame, agent: ChatAgent) ->
     fields = [name for name in ("request_id", "received_at", "message", "recording") if name in requests.columns]
     with ExitStack() as stored:
         numbered = number_rows(requests.select("thread_id", *fields), "request_no", REQUEST_ORDER, ["thread_id"])
-        queue = stored.enter_context(materialized(numbered))
+        queue = stored.enter_context(materialized(numbered.sortWithinPartitions("request_no")))
         threads = queue.groupBy("thread_id").agg(F.count("*").alias("requests"), F.lit(0).cast("long").alias("served"))
         threads = threads.join(memories.select("thread_id", "history", "system_prompt"), "thread_id", "left")
-        shared_results, legs = {}, []
+        shared_results, legs, least_served, most_served = {}, [], 0, 0
         while True:
             leg = _Leg(agent, shared_results, to_arrow_schema(schema))
-            legs.append(stored.enter_context(materialized(_next_requests(threads, queue).mapInArrow(leg.run, schema))))
+            due = queue.where(F.col("request_no").between(least_served + 1, most_served + LEG_REQUESTS))
+            legs.append(stored.enter_context(materialized(_next_requests(threads, due).mapInArrow(leg.run, schema))))
             threads = legs[-1].where("served < requests").drop("ended")
-            if threads.isEmpty():
+            least_served, most_served = threads.agg(F.min("served"), F.max("served")).first()
+            if least_served is None:
                 break
             calls = threads.select("thread_id", F.inline("open_calls"))
             results = stored.enter_context(materialized(_results_of(calls, agent.toolbox)))

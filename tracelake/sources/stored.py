@@ -123,7 +123,8 @@ class AppendTable:
         size = sum(folder_bytes(self.spark, folder) for folder in folders) if self.locality else 0
         buckets = math.ceil(size / int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))))
         bits = min(MAX_BUCKET_BITS, max(buckets - 1, 0).bit_length())
-        if len(folders) == 1 and not bits:
+        # What an earlier try at this batch has merged must be replaced in any case.
+        if len(folders) == 1 and not bits and not is_committed(self.spark, self._merged_folder(last)):
             return
         rows = self._current([[folder] for folder in folders])
         if not _first_merged(last):
