@@ -8,7 +8,7 @@ from tracelake.functions.strict_json import string_at, with_json_object
 from tracelake.functions.text import is_filled
 from tracelake.operators.memory import SYSTEM_PROMPT
 from tracelake.plans.measures import running_count
-from tracelake.plans.sizes import broadcast_if_fits
+from tracelake.plans.sizes import broadcast_if_fits, is_small
 from tracelake.plans.slices import Slices
 from tracelake.sources.schemas import TOOL_CALLS
 
@@ -105,6 +105,8 @@ def merge_versions(versions: DataFrame) -> DataFrame:
 
 def merge_sparse_versions(versions: DataFrame) -> DataFrame:
     """Like `merge_versions` where few messages have two. Those are found by hash, and only their texts are shuffled."""
+    if is_small(versions):
+        return merge_versions(versions)
     hashed = versions.withColumn("key_hash", F.xxhash64(*VERSION_KEY))
     repeated = broadcast_if_fits(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
     single = hashed.join(repeated, "key_hash", "anti").drop("key_hash")
