@@ -1,6 +1,6 @@
 """The size checks behind the choice of a plan."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.session import checkpoint
@@ -24,9 +24,11 @@ def is_small(rows: DataFrame) -> bool:
 def measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint a table and tell whether its length as JSON, taken in the same pass, allows a broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = Observation()
-    stored = checkpoint(table.observe(size, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
-    return stored, (size.get.get("bytes") or 0) <= limit
+    # Not an Observation: that would leave the session unserialisable, which breaks Spark ML models trained in it.
+    observed = table.observe("size", F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))))))
+    stored = checkpoint(observed)
+    size = observed._jdf.queryExecution().observedMetrics().get("size")
+    return stored, size.isDefined() and size.get().getLong(0) <= limit
 
 
 def broadcast_if_fits(table: DataFrame) -> DataFrame:
