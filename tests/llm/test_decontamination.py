@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.support import ODD_DOCUMENTS, assert_extra_columns_kept, by_sql, documents, lowered, prose
 from tests.support import assert_same_rows
-from tracelake.llm.decontamination import Passages, PrefixIndex, drop_contaminated, find_contamination
+from tracelake.llm import passage_join
+from tracelake.llm.decontamination import BROADCAST_BYTES, Passages, PrefixIndex, drop_contaminated, find_contamination
 from tracelake.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 
 ITEMS = [
@@ -34,6 +35,11 @@ ROWS = [
 ]
 
 
+@pytest.fixture(params=[BROADCAST_BYTES, -1], ids=["in_tasks", "shuffled"])
+def join(request):
+    return {"broadcast_bytes": request.param}
+
+
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
@@ -71,18 +77,19 @@ def test_the_sample_corpus_equals_its_sql(spark, corpus_dir):
     assert_same_rows(rows, by_sql(BENCHMARK_CONTAMINATION_SQL, corpus_dir, "documents", "benchmark"))
 
 
-def test_odd_rows_and_a_benchmark_in_several_parts(session):
-    found = find_contamination(documents(session, ROWS), benchmark(session, ITEMS), part_bytes=150)
+def test_odd_rows_and_a_passage_that_occurs_very_often(session, join, monkeypatch):
+    monkeypatch.setattr(passage_join, "PROBES_PER_SLICE", 50)
+    found = find_contamination(documents(session, ROWS), benchmark(session, ITEMS), **join)
     assert_same_rows(found, expected_hits(ROWS, ITEMS))
 
 
 @pytest.mark.parametrize("min_containment", [1.0, 0.7, 0.4])
-def test_prefixes_lose_no_match_at_any_threshold(spark, min_containment):
+def test_prefixes_lose_no_match_at_any_threshold(spark, join, min_containment):
     random = Random(1)
     rows = [(no, " ".join(random.choices("abcd", k=random.randint(0, 60))), "a") for no in range(60)]
     items = [(no, " ".join(random.choices("abcd", k=random.randint(5, 12)))) for no in range(12)]
     matching = {"window_words": 8, "min_containment": min_containment, "shingle_words": 2}
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), **matching)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), **matching, **join)
     assert_same_rows(found, expected_hits(rows, items, *matching.values()))
 
 
@@ -101,5 +108,6 @@ def test_clean_rows_stay_unchanged(session):
 
 
 @pytest.mark.parametrize("rows, items", [(ROWS, []), ([], ITEMS)])
-def test_either_table_may_be_empty(spark, rows, items):
-    assert_same_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), expected_hits(rows, items))
+def test_either_table_may_be_empty(spark, join, rows, items):
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), **join)
+    assert_same_rows(found, expected_hits(rows, items))

@@ -5,13 +5,11 @@ of them, it must contain one of any m + 1. So each passage is indexed only under
 are rarest in the corpus, and phrases that occur everywhere produce no candidates. A candidate must leave room for the
 whole passage in its document, and is then verified word by word.
 
-The corpus is never shuffled. The benchmark is measured and sent to the tasks in parts of bounded size; each part
-costs one scan to count its shingles and one to match them.
+The corpus is scanned once to count the benchmark's shingles and once to match them. A benchmark whose measured size
+allows goes to every task, and then nothing of the corpus is shuffled. A larger one is joined by `passage_join`.
 """
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.llm.batches import BARE_WORDS, bounds_of, pieces, portions, ranges, run_sums, split_words, word_count
+from tracelake.llm.passage_join import join_passages
 from tracelake.llm.rows import attach, document_key, restored
+from tracelake.llm.shingles import shingle_hashes, windows
 from tracelake.plans.joins import lookup
 from tracelake.session import materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
-PART_BYTES = 8 * 1024 * 1024
+BROADCAST_BYTES = 8 * 1024 * 1024
 WORDS_VERIFIED_AT_ONCE = 1_000_000
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **matching: float) -> DataFrame:
@@ -57,35 +56,38 @@ def matched_documents(
     window_words: int = WINDOW_WORDS,
     min_containment: float = 1.0,
     shingle_words: int = SHINGLE_WORDS,
-    part_bytes: int = PART_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """`key`, `item_ids` and `hit_words` (from 0) of the documents that hold a passage of an `item_id`'s `text`.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case; null has none. A passage is
     any `window_words` consecutive words of an item, or all of a shorter item that has words. It matches a window of
     a document in which `min_containment` of its shingles stand in their places: with 1, only a verbatim copy.
-    Repeated items count once. An item with a null id hits words but is not listed.
+    Repeated items count once. An item with a null id hits words but is not listed. `broadcast_bytes` bounds the
+    benchmark that is sent to every task and does not change the result.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     items = benchmark.select("item_id", "text").distinct()
-    n_parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / part_bytes))
     texts = docs.select(document_key().alias("key"), "text")
-    key_type, item_type = texts.schema["key"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
-    schema = f"key {key_type}, item_ids array<{item_type}>, hit_words array<bigint>"
-
-    found = []
-    for part_no in range(n_parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part_no)
-        passages = Passages(part.toArrow(), window_words, shingle_words)
-        index = PrefixIndex(passages, _corpus_frequencies(docs, passages), min_containment)
-        found.append(materialize(texts.mapInArrow(index.match, schema)))
-
+    size = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()[0]
+    join = _join_in_tasks if size <= broadcast_bytes else join_passages
+    found = join(texts, items, window_words, shingle_words, min_containment)
     lists = (
         F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(name))))).alias(name)
         for name in ("item_ids", "hit_words")
     )
-    return reduce(DataFrame.union, found).groupBy("key").agg(*lists)
+    return found.groupBy("key").agg(*lists)
+
+
+def _join_in_tasks(
+    texts: DataFrame, items: DataFrame, window_words: int, shingle_words: int, min_containment: float
+) -> DataFrame:
+    passages = Passages(items.toArrow(), window_words, shingle_words)
+    index = PrefixIndex(passages, _corpus_frequencies(texts, passages), min_containment)
+    key_type, id_type = dict(texts.dtypes)["key"], dict(items.dtypes)["item_id"]
+    schema = f"key {key_type}, item_ids array<{id_type}>, hit_words array<bigint>"
+    return materialize(texts.mapInArrow(index.match, schema))
 
 
 class Passages:
@@ -96,14 +98,11 @@ class Passages:
         self.vocabulary = words.unique()
         self.words = self.numbered(words)
 
-        item_lengths = np.diff(bounds)
-        window = np.minimum(item_lengths, window_words)
-        n_windows = np.where(window > 0, item_lengths - window + 1, 0)
-        starts, lengths = ranges(bounds[:-1], n_windows), np.repeat(window, n_windows)
+        owners, starts, lengths = windows(bounds, window_words)
         spelled = [self.words[start : start + length].tobytes() for start, length in zip(starts, lengths)]
         passage_no = pa.array(spelled, pa.large_binary()).dictionary_encode().indices.to_numpy()
         _, first, n_items = np.unique(passage_no, return_index=True, return_counts=True)
-        owners = np.repeat(np.arange(len(items)), n_windows)[np.argsort(passage_no)]
+        owners = owners[np.argsort(passage_no)]
         self.starts, self.lengths = starts[first], lengths[first]
         self.item_ids, self.item_bounds = items["item_id"].combine_chunks().take(owners), bounds_of(n_items)
 
@@ -113,7 +112,7 @@ class Passages:
         places, sizes = ranges(self.starts, self.n_shingles), np.repeat(self.shingle_sizes, self.n_shingles)
         hashes = np.zeros(len(places), np.uint64)
         for size in self.sizes_in_use:
-            hashes[sizes == size] = _shingle_hashes(self.words, size)[places[sizes == size]]
+            hashes[sizes == size] = shingle_hashes(self.words, size)[places[sizes == size]]
         distinct, self.shingles = np.unique(hashes, return_inverse=True)
         self.known_shingles = pd.Index(distinct)
 
@@ -125,7 +124,7 @@ class Passages:
         """Three rows: the position, number and text of every known shingle in these numbered words."""
         found = [np.empty((3, 0), np.int64)]
         for size in self.sizes_in_use:
-            shingles = self.known_shingles.get_indexer(_shingle_hashes(words, size))
+            shingles = self.known_shingles.get_indexer(shingle_hashes(words, size))
             positions = np.flatnonzero(shingles >= 0)
             texts = np.searchsorted(bounds, positions, side="right") - 1
             found.append(np.stack([positions, shingles[positions], texts])[:, positions + size <= bounds[texts + 1]])
@@ -215,13 +214,3 @@ def _corpus_frequencies(docs: DataFrame, passages: Passages) -> np.ndarray:
     frequencies = np.zeros(len(passages.known_shingles), np.int64)
     frequencies[totals["shingle"].to_numpy()] = totals["n"].to_numpy()
     return frequencies
-
-
-def _shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the `size` word numbers from each position. A collision can only add a candidate."""
-    words = words.astype(np.uint64)
-    hashes = np.ones(max(0, len(words) - size + 1), np.uint64)
-    for offset in range(size):
-        hashes *= _ODD_MULTIPLIER
-        hashes += words[offset : offset + len(hashes)]
-    return hashes
