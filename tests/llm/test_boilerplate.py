@@ -1,6 +1,7 @@
 """Site-relative line removal against counting by hand. All pages are made up for the tests."""
 
 from collections import Counter
+from html import unescape
 
 from pyspark.sql import functions as F
 
@@ -62,6 +63,14 @@ def test_only_what_a_reader_sees_is_text(spark):
     assert tuple(texts) == ("T\n1 < 2 &lt;\n© me", None)
 
 
+def test_named_and_numbered_characters_are_decoded_once(spark):
+    valid = ["caf&eacute;&mdash;&thetasym;", "&#39;&#8217;&#x1F600;&#X0e01;x", "&amp;amp;&amp;#39;", "&&lt;&", "", "&"]
+    invalid = ["&nosuch; a&b;c", "&amp &#;", "&#0;&#xD800;&#x110000;&#9999999;&#99999999999;", "&#12a;&#xg;&;"]
+    pages = spark.createDataFrame([(html,) for html in valid + invalid], "html string")
+    expected = {html: unescape(html) for html in valid} | {html: html for html in invalid}
+    assert dict(pages.select("html", visible_text("html")).collect()) == expected
+
+
 def test_a_long_run_of_tags_is_one_line_break(spark):
     assert spark.range(1).select(visible_text(F.lit("a" + "<p> " * 50_000 + "b"))).first()[0] == "a\nb"
 

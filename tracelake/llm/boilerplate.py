@@ -28,8 +28,9 @@ def drop_boilerplate(
     by_site = boilerplate_lines(pages, site, max_ratio, min_pages).groupBy(F.struct("site").alias("key"))
     of_sites = by_site.agg(F.collect_list("line").alias("of_site"))
     rows = attach(pages, _site_key(site), of_sites, F.xxhash64("text"), lines=F.split("text", "\n"))
-    found = F.array_intersect(F.coalesce("of_site", F.array()), F.transform("lines", _hash))
-    kept = F.filter("lines", lambda line: ~F.array_contains("found", _hash(line)))
+    rows = with_computed_once(rows, "hashes", F.transform("lines", _hash))
+    found = F.array_intersect(F.coalesce("of_site", F.array()), "hashes")
+    kept = F.filter("lines", lambda _, no: ~F.array_contains("found", F.get("hashes", no)))
     rows = with_computed_once(rows, "found", found).withColumn("kept", kept)
 
     changes = {"text": F.array_join("kept", "\n")}

@@ -1,5 +1,8 @@
 """Column expressions for the parts of a URL and the visible lines of a page."""
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,17 +13,11 @@ BLOCK_TAGS = (
     "address article aside blockquote br dd div dl dt figcaption footer form h[1-6] header hr li main nav ol p pre "
     "section table td th title tr ul"
 ).split()
-# The commonest character references; the ampersand comes last so that nothing is decoded twice.
-ENTITIES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
-}
+# The code points of the named characters of HTML 4 and XML. A no-break space is read as a plain one.
+ENTITIES = name2codepoint | {"apos": ord("'"), "nbsp": ord(" ")}
+_LONGEST_ENTITY = len("#x10FFFF;")
+# Eight hex digits of a code point that is neither zero, a surrogate nor beyond Unicode.
+_CHARACTER = "^(?!0{8}|0000D[89A-F])00(?:0.|10).{4}"
 _HIDDEN = r"!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)"
 _INLINE_TAG = rf"(?!/?(?:{'|'.join(BLOCK_TAGS)})\b)[a-z/!?][^<>]*+>"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -37,9 +34,23 @@ def url_path(url: Column | str) -> Column:
 
 
 def visible_text(html: Column | str) -> Column:
-    """The text of a page, a line per block, without comments, scripts, styles and tags. Null stays null."""
+    """The text of a page, a line per block, without comments, scripts, styles and tags. Null stays null.
+
+    Named and numbered characters are decoded, once. Those that are unknown or invalid stay as they are written.
+    """
     blocks = F.regexp_replace(html, f"(?is)<(?:{_HIDDEN}|{_INLINE_TAG})", "")
     text = F.btrim(F.regexp_replace(blocks, r"<[A-Za-z/][^<>]*+>\s*+(?:<[A-Za-z/][^<>]*+>\s*+)*+", "\n"), F.lit("\n"))
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    parts = F.transform(F.split(text, "&"), lambda part, no: F.when(no == 0, part).otherwise(_after_ampersand(part)))
+    return F.array_join(parts, "")
+
+
+def _after_ampersand(part: Column) -> Column:
+    """An ampersand and the text up to the next, decoded if they start with the name or number of a character."""
+    name = F.regexp_extract(F.substring(part, 1, _LONGEST_ENTITY), r"^(#?\w+);", 1)
+    code_point = F.coalesce(
+        F.try_element_at(F.from_json(F.lit(json.dumps(ENTITIES)), "map<string, int>"), name),
+        F.regexp_substr(name, F.lit("(?<=#)[0-9]+$")).cast("int"),
+        F.conv(F.regexp_substr(name, F.lit(r"(?<=#[xX])\p{XDigit}+$")), 16, 10).cast("int"),
+    )
+    character = F.decode(F.unhex(F.regexp_substr(F.lpad(F.hex(code_point), 8, "0"), F.lit(_CHARACTER))), "UTF-32")
+    return F.coalesce(F.concat(character, F.substr(part, F.length(name) + 2)), F.concat(F.lit("&"), part))
