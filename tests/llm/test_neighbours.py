@@ -46,9 +46,21 @@ def test_shards_and_blocks_keep_the_recall_and_a_full_share_is_exact(at_scale):
     assert recall(index.search(queries, 5, shard_rows=1100, block_rows=25), exact) >= 0.9
 
 
-def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
+def test_clustered_vectors_are_found_within_a_short_reach(spark):
+    random = np.random.default_rng(1)
+    clustered = random.normal(size=(40, 24))[random.integers(0, 40, 3000)] + random.normal(0, 0.2, (3000, 24))
+    rows = embeddings(spark, list(enumerate(clustered.tolist())))
+    index, queries = build_index(rows), rows.where("vec_id % 50 = 0")
+    reach = index.measured_reach(rows.where("vec_id % 50 = 1"), 5)
+    assert reach < len(index.pivots) / 10
+    assert recall(index.search(queries, 5, shard_rows=20, reach=reach), index.search(queries, 5, first_share=1)) >= 0.95
+    assert index.search(rows.where("vec_id = 0"), 3000, shard_rows=20, reach=reach).count() < 3000 / 4
+
+
+@pytest.mark.parametrize("shard_rows", [900, 50])
+def test_ties_among_many_copies_go_to_the_smallest_ids(spark, shard_rows):
     rows = embeddings(spark, [(no, [1.0, 2.0, float(no % 3 == 2)]) for no in range(900, 0, -1)])
-    found = build_index(rows).search(rows.where("vec_id = 3"), 3)
+    found = build_index(rows).search(rows.where("vec_id = 3"), 3, shard_rows=shard_rows)
     assert_same_rows(found, [(3, 1, 1, 1.0), (3, 2, 4, 1.0), (3, 3, 6, 1.0)])
 
 

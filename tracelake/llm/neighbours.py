@@ -4,8 +4,9 @@ Vectors that are close see the pivots in a similar order. Each vector is therefo
 nearest first, and posted with that position in each of their inverted files. A query reads only the files of its own
 nearest pivots, ranks the vectors by Spearman's footrule distance, and reranks the best by their exact cosine.
 
-The index is dealt into shards by id and the queries into blocks, and each shard meets each block in one task. So a
-crowd of equal vectors or a popular pivot loads all tasks evenly. The work grows with queries times vectors.
+Entries are laid out by their nearest pivot and cut into shards of equal size, so a crowd of equal vectors or a popular
+pivot fills many shards instead of one task. A query visits only the shards of the pivots within its *reach*, and each
+shard meets its visitors in blocks. The reach is measured: the more the vectors cluster, the less of the index is read.
 """
 
 import math
@@ -15,10 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tracelake.llm.batches import bounds_of, ranges
+from tracelake.plans.joins import lookup
 from tracelake.session import materialize, materialized
 
 N_PIVOTS = 512
@@ -27,6 +29,8 @@ SHARD_ROWS = 16_384
 BLOCK_ROWS = 8_192
 FIRST_SHARE = 0.03
 MIN_RERANKED = 64
+REACH_QUERIES = 200
+REACH_COVERAGE = 0.995
 ROWS_RANKED_AT_ONCE = 2_048
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -46,30 +50,54 @@ class PermutationIndex:
         first_share: float = FIRST_SHARE,
         shard_rows: int = SHARD_ROWS,
         block_rows: int = BLOCK_ROWS,
+        reach: int | None = None,
     ) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and cosine `score` of the `k` nearest entries found, or all if there are fewer.
 
         Queries are read like the rows of `build_index`. The entry with a query's own id is passed over, and ties go
         to the smaller id. Candidates have no fixed limit: `first_share` of a shard is reranked, then twice as many,
-        and so on while that still changes the best `k`. With a share of 1 the result is exact.
+        and so on while that still changes the best `k`. A query visits the shards of its `reach` nearest pivots, by
+        default the `measured_reach`. With a share of 1 it visits all by default, and the result is exact.
         """
-        asked = materialize(_with_nearest_pivots(_usable(queries), self.pivots, self.prefix))
-        n_shards = max(1, math.ceil(self.entries.count() / shard_rows))
-        n_blocks = max(1, math.ceil(asked.count() / block_rows))
         n_pivots = len(self.pivots)
+        layout = _Layout(self.entries, n_pivots, shard_rows)
+        if reach is None:
+            reach = self.measured_reach(queries, k) if first_share < 1 and layout.n_shards > 1 else n_pivots
+        asked = _with_nearest_pivots(_usable(queries), self.pivots, max(self.prefix, reach))
+        route = {"shard": layout.shards_of(F.slice("nearest", 1, reach)), "nearest": F.slice("nearest", 1, self.prefix)}
+        visits = materialize(asked.withColumns(route)).withColumn("shard", F.explode("shard"))
+        loads = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
 
         def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
             if not len(entries) or not len(block):
                 return _FOUND.empty_table()
             return _Shard(entries, n_pivots).search(block, k, first_share)
 
-        shards = self.entries.select("*", _own_part(n_shards).alias("shard"), _all_parts(n_blocks).alias("block"))
-        blocks = asked.select("*", _all_parts(n_shards).alias("shard"), _own_part(n_blocks).alias("block"))
-        meetings = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+        def dealt(rows: DataFrame, block: Column) -> GroupedData:
+            loaded = lookup(rows, loads, ["shard"], ["vec_id"], "inner")
+            return loaded.withColumn("block", block).drop("blocks").groupBy("shard", "block")
+
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        shards = dealt(self.entries.withColumn("shard", layout.own_shard()), every_block)
+        meetings = shards.cogroup(dealt(visits, F.pmod(F.hash("vec_id"), "blocks")))
         found = meetings.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def measured_reach(
+        self, queries: DataFrame, k: int, sample_queries: int = REACH_QUERIES, coverage: float = REACH_COVERAGE
+    ) -> int:
+        """How many of a query's nearest pivots hold `coverage` of its `k` true neighbours under them.
+
+        It is found by an exact search of all entries for a hash sample of `sample_queries` queries.
+        """
+        sample = materialize(_usable(queries).orderBy(F.hash("vec_id"), "vec_id").limit(sample_queries))
+        exact = self.search(sample.withColumnRenamed("vector", "embedding"), k, first_share=1)
+        orders = _with_nearest_pivots(sample, self.pivots, len(self.pivots)).withColumnRenamed("vec_id", "query_id")
+        placed = exact.join(self.entries.select("vec_id", _home().alias("home")), "vec_id").join(orders, "query_id")
+        needed = placed.agg(F.percentile(F.array_position("nearest", F.col("home")), coverage)).first()[0]
+        return math.ceil(needed or len(self.pivots))
+
 
 def build_index(embeddings: DataFrame, n_pivots: int = N_PIVOTS, prefix: int = PREFIX) -> PermutationIndex:
     """Index every `vec_id` by the `prefix` pivots nearest to its `embedding`; pivots are a sample of `n_pivots` rows.
@@ -90,6 +118,33 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
+class _Layout:
+    """The shards: entries in order of their nearest pivot, and by hash under one pivot, cut into equal parts."""
+
+    def __init__(self, entries: DataFrame, n_pivots: int, shard_rows: int):
+        counts = dict(entries.groupBy(_home()).count().collect())
+        bounds = bounds_of([counts.get(pivot, 0) for pivot in range(n_pivots)])
+        self.bounds, self.n_entries = F.lit(bounds), max(1, int(bounds[-1]))
+        self.n_shards = math.ceil(self.n_entries / shard_rows)
+
+    def own_shard(self) -> Column:
+        """The shard of an entry."""
+        start, end = F.get(self.bounds, _home()), F.get(self.bounds, _home() + 1)
+        return self._shard_at(start + F.pmod(F.xxhash64("vec_id"), end - start))
+
+    def shards_of(self, pivots: Column) -> Column:
+        """The shards with entries whose nearest pivot is one of these."""
+
+        def spanned(pivot: Column) -> Column:
+            first, last = F.get(self.bounds, pivot), F.get(self.bounds, pivot + 1) - 1
+            return F.sequence(self._shard_at(first), self._shard_at(last))
+
+        return F.array_distinct(F.flatten(F.transform(pivots, spanned)))
+
+    def _shard_at(self, place: Column) -> Column:
+        return F.floor(place * (self.n_shards / self.n_entries))
+
+
 class _Shard:
     """Some entries in order of id, with an inverted file of rows and positions for each pivot."""
 
@@ -170,9 +225,5 @@ def _with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], ((0, 0), (0, max(0, width - matrix.shape[1]))))
 
 
-def _own_part(n_parts: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(n_parts))
-
-
-def _all_parts(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _home() -> Column:
+    return F.get("nearest", 0)
