@@ -14,6 +14,7 @@ from tracelake.offline import offline_model
 from tracelake.operators import chat
 from tracelake.operators.calls import tool_calls
 from tracelake.operators.database_tools import DatabaseTools, read_result
+from tracelake.operators.guarded_sql import GuardedSql
 from tracelake.operators.inference import Reply
 
 STAFF = [("Ann", "IT"), ("Bo", "IT"), ("Cy", "IT"), ("Di", "HR"), ("Ed", "HR"), ("Flo", "HR"), ("Gus", "HR")]
@@ -68,6 +69,16 @@ def test_database_tools_only_read_the_listed_tables(spark, odd, tmp_path):
     assert schema.content == "numbers(id bigint): 500 rows"
 
 
+@pytest.mark.parametrize("below, is_broadcast", [(100_000, False), (10, True)])
+def test_free_sql_broadcasts_only_tiny_join_sides(spark, tmp_path, capsys, below, is_broadcast):
+    spark.range(100_000).write.parquet(f"{tmp_path}/numbers")
+    sql = GuardedSql(spark, lambda session: {"numbers": session.read.parquet(f"{tmp_path}/numbers")})
+    rows = sql.query(f"SELECT count(*) FROM numbers a JOIN numbers b USING (id) WHERE b.id < {below}")
+    assert_same_rows(rows, [(below,)])
+    rows.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+
+
 def test_every_row_of_a_long_result_is_stored_and_can_be_paged(odd, tmp_path):
     tools = DatabaseTools(odd.spark, numbers, str(tmp_path), ())
     query = call("execute_query_tool", query="SELECT id FROM numbers ORDER BY id DESC")

@@ -12,6 +12,9 @@ from tracelake.sources.tables import expose
 # Functions that call into the JVM, and the sources of rows that read nothing stored.
 _CODE_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 _COMPUTED_SOURCES = ("CTERelationRef", "UnionLoopRef", "OneRowRelation", "LocalRelation")
+# A broadcast passes through the application, once for every query. Judged by the size of their compressed files, whole
+# tables would take that way, so a join side is broadcast only once it has been measured as tiny.
+_JOIN_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "256k"}
 
 
 class GuardedSql:
@@ -26,6 +29,8 @@ class GuardedSql:
         self.spark = spark.newSession()
         self.spark.conf.set("spark.sql.runSQLOnFiles", "false")
         self.spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+        for name, value in _JOIN_SETTINGS.items():
+            self.spark.conf.set(name, value)
         for name in _CODE_FUNCTIONS:
             self.spark._jsparkSession.sessionState().catalog().dropTempFunction(name, False)
         tables = open_tables(self.spark)
