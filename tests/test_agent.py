@@ -1,6 +1,7 @@
 """Model calls, tools and the live agent loop. All questions and replies are made up for the tests."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.odd_tables import START
 from tests.support import assert_same_rows, call, chat_request, frame, listing, message, write_tables
 from tracelake.jobs.agents import answer_database_questions
 from tracelake.offline import offline_model
+from tracelake.operators import agent
 from tracelake.operators.agent import Toolbox, replay_agent, run_agent, run_summaries
 from tracelake.operators.calls import tool_calls
 from tracelake.operators.inference import Model, Reply, chat_message, complete, parse_completion, request_json
@@ -99,6 +101,19 @@ def test_live_runs_end_by_answer_cap_or_model_failure(spark, closing_prompt, at_
     assert_same_rows(run_summaries(runs, ["id"], 2), expected)
 
 
+def test_runs_are_summarised_in_small_tasks_that_hold_no_tool_results(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(agent, "SUMMARISED_ROWS_PER_TASK", 40)
+    turn = [("user", "Time?"), ("assistant", None, call("get_time")), ("tool", "noon " * 1000), ("assistant", "Noon.")]
+    log = [message(seq, *said, thread_id=str(no)) for no in range(100) for seq, said in enumerate(turn)]
+    stored = write_tables(tmp_path, messages=log).read(spark, "messages").withColumn("status", F.lit("ok"))
+    summaries = run_summaries(stored, ["thread_id"], 6)
+    summaries.explain("formatted")
+    held = re.findall(r"\) (?:Sort|Exchange)\nInput (.*)", capsys.readouterr().out)
+    assert held and not any("content" in columns for columns in held)
+    assert summaries.rdd.getNumPartitions() == 10
+    assert_same_rows(summaries, [(str(no), 2, 1, 0, 4, "answered", "Noon.") for no in range(100)])
+
+
 def test_remote_calls_go_to_the_owning_server_exactly_once(spark, tmp_path):
     calls = [call("x", a=1), call("down"), call("unlisted"), call("x") | {"arguments": "["}]
     journal = tmp_path / "sent"

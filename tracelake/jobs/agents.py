@@ -116,12 +116,16 @@ def answer_database_questions(
         return F.max_by(value, F.when(value.isNotNull(), F.struct("step", "slot")))
 
     query_call = F.try_element_at(F.filter("tool_calls", lambda call: call["name"] == QUERY_TOOL), F.lit(-1))
+    asked = {
+        "question": F.when(is_question() & (F.col("step") == 0), F.col("content")),
+        "query": F.get_json_object(query_call["arguments"], "$.query"),
+    }
     summaries = agent.run_summaries(
-        publish(runs, f"{target}/conversations"),
+        publish(runs, f"{target}/conversations").withColumns(asked),
         ["request_id"],
         max_steps,
-        F.max(F.when(is_question() & (F.col("step") == 0), F.col("content"))).alias("question"),
-        last(F.get_json_object(query_call["arguments"], "$.query")).alias("last_query"),
+        F.max("question").alias("question"),
+        last(F.col("query")).alias("last_query"),
         *(last(F.col(name)).alias(name) for name in ("result_id", "result_rows")),
     )
     return summaries.withColumn("outcome", _outcome_by_evidence())
@@ -188,11 +192,11 @@ def run_skill_agents(
     routed = skills.choose_skills(questions, catalog, model, key=keys[0])
     runs = agent.run_agent(routed, keys, model, toolbox, max_steps, F.col("system_prompt"))
     summaries = agent.run_summaries(
-        publish(runs, f"{target}/conversations"),
+        publish(runs, f"{target}/conversations").withColumn("chars", F.length("content")),
         keys,
         max_steps,
         F.array_join(F.sort_array(F.collect_set("server")), ",").alias("servers"),
-        F.sum(F.length("content")).alias("conversation_chars"),
+        F.sum("chars").alias("conversation_chars"),
     )
     chosen = routed.select(*keys, F.when(F.col("status") == "loaded", F.col("route")).alias("skill"))
     reported = "steps", "calls", "failed_calls", "servers", "conversation_chars", "outcome", "answer"

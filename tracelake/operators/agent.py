@@ -4,6 +4,7 @@ Both ways of running it give conversations as rows. Within a run, `step` and `sl
 system prompt and the question, and each later step a reply in slot 0 followed by the results of its calls.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ MAX_LOCAL_STEPS = 6
 # The role of the row that ends a run whose model could not be reached. It is not a message.
 FAILURE_ROLE = "failure"
 MODEL_FAILED = "model_failed"
+SUMMARISED_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -135,18 +137,25 @@ def run_agent(
 
 
 def run_summaries(conversations: DataFrame, keys: Sequence[str], max_steps: int, *aggregates: Column) -> DataFrame:
-    """Per run: any further `aggregates`, its steps, calls, failed calls and messages, its ending and its answer."""
+    """Per run: any further `aggregates`, its steps, calls, failed calls and messages, its ending and its answer.
+
+    Each task sorts its messages. Stored conversations repeat their tool results and so are far smaller than their
+    rows, which is why tasks are sized by a count. Only the columns that `aggregates` name are sorted with them.
+    """
+    cores = conversations.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(conversations.count() / SUMMARISED_ROWS_PER_TASK))
+    marked = conversations.withColumns({"_is_answer": is_answer(), "_answer": F.when(is_answer(), F.col("content"))})
     is_failure = F.col("role") == FAILURE_ROLE
-    steps, answered = F.count_if(is_step()), F.bool_or(is_answer())
+    steps, answered = F.count_if(is_step()), F.bool_or("_is_answer")
     outcome = F.when(F.bool_or(is_failure), MODEL_FAILED).when(answered & (steps > max_steps), "forced_answer")
-    return conversations.groupBy(*keys).agg(
+    return marked.repartition(tasks, *keys).groupBy(*keys).agg(
         *aggregates,
         steps.alias("steps"),
         F.count_if(is_result()).alias("calls"),
         F.count_if(F.col("status") != "ok").alias("failed_calls"),
         F.count_if(~is_failure).alias("message_count"),
         outcome.otherwise(outcome_of(answered, steps, max_steps)).alias("outcome"),
-        F.max(F.when(is_answer(), F.col("content"))).alias("answer"),
+        F.max("_answer").alias("answer"),
     )
 
 
