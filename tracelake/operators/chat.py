@@ -1,12 +1,13 @@
 """Chat turns with memory: each request of a thread sees the notes, the compacted history and all turns before it.
 
 That makes a thread serial, while threads run side by side. The work goes in *legs*, one stored Spark job each. In a
-leg, a thread takes up to `LEG_REQUESTS` of its requests, and stops early at a tool call whose result it does not have.
+leg, a thread takes a limited number of its requests, and stops early at a tool call whose result it does not have.
 Between legs the toolbox serves the open calls of all threads as one table. A thread is handed on as one row of state,
 so no task holds a whole long thread and a lost executor costs at most one leg.
 """
 
 import json
+import time
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,7 +36,11 @@ from tracelake.plans.slices import number_rows
 from tracelake.session import materialize, materialized
 from tracelake.sources.schemas import TOOL_CALLS
 
+# Every leg has a fixed cost, so legs grow from the least to the most requests of a thread while they stay this quick.
 LEG_REQUESTS = 2_000
+MAX_LEG_REQUESTS = 50_000
+LEG_GROWTH = 8
+LEG_SECONDS = 120
 ROWS_PER_BATCH = 1_000
 # Every task gets the latest results of a repeatable toolbox, this many of up to this size, so that it need not stop.
 SHARED_RESULTS = 1_024
@@ -53,7 +58,8 @@ _TURN = """struct<
 # A leg writes a row with `ended` for each turn that it completes, and one with the other columns for each thread.
 _LEG_SCHEMA = f"""
     thread_id string, ended {_TURN}, system_prompt string, history {_HISTORY}, served bigint, requests bigint,
-    turn {_TURN}, open_calls array<struct<call_key: string, name: string, arguments: string, ts: timestamp_ntz>>
+    turn {_TURN}, open_calls array<struct<call_key: string, name: string, arguments: string, ts: timestamp_ntz>>,
+    advance bigint
 """
 
 
@@ -90,15 +96,20 @@ def serve_threads(requests: DataFrame, memories: DataFrame, agent: ChatAgent) ->
         queue = stored.enter_context(materialized(numbered.sortWithinPartitions("request_no")))
         threads = queue.groupBy("thread_id").agg(F.count("*").alias("requests"), F.lit(0).cast("long").alias("served"))
         threads = threads.join(memories.select("thread_id", "history", "system_prompt"), "thread_id", "left")
-        shared_results, legs, least_served, most_served = {}, [], 0, 0
+        due, open_threads = queue.where(F.col("request_no") <= LEG_REQUESTS), queue.where("request_no = 1").count()
+        shared_results, legs = {}, []
         while True:
-            leg = _Leg(agent, shared_results, to_arrow_schema(schema))
-            due = queue.where(F.col("request_no").between(least_served + 1, most_served + LEG_REQUESTS))
-            legs.append(stored.enter_context(materialized(_next_requests(threads, due).mapInArrow(leg.run, schema))))
+            leg, started = _Leg(agent, shared_results, to_arrow_schema(schema)), time.monotonic()
+            rows = spread(threads.unionByName(due, allowMissingColumns=True), "thread_id", callers=open_threads)
+            in_order = rows.sortWithinPartitions("thread_id", "request_no")
+            legs.append(stored.enter_context(materialized(in_order.mapInArrow(leg.run, schema))))
             threads = legs[-1].where("served < requests").drop("ended")
-            least_served, most_served = threads.agg(F.min("served"), F.max("served")).first()
-            if least_served is None:
+            progress = _progress(threads)
+            if not (open_threads := progress.threads):
                 break
+            due = _next_requests(threads, queue, progress, _leg_length(progress.advance, time.monotonic() - started))
+            if not progress.calling:
+                continue
             calls = threads.select("thread_id", F.inline("open_calls"))
             results = stored.enter_context(materialized(_results_of(calls, agent.toolbox)))
             answered = lookup(calls, results, ["call_key"], ["thread_id"])
@@ -114,12 +125,28 @@ def serve_threads(requests: DataFrame, memories: DataFrame, agent: ChatAgent) ->
         return materialize(turns), materialize(written.where("served = requests").select("thread_id", "history"))
 
 
-def _next_requests(threads: DataFrame, queue: DataFrame) -> DataFrame:
-    """Each thread's state, followed by the requests of its next leg."""
-    waiting = lookup(queue, threads.select("thread_id", "served"), ["thread_id"], ["request_no"], "inner")
-    taken = waiting.where((F.col("request_no") - F.col("served")).between(1, LEG_REQUESTS)).select(*queue.columns)
-    rows = threads.unionByName(taken, allowMissingColumns=True)
-    return spread(rows, "thread_id").sortWithinPartitions("thread_id", "request_no")
+def _progress(threads: DataFrame) -> Row:
+    """How many threads a leg left unfinished, how many of them wait for tools, and how far they have got."""
+    return threads.agg(
+        F.count("*").alias("threads"),
+        F.count_if(F.array_size("open_calls") > 0).alias("calling"),
+        F.min("served").alias("least_served"),
+        F.max("served").alias("most_served"),
+        F.max("advance").alias("advance"),
+    ).first()
+
+
+def _leg_length(advance: int, seconds: float) -> int:
+    """The requests that a thread may take next, after a leg in which the fastest one served `advance` of them."""
+    growth = LEG_SECONDS / max(seconds, LEG_SECONDS / LEG_GROWTH)
+    return max(LEG_REQUESTS, min(MAX_LEG_REQUESTS, int(advance * growth)))
+
+
+def _next_requests(threads: DataFrame, queue: DataFrame, progress: Row, length: int) -> DataFrame:
+    """The next `length` requests of each thread."""
+    near = queue.where(F.col("request_no").between(progress.least_served + 1, progress.most_served + length))
+    waiting = lookup(near, threads.select("thread_id", "served"), ["thread_id"], ["request_no"], "inner")
+    return waiting.where((F.col("request_no") - F.col("served")).between(1, length)).select(*queue.columns)
 
 
 def _results_of(calls: DataFrame, toolbox: Toolbox) -> DataFrame:
@@ -148,6 +175,7 @@ class _Leg:
     def _serve(self, client: Client, rows: Iterator[dict]) -> Iterator[dict]:
         thread = next(rows)
         thread |= {"history": thread["history"] or [], "system_prompt": thread["system_prompt"] or self.system_prompt}
+        served_before = thread["served"]
         for request in rows:
             thread["turn"] = thread.get("turn") or _open_turn(thread, request)
             if not self._finish_turn(client, thread, request):
@@ -155,7 +183,7 @@ class _Leg:
             thread["served"] += 1
             thread["turn"]["history_size"] = len(thread["history"])
             yield {"thread_id": thread["thread_id"], "ended": thread.pop("turn")}
-        yield thread
+        yield thread | {"advance": thread["served"] - served_before}
 
     def _finish_turn(self, client: Client, thread: dict, request: dict) -> bool:
         """Take steps until the turn has an outcome; false if it must wait for tool results first."""

@@ -34,12 +34,8 @@ def compact_history(
     plan = checkpoint(plan)
     summaries = running_summaries(_new_transcripts(messages, plan, slices), summarize)
     last = summaries.groupBy("thread_id").agg(F.max_by("summary", "round_no").alias("written"))
-    return (
-        _truncated_history(messages, plan, slices)
-        .join(checkpoint(last.withColumn("pos", F.lit(1).cast("long"))), ["thread_id", "pos"], "left")
-        .withColumn("content", _as_content(F.col("written")))
-        .select(*HISTORY_COLUMNS, "tool_calls")
-    )
+    cuts = plan.groupBy("thread_id").agg(F.max("cut_seq").alias("last_cut")).join(last, "thread_id")
+    return _summarised_history(messages, checkpoint(cuts), slices).select(*HISTORY_COLUMNS, "tool_calls")
 
 
 def compaction_savings(messages: DataFrame, threshold: int = THRESHOLD, keep: int = KEEP) -> DataFrame:
@@ -109,6 +105,17 @@ def _truncated_history(messages: DataFrame, plan: DataFrame, slices: Slices) ->
     )
 
 
+def _summarised_history(messages: DataFrame, cuts: DataFrame, slices: Slices) -> DataFrame:
+    """Each thread's history from its `last_cut` on, with the summary `written` in place of the message at that cut."""
+    history = slices.attach(slices.distinct(messages.where(is_history())), cuts)
+    remaining = history.where(~(F.col("seq") < F.col("last_cut")).eqNullSafe(True))
+    is_cut = (F.col("seq") == F.col("last_cut")).eqNullSafe(True)
+    kept = {name: F.when(~F.col("is_summary"), F.col(name)) for name in ("seq", "role", "tool_calls", "tool_call_id")}
+    entries = slices.scan(remaining, pos=running_count()).withColumn("is_summary", is_cut).withColumns(kept)
+    role = F.coalesce("role", F.lit("assistant"))
+    return entries.withColumns({"role": role, "content": _as_content(F.col("written")), "call_count": call_count()})
+
+
 def _as_content(summary: Column) -> Column:
     return F.when(F.col("is_summary"), F.concat(F.lit(SUMMARY_PREFIX), summary)).otherwise(F.col("content"))
 

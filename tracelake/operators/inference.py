@@ -1,6 +1,7 @@
 """Model calls for whole tables: requests in the chat-completions format, sent by a client that the caller supplies."""
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,7 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,7 @@ DEFAULT_MODEL = "base-model"
 ATTEMPTS = 4
 BACKOFF = 1.5
 NO_REPLY = "no reply"
+CALLERS_PER_TASK = 10_000
 
 RESULT_SCHEMA = (
     f"attempts bigint, answer string, tool_calls {TOOL_CALLS}, prompt_tokens bigint, completion_tokens bigint, "
@@ -168,12 +170,24 @@ def complete(
     return answered.withColumn("total_tokens", F.col("prompt_tokens") + F.col("completion_tokens"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over the cluster's cores. Calls are slow per byte, so Spark's sizing by bytes would bunch them."""
+def spread(rows: DataFrame, *keys: str, callers: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores. Calls are slow per byte, so Spark's sizing by bytes would bunch them.
+
+    `callers` is the number of distinct keys, if it is known. It saves starting tasks that have next to nothing to do.
+    """
     spark = rows.sparkSession
-    partitions = 1 if is_small(rows) else shuffle_partitions(spark)
+    if callers is None:
+        tasks = max(1 if is_small(rows) else shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    else:
+        tasks = tasks_for(spark, callers)
     # By hash, because Spark would drop a shuffle on the very keys of a join before it.
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), F.xxhash64(*keys))
+    return rows.repartition(tasks, F.xxhash64(*keys))
+
+
+def tasks_for(spark: SparkSession, callers: int) -> int:
+    """Full waves of tasks on all cores, with up to `CALLERS_PER_TASK` each, but no more tasks than callers."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(callers, cores * math.ceil(callers / (cores * CALLERS_PER_TASK))))
 
 
 def _value_json(value: Any) -> Column:

@@ -57,13 +57,14 @@ def running_summaries(texts: DataFrame, summarize: Summariser) -> DataFrame:
     leg_no = quotient(F.col("round_no") - 1, RELAY_LENGTH)
     texts = publish(texts.withColumn("leg", leg_no), f"{folder}/texts", "leg")
     written, seeds = AppendTable(spark, f"{folder}/written", SUMMARY_SCHEMA), empty_table(spark, SUMMARY_SCHEMA)
-    for leg in range(texts.agg(F.zeroifnull(F.max("leg") + 1)).first()[0]):
-        written.write(_summarise_leg(texts.where(F.col("leg") == leg), summarize, seeds), leg)
+    starts = texts.where((F.col("round_no") - 1) % RELAY_LENGTH == 0)
+    for leg, threads in sorted(starts.groupBy("leg").count().collect()):
+        written.write(_summarise_leg(texts.where(F.col("leg") == leg), summarize, seeds, threads), leg)
         seeds = written.read_batch(leg).where(F.col("round_no") == (leg + 1) * RELAY_LENGTH)
     return written.read()
 
 
-def _summarise_leg(texts: DataFrame, summarize: Summariser, seeds: DataFrame) -> DataFrame:
+def _summarise_leg(texts: DataFrame, summarize: Summariser, seeds: DataFrame, threads: int) -> DataFrame:
     """Run each thread's texts in one task, starting from its summary among `seeds`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,5 +80,5 @@ def _summarise_leg(texts: DataFrame, summarize: Summariser, seeds: DataFrame) ->
             yield batch.select(["thread_id", "round_no"]).append_column("summary", pa.array(summaries, pa.string()))
 
     seeded = texts.join(seeds.select("thread_id", F.col("summary").alias("seed")), "thread_id", "left")
-    ordered = spread(seeded, "thread_id").sortWithinPartitions("thread_id", "round_no")
+    ordered = spread(seeded, "thread_id", callers=threads).sortWithinPartitions("thread_id", "round_no")
     return ordered.mapInArrow(run, SUMMARY_SCHEMA)
