@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.odd_tables import START
 from tests.support import assert_same_rows, call, chat_request, frame, listing, message, write_tables
 from tracelake.jobs.agents import answer_database_questions
-from tracelake.offline import offline_model
+from tracelake.offline import offline_model, recorded_reply
 from tracelake.operators import agent
 from tracelake.operators.agent import Toolbox, replay_agent, run_agent, run_summaries
 from tracelake.operators.calls import tool_calls
@@ -18,7 +18,7 @@ from tracelake.operators.local_tools import BUILT_IN_TOOLS, function_spec, pytho
 from tracelake.operators.registry import offered_tools
 from tracelake.operators.toolboxes import remote_tools, tool_servers
 from tracelake.operators.turns import chat_responses
-from tracelake.sources.schemas import BUSINESS_TABLES
+from tracelake.sources.schemas import BUSINESS_TABLES, TOOL_CALLS
 
 CLOCK_AND_SUM = [call("get_time", "a"), call("calculate", "b", expression="15*4")]
 
@@ -101,6 +101,29 @@ def test_live_runs_end_by_answer_cap_or_model_failure(spark, closing_prompt, at_
     assert_same_rows(run_summaries(runs, ["id"], 2), expected)
 
 
+def test_a_step_moves_only_its_own_recorded_reply_and_starts_no_idle_task(odd, tmp_path, monkeypatch):
+    journal, moved = tmp_path / "connections", []
+
+    def connect():
+        with journal.open("a") as file:
+            file.write("task\n")
+        return recorded_reply
+
+    def watched(rows, *arguments):
+        moved.append(re.findall(r"reply \d", str(rows.collect())))
+        return complete(rows, *arguments)
+
+    monkeypatch.setattr(agent, "complete", watched)
+    recording = [(f"reply {no}", [call("get_time")] if no < 3 else [], None) for no in (1, 2, 3)]
+    recorded = f"recording array<struct<content: string, tool_calls: {TOOL_CALLS}, results: array<string>>>"
+    schema = f"id bigint, question string, ts timestamp_ntz, {recorded}"
+    questions = odd.spark.createDataFrame([(1, "Time?", START, recording)], schema)
+    runs = run_agent(questions, ["id"], Model(connect), Toolbox.of())
+    assert_same_rows(run_summaries(runs, ["id"], 6), [(1, 3, 2, 0, 7, "answered", "reply 3")])
+    assert moved == [[f"reply {no}" for no in range(1, step + 1)] for step in (1, 2, 3)]
+    assert journal.read_text().split() == ["task"] * 3
+
+
 def test_runs_are_summarised_in_small_tasks_that_hold_no_tool_results(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(agent, "SUMMARISED_ROWS_PER_TASK", 40)
     turn = [("user", "Time?"), ("assistant", None, call("get_time")), ("tool", "noon " * 1000), ("assistant", "Noon.")]

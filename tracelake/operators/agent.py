@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.messages import arguments_text, call_count, is_answer, is_question, is_result, is_step
 from tracelake.functions.text import collect_in_order, or_empty
-from tracelake.operators.inference import NO_REPLY, Model, chat_message, complete, request_json, spread
+from tracelake.operators.inference import NO_REPLY, Model, chat_message, complete, request_json, spread, tasks_for
 from tracelake.operators.local_tools import BUILT_IN_TOOLS, Tool, run_tools
 from tracelake.operators.turns import dialogue, outcome_of, thread_slices, turn_is_open, with_steps
 from tracelake.session import materialize, materialized
@@ -100,20 +100,29 @@ def run_agent(
     more, without tools, to force an answer. Rows may bring a `recording` for the model and the tools to play back.
     Results have their call's `name`, its `status` and the toolbox's details.
     """
-    carried = ["ts", "recording"] if "recording" in questions.columns else ["ts"]
+    # Recordings are stored once with a column for each step, so that a step reads and moves only its own replies.
+    recorded_steps = range(1, max_steps + 2) if "recording" in questions.columns else ()
+    recordings = {f"recorded_{step}": F.get("recording", step - 1) for step in recorded_steps}
     noted = {"name": "string", "status": "string", **toolbox.details}
     unnoted = {name: F.lit(None).cast(data_type) for name, data_type in noted.items()}
     reply, has_replied = _reply(F.col("tool_calls")), ~F.col("error").eqNullSafe(NO_REPLY)
 
     def ask(runs: DataFrame, step: int, specs: Sequence[Mapping[str, Any]]) -> DataFrame:
-        recorded = F.get("recording", step - 1) if "recording" in carried else None
-        replies = complete(spread(runs, *keys), model, _key_of_step(keys, step), request, specs, recorded)
+        recorded = F.col("recorded") if recordings else None
+        replies = complete(runs, model, _key_of_step(keys, step), request, specs, recorded)
         return stored.enter_context(materialized(replies))
 
+    def recorded_at(step: int) -> list[Column]:
+        return [F.col(f"recorded_{step}").alias("recorded")] if recordings else []
+
     request = request_json(model.name, F.col("messages"))
     opening = F.array(chat_message("system", system_prompt), chat_message("user", F.col("question")))
-    runs, parts = questions.select(*keys, *carried, opening.alias("messages")), []
     with ExitStack() as stored:
+        opened = questions.withColumns(recordings).select(*keys, "ts", opening.alias("messages"), *recordings)
+        asked = stored.enter_context(materialized(opened))
+        counts = asked.agg(F.count("*").alias("runs"), *(F.count(name).alias(name) for name in recordings)).first()
+        first = asked.select(*keys, "ts", "messages", *recorded_at(1))
+        runs, parts = spread(first, *keys, callers=counts.runs), []
         for step in range(1, max_steps + 1):
             replies = ask(runs, step, toolbox.specs)
             if step == 1:
@@ -121,12 +130,17 @@ def run_agent(
                 parts.append(_entries(openings, keys, 0, F.col("pos"), F.col("col")).withColumns(unnoted))
             parts.append(_entries(replies.where(has_replied), keys, step, F.lit(0), reply))
             calling = replies.where(call_count() > 0).withColumn("messages", F.array_append("messages", reply))
-            if calling.isEmpty():
+            if not (open_runs := calling.count()):
                 break
             served = toolbox.run(_calls(calling, keys, step)).select(*keys, "call_pos", "call_id", "content", *noted)
             results = stored.enter_context(materialized(served))
             parts.append(_entries(results, keys, step, F.col("call_pos") + 1, _tool_message(), *noted))
-            runs = _with_results(calling.select(*keys, *carried, "messages"), results, keys)
+            news = results.select(*keys, "call_pos", _tool_message().alias("message"))
+            if recordings:
+                coming = asked.select(*keys, *recorded_at(step + 1)).where(F.col("recorded").isNotNull())
+                news = news.unionByName(coming, allowMissingColumns=True)
+            tasks = tasks_for(asked.sparkSession, max(open_runs, counts.asDict().get(f"recorded_{step + 1}", 0)))
+            runs = _with_results(calling.select(*keys, "ts", "messages"), news, keys, tasks)
         else:
             if closing_prompt is not None:
                 closing = chat_message("user", closing_prompt)
@@ -172,15 +186,21 @@ def _calls(replies: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
         "name": F.col("call.name"),
         "arguments": arguments_text(F.col("call.arguments")),
     }
-    if "recording" in replies.columns:
-        fields["recorded"] = F.get(F.get("recording", step - 1)["results"], "call_pos")
+    if "recorded" in replies.columns:
+        fields["recorded"] = F.get("recorded.results", "call_pos")
     calls = replies.select("*", F.posexplode("tool_calls").alias("call_pos", "call"))
     return calls.withColumns(fields).select(*keys, "ts", "messages", "call_pos", *fields)
 
 
-def _with_results(runs: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append a step's results to their conversations. Without the hint, Spark would broadcast well-packed results."""
-    observed = results.groupBy(*keys).agg(collect_in_order(_tool_message(), "call_pos").alias("observed"))
+def _with_results(runs: DataFrame, news: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Append each tool `message` among `news` to its conversation, and add the reply `recorded` next, if any.
+
+    The join runs in as many `tasks` as the grouping, and these go on to ask the model, so a conversation is shuffled
+    once per step. Without the hint, Spark would broadcast well-packed results.
+    """
+    messages = collect_in_order(F.col("message"), "call_pos").alias("observed")
+    recorded = [F.first("recorded", ignorenulls=True).alias("recorded")] if "recorded" in news.columns else []
+    observed = news.repartition(tasks, *keys).groupBy(*keys).agg(messages, *recorded).where("size(observed) > 0")
     joined = runs.join(observed.hint("merge"), list(keys))
     return joined.withColumn("messages", F.concat("messages", "observed")).drop("observed")
 

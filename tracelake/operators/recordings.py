@@ -12,6 +12,7 @@ from tracelake.functions.text import collect_in_order
 from tracelake.operators.calls import pair_tool_results
 from tracelake.operators.turns import dialogue, thread_slices, with_turn_no
 from tracelake.plans.joins import lookup
+from tracelake.session import materialize
 
 
 def recorded_requests(requests: DataFrame, replies: DataFrame, max_replies: int) -> DataFrame:
@@ -32,13 +33,13 @@ def recorded_routed_questions(completions: DataFrame, messages: DataFrame, max_r
 
 def recorded_planning_runs(messages: DataFrame, max_replies: int) -> DataFrame:
     """Each thread that calls a plan tool as one run: its first `question`, if any, and the `recording` of its steps."""
-    threads = messages.groupBy("thread_id").agg(
-        F.min_by("content", F.when(is_question(), F.col("seq"))).alias("question"),
-        F.min("ts").alias("ts"),
-        F.bool_or(calls_tool(*PLAN_TOOLS)).alias("plans"),
+    planners = messages.where(calls_tool(*PLAN_TOOLS)).select("thread_id").distinct()
+    own = materialize(lookup(messages, planners, ["thread_id"], ["seq"], "semi").select(*messages.columns))
+    threads = own.groupBy("thread_id").agg(
+        F.min_by("content", F.when(is_question(), F.col("seq"))).alias("question"), F.min("ts").alias("ts")
     )
-    steps = messages.where(is_step()).select("thread_id", "seq", "content", "tool_calls").distinct()
-    return threads.where("plans").drop("plans").join(_of_threads(steps, messages, max_replies), "thread_id")
+    steps = own.where(is_step()).select("thread_id", "seq", "content", "tool_calls").distinct()
+    return threads.join(_of_threads(steps, own, max_replies), "thread_id")
 
 
 def _of_threads(steps: DataFrame, messages: DataFrame, max_replies: int) -> DataFrame:

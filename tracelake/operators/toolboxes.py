@@ -73,7 +73,7 @@ def remote_tools(tools: DataFrame, servers: Model, check_arguments: bool = True)
     def run(calls: DataFrame) -> DataFrame:
         calls = calls.drop("messages")
         addressed = with_parsed_arguments(calls.join(F.broadcast(owners.select("name", "server")), "name", "left"))
-        outgoing = spread(addressed.select(*calls.columns, "server", request), "call_key")
+        outgoing = spread(addressed.select(*calls.columns, "server", request), "call_key", callers=calls.count())
         recorded = F.col("recorded") if "recorded" in calls.columns else None
         replies = complete(outgoing, servers, F.col("call_key"), F.col("request"), recorded=recorded).withColumns(
             {"http_status": F.when(F.col("error").isNull(), 200), "body": F.col("answer")}
